@@ -1,0 +1,21 @@
+"""Staging that keeps its rejected rows, so that someone can repair and resend them."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame
+
+from gapscope.operators.staging import rejected_rows, stage
+from gapscope.records import Records
+from gapscope.sources.filesystem import child
+
+
+def stage_with_quarantine(raw: Records, table: str, as_of: date, folder: str) -> DataFrame:
+    """Stage one table, after storing its rejected rows unchanged in ``folder/quarantine_<table>``."""
+    rejected = rejected_rows(raw[table], table)
+    rejected.write.mode("overwrite").parquet(child(folder, quarantine_name(table)))
+    return stage(raw, as_of)[table]
+
+
+def quarantine_name(table: str) -> str:
+    """The name under which a table's rejected rows are kept."""
+    return f"quarantine_{table}"
