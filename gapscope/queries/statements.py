@@ -1,0 +1,80 @@
+"""The queries restated in plain SQL, as a readable specification that the tests hold them to.
+
+Each file in ``sql/`` is one statement in DuckDB's dialect over the extract's tables, and may select
+from the others by name. They favour the obvious over the efficient, and no job runs them.
+"""
+
+import re
+from pathlib import Path
+
+_FOLDER = Path(__file__).parent / "sql"
+
+# Expressions that the statements call like functions; {0} and {1} are the arguments.
+_SHORTHANDS = {
+    "is_sound_date": "({0} IS NULL OR readable_time({0}) IS NOT NULL)",
+    "readable_day": "CAST(readable_time({0}) AS DATE)",
+    "readable_time": (
+        r"(CASE WHEN {0} NOT LIKE '0000%' AND regexp_full_match({0}, "
+        r"'\d{{4}}-\d\d-\d\d(T([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{{1,6}})?Z?)?') "
+        r"THEN try_cast(rtrim({0}, 'Z') AS TIMESTAMP) END)"
+    ),
+    "number_text": (
+        r"(CASE WHEN regexp_full_match({0}, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *') "
+        r"THEN trim({0}, ' ') END)"
+    ),
+    "percent": "CAST(((2000 * ({0}) + ({1})) // nullif(2 * ({1}), 0)) / 10 AS DOUBLE)",
+    "strict_object": (
+        r"(CASE WHEN NOT json_valid({0}) OR {0} NOT LIKE '{{%' THEN NULL "
+        r"""WHEN NOT regexp_matches(regexp_replace({0}, '"([^"\\]|\\.)*"', '0', 'g'), """
+        r"'(?i),\s*[\]}}]|nan|inf') THEN CAST({0} AS JSON) END)"
+    ),
+    "as_labs": (
+        "(CASE WHEN json_type({0}) = 'ARRAY' THEN list_transform(CAST({0} AS JSON[]), lambda lab: "
+        "CASE WHEN json_type(lab) = 'OBJECT' THEN struct_pack("
+        "loinc_code := as_text(lab -> 'loinc_code'), value := as_number(lab -> 'value'), "
+        "units := as_text(lab -> 'units'), date := as_text(lab -> 'date')) END) END)"
+    ),
+    "as_texts": (
+        "(CASE WHEN json_type({0}) = 'ARRAY' "
+        "THEN list_transform(CAST({0} AS JSON[]), lambda item: as_text(item)) END)"
+    ),
+    "as_text": "(CASE WHEN json_type({0}) = 'VARCHAR' THEN json_extract_string({0}, '$') END)",
+    "as_flag": "(CASE WHEN json_type({0}) = 'BOOLEAN' THEN CAST({0} AS BOOLEAN) END)",
+    "as_number": (
+        "(CASE WHEN json_type({0}) IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN CAST({0} AS DOUBLE) END)"
+    ),
+    "stripped": "trim({0}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))",
+    "mentions": "regexp_matches({0}, '(^|[^A-Za-z0-9])(?i:' || {1} || ')($|[^A-Za-z0-9])')",
+}
+# An argument may hold one level of parentheses.
+_ARGUMENT = r"((?:[^(),]|\([^()]*\))+)"
+
+
+def statement_names() -> list[str]:
+    """The names of all statements: those of queries, and of the steps that they share."""
+    return sorted(path.stem for path in _FOLDER.glob("*.sql"))
+
+
+def statement(name: str) -> str:
+    """The named statement, complete with everything that it selects from."""
+    return standalone(f"SELECT * FROM {name}")
+
+
+def standalone(select: str) -> str:
+    """Any SQL that selects from the statements, made to run on the bare tables."""
+    known, steps = set(statement_names()), {}
+
+    def gather(text: str) -> None:
+        for name in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", text):
+            if name in known and name not in steps:
+                body = (_FOLDER / f"{name}.sql").read_text("utf-8")
+                gather(body)
+                steps[name] = body
+
+    gather(select)
+    steps["answer"] = select
+    text = "WITH " + ",\n".join(f"{name} AS (\n{body}\n)" for name, body in steps.items())
+    for name, template in _SHORTHANDS.items():
+        call = re.compile(rf"\b{name}\({_ARGUMENT}(?:,\s*{_ARGUMENT})?\)")
+        text = call.sub(lambda found, template=template: template.format(*found.groups()), text)
+    return f"{text}\nSELECT * FROM answer"
