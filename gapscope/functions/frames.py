@@ -40,6 +40,11 @@ def named(**columns: Any) -> list[Column]:
     return [F.lit(value).alias(name) for name, value in columns.items()]
 
 
+def columns_of(rows: DataFrame) -> list[Column]:
+    """All columns, even those whose names hold dots or backticks."""
+    return [F.col("`" + name.replace("`", "``") + "`") for name in rows.columns]
+
+
 def as_rows(rows: Iterable[Sequence[Column]]) -> Column:
     """A generator that turns each input row into one output row per list of columns."""
     return F.inline(F.array(*[F.struct(*row) for row in rows]))

@@ -54,5 +54,6 @@ def gap_patient_segments(
     # alone makes the seed give the same segments on any cluster.
     partitions = max(_MIN_PARTITIONS, math.ceil(count / _ROWS_PER_PARTITION))
     laid_out = points.repartition(partitions, "patient_id").sortWithinPartitions("patient_id")
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment").fit(laid_out)
-    return model.transform(points).drop("features")
+    # The block solver fails when there are fewer distinct points than segments.
+    k_means = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, solver="row")
+    return k_means.setPredictionCol("segment").fit(laid_out).transform(points).drop("features")

@@ -64,7 +64,7 @@ class HostedModel:
 
     With ``protocol`` "messages" the instructions go in a ``system`` field and the answer comes in
     ``content`` blocks; with "chat" they are the first message and the answer comes in ``choices``.
-    A header value may hold ``${NAME}``, which each executor fills in from its own environment, so
+    A header value may hold ``$NAME``, which each executor fills in from its own environment, so
     that keys stay out of plans, settings and event logs.
     """
 

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapscope.functions.frames import literal_table, named, or_zero, stack
+from gapscope.functions.frames import columns_of, literal_table, named, or_zero, stack
 from gapscope.functions.tasks import side_by_side
 from gapscope.records import CLINICAL_TABLES
 from gapscope.sources.csv_files import read_raw_csv
@@ -51,7 +51,7 @@ def load_export(
 
 
 def _describe(table: str, stored: DataFrame) -> DataFrame:
-    cells = [stored[index] for index in range(len(stored.columns))]
+    cells = columns_of(stored)
     return stored.agg(
         *named(
             table_name=table.upper(),

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from gapscope.functions.frames import columns_of
 from gapscope.functions.text import or_empty
 from gapscope.operators.numbering import number_in_file_order
 from gapscope.sources.csv_records import read_csv_records
@@ -79,12 +80,8 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     cells = read_csv_text(spark, path)
     names = [name.upper().replace(" ", "_").replace("-", "_") for name in cells.columns]
     markers = [F.lit(marker) for marker in ("", *NULL_MARKERS)]
-    return cells.select(
-        [
-            F.when(~cells[index].isin(markers), cells[index]).alias(name)
-            for index, name in enumerate(names)
-        ]
-    )
+    values = [F.when(~cell.isin(markers), cell) for cell in columns_of(cells)]
+    return cells.select(values).toDF(*names)
 
 
 def read_notes(spark: SparkSession, path: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Running SQL on an extract with DuckDB, and comparing results regardless of row order."""
 
+import csv
 from collections import Counter
 from datetime import UTC, datetime
 from pathlib import Path
@@ -43,3 +44,12 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         f"{len(unexpected)} unexpected, such as {sorted(unexpected, key=repr)[:2]}; "
         f"{len(missing)} missing, such as {sorted(missing, key=repr)[:2]}"
     )
+
+
+def exported_rows(path: str | Path) -> list[dict]:
+    """The rows of an export, read part by part with Python's own CSV reader."""
+    rows = []
+    for part in sorted(Path(path).glob("part-*")):
+        with part.open(newline="", encoding="utf-8") as lines:
+            rows += csv.DictReader(lines)
+    return rows

@@ -1,9 +1,11 @@
 import os
+import uuid
 from pathlib import Path
 
 import pytest
 
 from gapscope.session import build_session
+from gapscope.sources.database import Database
 from tests.extracts import odd_tables, write_extract
 
 
@@ -36,3 +38,26 @@ def extracts(tmp_path_factory) -> dict[str, str]:
             tmp_path_factory.mktemp("empty"), {"quality_measures": odd["quality_measures"]}
         ),
     }
+
+
+@pytest.fixture
+def database(spark, tmp_path) -> Database:
+    return Database(spark, f"test_{uuid.uuid4().hex}", str(tmp_path / "database"))
+
+
+@pytest.fixture
+def settings(spark):
+    """A function that changes session settings until the end of the test."""
+    earlier = {}
+
+    def change(values: dict) -> None:
+        for key, value in values.items():
+            earlier.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in earlier.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)

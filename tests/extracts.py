@@ -1,5 +1,6 @@
 """Extracts that the tests build. Every person, identity number, note and reply here is made up."""
 
+import csv
 import json
 import random
 from datetime import UTC, date, datetime, timedelta
@@ -33,10 +34,11 @@ def records(spark: SparkSession, **tables: list[dict]) -> Records:
 
 
 def add_part(folder: Path, table: str, rows: list[dict]) -> None:
-    """Let one more file of a table arrive."""
+    """Let one more file of a table arrive, all at once as a stream needs it."""
     parts = Path(folder) / f"{table}.parquet"
     parts.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), parts / f"part-{len(list(parts.iterdir()))}.parquet")
+    pq.write_table(arrow_table(table, rows), parts / "_arriving")
+    (parts / "_arriving").rename(parts / f"part-{len(list(parts.iterdir()))}.parquet")
 
 
 def write_extract(folder: Path, tables: dict[str, list[dict]], parts: int = 1) -> str:
@@ -46,6 +48,41 @@ def write_extract(folder: Path, tables: dict[str, list[dict]], parts: int = 1) -
     return str(folder)
 
 
+def write_csv(path: Path, rows: list, **dialect) -> str:
+    """A single CSV file from Python's own writer; the first row is the header."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    with path.open("w", newline="", encoding="utf-8") as lines:
+        csv.writer(lines, **dialect).writerows(rows)
+    return str(path)
+
+
+def write_export(folder: Path, tables: dict[str, list[dict]]) -> str:
+    """The tables as a folder of CSV files."""
+    for table, rows in tables.items():
+        names = TABLES[table].names
+        write_csv(folder / f"{table}.csv", [names, *[map(row.get, names) for row in rows]])
+    return str(folder)
+
+
+# Al has both drug classes, Bo one and Cy none and no visit. Dee's only record has a bad date.
+SMALL_CLINIC = {
+    "patients": [
+        {"id": name, "birthdate": "1950-05-05", "gender": gender, "race": "white"}
+        for name, gender in (("al", "M"), ("bo", "F"), ("cy", "F"))
+    ],
+    "conditions": [
+        *[{"patient": name, "code": "I50.9", "start": "2022-01-01"} for name in ("al", "bo", "cy")],
+        {"patient": "dee", "code": " i50.9", "start": "31.12.2022"},
+        {"patient": "al", "code": "E11.9", "start": "2022-01-01"},
+    ],
+    "medications": [
+        {"patient": name, "code": code, "start": "2024-01-01"}
+        for name, code in (("al", "866511"), ("al", "29046"), ("bo", "29046"))
+    ],
+    "encounters": [{"id": name, "patient": name, "start": "2024-03-01"} for name in ("al", "bo")],
+    "observations": [{"patient": "al", "code": "4548-4", "date": "2024-03-01", "value": "7.1"}],
+}
+
 EDGE_DAYS = (
     "2024-06-30 2024-07-01 2024-06-29 2023-06-29 2023-06-30 2023-07-01 2023-12-31 2024-01-01 "
     "2024-01-02 2024-02-29 2023-02-28 2024-03-31 2024-04-01 2022-07-01 2021-07-01 2025-01-01"
