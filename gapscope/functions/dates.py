@@ -1,7 +1,6 @@
 """Date arithmetic relative to an explicit as-of day, so that a run can be repeated later."""
 
-import calendar
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +13,11 @@ def days_since(day: Column | str, as_of: date | Column) -> Column:
     return F.datediff(F.lit(as_of), day)
 
 
+def days_before(as_of: date, days: int) -> Column:
+    """The first day of a lookback. It folds to a literal, so a comparison can reach the scan."""
+    return F.date_sub(F.lit(as_of), days)
+
+
 def age_on(birth_date: Column | str, as_of: date | Column) -> Column:
     """The age reached in the as-of year, whatever the birthday."""
     return F.year(F.lit(as_of)) - F.year(birth_date)
@@ -40,9 +44,9 @@ def run_stamp(run_time: datetime | None = None) -> Column:
 
 
 def month_ends(last: date, months: int) -> list[date]:
-    """The last days of ``months`` consecutive months, up to the month of ``last``."""
-    final = last.year * 12 + last.month - 1
-    periods = (divmod(index, 12) for index in range(final - months + 1, final + 1))
-    return [
-        date(year, month + 1, calendar.monthrange(year, month + 1)[1]) for year, month in periods
-    ]
+    """The latest ``months`` month ends on or before ``last``, oldest first."""
+    ends, day = [], last + timedelta(days=1)
+    for _ in range(months):
+        day = day.replace(day=1) - timedelta(days=1)
+        ends.append(day)
+    return ends[::-1]

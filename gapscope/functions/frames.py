@@ -62,13 +62,13 @@ def tag_matches(rows: DataFrame, predicates: Mapping[str, Column], tag: str) ->
     return tagged.where(F.isnotnull(tag))
 
 
-def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
-    """Add a column that is computed once per row.
+def with_columns_once(rows: DataFrame, **costly: Column) -> DataFrame:
+    """Add columns that are computed once per row, and only after the filters on other columns.
 
-    Catalyst copies an ordinary column's expression into every filter that reads it. It does not
-    push filters through the output of a generator.
+    Catalyst copies an ordinary column's expression into every filter that reads it. With a
+    generator, such filters stay above it while all others are pushed below.
     """
-    return rows.select("*", F.explode(F.array(costly)).alias(name))
+    return rows.select("*", as_rows([named(**costly)]))
 
 
 def literal_table(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataFrame:
@@ -78,6 +78,11 @@ def literal_table(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataF
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame, which the optimiser removes from joins and unions."""
+    return literal_table(spark, [], schema.toDDL())
+
+
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     """Broadcast ``rows`` if their known count allows it; otherwise Spark picks the join."""
     return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows

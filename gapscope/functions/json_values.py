@@ -13,49 +13,50 @@ from pyspark.sql.types import (
     DoubleType,
     IntegerType,
     StringType,
-    StructField,
     StructType,
-    VariantType,
 )
 
-from gapscope.functions.frames import with_column_once
+from gapscope.functions.frames import with_columns_once
+from gapscope.functions.text import stripped
 
 _VARIANT_KINDS = {StringType(): "STRING", BooleanType(): "BOOLEAN", IntegerType(): "BIGINT"}
 
 
-def with_json_object(rows: DataFrame, name: str, text: Column, schema: StructType) -> DataFrame:
-    """Add a struct of the schema's fields as variants; null unless ``text`` is one JSON object.
+def with_json_object(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add a document for ``json_field`` to read; null unless ``text`` is one JSON object.
 
     The parser stops at the end of the first value. To notice trailing text, the text is parsed as
     the first item of an array whose second item must turn out to be the text's own hash.
     """
-    texts = rows.withColumn("_text", text).withColumn("_seal", F.xxhash64("_text"))
+    raw = F.col("_text")
+    # Stripping walks the whole text, and most texts need none.
+    tidy = F.when(raw.startswith("{") & raw.endswith("}"), raw).otherwise(stripped(raw))
+    texts = rows.withColumn("_text", text).withColumn("_text", tidy)
+    texts = texts.withColumn("_seal", F.xxhash64("_text"))
     sealed = F.concat(F.lit("["), "_text", F.lit(","), F.col("_seal").cast("string"), F.lit("]"))
-    parsed = texts.withColumn("_items", F.try_parse_json(sealed))
+    items = F.when(F.col("_text").startswith("{"), F.try_parse_json(sealed))
     is_whole = F.try_variant_get("_items", "$[1]", "bigint") == F.col("_seal")
-    fields = F.try_variant_get("_items", "$[0]", _untyped(schema).simpleString())
-    return with_column_once(parsed, name, F.when(is_whole, fields)).drop("_text", "_seal", "_items")
+    document = F.when(is_whole, F.col("_items"))
+    parsed = with_columns_once(texts.withColumn("_items", items), **{name: document})
+    return parsed.drop("_text", "_seal", "_items")
 
 
-def object_fields(value: Column, schema: StructType) -> Column:
-    """A variant as a struct of the schema's fields, still as variants; null unless an object."""
-    return value.try_cast(_untyped(schema))
+def json_field(document: Column, path: str, data_type: DataType) -> Column:
+    """The field at a dotted path. A value, item or member of another JSON type becomes null."""
+    return _typed(document, f"$[0].{path}", data_type)
 
 
-def typed(value: Column, data_type: DataType) -> Column:
-    """A variant as ``data_type``. A value, item or field of another JSON type becomes null."""
+def _typed(parent: Column, path: str, data_type: DataType) -> Column:
+    def read(as_type: str) -> Column:
+        return F.try_variant_get(parent, path, as_type)
+
     if isinstance(data_type, StructType):
-        fields = object_fields(value, data_type)
-        members = [typed(fields[f.name], f.dataType).alias(f.name) for f in data_type]
-        return F.when(fields.isNotNull(), F.struct(*members))
+        members = [_typed(parent, f"{path}.{f.name}", f.dataType).alias(f.name) for f in data_type]
+        return F.when(read("struct<>").isNotNull(), F.struct(*members))
     if isinstance(data_type, ArrayType):
-        items = value.try_cast("array<variant>")
-        return F.transform(items, lambda item: typed(item, data_type.elementType))
-    kind = F.schema_of_variant(value)
+        item_type = data_type.elementType
+        return F.transform(read("array<variant>"), lambda item: _typed(item, "$", item_type))
+    kind = F.schema_of_variant(parent if path == "$" else read("variant"))
     if isinstance(data_type, DoubleType):
-        return F.when(~kind.isin("STRING", "BOOLEAN"), value.try_cast("double"))
-    return F.when(kind == _VARIANT_KINDS[data_type], value.try_cast(data_type.simpleString()))
-
-
-def _untyped(schema: StructType) -> StructType:
-    return StructType([StructField(name, VariantType()) for name in schema.names])
+        return F.when(~kind.isin("STRING", "BOOLEAN"), read("double"))
+    return F.when(kind == _VARIANT_KINDS[data_type], read(data_type.simpleString()))

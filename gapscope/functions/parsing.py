@@ -18,11 +18,6 @@ _PLAIN_NUMBER = rf"\A *+{_DIGITS} *+\z"
 _SCIENTIFIC_NUMBER = rf"\A *+{_DIGITS}[eE][+-]?[0-9]++ *+\z"
 
 
-def iso_day(text: Column) -> Column:
-    """The UTC day of text that is already known to be readable."""
-    return F.substring(text, 1, _DAY_LENGTH).try_cast("date")
-
-
 def iso_instant(text: Column) -> Column:
     """The instant of text that is already known to be readable. A bare day is midnight UTC."""
     ending = (
@@ -34,8 +29,8 @@ def iso_instant(text: Column) -> Column:
 
 
 def readable_day(text: Column) -> Column:
-    """The day of ``YYYY-MM-DD`` or ``YYYY-MM-DDTHH:MM:SS[.ffffff][Z]``."""
-    return F.when(text.rlike(_ISO_DATE_OR_TIME), iso_day(text))
+    """The UTC day of ``YYYY-MM-DD`` or ``YYYY-MM-DDTHH:MM:SS[.ffffff][Z]``."""
+    return F.when(text.rlike(_ISO_DATE_OR_TIME), F.substring(text, 1, _DAY_LENGTH).try_cast("date"))
 
 
 def readable_instant(text: Column) -> Column:

@@ -41,5 +41,6 @@ def loosened(text: Column | str) -> Column:
 
 def mentions(text: Column, terms: Iterable[str]) -> Column:
     """Whether some term occurs, in any ASCII case, with no ASCII letter or digit touching it."""
-    alternatives = "|".join(re.escape(term) for term in terms)
-    return text.rlike(rf"(?<![A-Za-z0-9])(?i:{alternatives})(?![A-Za-z0-9])")
+    # Looking behind only once a term has matched is several times faster than at every character.
+    alternatives = "|".join(f"{term}(?<![a-z0-9]{term})" for term in map(re.escape, terms))
+    return text.rlike(f"(?i)(?:{alternatives})(?![a-z0-9])")

@@ -35,7 +35,7 @@ def _terms() -> dict[str, Column]:
 
 
 def _ridge_logistic(design: np.ndarray, trials: np.ndarray, events: np.ndarray) -> np.ndarray:
-    """Minimise summed log loss plus half the squared coefficients but the first, by Newton steps."""
+    """Newton's method on summed log loss plus half the squared coefficients, bar the intercept."""
     penalty = np.ones(design.shape[1])
     penalty[0] = 0.0
 

@@ -1,4 +1,8 @@
-"""Predicting which patients who have no gap today will have one later."""
+"""Predicting which patients who have no gap today will have one later.
+
+A gap opens when the last prescription leaves the lookback unrenewed, or when a reading crosses its
+threshold. The features therefore describe renewal habits and how near readings are to a breach.
+"""
 
 from collections.abc import Sequence
 from datetime import date
@@ -6,103 +10,134 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapscope.functions.dates import days_since
-from gapscope.functions.frames import named, stack
+from gapscope.functions.dates import days_since, is_open
+from gapscope.functions.frames import is_true, named, stack
 from gapscope.measures import Measure
 from gapscope.models.token_model import fit_token_model
-from gapscope.operators.evidence import MEASURE_KEY, measure_prescriptions, target_readings
-from gapscope.operators.measure_registry import REGISTRY_KEY, gap_verdicts
-from gapscope.operators.staging import recorded_by, stage
+from gapscope.operators.evidence import (
+    MEASURE_KEY,
+    measure_diagnoses,
+    measure_prescriptions,
+    target_readings,
+)
+from gapscope.operators.measure_registry import REGISTRY_KEY
 from gapscope.records import Records
+from gapscope.sources.scratch import written
 
-
-def _band(value: Column | str, *edges: float) -> Column:
-    """How many of the edges a value reaches, as text; "none" for null."""
-    number = F.col(value) if isinstance(value, str) else value
-    reached = sum((number >= edge).cast("int") for edge in edges)
-    return F.coalesce(reached.cast("string"), F.lit("none"))
+_YEAR = 365
 
 
-def _history(staged: Records, measures: Sequence[Measure], day: date) -> DataFrame:
-    """Per measure and patient, how steadily drugs were renewed and how near labs are to a breach."""
-    prescriptions = measure_prescriptions(staged.medications, measures).select(
+def _events(staged: Records, measures: Sequence[Measure]) -> DataFrame:
+    """Each measure's diagnoses, prescriptions and readings as one list of dated events."""
+    diagnoses = measure_diagnoses(staged.conditions, measures).select(
         *MEASURE_KEY,
         *named(
-            started_ago=F.col("days_since_start"),
-            days_left=F.col("lookback_days") - F.col("days_since_start"),
-            ends_in=-days_since("med_end_date", day),
+            is_diagnosis=True, day=F.col("condition_start_date"), end=F.col("condition_end_date")
         ),
     )
+    prescriptions = measure_prescriptions(staged.medications, measures).select(
+        *MEASURE_KEY,
+        *named(is_drug=True, day=F.col("med_start_date"), end=F.col("med_end_date")),
+        "lookback_days",
+    )
     headroom = F.col("threshold") - F.col("observation_value_numeric")
+    margin = F.when(F.col("is_ceiling"), headroom).otherwise(-headroom)
     readings = target_readings(staged.observations, measures).select(
         *MEASURE_KEY,
-        *named(
-            read_ago=days_since("observation_date", day),
-            margin=F.try_divide(
-                F.when(F.col("is_ceiling"), headroom).otherwise(-headroom), F.abs("threshold")
-            ),
-        ),
+        *named(day=F.col("observation_date"), margin=F.try_divide(margin, F.abs("threshold"))),
         "is_breach",
+        "lookback_days",
     )
-    this_year = F.col("read_ago") <= 365
-    return (
-        stack([prescriptions, readings])
-        .groupBy(F.col("measure_name").alias("quality_measure"), "patient_id")
-        .agg(
-            *named(
-                days_left=F.max("days_left"),
-                last_started_ago=F.min("started_ago"),
-                ends_in=F.max("ends_in"),
-                recent_starts=F.count_if(F.col("started_ago") <= 365),
-                earlier_starts=F.count_if(F.col("started_ago").between(366, 730)),
-                recent_readings=F.count_if(this_year),
-                recent_margin=F.min(F.when(this_year, F.col("margin"))),
-                earlier_breaches=F.count_if(F.col("is_breach") & (F.col("read_ago") <= 730)),
-            )
-        )
+    return stack([diagnoses, prescriptions, readings])
+
+
+def _has_gap(day: date) -> Column:
+    """Aggregate over events: the verdict on ``day``; null for a patient not in the registry."""
+    ago = days_since("day", day)
+    counts = ago.between(0, F.col("lookback_days"))
+    diagnosed = F.col("is_diagnosis") & ~is_true(ago < 0) & is_open(F.col("end"), day)
+    treated = is_true(F.bool_or(F.col("is_drug") & counts))
+    off_target = is_true(F.bool_or(F.col("is_breach") & counts))
+    return F.when(F.bool_or(diagnosed), ~treated | off_target)
+
+
+def _history(day: date) -> Column:
+    """Aggregate over events: what the records dated by ``day`` show."""
+    ago, is_drug = days_since("day", day), F.col("is_drug")
+    prescribed, this_year = is_drug & (ago >= 0), ago.between(0, _YEAR)
+    facts = named(
+        last_started_ago=F.min(F.when(prescribed, ago)),
+        supply_ended_ago=days_since(F.max(F.when(prescribed, F.col("end"))), day),
+        recent_starts=F.count_if(is_drug & this_year),
+        earlier_starts=F.count_if(is_drug & ago.between(_YEAR + 1, 2 * _YEAR)),
+        recent_readings=F.count_if(F.isnotnull("is_breach") & this_year),
+        recent_margin=F.min(F.when(this_year, F.col("margin"))),
+        earlier_breaches=F.count_if(F.col("is_breach") & ago.between(0, 2 * _YEAR)),
     )
+    return F.struct(*facts)
+
 
+def _tokens(history: Column, horizon_days: int) -> Column:
+    """A case's features. Renewal habits matter mainly if the last drug lapses in the horizon."""
 
-def _tokens(horizon_days: int) -> Column:
-    """A case's features. Renewal habits matter mainly if the last drug lapses within the horizon."""
-    lapses, measure = _band("days_left", horizon_days), F.col("quality_measure")
+    def band(fact: str, *edges: float) -> Column:
+        reached = sum((history[fact] >= edge).cast("int") for edge in edges)
+        return F.coalesce(reached.cast("string"), F.lit("none"))
+
+    measure = F.col("quality_measure")
+    lapses = (history["last_started_ago"] + horizon_days > F.col("lookback_days")).cast("string")
     features = {
         "lapses": [lapses],
         "measure": [measure, lapses],
-        "last_start": [lapses, _band("last_started_ago", 60, 120, 180, 240, 300, 450)],
-        "supply": [lapses, _band("ends_in", -90, -30, 0, 60)],
-        "renewals": [lapses, _band("recent_starts", 2, 3, 5)],
-        "earlier_renewals": [lapses, _band("earlier_starts", 1, 2, 4)],
-        "readings": [_band("recent_readings", 1, 2, 4, 8)],
-        "margin": [measure, _band("recent_margin", 0.03, 0.06, 0.12, 0.25)],
-        "earlier_breaches": [_band("earlier_breaches", 1, 2), _band("recent_readings", 1)],
+        "last_start": [lapses, band("last_started_ago", 60, 120, 180, 240, 300, 450)],
+        "supply": [lapses, band("supply_ended_ago", -60, 0, 30, 90)],
+        "renewals": [lapses, band("recent_starts", 2, 3, 5)],
+        "earlier_renewals": [lapses, band("earlier_starts", 1, 2, 4)],
+        "readings": [band("recent_readings", 1, 2, 4, 8)],
+        "margin": [measure, band("recent_margin", 0.03, 0.06, 0.12, 0.25)],
+        "earlier_breaches": [band("earlier_breaches", 1, 2), band("recent_readings", 1)],
     }
     return F.array(*[F.concat_ws("|", F.lit(name), *parts) for name, parts in features.items()])
 
 
 def backtest_gap_risk(
-    raw: Records, measures: Sequence[Measure], train_day: date, score_day: date, outcome_day: date
+    staged: Records, measures: Sequence[Measure], train_day: date, score_day: date, judge_day: date
 ) -> DataFrame:
     """The ``risk`` of each patient without a gap on ``score_day``, beside the real ``later_gap``.
 
     The model learns from how the gap-free patients of ``train_day`` stood on ``score_day``. A
-    case's features come only from records dated by its own day. ``later_gap`` is the status on
-    ``outcome_day``, null for a patient who has left the registry, and never reaches the model.
+    case's features come only from records dated by its own day. ``later_gap`` is the verdict on
+    ``judge_day``, null for a patient who has left the registry, and never reaches the model.
+
+    Verdicts and features of all three days come from one scan and one shuffle.
     """
-    staged = {day: stage(recorded_by(raw, day), day) for day in (train_day, score_day, outcome_day)}
-    verdicts = {day: gap_verdicts(records, measures, day) for day, records in staged.items()}
-
-    def cases(day: date, later: date, outcome: str) -> DataFrame:
-        outcomes = verdicts[later].select(*REGISTRY_KEY, F.col("has_gap").alias(outcome))
-        return (
-            verdicts[day]
-            .where(~F.col("has_gap"))
-            .join(_history(staged[day], measures, day), REGISTRY_KEY, "left")
-            .join(outcomes, REGISTRY_KEY, "left")
-            .select(*REGISTRY_KEY, _tokens((later - day).days).alias("tokens"), outcome)
+    per_patient = (
+        _events(staged, measures)
+        .groupBy(F.col("measure_name").alias("quality_measure"), "patient_id")
+        .agg(
+            *named(
+                lookback_days=F.max("lookback_days"),
+                earlier_gap=_has_gap(train_day),
+                earlier_history=_history(train_day),
+                gap=_has_gap(score_day),
+                history=_history(score_day),
+                later_gap=_has_gap(judge_day),
+            )
         )
+    )
+    cases = written(per_patient.where(~F.col("earlier_gap") | ~F.col("gap")), "risk-cases")
 
-    examples = cases(train_day, score_day, "label").dropna(subset="label")
+    def tokens(history: str, day: date, later: date) -> Column:
+        return _tokens(F.col(history), (later - day).days).alias("tokens")
+
+    # Banded features repeat, so the regression iterates over patterns instead of patients.
+    examples = (
+        cases.where(~F.col("earlier_gap") & F.isnotnull("gap"))
+        .groupBy(tokens("earlier_history", train_day, score_day), F.col("gap").alias("label"))
+        .agg(F.count("*").alias("weight"))
+    )
     model = fit_token_model(examples, hash_bits=14, penalty=2.0)
-    scored = model.score(cases(score_day, outcome_day, "later_gap"), "risk")
-    return scored.select(*REGISTRY_KEY, "risk", "later_gap")
+    to_score = cases.where(~F.col("gap")).select(
+        *REGISTRY_KEY, tokens("history", score_day, judge_day), "later_gap"
+    )
+    return model.score(to_score, "risk").select(*REGISTRY_KEY, "risk", "later_gap")

@@ -17,7 +17,7 @@ TEST_EVERY = 5
 def with_note_tokens(notes: DataFrame) -> DataFrame:
     """Replace ``clinical_note`` by ``tokens``: all its words, and all pairs of adjacent words.
 
-    Pairs tell "stopped nerapril" from "continues nerapril". Numbers are left out.
+    Pairs tell "stopped losartan" from "continues losartan". Numbers are left out.
     """
     words = F.regexp_extract_all(F.lower(or_empty("clinical_note")), F.lit(r"\p{L}+"), 0)
     paired = NGram(n=2, inputCol="words", outputCol="pairs").transform(
@@ -45,5 +45,5 @@ def note_gap_classifier(notes: DataFrame, results: DataFrame) -> DataFrame:
         "note_id", split.alias("split"), "label", "clinical_note"
     )
     examples = with_note_tokens(written(labelled, "labelled-notes"))
-    model = fit_token_model(examples.where(F.col("split") == "train"), hash_bits=16, penalty=10.0)
-    return model.score(examples, "gap_probability")
+    training = examples.where(F.col("split") == "train").withColumn("weight", F.lit(1))
+    return fit_token_model(training, hash_bits=16, penalty=10.0).score(examples, "gap_probability")

@@ -11,7 +11,7 @@ from gapscope.functions.frames import or_zero
 from gapscope.sources.scratch import checkpointed
 
 _ROWS_PER_PARTITION = 1_000_000
-_MIN_PARTITIONS = 4
+_MIN_PARTITIONS = 8
 
 
 def gap_patient_segments(

@@ -11,6 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gapscope.functions.frames import or_zero
 from gapscope.sources.scratch import checkpointed
 
 # Gradients are summed in whatever order tasks finish. Rounding hides that last-digit noise.
@@ -31,27 +32,32 @@ class TokenModel:
         if self.regression is None:
             return rows.select(*kept, F.lit(self.base_rate).alias(name))
         scored = self.regression.transform(self.hasher.transform(rows))
-        return scored.select(*kept, F.round(vector_to_array("probability")[1], _DECIMALS).alias(name))
+        probability = F.round(vector_to_array("probability")[1], _DECIMALS)
+        return scored.select(*kept, probability.alias(name))
 
 
 def fit_token_model(
     examples: DataFrame, hash_bits: int, penalty: float, max_iterations: int = 40
 ) -> TokenModel:
-    """Fit to rows with ``tokens`` and a boolean ``label``.
+    """Fit to rows with ``tokens``, a boolean ``label`` and a ``weight`` (how many cases).
 
     ``penalty`` weighs the squared coefficients against the *summed* loss, so it protects a small
     training set and fades away on a large one.
     """
-    hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=2**hash_bits, binary=True)
-    training = checkpointed(
-        hasher.transform(examples).select("features", F.col("label").cast("double").alias("target"))
+    hasher = HashingTF(
+        inputCol="tokens", outputCol="features", numFeatures=2**hash_bits, binary=True
     )
-    count, positives = training.agg(F.count("*"), F.count_if(F.col("target") == 1)).first()
+    target = F.col("label").cast("double").alias("target")
+    training = checkpointed(hasher.transform(examples).select("features", target, "weight"))
+    count, positives = training.agg(
+        or_zero(F.sum("weight")), or_zero(F.sum(F.col("weight") * F.col("target")))
+    ).first()
     base_rate = (positives + 1) / (count + 2)
     if positives in (0, count):
         return TokenModel(hasher, None, base_rate)
     regression = LogisticRegression(
         labelCol="target",
+        weightCol="weight",
         regParam=penalty / count,
         standardization=False,
         maxIter=max_iterations,

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapscope.functions.frames import named
-from gapscope.functions.json_values import typed, with_json_object
-from gapscope.functions.text import or_empty, stripped
+from gapscope.functions.json_values import json_field, with_json_object
+from gapscope.functions.text import or_empty
 from gapscope.schemas import ABSTRACTION_RESULT
 
 OK, API_ERROR, PARSE_ERROR = "ok", "api_error", "parse_error"
@@ -35,9 +35,8 @@ def abstraction_requests(notes: DataFrame, condition: str, measure_name: str) ->
 
 def _without_fence(reply: Column) -> Column:
     """The reply itself, or the first fenced block if a code fence opens it."""
-    text = stripped(reply)
-    block = F.regexp_replace(F.split_part(text, F.lit(_FENCE), F.lit(2)), r"\Ajson", "")
-    return F.when(text.startswith(_FENCE), stripped(block)).otherwise(text)
+    block = F.regexp_replace(F.split_part(reply, F.lit(_FENCE), F.lit(2)), r"\Ajson", "")
+    return F.when(reply.rlike(rf"\A\s*+{_FENCE}"), block).otherwise(reply)
 
 
 def parse_abstractions(replies: DataFrame) -> DataFrame:
@@ -60,9 +59,9 @@ def parse_abstractions(replies: DataFrame) -> DataFrame:
         "evidence_quote": ("", ""),
         "abstractor_notes": (F.concat(F.lit(API_ERROR_PREFIX), call_error), PARSE_ERROR_TEXT),
     }
-    result = {f.name: typed(answer[f.name], f.dataType) for f in ABSTRACTION_RESULT}
+    result = {f.name: json_field(answer, f.name, f.dataType) for f in ABSTRACTION_RESULT}
     result |= {name: by_outcome(result[name], *values) for name, values in on_failure.items()}
-    return with_json_object(replies, "_answer", body, ABSTRACTION_RESULT).select(
+    return with_json_object(replies, "_answer", body).select(
         *[name for name in replies.columns if name not in ("reply_text", "call_error")],
         *named(
             status=by_outcome(OK, API_ERROR, PARSE_ERROR),

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from gapscope.functions.dates import utc_day
 from gapscope.functions.frames import all_of, as_rows, named, or_zero, tag_matches
-from gapscope.functions.json_values import object_fields, typed, with_json_object
+from gapscope.functions.json_values import json_field, with_json_object
 from gapscope.functions.parsing import readable_instant
 from gapscope.functions.rates import pct
-from gapscope.functions.text import or_empty, stripped
+from gapscope.functions.text import or_empty
 from gapscope.operators.evidence import MEASURE_KEY
 from gapscope.schemas import ABSTRACTION_RESULT, AUDIT_ENTRY
 
@@ -29,18 +29,13 @@ def parse_audit_log(lines: DataFrame) -> DataFrame:
     A field that is absent or of the wrong JSON type is null and does not affect the others.
     ``abstracted_ts`` is ``abstracted_at`` as an instant.
     """
-    entry, result = F.col("_entry"), F.col("_result")
+    entry = F.col("_entry")
     envelope = [field for field in AUDIT_ENTRY if field.name != _RESULT]
-    entries = (
-        with_json_object(lines, "_entry", stripped("line"), AUDIT_ENTRY)
-        .where(entry.isNotNull())
-        .withColumn("_result", object_fields(entry[_RESULT], ABSTRACTION_RESULT))
-        .select(
-            "line_no",
-            *[typed(entry[f.name], f.dataType).alias(f.name) for f in envelope],
-            *[typed(result[f.name], f.dataType).alias(f.name) for f in ABSTRACTION_RESULT],
-        )
-    )
+    fields = {f.name: json_field(entry, f.name, f.dataType) for f in envelope} | {
+        f.name: json_field(entry, f"{_RESULT}.{f.name}", f.dataType) for f in ABSTRACTION_RESULT
+    }
+    parsed = with_json_object(lines, "_entry", F.col("line")).where(entry.isNotNull())
+    entries = parsed.select("line_no", *named(**fields))
     cut = entries.columns.index("abstracted_at") + 1
     instant = readable_instant(F.col("abstracted_at")).alias("abstracted_ts")
     return entries.select(*entries.columns[:cut], instant, *entries.columns[cut:])
@@ -122,17 +117,21 @@ def filter_audit(entries: DataFrame, selections: Mapping[str, AuditFilter]) -> D
     )
 
 
-def confidence_histogram(
-    entries: DataFrame, edges: tuple[float, float] = (LOW_CONFIDENCE, CLEAR_CONFIDENCE)
-) -> DataFrame:
-    """Entries per confidence band. All four bands appear, even if empty."""
-    score, (low, clear) = F.col("confidence_score"), edges
-    bands = {
+def _confidence_bands(low: float, clear: float) -> dict[str, Column]:
+    score = F.col("confidence_score")
+    return {
         "ambiguous": score < low,
         "reasonable": (score >= low) & (score < clear),
         "clear": score >= clear,
         "missing": score.isNull(),
     }
+
+
+def confidence_histogram(
+    entries: DataFrame, low: float = LOW_CONFIDENCE, clear: float = CLEAR_CONFIDENCE
+) -> DataFrame:
+    """Entries per confidence band. All four bands appear, even if empty."""
+    bands = _confidence_bands(low, clear)
     counts = entries.agg(
         F.count("*").alias("total"), *[F.count_if(test).alias(band) for band, test in bands.items()]
     )
@@ -179,6 +178,19 @@ def abstraction_agreement(entries: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
+def confidence_calibration(entries: DataFrame, registry: DataFrame) -> DataFrame:
+    """Agreement with the registry per confidence band, which shows whether scores mean anything."""
+    agrees = F.col("has_care_gap") == F.col("rule_has_gap")
+    pairs = _latest_beside_rule(entries, registry, "has_care_gap", "confidence_score")
+    bands = _confidence_bands(LOW_CONFIDENCE, CLEAR_CONFIDENCE)
+    compared, agreeing = F.count("*"), F.count_if(agrees)
+    return (
+        tag_matches(pairs.where(agrees.isNotNull()), bands, "band")
+        .groupBy("band")
+        .agg(*named(compared=compared, agreeing=agreeing, agreement_pct=pct(agreeing, compared)))
+    )
+
+
 def human_review_queue(entries: DataFrame, registry: DataFrame) -> DataFrame:
     """Patients whose latest abstraction has no verdict, was unsure, or contradicts the registry."""
     reason = (

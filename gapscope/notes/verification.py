@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapscope.functions.frames import any_of, is_true, named
+from gapscope.functions.rates import pct
 from gapscope.functions.text import loosened, or_empty
 from gapscope.measures import DrugClass, Measure
-from gapscope.notes.abstraction import OK, last_replies
+from gapscope.notes.abstraction import API_ERROR, OK, PARSE_ERROR, last_replies, parse_abstractions
+from gapscope.notes.audit import is_low_confidence
 from gapscope.operators.evidence import combine
 from gapscope.operators.measure_rules import diagnosis_evidence
 from gapscope.operators.skew import HEAVY_ROWS, heavy_keys, join_many_to_one
@@ -16,20 +18,12 @@ from gapscope.records import Records
 _MAX_HEAVY_NOTES = 200
 
 
-def verify_evidence_quotes(
-    results: DataFrame, notes: DataFrame, heavy_rows: int = HEAVY_ROWS
-) -> DataFrame:
-    """Whether each parsed result's quote is in its note: verbatim, loose, not_found or no_quote.
-
-    "loose" ignores case and layout. ``quote_position`` counts code points from 1.
-    """
-    retried = heavy_keys(results, "note_id", heavy_rows, _MAX_HEAVY_NOTES)
-    quotes = results.where(F.col("status") == OK).select("reply_id", "note_id", "evidence_quote")
+def _with_quote_verdicts(replies: DataFrame, notes: DataFrame, heavy_rows: int) -> DataFrame:
+    """Raw replies, parsed, with a ``verdict`` on their quote and its ``quote_position``."""
+    retried = heavy_keys(replies, "note_id", heavy_rows, _MAX_HEAVY_NOTES)
     texts = notes.select("note_id", "clinical_note")
+    beside_note = join_many_to_one(parse_abstractions(replies), texts, "note_id", "left", retried)
     note, quote = or_empty("clinical_note"), or_empty("evidence_quote")
-    compared = join_many_to_one(quotes, texts, "note_id", "left", retried).withColumns(
-        {"loose_quote": loosened(quote), "position": F.instr(note, quote)}
-    )
     has_quote, is_exact = F.col("loose_quote") != "", F.col("position") > 0
     verdict = (
         F.when(~has_quote, "no_quote")
@@ -37,10 +31,39 @@ def verify_evidence_quotes(
         .when(loosened(note).contains(F.col("loose_quote")), "loose")
         .otherwise("not_found")
     )
-    return compared.select(
-        "reply_id",
-        "note_id",
-        *named(verdict=verdict, quote_position=F.when(has_quote & is_exact, F.col("position"))),
+    return beside_note.withColumns(
+        {"loose_quote": loosened(quote), "position": F.instr(note, quote)}
+    ).withColumns(
+        {"verdict": verdict, "quote_position": F.when(has_quote & is_exact, F.col("position"))}
+    )
+
+
+def verify_evidence_quotes(
+    replies: DataFrame, notes: DataFrame, heavy_rows: int = HEAVY_ROWS
+) -> DataFrame:
+    """Whether each sound reply's quote is in its note: verbatim, loose, not_found or no_quote.
+
+    "loose" ignores case and layout. ``quote_position`` counts code points from 1.
+    """
+    answers = _with_quote_verdicts(replies, notes, heavy_rows).where(F.col("status") == OK)
+    return answers.select("reply_id", "note_id", "verdict", "quote_position")
+
+
+def model_scorecard(replies: DataFrame, notes: DataFrame) -> DataFrame:
+    """Per model, how often calls fail, and how often its answers are unsure or misquote."""
+    status, verdict = F.col("status"), F.col("verdict")
+    answers = F.count_if(status == OK)
+    judged = _with_quote_verdicts(replies, notes, HEAVY_ROWS)
+    return judged.groupBy("model_used").agg(
+        *named(
+            calls=F.count("*"),
+            api_errors=F.count_if(status == API_ERROR),
+            parse_errors=F.count_if(status == PARSE_ERROR),
+            answers=answers,
+            low_confidence_pct=pct(F.count_if((status == OK) & is_low_confidence()), answers),
+            verbatim_quote_pct=pct(F.count_if(verdict == "verbatim"), answers),
+            invented_quote_pct=pct(F.count_if(verdict == "not_found"), answers),
+        )
     )
 
 
@@ -91,5 +114,6 @@ def note_drug_reconciliation(
     return (
         diagnosed.join(latest, "patient_id")
         .select("patient_id", "note_id", F.inline(comparisons))
-        .select("patient_id", "class_name", "note_id", in_note, in_records, finding.alias("finding"))
+        .select("patient_id", "class_name", "note_id", "in_note", "in_records")
+        .withColumn("finding", finding)
     )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gapscope.functions.frames import any_of, named, or_zero, stack, tag_matches
+from gapscope.functions.frames import any_of, columns_of, named, or_zero, stack, tag_matches
 from gapscope.measures import Measure
 from gapscope.operators.evidence import MEASURE_KEY, join_settings
 from gapscope.operators.staging import has_readable_dates, has_required_values
@@ -53,8 +53,14 @@ def check_unique(rows: DataFrame, key: str) -> DataFrame:
 
 
 def check_unique_versions(rows: DataFrame, key: str) -> DataFrame:
-    """``check_unique`` with the number of different rows, which is 1 for plain repeats."""
-    versions = rows.dropna(subset=key).groupBy(rows.columns).agg(F.count("*").alias("_copies"))
+    """``check_unique`` with the number of different rows, which is 1 for plain repeats.
+
+    Rows of one key are told apart by a 128-bit fingerprint, so their text is never shuffled.
+    """
+    # The hash skips nulls, so it also needs to know where they were.
+    content = [part for cell in columns_of(rows) for part in (cell.isNull(), cell)]
+    fingerprint = [F.xxhash64(F.lit(half), *content) for half in (0, 1)]
+    versions = rows.dropna(subset=key).groupBy(key, *fingerprint).agg(F.count("*").alias("_copies"))
     counts = versions.groupBy(key).agg(
         F.sum("_copies").alias("occurrence_count"), F.count("*").alias("distinct_versions")
     )

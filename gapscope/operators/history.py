@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gapscope.functions.dates import days_since, year_before
+from gapscope.functions.dates import days_before, days_since, year_before
 from gapscope.functions.frames import is_true, named
 from gapscope.functions.ordering import nulls_last, recency
 from gapscope.operators.numbering import number_large_groups
@@ -131,7 +131,7 @@ def encounter_summary(encounters: DataFrame, patients: DataFrame, as_of: date) -
 
 def recent_visits(encounters: DataFrame, as_of: date, days: int) -> DataFrame:
     """The visits of identified patients that are at most ``days`` old, or still ahead."""
-    is_recent = days_since("encounter_date", as_of) <= days
+    is_recent = F.col("encounter_date") >= days_before(as_of, days)
     return encounters.where(F.isnotnull("patient_id") & is_recent)
 
 

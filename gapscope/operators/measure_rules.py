@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapscope.functions.dates import days_since
+from gapscope.functions.dates import days_before, days_since
 from gapscope.functions.frames import as_rows, literal_table, named
 from gapscope.measures import Measure
 from gapscope.operators.evidence import (
@@ -47,7 +47,9 @@ def readings_in_lookback(
     observations: DataFrame, measures: Sequence[Measure], as_of: date
 ) -> DataFrame:
     """The ``target_readings`` dated within their measure's lookback, or later."""
-    readings = target_readings(observations, measures)
+    longest = max((measure.lookback_days for measure in measures), default=0)
+    recent = observations.where(F.col("observation_date") >= days_before(as_of, longest))
+    readings = target_readings(recent, measures)
     return readings.where(days_since("observation_date", as_of) <= F.col("lookback_days"))
 
 

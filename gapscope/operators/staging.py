@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapscope.functions.dates import age_on, days_since, is_open
-from gapscope.functions.frames import all_of, named
+from gapscope.functions.frames import all_of, named, with_columns_once
 from gapscope.functions.ordering import descending_iso_text, nulls_last
-from gapscope.functions.parsing import iso_day, iso_instant, readable_day, readable_decimal
+from gapscope.functions.parsing import iso_instant, readable_day, readable_decimal
 from gapscope.functions.text import trimmed_lower, trimmed_upper, undotted
 from gapscope.records import RAW_LAYOUTS, Records
 
@@ -36,7 +36,15 @@ def rejected_rows(raw: DataFrame, table: str) -> DataFrame:
 
 
 def _accepted_rows(raw: DataFrame, table: str) -> DataFrame:
-    return raw.where(has_required_values(table) & has_readable_dates(table))
+    """The accepted raw rows, with each date also as ``<name>_day``.
+
+    Dates are the costly part of staging. Read this way, they are skipped for the rows that a later
+    filter on a code or a patient discards.
+    """
+    dates = RAW_LAYOUTS[table].dates
+    days = {f"{name}_day": readable_day(F.col(name)) for name in dates}
+    dated = with_columns_once(raw.where(has_required_values(table)), **days)
+    return dated.where(all_of(F.isnull(name) | F.isnotnull(f"{name}_day") for name in dates))
 
 
 def stage_patients(raw: DataFrame, as_of: date) -> DataFrame:
@@ -48,7 +56,7 @@ def stage_patients(raw: DataFrame, as_of: date) -> DataFrame:
     version = F.struct(
         descending_iso_text("birthdate").alias("latest_first"),
         *nulls_last(*details),
-        iso_day(F.col("birthdate")).alias("birth_date"),
+        F.col("birthdate_day").alias("birth_date"),
     )
     kept = versions.groupBy(F.col("id").alias("patient_id")).agg(F.min(version).alias("kept"))
     return kept.select(
@@ -61,12 +69,12 @@ def stage_patients(raw: DataFrame, as_of: date) -> DataFrame:
 
 def stage_conditions(raw: DataFrame, as_of: date) -> DataFrame:
     """Diagnosis records with the code normalised, with and without dots, and an active flag."""
-    code, end = trimmed_upper("code"), iso_day(F.col("stop"))
+    code, end = trimmed_upper("code"), F.col("stop_day")
     return _accepted_rows(raw, "conditions").select(
         named(
             patient_id=F.col("patient"),
             encounter_id=F.col("encounter"),
-            condition_start_date=iso_day(F.col("start")),
+            condition_start_date=F.col("start_day"),
             condition_end_date=end,
             icd10_code_raw=code,
             icd10_code=undotted(code),
@@ -78,7 +86,7 @@ def stage_conditions(raw: DataFrame, as_of: date) -> DataFrame:
 
 def stage_medications(raw: DataFrame, as_of: date) -> DataFrame:
     """Prescriptions with an active flag and their age in days. Codes stay text."""
-    start, end = iso_day(F.col("start")), iso_day(F.col("stop"))
+    start, end = F.col("start_day"), F.col("stop_day")
     return _accepted_rows(raw, "medications").select(
         named(
             patient_id=F.col("patient"),
@@ -102,7 +110,7 @@ def stage_encounters(raw: DataFrame) -> DataFrame:
             patient_id=F.col("patient"),
             encounter_start_ts=iso_instant(F.col("start")),
             encounter_end_ts=iso_instant(F.col("stop")),
-            encounter_date=iso_day(F.col("start")),
+            encounter_date=F.col("start_day"),
             encounter_class=trimmed_lower("encounterclass"),
             encounter_description=trimmed_lower("description"),
             reason_icd10_code=trimmed_upper("reasoncode"),
@@ -119,7 +127,7 @@ def stage_observations(raw: DataFrame) -> DataFrame:
         named(
             patient_id=F.col("patient"),
             encounter_id=F.col("encounter"),
-            observation_date=iso_day(F.col("date")),
+            observation_date=F.col("date_day"),
             loinc_code=trimmed_upper("code"),
             observation_name=trimmed_lower("description"),
             observation_value_raw=F.col("value"),

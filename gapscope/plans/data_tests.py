@@ -65,6 +65,5 @@ def run_data_tests(raw: Records, as_of: date, registry: DataFrame | None = None)
 def _null_counts(rows: DataFrame, test_names: Mapping[str, str]) -> DataFrame:
     """The failures of all of a table's not-null tests, from one scan."""
     nulls = rows.agg(*[F.count_if(F.isnull(column)).alias(column) for column in test_names])
-    return nulls.select(
-        as_rows(named(test_name=name, failures=F.col(column)) for column, name in test_names.items())
-    )
+    tests = [named(test_name=name, failures=F.col(column)) for column, name in test_names.items()]
+    return nulls.select(as_rows(tests))

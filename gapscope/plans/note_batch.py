@@ -48,10 +48,11 @@ def abstract_notes(
     pending = identified.join(logged, "audit_id", "left_anti")
 
     replies = extractor(abstraction_requests(pending, condition, measure_name))
-    results = parse_abstractions(replies)
-    append_entries(audit_entries(results, condition, measure_name, run_time or datetime.now(UTC)), log)
+    results, logged_at = parse_abstractions(replies), run_time or datetime.now(UTC)
+    append_entries(audit_entries(results, condition, measure_name, logged_at), log)
 
     whole_log = parse_audit_log(read_log_lines(spark, log))
     stats = audit_stats(whole_log).first()
     logger.info("Audit log %s: %s", log, stats.asDict())
-    return AbstractedBatch(identified.select("note_id", "audit_id").join(whole_log, "audit_id"), stats)
+    entries = identified.select("note_id", "audit_id").join(whole_log.drop("line_no"), "audit_id")
+    return AbstractedBatch(entries, stats)

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 
 from gapscope.operators.staging import rejected_rows, stage
 from gapscope.records import Records
-from gapscope.sources.filesystem import child
+from gapscope.sources.filesystem import child, replaceable
 
 
 def stage_with_quarantine(raw: Records, table: str, as_of: date, folder: str) -> DataFrame:
-    """Stage one table, after storing its rejected rows unchanged in ``folder/quarantine_<table>``."""
+    """Stage one table, storing its rejected rows unchanged in ``folder/quarantine_<table>``."""
     rejected = rejected_rows(raw[table], table)
-    rejected.write.mode("overwrite").parquet(child(folder, quarantine_name(table)))
+    path = replaceable(rejected.sparkSession, child(folder, quarantine_name(table)))
+    rejected.write.mode("overwrite").parquet(path)
     return stage(raw, as_of)[table]
 
 

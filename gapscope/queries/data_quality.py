@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapscope.functions.frames import stack
-from gapscope.operators import checks, linkage, profiling
+from gapscope.operators import checks, false_gaps, linkage, profiling
+from gapscope.operators.measure_rules import diagnosed_patients, treated_patients
+from gapscope.operators.outreach import open_gaps
 from gapscope.plans import data_tests
-from gapscope.queries.inputs import EXTRACT_DAY, staged_records
+from gapscope.queries.inputs import EXTRACT_DAY, measure_verdicts, staged_records
 from gapscope.sources.extract import read_measures, read_records, read_table
 
 
@@ -58,6 +60,24 @@ def link_duplicate_patients(spark: SparkSession, folder: str) -> DataFrame:
     return linkage.link_duplicate_patients(read_table(spark, folder, "patients"))
 
 
+def split_chart_gaps(spark: SparkSession, folder: str, as_of: date = EXTRACT_DAY) -> DataFrame:
+    """Untreated patients whose drug is on record under another id of the same person."""
+    staged, measures = staged_records(spark, folder, as_of), read_measures(spark, folder)
+    return false_gaps.split_chart_gaps(
+        diagnosed_patients(staged.conditions, measures),
+        treated_patients(staged.medications, measures),
+        link_duplicate_patients(spark, folder),
+    )
+
+
+def deceased_with_open_gaps(
+    spark: SparkSession, folder: str, as_of: date = EXTRACT_DAY
+) -> DataFrame:
+    """Patients who have died but are still on a call list."""
+    gaps = open_gaps(measure_verdicts(spark, folder, as_of))
+    return false_gaps.deceased_with_open_gaps(gaps, read_table(spark, folder, "patients"), as_of)
+
+
 def approx_code_prevalence(spark: SparkSession, folder: str) -> DataFrame:
     """Records and estimated patients per diagnosis, drug and lab code, by year and overall."""
     return profiling.approx_code_prevalence(staged_records(spark, folder))

@@ -10,7 +10,7 @@ from gapscope.operators.lenient import stage_leniently
 from gapscope.operators.measure_registry import gap_registry, gap_verdicts
 from gapscope.operators.staging import stage
 from gapscope.records import Records
-from gapscope.sources.extract import read_measures, read_records, read_table
+from gapscope.sources.extract import read_audit_lines, read_measures, read_records, read_table
 
 EXTRACT_DAY = date(2024, 6, 30)
 
@@ -42,4 +42,4 @@ def parsed_replies(spark: SparkSession, folder: str) -> DataFrame:
 
 def logged_entries(spark: SparkSession, folder: str) -> DataFrame:
     """The extract's audit log, parsed."""
-    return parse_audit_log(read_table(spark, folder, "audit_lines"))
+    return parse_audit_log(read_audit_lines(spark, folder))

@@ -9,7 +9,7 @@ from gapscope.plans import daily, gap_analysis, marts, registry_sync
 from gapscope.queries.inputs import EXTRACT_DAY, logged_entries, staged_records
 from gapscope.sources.database import Database
 from gapscope.sources.extract import read_measures, read_records
-from gapscope.sources.scratch import scratch_folder
+from gapscope.sources.scratch import scratch_folder, written
 
 # Three days of daily runs, with the second one run again as after a failure.
 LAST_DAILY_RUNS = (date(2024, 6, 28), date(2024, 6, 29), date(2024, 6, 29), EXTRACT_DAY)
@@ -17,8 +17,8 @@ LAST_DAILY_RUNS = (date(2024, 6, 28), date(2024, 6, 29), date(2024, 6, 29), EXTR
 
 def build_quality_marts(spark: SparkSession, folder: str, as_of: date = EXTRACT_DAY) -> DataFrame:
     """Rebuild the warehouse, and return its stored quality summary."""
-    summary = marts.build_marts(read_records(spark, folder), as_of, Database.scratch(spark, "marts"))
-    return summary.drop("summary_generated_at")
+    raw, database = read_records(spark, folder), Database.scratch(spark, "marts")
+    return marts.build_marts(raw, as_of, database).drop("summary_generated_at")
 
 
 def run_gap_analysis(spark: SparkSession, folder: str, as_of: date = EXTRACT_DAY) -> DataFrame:
@@ -32,7 +32,7 @@ def daily_refresh(
     spark: SparkSession, folder: str, days: Sequence[date] = LAST_DAILY_RUNS
 ) -> DataFrame:
     """Do the daily run for each of ``days`` in turn, and return the summary history."""
-    raw, entries = read_records(spark, folder), logged_entries(spark, folder)
+    raw, entries = read_records(spark, folder), written(logged_entries(spark, folder), "entries")
     database, output = Database.scratch(spark, "daily"), scratch_folder(spark, "audit-export")
     histories = [daily.daily_refresh(raw, entries, day, database, output) for day in days]
     return histories[-1]

@@ -14,7 +14,7 @@ from gapscope.queries.inputs import (
     parsed_replies,
     staged_records,
 )
-from gapscope.sources.extract import read_measures, read_records, read_table
+from gapscope.sources.extract import read_measures, read_table
 
 # The days on which the risk model is trained, applied and judged.
 BACKTEST_DAYS = (date(2023, 6, 30), date(2023, 12, 31), EXTRACT_DAY)
@@ -37,8 +37,8 @@ def gap_risk_model(
     spark: SparkSession, folder: str, days: tuple[date, date, date] = BACKTEST_DAYS
 ) -> DataFrame:
     """The predicted risk of a gap in six months, beside what then happened."""
-    raw, measures = read_records(spark, folder), read_measures(spark, folder)
-    return gap_risk.backtest_gap_risk(raw, measures, *days)
+    staged, measures = staged_records(spark, folder), read_measures(spark, folder)
+    return gap_risk.backtest_gap_risk(staged, measures, *days)
 
 
 def note_gap_classifier(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,6 +37,10 @@ def _notes(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "clinical_notes")
 
 
+def _replies(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "model_replies")
+
+
 def _heart_failure(spark: SparkSession, folder: str) -> Measure:
     return find_measure(read_measures(spark, folder), HEART_FAILURE.name)
 
@@ -59,8 +63,7 @@ def parse_abstractions(spark: SparkSession, folder: str) -> DataFrame:
 
 def abstract_notes_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Log one audit entry per note, replaying the recorded replies, and return the entries."""
-    extractor = recorded_extractor(read_table(spark, folder, "model_replies"))
-    return _abstract(spark, folder, extractor).select(
+    return _abstract(spark, folder, recorded_extractor(_replies(spark, folder))).select(
         "note_id",
         "audit_id",
         "patient_id",
@@ -96,7 +99,12 @@ def keyword_abstraction(spark: SparkSession, folder: str) -> DataFrame:
 
 def verify_evidence_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each reply's evidence quote really is an excerpt of its note."""
-    return verification.verify_evidence_quotes(parsed_replies(spark, folder), _notes(spark, folder))
+    return verification.verify_evidence_quotes(_replies(spark, folder), _notes(spark, folder))
+
+
+def model_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed calls, unsure answers and invented quotes per model."""
+    return verification.model_scorecard(_replies(spark, folder), _notes(spark, folder))
 
 
 def note_drug_reconciliation(
@@ -145,6 +153,14 @@ def abstraction_agreement(spark: SparkSession, folder: str, as_of: date = EXTRAC
     return audit.abstraction_agreement(logged_entries(spark, folder), verdicts)
 
 
+def confidence_calibration(
+    spark: SparkSession, folder: str, as_of: date = EXTRACT_DAY
+) -> DataFrame:
+    """Whether more confident abstractions agree more often with the coded records."""
+    verdicts = measure_verdicts(spark, folder, as_of)
+    return audit.confidence_calibration(logged_entries(spark, folder), verdicts)
+
+
 def human_review_queue(spark: SparkSession, folder: str, as_of: date = EXTRACT_DAY) -> DataFrame:
     """The patients whose latest abstraction a person should look at, and why."""
     verdicts = measure_verdicts(spark, folder, as_of)

@@ -13,7 +13,7 @@ from gapscope.functions.frames import columns_of
 from gapscope.functions.text import or_empty
 from gapscope.operators.numbering import number_in_file_order
 from gapscope.sources.csv_records import read_csv_records
-from gapscope.sources.filesystem import child, mean_file_bytes, names_in
+from gapscope.sources.filesystem import child, mean_file_bytes, replaceable
 
 # Besides the empty cell, an export marks a missing value with exactly these texts.
 NULL_MARKERS = (
@@ -106,9 +106,7 @@ def export_csv(rows: DataFrame, folder: str, name: str, quote_all: bool = False)
 
     An earlier export of that name is replaced. Anything else of that name is left alone.
     """
-    path = child(folder, name)
-    if any(not entry.startswith(("part-", "_", ".")) for entry in names_in(rows.sparkSession, path)):
-        raise FileExistsError(f"{path} exists and is not an earlier export")
+    path = replaceable(rows.sparkSession, child(folder, name))
     writer = rows.write.options(**_DIALECT, header=True, quoteAll=quote_all, timeZone="UTC")
     writer.mode("overwrite").csv(path)
     return path

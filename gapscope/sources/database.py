@@ -9,8 +9,8 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gapscope.functions.frames import literal_table
-from gapscope.sources.filesystem import child, exists
+from gapscope.functions.frames import no_rows
+from gapscope.sources.filesystem import child, exists, replaceable
 from gapscope.sources.scratch import scratch_folder, written
 
 DAY_COLUMN = "as_of_date"
@@ -57,8 +57,8 @@ class Database:
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as the whole table, and return the stored rows."""
         self.create()
-        writer = rows.write.format("parquet").mode("overwrite").option("path", self._folder(table))
-        writer.saveAsTable(self._qualified(table))
+        folder = replaceable(self.spark, self._folder(table))
+        rows.write.saveAsTable(self._qualified(table), "parquet", "overwrite", path=folder)
         return self.spark.table(self._qualified(table))
 
     def replace_days(self, table: str, rows: DataFrame, days: Sequence[date]) -> DataFrame:
@@ -74,7 +74,7 @@ class Database:
             # A dynamic overwrite would leave a day's old rows if the day now has none.
             rows = written(rows, table)
             filled = {row[0] for row in rows.select(DAY_COLUMN).distinct().take(len(days))}
-            nothing = literal_table(self.spark, [], rows.drop(DAY_COLUMN).schema.toDDL())
+            nothing = no_rows(self.spark, rows.drop(DAY_COLUMN).schema)
             for day in rebuilt - filled:
                 nothing.write.mode("overwrite").parquet(partitions[day])
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

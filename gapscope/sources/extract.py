@@ -2,19 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gapscope.functions.frames import no_rows
 from gapscope.measures import Measure
 from gapscope.records import Records
 from gapscope.schemas import TABLES
 from gapscope.sources.definitions import measures_from_table
-from gapscope.sources.filesystem import child, is_folder
+from gapscope.sources.filesystem import child, exists, is_folder
 
 # A stream takes in this much per micro-batch, so that a long backlog is worked off in steps.
 BYTES_PER_BATCH = 256 * 2**30
 
 
+def _path(folder: str, table: str) -> str:
+    return child(folder, f"{table}.parquet")
+
+
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """One table of the extract, with its declared schema."""
-    return spark.read.schema(TABLES[table]).parquet(child(folder, f"{table}.parquet"))
+    return spark.read.schema(TABLES[table]).parquet(_path(folder, table))
 
 
 def read_records(spark: SparkSession, folder: str) -> Records:
@@ -27,11 +32,18 @@ def read_measures(spark: SparkSession, folder: str) -> list[Measure]:
     return measures_from_table(read_table(spark, folder, "quality_measures"))
 
 
+def read_audit_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the extract's audit log. A missing log is empty."""
+    if not exists(spark, _path(folder, "audit_lines")):
+        return no_rows(spark, TABLES["audit_lines"])
+    return read_table(spark, folder, "audit_lines")
+
+
 def stream_table(
     spark: SparkSession, folder: str, table: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """One table of the extract as a stream, which also picks up parts that are added later."""
-    path = child(folder, f"{table}.parquet")
+    path = _path(folder, table)
     if not is_folder(spark, path):
         # A file stream refuses the path of a single file, but takes a pattern that matches it.
         path = child(folder, f"{{{table}.parquet}}")

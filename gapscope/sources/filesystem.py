@@ -33,6 +33,14 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def replaceable(spark: SparkSession, path: str) -> str:
+    """The path, if overwriting it can only destroy the output of an earlier Spark write."""
+    if not exists(spark, child(path, "_SUCCESS")):
+        if any(not name.startswith(("part-", "_", ".")) for name in names_in(spark, path)):
+            raise FileExistsError(f"{path} exists and is not the output of an earlier run")
+    return path
+
+
 def mean_file_bytes(spark: SparkSession, path: str) -> float:
     """The size of a file, or the mean size of the files below a folder."""
     system, location = _resolve(spark, path)

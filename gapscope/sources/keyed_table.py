@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from gapscope.functions.frames import literal_table, stack
+from gapscope.functions.frames import no_rows, stack
 from gapscope.sources.filesystem import child, exists, names_in
 
 _CHANGES = "changes"
@@ -86,5 +86,5 @@ class KeyedTable:
         marks = [StructField("_deleted", BooleanType()), StructField("_version", LongType())]
         schema = StructType([*self.schema.toNullable(), *marks])
         if not folders:
-            return literal_table(self.spark, [], schema.toDDL())
+            return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*folders)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from gapscope.functions.frames import literal_table
+from gapscope.functions.frames import no_rows
 from gapscope.sources.filesystem import child
 from gapscope.sources.keyed_table import KeyedTable
 
@@ -61,7 +61,7 @@ def keep_current(
     per key, like the table itself, and never the records.
     """
     spark = totals.sparkSession
-    schema = publish(literal_table(spark, [], totals.schema.toDDL())).schema
+    schema = publish(no_rows(spark, totals.schema)).schema
     table = KeyedTable(spark, table_folder(folder), schema, tuple(keys))
     query = start_stream(totals, lambda changed: table.upsert(publish(changed)), folder, every)
     return LiveTable(query, table.read)

@@ -5,11 +5,12 @@ Each job keeps its table and checkpoint in ``folder``; started again there, it c
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapscope.functions.frames import literal_table, named
+from gapscope.functions.frames import broadcast_if_small, named, no_rows
 from gapscope.measures import Measure
 from gapscope.operators.evidence import MEASURE_KEY, combine, target_readings
 from gapscope.operators.history import visit_totals
@@ -27,6 +28,15 @@ from gapscope.streaming.live_table import LiveTable, keep_current, start_stream,
 ALERT_KEY = [*MEASURE_KEY, "target_name", "observation_date"]
 
 
+def _among(batch: DataFrame, members: DataFrame) -> DataFrame:
+    """The rows of a micro-batch whose key is in a large fixed table of distinct keys.
+
+    A small batch is broadcast, so that the fixed table is scanned but not shuffled every time.
+    """
+    batch = checkpointed(batch)
+    return broadcast_if_small(batch, batch.count()).join(members, members.columns)
+
+
 def track_therapy_gaps(
     conditions: DataFrame,
     medications: DataFrame,
@@ -67,11 +77,7 @@ def track_visits(
         "has_qualifying_encounter",
         "total_cost",
     )
-
-    def publish(changed: DataFrame) -> DataFrame:
-        return changed.join(registered, "patient_id", "left_semi")
-
-    return keep_current(totals, ["patient_id"], folder, every, publish)
+    return keep_current(totals, ["patient_id"], folder, every, partial(_among, members=registered))
 
 
 def raise_lab_alerts(
@@ -99,14 +105,16 @@ def raise_lab_alerts(
 
     def stored() -> DataFrame:
         if not exists(spark, table):
-            return literal_table(spark, [], schema.toDDL())
+            return no_rows(spark, schema)
         return spark.read.schema(schema).parquet(table)
 
     def append_new(batch: DataFrame) -> None:
-        alerts = checkpointed(batch.distinct().join(cohort, MEASURE_KEY, "left_semi"))
-        months = alerts.agg(F.collect_set("month")).first()[0]
-        raised = stored().where(F.col("month").isin(months))
+        alerts = checkpointed(_among(batch.distinct(), cohort))
+        count, months = alerts.agg(F.count("*"), F.collect_set("month")).first()
+        nearby = stored().where(F.col("month").isin(months))
+        raised = nearby.join(broadcast_if_small(alerts, count), ALERT_KEY, "left_semi")
         new = alerts.join(raised, ALERT_KEY, "left_anti").hint("rebalance", "month")
         new.write.mode("append").partitionBy("month").parquet(table)
 
-    return LiveTable(start_stream(breaches, append_new, folder, every), lambda: stored().select(shown))
+    query = start_stream(breaches, append_new, folder, every)
+    return LiveTable(query, lambda: stored().select(shown))

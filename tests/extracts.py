@@ -201,6 +201,7 @@ class _OddRows:
         return {
             "id": self.pick([*self.ids, CATCH_ALL, None]),
             "birthdate": self.pick([born] * 6 + [None, self.pick(UNREADABLE_DATES)]),
+            "deathdate": self.day(0.9),
             "gender": self.pick(["F", "F", "F", "M", "M", "m", " F", "F\t", "All", None]),
             "race": self.pick(["white"] * 3 + ["black", "asian", "White ", "métis", "N/A", None]),
             "state": self.pick(["VR", "VR", "kl", "ZZ", None]),

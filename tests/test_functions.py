@@ -71,7 +71,7 @@ def test_exact_halves_round_up(spark):
 
 def test_month_ends_cross_the_year_and_the_leap_day():
     ends = [date(2023, 12, 31), date(2024, 1, 31), date(2024, 2, 29)]
-    assert month_ends(date(2024, 2, 29), 3) == ends
+    assert month_ends(date(2024, 2, 29), 3) == month_ends(date(2024, 3, 30), 3) == ends
 
 
 def test_side_by_side_keeps_order_and_finishes_the_rest_after_a_failure(spark):

@@ -50,7 +50,7 @@ HEART_FAILURE_CASES = {
     "empty stop": (chart([("I50.9", "2022-01-01", "")]), "out gap out out out"),
     "later resolved": (chart([OPEN, ("I50.9", "2023-01-01", "2023-02-01")]), "out gap gap gap gap"),
     "same-day tie": (chart([OPEN, ("I50.9", "2022-01-01", "2023-02-01")]), "gap gap gap gap gap"),
-    "other code ends": (chart([OPEN, ("I50.1", "2023-01-01", "2023-02-01")]), "gap gap gap gap gap"),
+    "another ends": (chart([OPEN, ("I50.1", "2023-01-01", "2023-02-01")]), "gap gap gap gap gap"),
     "seen a calendar year ago": (chart(visit="2023-06-30"), "gap gap gap gap gap"),
     "never seen": (chart(visit=None), "out gap gap gap gap"),
     "unregistered": (chart(drugs=BOTH, known=False), "out ok ok gap ok"),
@@ -92,7 +92,7 @@ def test_lab_targets(spark):
     cases = {
         "under": (True, [(may, "7.9")], fine, False),
         "on the threshold": (True, [(may, "8.0")], high, True),
-        "rounds up to it": (True, [(may, "7.99996")], high, True),
+        "a hair under it": (True, [(may, "7.99996")], high, True),
         "both": (False, [(may, "9.1")], "Missing medication + out-of-range lab value", True),
         "untreated": (False, [], "Not on guideline-directed therapy", True),
         "improved": (True, [("2024-01-01", "9.0"), (may, "7.0")], high, False),

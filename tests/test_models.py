@@ -59,7 +59,8 @@ def test_adjusted_odds_sit_at_the_minimum_of_the_penalised_loss(spark, extracts,
            WHERE age IS NOT NULL AND race IS NOT NULL AND gender IN ('M', 'F')""",
         folder,
     )
-    cohorts = {m: rows for m, rows in people.groupby("quality_measure") if rows.has_gap.nunique() > 1}
+    by_measure = people.groupby("quality_measure")
+    cohorts = {measure: rows for measure, rows in by_measure if rows.has_gap.nunique() > 1}
     odds = models.adjusted_gap_odds(spark, folder).toPandas()
     assert set(odds.quality_measure) == set(cohorts)
     for measure, fit in odds.groupby("quality_measure"):

@@ -1,11 +1,14 @@
 """Abstracting notes into the audit log. All notes, replies, addresses and keys here are made up."""
 
 import json
+import time
 import urllib.error
 from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
+from pyspark.errors import PythonException
 
 from gapscope.notes.extractors import calling_extractor
 from gapscope.notes.hosted_model import CHAT, INSTRUCTIONS, HostedModel
@@ -26,7 +29,7 @@ NOTES = [
 
 
 def stand_in(model: str):
-    """An extractor that rambles when a note says so, fails on an empty one and otherwise answers."""
+    """An extractor that rambles if a note says so, fails on an empty one, and else answers."""
 
     def ask(request: str) -> str:
         if request.endswith("\n"):
@@ -91,6 +94,25 @@ def test_a_restart_calls_only_for_the_notes_that_are_not_logged(spark, tmp_path)
     assert run(NOTES, "fourth", "tuesday") == ["fourth"] * 4
 
 
+def test_a_job_that_dies_midway_keeps_its_finished_tasks(spark, tmp_path):
+    def connect():
+        if TaskContext.get().partitionId() == 0:
+            return lambda request: "{}"
+        deadline = time.monotonic() + 60
+        while not list(tmp_path.glob("run-*/part-*")) and time.monotonic() < deadline:
+            time.sleep(0.05)
+        raise RuntimeError("executor lost for the test")
+
+    notes = frame(spark, "clinical_notes", [{"note_id": number} for number in range(40)])
+    with pytest.raises(PythonException, match="executor lost"):
+        abstract_notes(notes, calling_extractor(connect, "first", tasks=2), str(tmp_path), "monday")
+    kept = len(logged(tmp_path))
+    entries = abstract_notes(notes, stand_in("second"), str(tmp_path), "monday").entries.collect()
+    assert 0 < kept < 40 and len(logged(tmp_path)) == 40
+    assert sorted(row.note_id for row in entries) == list(range(40))
+    assert sum(row.model_used == "first" for row in entries) == kept
+
+
 def test_a_hosted_model_is_called_from_the_executors(spark, tmp_path):
     def echo(url, headers, body, timeout):
         note = json.loads(body)["messages"][0]["content"].rpartition("\n")[2]
@@ -109,7 +131,8 @@ def test_the_model_comes_from_settings_and_its_key_from_the_environment(spark, s
         HostedModel.from_session(spark).connect()("request")
     values = {"url": URL, "name": "reader", "protocol": CHAT, "header.X-Key": "$MODEL_KEY"}
     settings({f"spark.gapscope.model.{key}": value for key, value in values.items()})
-    assert HostedModel.from_session(spark) == HostedModel(URL, "reader", CHAT, {"X-Key": "$MODEL_KEY"})
+    wanted = HostedModel(URL, "reader", CHAT, {"X-Key": "$MODEL_KEY"})
+    assert HostedModel.from_session(spark) == wanted
 
 
 def scripted(statuses: list[int], calls: list) -> HostedModel:

@@ -5,13 +5,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from gapscope.functions.frames import literal_table
 from gapscope.notes.verification import verify_evidence_quotes
 from gapscope.operators.history import known_patients_only, medication_recency
 from gapscope.operators.linkage import link_duplicate_patients
 from gapscope.operators.numbering import number_large_groups
 from gapscope.operators.skew import heavy_keys
-from gapscope.queries.inputs import parsed_replies, staged_records
+from gapscope.queries.inputs import staged_records
 from gapscope.queries.statements import statement
 from gapscope.sources.extract import read_table
 from tests.comparison import assert_same_rows, run_sql
@@ -42,18 +41,19 @@ def test_heavy_keys_are_found_at_the_default_size(spark):
 def test_heavy_routes_change_no_row(spark, extracts, like_a_cluster):
     folder = extracts["odd"]
     staged, notes = staged_records(spark, folder), read_table(spark, folder, "clinical_notes")
+    replies = read_table(spark, folder, "model_replies")
     assert heavy_keys(staged.medications, "patient_id", 100) == [CATCH_ALL]
     results = {
         "medication_recency": medication_recency(staged.medications, staged.patients, 12),
         "known_patient_observations": known_patients_only(staged.observations, staged.patients, 10),
-        "verify_evidence_quotes": verify_evidence_quotes(parsed_replies(spark, folder), notes, 4),
+        "verify_evidence_quotes": verify_evidence_quotes(replies, notes, 4),
     }
     for name, rows in results.items():
         assert_same_rows(rows.toArrow(), run_sql(statement(name), folder))
 
 
 def test_identical_rows_of_one_group_are_numbered_across_tasks(spark, like_a_cluster):
-    copies = spark.range(40_000).select(F.lit(None).cast("string").alias("key"), F.lit(7).alias("x"))
+    copies = spark.range(40_000).selectExpr("string(null) AS key", "7 AS x")
     numbered = number_large_groups(copies, ["key"], [F.desc("x")], "number")
     extent = numbered.agg(F.min("number"), F.max("number"), F.count_distinct("number")).first()
     assert extent == (1, 40_000, 40_000)

@@ -1,6 +1,7 @@
 """Stored tables, upserts and the shared folder."""
 
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -11,6 +12,7 @@ from gapscope.functions.frames import literal_table
 from gapscope.sources.database import Database, MissingTableError
 from gapscope.sources.keyed_table import KeyedTable
 from gapscope.sources.scratch import scratch_folder, shared_folder
+from tests.extracts import write_csv
 
 MAY, JUNE = date(2024, 5, 31), date(2024, 6, 30)
 PAIRS = "key string, value int"
@@ -37,6 +39,13 @@ def test_clear_errors(spark, database):
         Database(spark, "two words")
 
 
+def test_a_folder_that_is_not_a_table_is_never_replaced(spark, database):
+    precious = Path(write_csv(Path(database.location) / "patients" / "letters.csv", [["keep"]]))
+    with pytest.raises(FileExistsError):
+        database.replace("patients", spark.range(1))
+    assert precious.is_file()
+
+
 def test_replacing_days_leaves_other_days_and_can_empty_one(spark, database):
     def store(rows, days):
         daily = literal_table(spark, rows, "value int, as_of_date date")
