@@ -5,6 +5,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,7 @@ from gapscope.measures import HEART_FAILURE, STANDARD_MEASURES, Measure
 from gapscope.notes.audit import audit_stats, parse_audit_log
 from gapscope.notes.extractors import calling_extractor
 from gapscope.notes.hosted_model import SETTINGS_PREFIX, HostedModel
+from gapscope.operators.measure_rules import diagnosed_patients
 from gapscope.operators.snapshots import gap_rate_trend
 from gapscope.operators.staging import stage
 from gapscope.plans.audit_export import export_audit_summary
@@ -32,12 +34,15 @@ from gapscope.sources.audit_log import read_log_lines
 from gapscope.sources.csv_files import export_csv, read_notes
 from gapscope.sources.database import Database
 from gapscope.sources.definitions import read_measure_file
-from gapscope.sources.extract import read_records
+from gapscope.sources.extract import read_records, stream_table
+from gapscope.streaming.notes import monitor_audit_log, track_abstractions
+from gapscope.streaming.records import raise_lab_alerts, track_therapy_gaps, track_visits
 
 Options = argparse.Namespace
 Command = Callable[[SparkSession, Options], int | None]
 
 _PRINTED_ROWS = 200
+_LIVE_TABLES = ("therapy-gaps", "visits", "lab-alerts", "note-status", "audit-days")
 
 
 def _show(report: DataFrame) -> None:
@@ -109,6 +114,28 @@ def _backfill(spark: SparkSession, options: Options) -> None:
     _show(gap_rate_trend(snapshots, days).orderBy("month"))
 
 
+def _stream(spark: SparkSession, options: Options) -> None:
+    """Keep a stored table current as files arrive in an extract folder."""
+    as_of, measures = options.as_of, _measures(options)
+    staged = stage(read_records(spark, options.extract), as_of)
+    arriving = partial(stream_table, spark, options.extract)
+    place = (options.output, options.every)
+    match options.table:
+        case "therapy-gaps":
+            streams = arriving("conditions"), arriving("medications")
+            live = track_therapy_gaps(*streams, measures, as_of, *place)
+        case "visits":
+            live = track_visits(arriving("encounters"), staged.patients, as_of, *place)
+        case "lab-alerts":
+            diagnosed = diagnosed_patients(staged.conditions, measures)
+            live = raise_lab_alerts(arriving("observations"), diagnosed, measures, *place)
+        case "note-status":
+            live = track_abstractions(arriving("clinical_notes"), arriving("model_replies"), *place)
+        case _:
+            live = monitor_audit_log(arriving("audit_lines"), *place)
+    print(f"{live.drain().count()} rows in {options.output}")
+
+
 def _report(spark: SparkSession, options: Options) -> None:
     """Export the dashboard's cards and the analyst's report for a stored registry."""
     database = Database(spark, options.database)
@@ -152,6 +179,7 @@ _COMMANDS: dict[str, tuple[Command, str]] = {
     "sync": (_sync, "raw --output --measures --as-of"),
     "daily": (_daily, "raw --database --log --output --as-of"),
     "backfill": (_backfill, "raw --database --months --as-of"),
+    "stream": (_stream, "table extract as_of --output --every --measures"),
     "report": (_report, "--database --output"),
     "abstract": (_abstract, "notes --log --batch-id --condition --measure-name --tasks"),
     "audit-stats": (_audit_stats, "--log"),
@@ -165,6 +193,10 @@ def build_parser() -> argparse.ArgumentParser:
     arguments = {
         "export": dict(help="folder with patients.csv, conditions.csv and so on"),
         "notes": dict(help="CSV with the columns patient_id and clinical_note"),
+        "table": dict(choices=_LIVE_TABLES, help="the table to keep current"),
+        "extract": dict(help="folder with one <table>.parquet per table"),
+        "as_of": dict(type=date.fromisoformat, help="YYYY-MM-DD; the same on every restart"),
+        "--every": dict(help='such as "5 minutes"; by default take in what is there and end'),
         "--database": dict(required=True, help="database that holds the job's tables"),
         "--output": dict(required=True, help="folder for the job's files"),
         "--log": dict(required=True, help="folder of the audit log"),

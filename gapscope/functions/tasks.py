@@ -14,6 +14,12 @@ Result = TypeVar("Result")
 _JOBS_AT_ONCE = 8
 
 
+def task_slots(spark: SparkSession) -> int:
+    """How many tasks the session is sized for, even if its executors are not up yet."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+
+
 def side_by_side(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

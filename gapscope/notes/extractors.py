@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from gapscope.functions.tasks import task_slots
 from gapscope.notes.abstraction import last_replies
 
 Extractor = Callable[[DataFrame], DataFrame]
@@ -32,7 +33,7 @@ def calling_extractor(
 ) -> Extractor:
     """Answer each note by calling a client, which ``connect`` makes once in each task.
 
-    Requests are dealt out over ``tasks`` (by default the session's shuffle partitions), each with
+    Requests are dealt out over ``tasks`` (by default as many as the session has), each with
     ``calls_per_task`` calls in flight; together these limit the load on the service. Whatever a
     call raises becomes that note's ``call_error``.
     """
@@ -58,7 +59,7 @@ def calling_extractor(
     def extract(requests: DataFrame) -> DataFrame:
         outcome = [StructField(name, StringType()) for name in ("reply_text", "call_error")]
         schema = StructType([*requests.drop("request").schema, *outcome])
-        count = tasks or int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        count = tasks or task_slots(requests.sparkSession)
         replies = requests.repartition(count, "note_id").mapInArrow(answer, schema)
         return replies.withColumn("model_used", F.lit(model).cast("string"))
 

@@ -24,12 +24,10 @@ def combine(keys: Sequence[str], *evidence: DataFrame) -> DataFrame:
     return rows.groupBy(*keys).agg(*[F.max(name).alias(name) for name in signals])
 
 
-def join_settings(
-    rows: DataFrame, key: str, settings: Sequence[tuple], ddl: str, how: str = "inner"
-) -> DataFrame:
+def join_settings(rows: DataFrame, key: str, settings: Sequence[tuple], ddl: str) -> DataFrame:
     """Join configuration values, given as tuples that begin with the text ``key``."""
     table = literal_table(rows.sparkSession, settings, f"{key} string, {ddl}")
-    return rows.join(broadcast_if_small(table, len(settings)), key, how)
+    return rows.join(broadcast_if_small(table, len(settings)), key)
 
 
 def _listed(records: DataFrame, code: str, listings: Sequence[tuple], ddl: str) -> DataFrame:

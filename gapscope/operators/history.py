@@ -33,7 +33,8 @@ def known_patients_only(
 def patient_conditions(conditions: DataFrame, patients: DataFrame, as_of: date) -> DataFrame:
     """Each registered patient's latest record per diagnosis code, active or not.
 
-    ``total_conditions_count`` counts all of the patient's records, not the distinct codes.
+    ``total_conditions_count`` counts all of the patient's records, not the distinct codes. The
+    window that adds them up sees one row per code, however many records there are.
     """
     record = F.struct(
         (-recency("condition_start_date", F.col("is_active"))).alias("latest_first"),

@@ -99,7 +99,8 @@ def therapy_days_covered(
     covered_days = sum(F.bit_count(name) for name in words)
     latest_first = [F.lpad(F.bin(name), width, "0") for name, (_, width) in reversed(words.items())]
     # Of texts that consist of zeros alone, the greatest is the longest.
-    longest_break = F.length(F.array_max(F.split(F.concat(*latest_first), "1+")))
+    longest_zeros = F.length(F.array_max(F.split(F.concat(*latest_first), "1+")))
+    longest_break = F.when(covered_days == 0, period).otherwise(longest_zeros)
     return bitmaps.select(
         *class_key,
         *named(

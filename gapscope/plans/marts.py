@@ -5,12 +5,11 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from gapscope.functions.dates import run_stamp
-from gapscope.functions.tasks import side_by_side
 from gapscope.operators import history
 from gapscope.operators.heart_failure import gap_registry_all_classes, patient_cohort
-from gapscope.operators.staging import rejected_rows, stage
+from gapscope.operators.staging import stage
 from gapscope.operators.summaries import quality_summary
-from gapscope.plans.quarantine import quarantine_name
+from gapscope.plans.staging import quarantine_all
 from gapscope.records import CLINICAL_TABLES, Records
 from gapscope.sources.database import Database
 
@@ -27,12 +26,7 @@ def build_marts(
     Rows with unreadable dates go to the tables ``quarantine_<table>``. Every table is replaced, so
     a stopped run is repaired by running it again.
     """
-    database.create()
-    side_by_side(
-        database.spark,
-        lambda table: database.replace(quarantine_name(table), rejected_rows(raw[table], table)),
-        CLINICAL_TABLES,
-    )
+    quarantine_all(raw, database)
     staged = stage(raw, as_of)
     expose_views(staged, as_of, database)
     return replace_marts(staged, as_of, database, run_time)

@@ -15,7 +15,7 @@ from gapscope.notes.abstraction import (
 )
 from gapscope.notes.audit import audit_stats, parse_audit_log
 from gapscope.notes.extractors import Extractor
-from gapscope.sources.audit_log import append_entries, read_log_lines
+from gapscope.sources.audit_log import append_entries, read_batch_lines, read_log_lines
 
 logger = logging.getLogger(__name__)
 
@@ -44,15 +44,14 @@ def abstract_notes(
     """
     spark = notes.sparkSession
     identified = notes.withColumn("audit_id", audit_id(batch_id, condition, measure_name))
-    logged = parse_audit_log(read_log_lines(spark, log)).select("audit_id").distinct()
+    logged = parse_audit_log(read_batch_lines(spark, log, batch_id))
     pending = identified.join(logged, "audit_id", "left_anti")
 
     replies = extractor(abstraction_requests(pending, condition, measure_name))
     results, logged_at = parse_abstractions(replies), run_time or datetime.now(UTC)
-    append_entries(audit_entries(results, condition, measure_name, logged_at), log)
+    append_entries(audit_entries(results, condition, measure_name, logged_at), log, batch_id)
 
-    whole_log = parse_audit_log(read_log_lines(spark, log))
-    stats = audit_stats(whole_log).first()
+    stats = audit_stats(parse_audit_log(read_log_lines(spark, log))).first()
     logger.info("Audit log %s: %s", log, stats.asDict())
-    entries = identified.select("note_id", "audit_id").join(whole_log.drop("line_no"), "audit_id")
-    return AbstractedBatch(entries, stats)
+    logged = parse_audit_log(read_batch_lines(spark, log, batch_id)).drop("line_no")
+    return AbstractedBatch(identified.select("note_id", "audit_id").join(logged, "audit_id"), stats)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from gapscope.operators import history
-from gapscope.plans.quarantine import stage_with_quarantine
+from gapscope.plans.staging import stage_with_quarantine
 from gapscope.queries.inputs import EXTRACT_DAY, lenient_records, staged_records
 from gapscope.sources.extract import read_records
 from gapscope.sources.scratch import scratch_folder

@@ -22,7 +22,7 @@ _SHORTHANDS = {
         r"(CASE WHEN regexp_full_match({0}, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *') "
         r"THEN trim({0}, ' ') END)"
     ),
-    "percent": "CAST(((2000 * ({0}) + ({1})) // nullif(2 * ({1}), 0)) / 10 AS DOUBLE)",
+    "percent": "CAST(((2000 * ({0}) + sign({0}) * ({1})) // nullif(2 * ({1}), 0)) / 10 AS DOUBLE)",
     "strict_object": (
         r"(CASE WHEN NOT json_valid({0}) OR {0} NOT LIKE '{{%' THEN NULL "
         r"""WHEN NOT regexp_matches(regexp_replace({0}, '"([^"\\]|\\.)*"', '0', 'g'), """

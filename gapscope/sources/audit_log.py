@@ -1,6 +1,9 @@
-"""The append-only audit log: JSON Lines files below one folder, oldest first by path."""
+"""The append-only audit log: JSON Lines files below one folder, oldest first by path.
 
-import uuid
+Every run appends a subfolder that is named for its time and its batch.
+"""
+
+import hashlib
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gapscope.functions.frames import literal_table
 from gapscope.schemas import AUDIT_ENTRY
-from gapscope.sources.filesystem import child, exists
+from gapscope.sources.filesystem import child, exists, names_in
 
 _LINES = "line_no struct<file_path: string, file_block_start: long, place: long>, line string"
 
@@ -19,22 +22,36 @@ def read_log_lines(spark: SparkSession, log: str) -> DataFrame:
     ``line_no`` is a struct that sorts in log order. Readers only ever compare it, and consecutive
     numbers would cost another pass over the log.
     """
-    if not exists(spark, log):
-        return literal_table(spark, [], _LINES)
-    place = F.monotonically_increasing_id().alias("place")
-    return spark.read.text(log, recursiveFileLookup=True).select(
-        F.struct("_metadata.file_path", "_metadata.file_block_start", place).alias("line_no"),
-        F.col("value").alias("line"),
-    )
+    return _lines(spark, [log] if exists(spark, log) else [])
+
 
+def read_batch_lines(spark: SparkSession, log: str, batch_id: str) -> DataFrame:
+    """The lines that the runs of one batch appended, without reading the rest of the log."""
+    runs = [name for name in names_in(spark, log) if name.endswith(_batch_tag(batch_id))]
+    return _lines(spark, [child(log, name) for name in runs])
 
-def append_entries(entries: DataFrame, log: str) -> None:
-    """Add one JSON line per audit entry, in a new subfolder. Earlier lines are never touched.
+
+def append_entries(entries: DataFrame, log: str, batch_id: str) -> None:
+    """Add one JSON line per audit entry. Earlier lines are never touched.
 
     Each task publishes its file as soon as it is done, so a stopped run keeps the entries, and the
     paid model calls, of its finished tasks.
     """
     line = F.to_json(F.struct(*AUDIT_ENTRY.names), {"ignoreNullFields": "false"})
-    folder = child(log, f"run-{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}")
+    folder = child(log, f"run-{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{_batch_tag(batch_id)}")
     writer = entries.select(line).write
     writer.option("mapreduce.fileoutputcommitter.algorithm.version", "2").text(folder)
+
+
+def _batch_tag(batch_id: str) -> str:
+    return hashlib.sha256(batch_id.encode()).hexdigest()[:16]
+
+
+def _lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    if not paths:
+        return literal_table(spark, [], _LINES)
+    place = F.monotonically_increasing_id().alias("place")
+    return spark.read.text(paths, recursiveFileLookup=True).select(
+        F.struct("_metadata.file_path", "_metadata.file_block_start", place).alias("line_no"),
+        F.col("value").alias("line"),
+    )

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from gapscope.functions.frames import columns_of
+from gapscope.functions.tasks import task_slots
 from gapscope.functions.text import or_empty
 from gapscope.operators.numbering import number_in_file_order
 from gapscope.sources.csv_records import read_csv_records
-from gapscope.sources.filesystem import child, mean_file_bytes, replaceable
+from gapscope.sources.filesystem import child, files_and_bytes, replaceable
 
 # Besides the empty cell, an export marks a missing value with exactly these texts.
 NULL_MARKERS = (
@@ -36,8 +37,10 @@ NULL_MARKERS = (
     "nan",
     "null",
 )
-# Files up to this size are parsed by one task each. Larger ones are split.
-WHOLE_FILE_BYTES = 512 * 2**20
+# Splitting files takes about this many times the work of parsing each in one task, and is not
+# considered for files below this size.
+_SPLIT_COST = 10
+_SPLIT_ABOVE_BYTES = 512 * 2**20
 
 # Quotes are escaped by doubling. Unless the second option says so too, the parser takes NUL for an
 # escape character and drops it.
@@ -49,22 +52,27 @@ _DIALECT = {
 }
 
 
+def _worth_splitting(spark: SparkSession, path: str) -> bool:
+    files, size = files_and_bytes(spark, path)
+    return size > files * _SPLIT_ABOVE_BYTES and task_slots(spark) > files * _SPLIT_COST
+
+
 def read_csv_text(
-    spark: SparkSession,
-    path: str,
-    position: str | None = None,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    spark: SparkSession, path: str, position: str | None = None, split: bool | None = None
 ) -> DataFrame:
     """Every column as text, named as in the header. Values may span lines; empty cells are null.
 
-    ``position`` names an extra column that numbers the records from 1 in file order.
+    ``position`` names an extra column that numbers the records from 1 in file order. ``split`` says
+    whether many tasks share a file; by default they do if a few large files would idle the cluster.
     """
     first_line = spark.read.text(path, lineSep="\n").first()
     if first_line is None:
         raise ValueError(f"{path} has no header")
     header = next(csv.reader([first_line.value]))
     schema = StructType([StructField(name, StringType()) for name in header])
-    if mean_file_bytes(spark, path) > whole_file_bytes:
+    if split is None:
+        split = _worth_splitting(spark, path)
+    if split:
         cells = F.from_csv("record", schema.toDDL(), _DIALECT).alias("cells")
         records = read_csv_records(spark, path).select(cells, "position")
         return records.select("cells.*", *([F.col("position").alias(position)] if position else []))

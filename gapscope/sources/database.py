@@ -90,15 +90,14 @@ class Database:
 
     def read(self, table: str) -> DataFrame:
         """A stored table, with its column names in lower case."""
-        if self.spark.catalog.tableExists(self._qualified(table)):
-            self.spark.catalog.refreshTable(self._qualified(table))
-            rows = self.spark.table(self._qualified(table))
-        elif exists(self.spark, self._folder(table)):
-            rows = self.spark.read.parquet(self._folder(table))
+        qualified, folder = self._qualified(table), self._folder(table)
+        if self.spark.catalog.tableExists(qualified):
+            self.spark.catalog.refreshTable(qualified)
+            rows = self.spark.table(qualified)
+        elif exists(self.spark, folder) and not exists(self.spark, child(folder, "_temporary")):
+            rows = self.spark.read.parquet(folder)
         else:
-            raise MissingTableError(
-                f"Table {self._qualified(table)} does not exist; run the job that builds it first"
-            )
+            raise MissingTableError(f"Table {qualified} is missing; run the job that builds it")
         return rows.toDF(*[name.lower() for name in rows.columns])
 
     def _qualified(self, table: str) -> str:

@@ -41,8 +41,8 @@ def replaceable(spark: SparkSession, path: str) -> str:
     return path
 
 
-def mean_file_bytes(spark: SparkSession, path: str) -> float:
-    """The size of a file, or the mean size of the files below a folder."""
+def files_and_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files at or below a path, and their total size."""
     system, location = _resolve(spark, path)
     summary = system.getContentSummary(location)
-    return summary.getLength() / max(summary.getFileCount(), 1)
+    return summary.getFileCount(), summary.getLength()

@@ -1,6 +1,7 @@
 """Live tables over streams of raw coded records.
 
-Each job keeps its table and checkpoint in ``folder``; started again there, it carries on.
+Each job keeps its table and checkpoint in ``folder``; started again there, it carries on. Its
+state holds for one as-of day and one set of measures, so a change of either needs a new folder.
 """
 
 from collections.abc import Sequence
@@ -95,11 +96,11 @@ def raise_lab_alerts(
     """
     spark = observations.sparkSession
     cohort = written(diagnosed.select(MEASURE_KEY), "diagnosed")
-    shown = [*ALERT_KEY, "loinc_code", "threshold"]
+    shown, day = [*ALERT_KEY, "loinc_code", "threshold"], F.col("observation_date")
     breaches = (
         target_readings(stage_observations(observations), measures)
         .where("is_breach")
-        .select(*shown, F.trunc("observation_date", "month").alias("month"))
+        .select(*shown, (F.year(day) * 100 + F.month(day)).alias("month"))
     )
     table, schema = table_folder(folder), breaches.schema
 

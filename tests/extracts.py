@@ -85,7 +85,8 @@ SMALL_CLINIC = {
 
 EDGE_DAYS = (
     "2024-06-30 2024-07-01 2024-06-29 2023-06-29 2023-06-30 2023-07-01 2023-12-31 2024-01-01 "
-    "2024-01-02 2024-02-29 2023-02-28 2024-03-31 2024-04-01 2022-07-01 2021-07-01 2025-01-01"
+    "2024-01-02 2024-02-29 2023-02-28 2024-03-31 2024-04-01 2022-07-01 2021-07-01 2025-01-01 "
+    "0001-01-02 1582-10-10 9000-12-31"
 ).split()
 TIMES_OF_DAY = ["", "", "", "T00:00:00", "T23:59:59Z", "T23:59:59.999999Z", "T12:00:00.5"]
 UNREADABLE_DATES = [
@@ -196,7 +197,7 @@ class _OddRows:
         return self.pick([any_day, self.pick(EDGE_DAYS)]) + self.pick(TIMES_OF_DAY)
 
     def registration(self) -> dict:
-        born = f"{self.pick([1930, 1949, 1950, 1959, 1974, 1980])}-12-31{self.pick(TIMES_OF_DAY)}"
+        born = f"{self.pick([1930, 1949, 1950, 1959, 1980, 2030])}-12-31{self.pick(TIMES_OF_DAY)}"
         numbers = [None, "000-00-0000", "N/A"] * 150 + [f"X{n}" for n in range(150)]
         return {
             "id": self.pick([*self.ids, CATCH_ALL, None]),

@@ -6,7 +6,7 @@ import pytest
 
 from gapscope.cli import main
 from tests.comparison import exported_rows
-from tests.extracts import SMALL_CLINIC, write_export
+from tests.extracts import SMALL_CLINIC, write_csv, write_export, write_extract
 
 
 @pytest.fixture
@@ -40,6 +40,16 @@ def test_failed_data_tests_set_the_exit_status(run, extracts):
     run(f"test --extract {extracts['odd']}", status=1)
 
 
+@pytest.mark.parametrize(
+    ("table", "rows"),
+    [("therapy-gaps", 4), ("visits", 2), ("lab-alerts", 0), ("note-status", 0), ("audit-days", 0)],
+)
+def test_streams_take_in_what_is_there_and_end(run, tmp_path, table, rows):
+    extract = write_extract(tmp_path / "extract", SMALL_CLINIC)
+    printed = run(f"stream {table} {extract} 2024-06-30 --output {tmp_path}/live")
+    assert printed.startswith(f"{rows} rows")
+
+
 def test_audit_commands(run, tmp_path):
     log = tmp_path / "log.jsonl"
     log.write_text('{"audit_id": "a", "abstraction_result": {"has_care_gap": true}}\n\n')
@@ -48,6 +58,17 @@ def test_audit_commands(run, tmp_path):
     assert [row["audit_id"] for row in exported_rows(tmp_path / "summary.csv")] == ["a"]
 
 
+def test_abstracting_a_file_of_notes_twice_logs_them_once(run, settings, tmp_path):
+    # A made-up response in a file stands in for the service; the notes are made up too.
+    response = tmp_path / "response.json"
+    response.write_text(json.dumps({"content": [{"text": '{"has_care_gap": true}'}]}))
+    settings({"spark.gapscope.model.url": response.as_uri(), "spark.gapscope.model.name": "m"})
+    notes = write_csv(tmp_path / "notes.csv", [["clinical_note"], ["Two\nlines"], ["One"]])
+    for _ in range(2):
+        stats = json.loads(run(f"abstract {notes} --log {tmp_path}/log --batch-id monday"))
+    assert (stats["total_abstractions"], stats["gaps_identified"]) == (2, 2)
+
+
 def test_abstraction_does_not_start_without_a_model(run, tmp_path):
     with pytest.raises(SystemExit, match="spark.gapscope.model.url"):
         run(f"abstract notes.csv --log {tmp_path} --batch-id monday")

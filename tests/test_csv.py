@@ -7,18 +7,10 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from gapscope.functions.frames import literal_table
-from gapscope.sources.csv_files import (
-    WHOLE_FILE_BYTES,
-    export_csv,
-    read_csv_text,
-    read_notes,
-    read_raw_csv,
-)
+from gapscope.sources.csv_files import export_csv, read_csv_text, read_notes, read_raw_csv
 from tests.comparison import exported_rows
 from tests.extracts import write_csv
 
-READERS = {"whole": WHOLE_FILE_BYTES, "split": 0}
-
 
 def awkward_rows(count: int, width: int) -> list[list[str]]:
     """Made-up cells of the characters that CSV readers get wrong, and one cell of many lines."""
@@ -32,28 +24,28 @@ def awkward_rows(count: int, width: int) -> list[list[str]]:
     return rows
 
 
-@pytest.mark.parametrize("reader", READERS)
+@pytest.mark.parametrize("split", [False, True])
 @pytest.mark.parametrize(
     ("width", "line_ending", "quoting"),
     [(3, "\n", csv.QUOTE_MINIMAL), (2, "\r\n", csv.QUOTE_ALL), (1, "\r\n", csv.QUOTE_MINIMAL)],
 )
-def test_records_come_back_in_order(spark, settings, tmp_path, reader, width, line_ending, quoting):
+def test_records_come_back_in_order(spark, settings, tmp_path, split, width, line_ending, quoting):
     settings({"spark.sql.files.maxPartitionBytes": "4096"})
     header, rows = ["a b", "c-d", "e"][:width], awkward_rows(1500, width)
     for number, part in enumerate([rows[:1000], [], rows[1000:]]):
         path = tmp_path / f"part-{number}.csv"
         write_csv(path, [header, *part], lineterminator=line_ending, quoting=quoting)
-    read = read_csv_text(spark, str(tmp_path), "place", READERS[reader])
+    read = read_csv_text(spark, str(tmp_path), "place", split)
     assert read.columns == [*header, "place"]
     numbered = [(*row, place) for place, row in enumerate(rows, 1)]
     assert read.fillna("").orderBy("place").collect() == numbered
 
 
-@pytest.mark.parametrize("reader", READERS)
-def test_byte_order_mark_blank_lines_and_a_missing_last_line_break(spark, tmp_path, reader):
+@pytest.mark.parametrize("split", [False, True])
+def test_byte_order_mark_blank_lines_and_a_missing_last_line_break(spark, tmp_path, split):
     path = tmp_path / "cells.csv"
     path.write_bytes('﻿"a",b\r\n\r\n1,\r\n\r\n3,4'.encode())
-    read = read_csv_text(spark, str(path), "place", READERS[reader])
+    read = read_csv_text(spark, str(path), "place", split)
     assert read.columns == ["a", "b", "place"]
     assert sorted(read.collect()) == [("1", None, 1), ("3", "4", 2)]
 
@@ -62,7 +54,7 @@ def test_splitting_refuses_a_stray_quote(spark, tmp_path):
     path = tmp_path / "heights.csv"
     path.write_text("id,height\n1,5'10\"\n2,6'\n3,5'2\"\n")
     with pytest.raises(SparkRuntimeException, match="Stray quote"):
-        read_csv_text(spark, str(path), whole_file_bytes=0).collect()
+        read_csv_text(spark, str(path), split=True).collect()
 
 
 def test_raw_files_get_plain_headers_and_lose_only_exact_markers(spark, tmp_path):

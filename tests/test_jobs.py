@@ -18,9 +18,9 @@ from gapscope.plans.full_run import heart_failure_full_run
 from gapscope.plans.gap_analysis import export_names, run_gap_analysis
 from gapscope.plans.ingest import load_export
 from gapscope.plans.marts import build_marts
-from gapscope.plans.quarantine import stage_with_quarantine
 from gapscope.plans.registry_sync import registry_table, sync_registry
 from gapscope.plans.reports import refresh_dashboard
+from gapscope.plans.staging import stage_with_quarantine, store_staged
 from gapscope.queries.inputs import logged_entries
 from gapscope.sources.audit_log import read_log_lines
 from gapscope.sources.database import MissingTableError
@@ -68,6 +68,19 @@ def test_rejected_rows_are_quarantined_unchanged(spark, clinic, tmp_path):
     assert quarantined.collect() == clinic.conditions.where("patient = 'dee'").collect()
 
 
+def test_stored_staging_gives_the_same_verdicts_and_takes_filters_to_the_scan(
+    clinic, database, settings, capsys
+):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    staged, measures = stage(clinic, AS_OF), [HEART_FAILURE, DIABETES]
+    verdicts = gap_verdicts(store_staged(staged, database), measures, AS_OF)
+    verdicts.explain()
+    plan = capsys.readouterr().out
+    for pushed in ("In(icd10_code", "In(rxnorm_code", "GreaterThanOrEqual(observation_date"):
+        assert pushed in plan
+    assert_same_rows(verdicts.toArrow(), gap_verdicts(staged, measures, AS_OF).toArrow())
+
+
 def test_marts_views_and_quarantine_are_the_same_after_a_rerun(spark, clinic, database):
     first = build_marts(clinic, AS_OF, database, RUN_TIME).collect()
     assert build_marts(clinic, AS_OF, database, RUN_TIME).collect() == first
@@ -146,6 +159,7 @@ def test_the_audit_export_holds_exactly_the_returned_rows(spark, extracts, tmp_p
 def test_a_missing_audit_log_exports_nothing(spark, tmp_path):
     entries = parse_audit_log(read_log_lines(spark, str(tmp_path / "no-log")))
     assert export_audit_summary(entries, str(tmp_path)).collect() == []
+    assert logged_entries(spark, str(tmp_path)).collect() == []
     assert list(tmp_path.iterdir()) == []
 
 
