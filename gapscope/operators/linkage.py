@@ -5,68 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapscope.functions.frames import as_rows, named
+from gapscope.operators.components import connected_components
 from gapscope.operators.skew import HEAVY_ROWS, heavy_keys, join_many_to_one
-from gapscope.sources.scratch import written
 
 IDENTIFIERS = ("ssn", "drivers", "passport")
 
 
-def _look_up(
-    rows: DataFrame, table: DataFrame, key: str, how: str, row_count: int, heavy_rows: int
-) -> DataFrame:
-    """Join a table with one row per key. Too few rows to hold a heavy key are not searched."""
-    heavy = heavy_keys(rows, key, heavy_rows) if row_count >= heavy_rows else []
-    return join_many_to_one(rows, table, key, how, heavy)
-
-
-def connected_components(edges: DataFrame, heavy_rows: int = HEAVY_ROWS) -> DataFrame:
-    """Label each ``node`` of the undirected edges (``a``, ``b``) with a ``component`` member.
-
-    Uses randomised contraction (Bögeholz, Brand and Todor, ICDE 2020). Every node merges into the
-    neighbour that draws the lowest lot, which shrinks any graph by a constant factor on average. A
-    chain therefore takes a logarithmic number of steps, and each step costs less than the last.
-    """
-    steps: list[tuple[DataFrame, int]] = []
-    while True:
-        proper = edges.where(F.col("a") != F.col("b"))
-        both_ways = proper.select(
-            as_rows(named(node=F.col(x), neighbour=F.col(y)) for x, y in ("ab", "ba"))
-        )
-        arcs = written(both_ways.distinct(), "arcs")
-        size = arcs.count()
-        if size == 0:
-            break
-        lots = [
-            F.struct(*named(lot=F.xxhash64(F.lit(len(steps)), end), id=F.col(end)))
-            for end in ("node", "neighbour")
-        ]
-        merges = written(
-            arcs.groupBy("node").agg(F.min(F.least(*lots))["id"].alias("component")), "merges"
-        )
-        steps.append((merges, size))
-        # Arcs go both ways, so the same nodes are heavy at either end.
-        hubs = heavy_keys(arcs, "node", heavy_rows) if size >= heavy_rows else []
-        one_way = arcs.where(F.col("node") < F.col("neighbour"))
-        half_merged = join_many_to_one(one_way, merges, "node", "inner", hubs).select(
-            F.col("component").alias("a"), F.col("neighbour").alias("node")
-        )
-        edges = join_many_to_one(half_merged, merges, "node", "inner", hubs).select(
-            "a", F.col("component").alias("b")
-        )
-
-    if not steps:
-        return arcs.toDF("node", "component")
-    labels, _ = steps.pop()
-    for merges, size in reversed(steps):
-        later = labels.toDF("component", "final")
-        resolved = _look_up(merges, later, "component", "left", size, heavy_rows)
-        labels = written(
-            resolved.select("node", F.coalesce("final", "component").alias("component")), "labels"
-        )
-    return labels
-
-
 def link_duplicate_patients(
     raw_patients: DataFrame, identifiers: Sequence[str] = IDENTIFIERS, heavy_rows: int = HEAVY_ROWS
 ) -> DataFrame:
@@ -76,6 +20,10 @@ def link_duplicate_patients(
     to 9 is a filler, such as 000-00-0000, and links nobody. Each holder of a value is tied to its
     first holder alone, so links grow with the rows and not with the pairs.
     """
+
+    def beside_group(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+        return join_many_to_one(rows, groups, key, "inner", heavy_keys(rows, key, heavy_rows))
+
     registrations = raw_patients.dropna(subset="id")
     claims = [
         F.when(F.col(name).rlike("[1-9]"), F.concat(F.lit(f"{name}:"), name))
@@ -87,17 +35,13 @@ def link_duplicate_patients(
         .agg(F.min("id").alias("first"), F.max("id").alias("last"))
         .where(F.col("first") != F.col("last"))
     )
-    links = join_many_to_one(
-        holders, shared, "claim", "inner", heavy_keys(holders, "claim", heavy_rows)
-    )
-    members = connected_components(links.select("id", "first").toDF("a", "b"), heavy_rows)
-
+    links = beside_group(holders, shared, "claim").select("id", "first")
+    members = connected_components(links.toDF("a", "b"), heavy_rows)
     people = members.groupBy("component").agg(
         F.min("node").alias("person_id"), F.count("*").alias("linked_ids")
     )
-    linked = _look_up(members, people, "component", "inner", members.count(), heavy_rows)
     ids = registrations.select(F.col("id").alias("node")).distinct()
-    return ids.join(linked, "node", "left").select(
+    return ids.join(beside_group(members, people, "component"), "node", "left").select(
         F.col("node").alias("patient_id"),
         F.coalesce("person_id", "node").alias("person_id"),
         F.coalesce("linked_ids", F.lit(1)).alias("linked_ids"),
