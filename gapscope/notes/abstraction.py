@@ -78,9 +78,13 @@ def last_replies(replies: DataFrame, *columns: str) -> DataFrame:
 
 
 def audit_id(batch_id: str, condition: str, measure_name: str) -> Column:
-    """The id of a note's entry. It is the same on every try, which is what makes restarts safe."""
-    identity = F.array(*map(F.lit, (batch_id, condition, measure_name)))
-    return F.sha2(F.concat(F.to_json(identity), F.col("note_id").cast("string")), 256)
+    """The id of a note's entry. It is the same on every try, which is what makes restarts safe.
+
+    It covers the note's content, so that another note under a reused id is not taken as done.
+    """
+    run = named(batch_id=batch_id, condition=condition, measure_name=measure_name)
+    content = F.xxhash64("patient_id", "clinical_note").alias("content")
+    return F.sha2(F.to_json(F.struct(*run, "note_id", content)), 256)
 
 
 def audit_entries(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gapscope.functions.frames import literal_table
 from gapscope.schemas import AUDIT_ENTRY
-from gapscope.sources.filesystem import child, exists, names_in
+from gapscope.sources.filesystem import PUBLISH_PER_TASK, child, exists, names_in
 
 _LINES = "line_no struct<file_path: string, file_block_start: long, place: long>, line string"
 
@@ -39,8 +39,7 @@ def append_entries(entries: DataFrame, log: str, batch_id: str) -> None:
     """
     line = F.to_json(F.struct(*AUDIT_ENTRY.names), {"ignoreNullFields": "false"})
     folder = child(log, f"run-{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{_batch_tag(batch_id)}")
-    writer = entries.select(line).write
-    writer.option("mapreduce.fileoutputcommitter.algorithm.version", "2").text(folder)
+    entries.select(line).write.options(**PUBLISH_PER_TASK).text(folder)
 
 
 def _batch_tag(batch_id: str) -> str:

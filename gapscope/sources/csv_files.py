@@ -65,7 +65,7 @@ def read_csv_text(
     ``position`` names an extra column that numbers the records from 1 in file order. ``split`` says
     whether many tasks share a file; by default they do if a few large files would idle the cluster.
     """
-    first_line = spark.read.text(path, lineSep="\n").first()
+    first_line = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0").first()
     if first_line is None:
         raise ValueError(f"{path} has no header")
     header = next(csv.reader([first_line.value]))
@@ -79,7 +79,7 @@ def read_csv_text(
     # Left to detect the line ending itself, the parser would also rewrite those inside values.
     line_ending = "\r\n" if first_line.value.endswith("\r") else "\n"
     reader = spark.read.options(**_DIALECT, header=True, multiLine=True, lineSep=line_ending)
-    rows = reader.schema(schema).csv(path)
+    rows = reader.schema(schema).csv(path, enforceSchema=False)
     return number_in_file_order(rows, position) if position else rows
 
 

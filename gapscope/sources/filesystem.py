@@ -2,6 +2,10 @@
 
 from pyspark.sql import SparkSession
 
+# Write options for appends that are resumed by checking what is already there. Otherwise a killed
+# job leaves its finished tasks' files hidden, and the next append publishes them beside its own.
+PUBLISH_PER_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -22,7 +22,7 @@ from gapscope.operators.staging import (
     stage_medications,
     stage_observations,
 )
-from gapscope.sources.filesystem import exists
+from gapscope.sources.filesystem import PUBLISH_PER_TASK, exists
 from gapscope.sources.scratch import checkpointed, written
 from gapscope.streaming.live_table import LiveTable, keep_current, start_stream, table_folder
 
@@ -115,7 +115,7 @@ def raise_lab_alerts(
         nearby = stored().where(F.col("month").isin(months))
         raised = nearby.join(broadcast_if_small(alerts, count), ALERT_KEY, "left_semi")
         new = alerts.join(raised, ALERT_KEY, "left_anti").hint("rebalance", "month")
-        new.write.mode("append").partitionBy("month").parquet(table)
+        new.write.options(**PUBLISH_PER_TASK).mode("append").partitionBy("month").parquet(table)
 
     query = start_stream(breaches, append_new, folder, every)
     return LiveTable(query, lambda: stored().select(shown))

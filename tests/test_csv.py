@@ -44,12 +44,19 @@ def test_records_come_back_in_order(spark, settings, tmp_path, split, width, lin
 @pytest.mark.parametrize("split", [False, True])
 def test_byte_order_mark_blank_lines_and_a_missing_last_line_break(spark, tmp_path, split):
     path = tmp_path / "cells.csv"
-    path.write_bytes('﻿"a",b\r\n\r\n1,\r\n\r\n3,4'.encode())
+    path.write_bytes('\ufeff"a",b\r\n\r\n1,\r\n\r\n3,4'.encode())
     read = read_csv_text(spark, str(path), "place", split)
     assert read.columns == ["a", "b", "place"]
     assert sorted(read.collect()) == [("1", None, 1), ("3", "4", 2)]
 
 
+def test_parts_with_different_headers_are_refused(spark, tmp_path):
+    write_csv(tmp_path / "part-0.csv", [["a", "b"], ["1", "2"]])
+    write_csv(tmp_path / "part-1.csv", [["b", "a"], ["2", "1"]])
+    with pytest.raises(Exception, match="header does not conform"):
+        read_csv_text(spark, str(tmp_path)).collect()
+
+
 def test_splitting_refuses_a_stray_quote(spark, tmp_path):
     path = tmp_path / "heights.csv"
     path.write_text("id,height\n1,5'10\"\n2,6'\n3,5'2\"\n")

@@ -92,6 +92,8 @@ def test_a_restart_calls_only_for_the_notes_that_are_not_logged(spark, tmp_path)
     assert run(NOTES, "third", "monday") == ["second", "first", "first", "second"]
     assert len(logged(tmp_path)) == 4
     assert run(NOTES, "fourth", "tuesday") == ["fourth"] * 4
+    rewritten = [NOTES[0] | {"clinical_note": "Other words"}, NOTES[1]]
+    assert run(rewritten, "fifth", "tuesday") == ["fifth", "fourth"]
 
 
 def test_a_job_that_dies_midway_keeps_its_finished_tasks(spark, tmp_path):

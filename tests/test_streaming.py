@@ -1,6 +1,7 @@
 """The streams reach the batch result whatever the arrival order, and across failed batches."""
 
 import random
+import shutil
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -72,6 +73,15 @@ def test_shuffled_arrivals_with_a_crash_in_between(spark, extracts, tmp_path, mo
     assert_same_rows(deliver_and_drain(2).toArrow(), run_sql(statement(name), extracts["odd"]))
 
 
+def test_alerts_that_a_killed_job_left_unpublished_are_raised_once(spark, extracts, tmp_path):
+    folder = extracts["odd"]
+    alerts = start(spark, "stream_lab_alerts", folder, folder, tmp_path / "whole").drain().toArrow()
+    leftovers = tmp_path / "killed" / "table" / "_temporary" / "0" / "task_0_0000_m_000000"
+    shutil.copytree(tmp_path / "whole" / "table", leftovers)
+    restarted = start(spark, "stream_lab_alerts", folder, folder, tmp_path / "killed").drain()
+    assert_same_rows(restarted.toArrow(), alerts)
+
+
 def test_a_running_stream_opens_a_gap_and_then_closes_it(spark, extracts, tmp_path):
     arrivals = write_extract(tmp_path / "arrivals", {"conditions": SMALL_CLINIC["conditions"][:1]})
     live = records.track_therapy_gaps(
