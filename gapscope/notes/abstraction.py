@@ -1,5 +1,6 @@
 """From a note to its audit entry: the request, the parsed reply and the line to log."""
 
+import json
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -82,9 +83,9 @@ def audit_id(batch_id: str, condition: str, measure_name: str) -> Column:
 
     It covers the note's content, so that another note under a reused id is not taken as done.
     """
-    run = named(batch_id=batch_id, condition=condition, measure_name=measure_name)
-    content = F.xxhash64("patient_id", "clinical_note").alias("content")
-    return F.sha2(F.to_json(F.struct(*run, "note_id", content)), 256)
+    batch = F.lit(json.dumps([batch_id, condition, measure_name]))
+    content = F.xxhash64("patient_id", "clinical_note")
+    return F.sha2(F.concat_ws(":", batch, F.hex("note_id"), F.hex(content)), 256)
 
 
 def audit_entries(
