@@ -21,29 +21,32 @@ def _struct(**fields: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in fields.items()])
 
 
-def _text_columns(names: str) -> StructType:
-    return _struct(**dict.fromkeys(names.split(), _TEXT))
+def text_columns(names: list[str]) -> StructType:
+    """A schema in which every column is nullable text."""
+    return StructType([StructField(name, _TEXT) for name in names])
+
+
+def _raw_table(names: str) -> StructType:
+    return text_columns(names.split())
 
 
 # Columns of each input table, in file order. The five clinical tables are raw text.
 TABLES = {
-    "patients": _text_columns(
+    "patients": _raw_table(
         "id birthdate deathdate ssn drivers passport prefix first last suffix maiden marital "
         "race ethnicity gender birthplace address city state county fips zip lat lon "
         "healthcare_expenses healthcare_coverage income"
     ),
-    "conditions": _text_columns("start stop patient encounter code description"),
-    "medications": _text_columns(
+    "conditions": _raw_table("start stop patient encounter code description"),
+    "medications": _raw_table(
         "start stop patient payer encounter code description base_cost payer_coverage "
         "dispenses totalcost reasoncode reasondescription"
     ),
-    "encounters": _text_columns(
+    "encounters": _raw_table(
         "id start stop patient organization provider payer encounterclass code description "
         "base_encounter_cost total_claim_cost payer_coverage reasoncode reasondescription"
     ),
-    "observations": _text_columns(
-        "date patient encounter category code description value units type"
-    ),
+    "observations": _raw_table("date patient encounter category code description value units type"),
     "quality_measures": _struct(
         measure_name=_TEXT,
         condition_name=_TEXT,

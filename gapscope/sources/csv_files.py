@@ -1,18 +1,19 @@
 """Headed UTF-8 CSV, read and written without changing a character.
 
-Wherever a path is taken, it may name one file or a folder of parts with the same header.
+Wherever a path is taken, it may name one file or a folder of parts with the same header. Values
+may span lines.
 """
 
 import csv
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from gapscope.functions.frames import columns_of
 from gapscope.functions.tasks import task_slots
-from gapscope.functions.text import or_empty
+from gapscope.functions.text import or_empty, stripped
 from gapscope.operators.numbering import number_in_file_order
+from gapscope.schemas import text_columns
 from gapscope.sources.csv_records import read_csv_records
 from gapscope.sources.filesystem import child, files_and_bytes, replaceable
 
@@ -50,6 +51,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# The column in which the parser leaves the text of a record with too few or too many cells.
+_UNEVEN = "_uneven_record"
 
 
 def _worth_splitting(spark: SparkSession, path: str) -> bool:
@@ -60,7 +63,7 @@ def _worth_splitting(spark: SparkSession, path: str) -> bool:
 def read_csv_text(
     spark: SparkSession, path: str, position: str | None = None, split: bool | None = None
 ) -> DataFrame:
-    """Every column as text, named as in the header. Values may span lines; empty cells are null.
+    """Every column as text, named as in the header. Empty and absent cells are null.
 
     ``position`` names an extra column that numbers the records from 1 in file order. ``split`` says
     whether many tasks share a file; by default they do if a few large files would idle the cluster.
@@ -69,18 +72,30 @@ def read_csv_text(
     if first_line is None:
         raise ValueError(f"{path} has no header")
     header = next(csv.reader([first_line.value]))
-    schema = StructType([StructField(name, StringType()) for name in header])
+    schema = text_columns([*header, _UNEVEN])
+    options = {**_DIALECT, "columnNameOfCorruptRecord": _UNEVEN}
     if split is None:
         split = _worth_splitting(spark, path)
     if split:
-        cells = F.from_csv("record", schema.toDDL(), _DIALECT).alias("cells")
+        cells = F.from_csv("record", schema.toDDL(), options).alias("cells")
         records = read_csv_records(spark, path).select(cells, "position")
-        return records.select("cells.*", *([F.col("position").alias(position)] if position else []))
-    # Left to detect the line ending itself, the parser would also rewrite those inside values.
-    line_ending = "\r\n" if first_line.value.endswith("\r") else "\n"
-    reader = spark.read.options(**_DIALECT, header=True, multiLine=True, lineSep=line_ending)
-    rows = reader.schema(schema).csv(path, enforceSchema=False)
-    return number_in_file_order(rows, position) if position else rows
+        rows = records.select("cells.*", *([F.col("position").alias(position)] if position else []))
+    else:
+        # Left to detect the line ending itself, the parser would also rewrite those inside values.
+        line_ending = "\r\n" if first_line.value.endswith("\r") else "\n"
+        reader = spark.read.options(**options, header=True, multiLine=True, lineSep=line_ending)
+        rows = reader.schema(schema).csv(path, enforceSchema=False)
+        rows = number_in_file_order(rows, position) if position else rows
+    return _refuse_surplus_cells(rows, len(header), path)
+
+
+def _refuse_surplus_cells(rows: DataFrame, width: int, path: str) -> DataFrame:
+    """Fail at a record with a value after the last column, because its cells are out of place."""
+    one_wider = text_columns([*map(str, range(width)), "surplus"]).toDDL()
+    surplus = F.from_csv(stripped(_UNEVEN), one_wider, _DIALECT)["surplus"]
+    refusal = F.raise_error(F.lit(f"A record of {path} has more cells than the header"))
+    checked = F.when(surplus.isNotNull(), refusal).otherwise(columns_of(rows)[0])
+    return rows.withColumn(rows.columns[0], checked).drop(_UNEVEN)
 
 
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -50,6 +50,17 @@ def test_byte_order_mark_blank_lines_and_a_missing_last_line_break(spark, tmp_pa
     assert sorted(read.collect()) == [("1", None, 1), ("3", "4", 2)]
 
 
+@pytest.mark.parametrize("split", [False, True])
+def test_short_records_are_padded_and_long_ones_refused(spark, tmp_path, split):
+    rows = [["a.b", "c"], ["1,\n2"], ["3", "4"]]
+    short = read_csv_text(spark, write_csv(tmp_path / "short.csv", rows), split=split)
+    assert sorted(short.collect()) == [("1,\n2", None), ("3", "4")]
+    assert short.count() == 2
+    path = write_csv(tmp_path / "long.csv", [*rows, ["5\n6", "", "7"]])
+    with pytest.raises(SparkRuntimeException, match="more cells than the header"):
+        read_csv_text(spark, path, split=split).collect()
+
+
 def test_parts_with_different_headers_are_refused(spark, tmp_path):
     write_csv(tmp_path / "part-0.csv", [["a", "b"], ["1", "2"]])
     write_csv(tmp_path / "part-1.csv", [["b", "a"], ["2", "1"]])
