@@ -67,6 +67,7 @@ def read_csv_text(
 
     ``position`` names an extra column that numbers the records from 1 in file order. ``split`` says
     whether many tasks share a file; by default they do if a few large files would idle the cluster.
+    Only unsplit parts have their headers compared.
     """
     first_line = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0").first()
     if first_line is None:
