@@ -34,6 +34,18 @@ def by_slice(work: Callable[[pa.Array], pa.Array], values: Column, return_type:
     return F.arrow_udf(apply, return_type)(values)
 
 
+def by_batch(work: Callable[[pa.Array], pa.Array], values: Column, return_type: str) -> Column:
+    """Like ``by_slice``, but several such columns share one Python worker.
+
+    In exchange, the results of a whole batch are held at once.
+    """
+
+    def apply(batch: pa.Array) -> pa.Array:
+        return pa.concat_arrays([work(part) for part in slices([batch])])
+
+    return F.arrow_udf(apply, return_type)(values)
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Cut batches that are sorted by ``key`` into slices that never split the rows of a key."""
     held: list[pa.RecordBatch] = []

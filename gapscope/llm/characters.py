@@ -1,13 +1,12 @@
 """Texts as arrays of code points, and the Unicode class of every code point."""
 
 import sys
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from gapscope.llm.arrays import bounds_of, flat_bytes
+from gapscope.llm.arrays import binaries, bounds_of, flat_bytes
 
 OTHER, LETTER, NUMBER, WHITE = range(4)
 
@@ -18,11 +17,11 @@ _WHITE_SPACE = [
 ]
 
 
-@cache
 def class_table() -> np.ndarray:
     """The class of each code point, by the general categories that Arrow knows."""
     points = np.r_[0:0xD800, 0xE000 : sys.maxunicode + 1].astype("<u4")
-    characters = pa.array(list(points.tobytes().decode("utf-32-le")))
+    data = np.frombuffer(points.tobytes().decode("utf-32-le").encode(), np.uint8)
+    characters = binaries(data, np.append(character_starts(data), len(data))).view(pa.string())
     table = np.full(sys.maxunicode + 1, OTHER, np.uint8)
     table[points[pc.utf8_is_alpha(characters).to_numpy(zero_copy_only=False)]] = LETTER
     table[points[pc.utf8_is_numeric(characters).to_numpy(zero_copy_only=False)]] = NUMBER
@@ -35,3 +34,8 @@ def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, _ = flat_bytes(texts)
     points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
     return points, bounds_of(pc.utf8_length(texts).to_numpy())
+
+
+def character_starts(data: np.ndarray) -> np.ndarray:
+    """Where each character begins in UTF-8 bytes."""
+    return np.flatnonzero((data & 0xC0) != 0x80)

@@ -43,11 +43,14 @@ def free_name(rows: DataFrame, stem: str) -> str:
 
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
-    """Add each field of a struct as a column, replacing any column of that name."""
-    name = free_name(rows, "record")
-    rows = rows.withColumn(name, record)
-    fields = rows.schema[name].dataType.names
-    return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
+    """Add each field of a struct as a column, replacing any column of that name.
+
+    Going through a generator computes the struct once, whatever later filters read of it.
+    """
+    fields = rows.select(record).schema[0].dataType.names
+    working = [free_name(rows, field) for field in fields]
+    expanded = rows.select("*", F.inline(F.array(record)).alias(*working))
+    return expanded.withColumns(dict(zip(fields, map(F.col, working), strict=True))).drop(*working)
 
 
 def look_up(rows: DataFrame, key: Column, table: DataFrame, name: str) -> DataFrame:
