@@ -43,6 +43,10 @@ class Tempered:
     own_targets: int = 99
 
 
+# Flatten sources most, so that none dominates, then languages, and topics only a little.
+BALANCED_TARGETS = {"topic": Tempered(0.9), "lang": Tempered(0.7), "source": Tempered(0.5)}
+
+
 @dataclass(frozen=True)
 class _Dimension:
     """A column's levels: its listed values, then all others. Cells count levels in mixed radix."""

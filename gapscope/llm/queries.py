@@ -6,20 +6,29 @@ Texts and token lists are reported as digests, so that two runs can be compared
 import hashlib
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapscope.llm import arrays, bpe
-from gapscope.llm.mixing import Tempered, plan_mixture
+from gapscope.llm.identifiers import BASE_KINDS
+from gapscope.llm.jaccard_join import jaccard_groups
+from gapscope.llm.mixing import BALANCED_TARGETS, plan_mixture
+from gapscope.llm.personal_data import DISCOVERED, SECRET, find_personal_data, spans_of_kinds
 from gapscope.llm.repetition import apply_quality_rules
 from gapscope.llm.sharding import balance_shards, shard_index
+from gapscope.llm.style_tree import extract_main_text
 from gapscope.llm.substring_dedup import remove_repeated_passages
-from gapscope.llm.tables import read_documents, read_vocabulary
+from gapscope.llm.tables import (
+    is_held_out,
+    read_documents,
+    read_pages,
+    read_training_labels,
+    read_vocabulary,
+)
 from gapscope.llm.topics import tag_topics
+from gapscope.llm.toxicity import fit_toxicity, score_toxicity
 from gapscope.sources.scratch import scratch_folder, written
 
-# Flatten sources most, so that none dominates, then languages, and topics only a little.
-MIX_TARGETS = {"topic": Tempered(0.9), "lang": Tempered(0.7), "source": Tempered(0.5)}
 SHARDS = 16
 
 
@@ -39,7 +48,7 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its probability in a mix of half of all tokens, and whether it was drawn."""
     tagged = tag_topics(read_documents(spark, folder))
     profiles = written(tagged.select("doc_id", "source", "lang", "topic", "n_tokens"), "profiles")
-    return plan_mixture(profiles, MIX_TARGETS).withColumn("selected", F.col("copies") > 0)
+    return plan_mixture(profiles, BALANCED_TARGETS).withColumn("selected", F.col("copies") > 0)
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,6 +58,27 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its toxicity score by a model that never saw the held-out third's labels."""
+    docs = read_documents(spark, folder)
+    scored = score_toxicity(docs, fit_toxicity(docs, read_training_labels(spark, folder)))
+    return scored.select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        *("score", "predicted", "toxic_log_likelihood", "ordinary_log_likelihood"),
+    )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per web page, its main text."""
+    return extract_main_text(read_pages(spark, folder)).select("page_id", "url", "text", "n_chars")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its group and number of links at 85% similarity of four-word shingles."""
+    return jaccard_groups(read_documents(spark, folder), shingle_words=4, similarity=0.85)
+
+
 def shard_layout(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its shard among sixteen of nearly equal bytes, and its ``slot`` in that shard.
 
@@ -77,6 +107,25 @@ def repetition_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its counts and a digest of checkable personal data, and all spans found."""
+    spans = F.col("spans")
+
+    def listed(kinds: tuple[str, ...]) -> Column:
+        return F.array_join(F.transform(spans_of_kinds(spans, kinds), _span_text), ",")
+
+    return find_personal_data(read_documents(spark, folder)).select(
+        "doc_id",
+        *[F.size(spans_of_kinds(spans, (k,))).cast("long").alias(f"n_{k}") for k in BASE_KINDS],
+        F.sha2(listed(BASE_KINDS), 256).alias("base_sha256"),
+        listed((*BASE_KINDS, DISCOVERED, SECRET)).alias("spans"),
+    )
+
+
+def _span_text(span: Column) -> Column:
+    return F.concat_ws(":", span["kind"], span["start"], span["end"])
+
+
 def _id_digests(id_lists: pa.Array) -> pa.Array:
     """The SHA-256 of each list, written as little-endian unsigned 32-bit integers."""
     items, bounds = arrays.flat_lists(id_lists)

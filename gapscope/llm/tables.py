@@ -2,11 +2,14 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gapscope.functions.frames import is_true
 from gapscope.llm.bpe import read_ranks
 from gapscope.sources.filesystem import child
 
+DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
@@ -15,9 +18,14 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(child(folder, "documents.parquet"))
 
 
-def read_labels(spark: SparkSession, folder: str) -> DataFrame:
-    """``doc_id`` and its labels ``quality`` and ``toxic``, each 0 or 1, for some documents."""
-    return spark.read.parquet(child(folder, "labels.parquet"))
+def is_held_out() -> Column:
+    """Whether ``doc_id`` is in the third of ids whose labels serve only to judge models."""
+    return is_true(F.crc32(F.col("doc_id").cast("string")) % 3 == 1)
+
+
+def read_training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """``doc_id``, ``quality`` and ``toxic`` (each 0 or 1) of labelled documents not held out."""
+    return spark.read.parquet(child(folder, "labels.parquet")).where(~is_held_out())
 
 
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:
