@@ -1,13 +1,13 @@
 """The queries restated in plain SQL, as a readable specification that the tests hold them to.
 
-Each file in ``sql/`` is one statement in DuckDB's dialect over the extract's tables, and may select
+Each file here is one statement in DuckDB's dialect over the extract's tables, and may select
 from the others by name. They favour the obvious over the efficient, and no job runs them.
 """
 
 import re
 from pathlib import Path
 
-_FOLDER = Path(__file__).parent / "sql"
+_FOLDER = Path(__file__).parent
 
 # Expressions that the statements call like functions; {0} and {1} are the arguments.
 _SHORTHANDS = {

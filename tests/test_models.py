@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from gapscope.queries import data_quality, models
-from gapscope.queries.statements import standalone
+from gapscope.queries.sql import standalone
 from gapscope.schemas import TABLES
 from tests.comparison import assert_same_rows, run_sql
 from tests.extracts import write_extract

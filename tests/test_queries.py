@@ -16,7 +16,7 @@ from gapscope.queries import (
     staging,
     streams,
 )
-from gapscope.queries.statements import statement, statement_names
+from gapscope.queries.sql import statement, statement_names
 from tests.comparison import assert_same_rows, run_sql
 
 MODULES = (jobs, streams, models, notes, heart_failure, measures, dashboard, data_quality, staging)

@@ -11,7 +11,7 @@ from gapscope.operators.linkage import link_duplicate_patients
 from gapscope.operators.numbering import number_large_groups
 from gapscope.operators.skew import heavy_keys
 from gapscope.queries.inputs import staged_records
-from gapscope.queries.statements import statement
+from gapscope.queries.sql import statement
 from gapscope.sources.extract import read_table
 from tests.comparison import assert_same_rows, run_sql
 from tests.extracts import CATCH_ALL, frame
