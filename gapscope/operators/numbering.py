@@ -22,23 +22,9 @@ def number_large_groups(
     serial = checkpointed(rows.withColumn("_serial", F.monotonically_increasing_id()))
     layout = [*keys, *order, "_serial"]
     ordered = serial.repartitionByRange(*layout).sortWithinPartitions(*layout)
-    return _number_runs(ordered, keys, F.spark_partition_id(), name).drop("_serial")
-
-
-def number_in_file_order(scan: DataFrame, name: str) -> DataFrame:
-    """Number the rows of a file scan from 1: by file path, then by place in the file."""
-    split = F.struct("_metadata.file_path", "_metadata.file_block_start")
-    return _number_runs(scan, [], split, name)
-
-
-def _number_runs(rows: DataFrame, keys: Sequence[str], run: Column, name: str) -> DataFrame:
-    """Number rows that are in order within each ``run``, no run spanning two partitions."""
+    run = F.struct(*keys, F.spark_partition_id().alias("_order"))
     placed = checkpointed(
-        rows.select(
-            "*",
-            F.struct(*keys, run.alias("_order")).alias("_run"),
-            F.monotonically_increasing_id().alias("_place"),
-        )
+        ordered.withColumns({"_run": run, "_place": F.monotonically_increasing_id()})
     )
     runs = placed.groupBy("_run").agg(F.count("*").alias("size"), F.min("_place").alias("first"))
     up_to_run = Window.partitionBy(*[f"_run.{key}" for key in keys]).orderBy("_run._order")

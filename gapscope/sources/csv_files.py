@@ -4,18 +4,14 @@ Wherever a path is taken, it may name one file or a folder of parts with the sam
 may span lines.
 """
 
-import csv
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapscope.functions.frames import columns_of
-from gapscope.functions.tasks import task_slots
-from gapscope.functions.text import or_empty, stripped
-from gapscope.operators.numbering import number_in_file_order
+from gapscope.functions.text import or_empty
 from gapscope.schemas import text_columns
 from gapscope.sources.csv_records import read_csv_records
-from gapscope.sources.filesystem import child, files_and_bytes, replaceable
+from gapscope.sources.filesystem import child, replaceable
 
 # Besides the empty cell, an export marks a missing value with exactly these texts.
 NULL_MARKERS = (
@@ -38,10 +34,6 @@ NULL_MARKERS = (
     "nan",
     "null",
 )
-# Splitting files takes about this many times the work of parsing each in one task, and is not
-# considered for files below this size.
-_SPLIT_COST = 10
-_SPLIT_ABOVE_BYTES = 512 * 2**20
 
 # Quotes are escaped by doubling. Unless the second option says so too, the parser takes NUL for an
 # escape character and drops it.
@@ -51,52 +43,25 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-# The column in which the parser leaves the text of a record with too few or too many cells.
-_UNEVEN = "_uneven_record"
-
-
-def _worth_splitting(spark: SparkSession, path: str) -> bool:
-    files, size = files_and_bytes(spark, path)
-    return size > files * _SPLIT_ABOVE_BYTES and task_slots(spark) > files * _SPLIT_COST
+# A quoted value, or any other up to the next comma.
+_CELL = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 
 
-def read_csv_text(
-    spark: SparkSession, path: str, position: str | None = None, split: bool | None = None
-) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, position: str | None = None) -> DataFrame:
     """Every column as text, named as in the header. Empty and absent cells are null.
 
-    ``position`` names an extra column that numbers the records from 1 in file order. ``split`` says
-    whether many tasks share a file; by default they do if a few large files would idle the cluster.
-    Only unsplit parts have their headers compared.
+    ``position`` names an extra column that numbers the records from 1 in file order. A record with a
+    value after the last column, or with text after a closing quote, fails the read, whichever
+    columns are used, because its cells are out of place.
     """
-    first_line = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0").first()
-    if first_line is None:
-        raise ValueError(f"{path} has no header")
-    header = next(csv.reader([first_line.value]))
-    schema = text_columns([*header, _UNEVEN])
-    options = {**_DIALECT, "columnNameOfCorruptRecord": _UNEVEN}
-    if split is None:
-        split = _worth_splitting(spark, path)
-    if split:
-        cells = F.from_csv("record", schema.toDDL(), options).alias("cells")
-        records = read_csv_records(spark, path).select(cells, "position")
-        rows = records.select("cells.*", *([F.col("position").alias(position)] if position else []))
-    else:
-        # Left to detect the line ending itself, the parser would also rewrite those inside values.
-        line_ending = "\r\n" if first_line.value.endswith("\r") else "\n"
-        reader = spark.read.options(**options, header=True, multiLine=True, lineSep=line_ending)
-        rows = reader.schema(schema).csv(path, enforceSchema=False)
-        rows = number_in_file_order(rows, position) if position else rows
-    return _refuse_surplus_cells(rows, len(header), path)
-
-
-def _refuse_surplus_cells(rows: DataFrame, width: int, path: str) -> DataFrame:
-    """Fail at a record with a value after the last column, because its cells are out of place."""
-    one_wider = text_columns([*map(str, range(width)), "surplus"]).toDDL()
-    surplus = F.from_csv(stripped(_UNEVEN), one_wider, _DIALECT)["surplus"]
-    refusal = F.raise_error(F.lit(f"A record of {path} has more cells than the header"))
-    checked = F.when(surplus.isNotNull(), refusal).otherwise(columns_of(rows)[0])
-    return rows.withColumn(rows.columns[0], checked).drop(_UNEVEN)
+    header, records = read_csv_records(spark, path)
+    fits = F.col("record").rlike(rf'\A{_CELL}(?:,{_CELL}){{0,{len(header) - 1}}}+(?:,(?:"")?)*+\z')
+    complaint = "Record %d of %s has more cells than the header, or text after a closing quote"
+    refusal = F.raise_error(F.format_string(complaint, "position", F.lit(path)))
+    checked = records.where(F.when(fits, True).otherwise(refusal))
+    cells = F.from_csv("record", text_columns(header).toDDL(), _DIALECT).alias("cells")
+    numbering = [F.col("position").alias(position)] if position else []
+    return checked.select(cells, "position").select("cells.*", *numbering)
 
 
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -1,101 +1,186 @@
-"""Cutting a very large CSV file into records on many executors.
+"""The records of CSV files whose values may span lines, read by many tasks per file.
 
-Spark gives a file whose values may span lines to a single task, because a task that starts in the
-middle cannot know whether it is inside quotes. But quotes come in pairs: a line begins a record
-exactly if the number of quotes before it is even. So each split counts its own quotes, and only
-those counts have to be put in order.
+Spark's own multi-line reader gives a file to one task, because a task that starts in the middle
+cannot know whether it is inside quotes. Here a first narrow pass reads each split both ways, which
+tells every split how it begins. A second joins its lines into records where they are. Only the
+pieces of a record that crosses the end of a split are shuffled.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import csv
+import re
+from collections.abc import Iterator
+from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapscope.functions.frames import broadcast_if_small, named
-from gapscope.sources.scratch import checkpointed, written
+from gapscope.functions.frames import named
+from gapscope.functions.tasks import ship_with_tasks
 
-_QUOTED_SO_FAR = r'"(?:[^"]++|"")*+'
-# Whole cells, then a quoted one that the line leaves open.
-_OPENS_A_VALUE = rf'\A(?:(?:{_QUOTED_SO_FAR}"|[^",]*+),)*+{_QUOTED_SO_FAR}\z'
+ship_with_tasks(__name__)
 
+# Whole cells, then a quoted one that the line leaves open. A quote opens a value only as the first
+# character of its cell.
+_LEAVES_OPEN = r'^(?:(?:"(?:[^"]|"")*")?(?:[^",][^,]*)?,)*"(?:[^"]|"")*$'
 
-def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
-    """The text of each ``record`` after the headers, with a ``position`` from 1 in file order.
+_SPLIT_COUNT_SETTING = "spark.sql.files.minPartitionNum"
+_SUMMARY = "file string, offset long, first_line binary, ends_quoted array<boolean>, begun array<long>"
+_PIECES = "position long, offset long, text binary, is_whole boolean"
 
-    The quoting must be standard. A stray quote in an unquoted value fails the read, because it
-    would otherwise glue records together.
-    """
-    lines = _lines_by_split(spark, path)
-    splits = checkpointed(_split_offsets(lines))
-    begins = F.col("after_odd") == F.col("enters_quoted")
-    begun_in_split = F.when(F.col("enters_quoted"), F.col("odd_starts")).otherwise(
-        F.col("even_starts")
-    )
-    is_stray = begins & F.col("is_odd") & ~F.col("line").rlike(_OPENS_A_VALUE)
-    stray_error = F.raise_error(F.concat(F.lit("Stray quote in an unquoted value of "), "file"))
-    numbered = (
-        lines.join(broadcast_if_small(splits, splits.count()), ["file", "offset"])
-        .where(~(begins & F.col("is_blank")) & (F.col("earlier_in_file") + begun_in_split > 1))
-        .select(
-            named(
-                position=F.col("earlier_in_all") + begun_in_split,
-                is_whole=begins & ~F.col("is_odd"),
-                offset=F.col("offset"),
-                place=F.col("place"),
-                line=F.when(is_stray, stray_error).otherwise(F.col("line")),
-            )
-        )
-    )
-    pieces = F.sort_array(F.collect_list(F.struct("offset", "place", "line")))
-    rejoined = (
-        numbered.where(~F.col("is_whole"))
-        .groupBy("position")
-        .agg(F.array_join(pieces["line"], "\n").alias("line"))
-    )
-    records = numbered.where("is_whole").select("position", "line").unionByName(rejoined)
-    return records.select("position", F.regexp_replace("line", r"\r\z", "").alias("record"))
+Split = tuple[str, int]
+
+
+class CsvRecords(NamedTuple):
+    """The header's names, and each later ``record`` as text with its ``position`` from 1."""
 
+    header: list[str]
+    records: DataFrame
 
-def _lines_by_split(spark: SparkSession, path: str) -> DataFrame:
-    """Lines with running counts of record starts, for a split that begins outside or in quotes."""
-    line = F.col("value")
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+
+def read_csv_records(spark: SparkSession, path: str) -> CsvRecords:
+    """Cut a file, or a folder of parts in the order of their numbers, into records.
+
+    Lines end in LF or CRLF, in any mix, and blank ones are skipped. Parts whose headers differ, and
+    a quote that is never closed, are refused before any record is read.
+    """
+    # Both passes must see the same splits, even if executors come or go between them.
+    if spark.conf.get(_SPLIT_COUNT_SETTING, None) is None:
+        spark.conf.set(_SPLIT_COUNT_SETTING, spark.sparkContext.defaultParallelism)
     lines = spark.read.text(path, lineSep="\n").select(
         named(
             file=F.col("_metadata.file_path"),
             offset=F.col("_metadata.file_block_start"),
-            place=F.monotonically_increasing_id(),
-            line=line,
-            is_odd=quotes.bitwiseAND(1) == 1,
-            is_blank=line.isin("", "\r"),
+            line=F.col("value").cast("binary"),
         )
     )
-    so_far = Window.partitionBy("file", "offset").orderBy("place")
-    odd_through_line = F.count_if("is_odd").over(so_far).bitwiseAND(1) == 1
-    after_odd, has_text = F.col("after_odd"), ~F.col("is_blank")
-    counted = lines.withColumn("after_odd", odd_through_line != F.col("is_odd")).withColumns(
+    # One row per split, of which Spark's planner holds a list anyway.
+    summaries = lines.mapInArrow(_summarise, _SUMMARY).toArrow().to_pylist()
+    if not summaries:
+        raise ValueError(f"{path} has no header")
+    header, beginnings = _follow_splits(summaries)
+
+    pieces = lines.mapInArrow(partial(_assemble, spark.sparkContext.broadcast(beginnings)), _PIECES)
+    pieces = pieces.withColumn("text", F.col("text").cast("string"))
+    records = pieces.where("is_whole").select("position", "text")
+    if any(quoted for quoted, _ in beginnings.values()):
+        in_order = F.sort_array(F.collect_list(F.struct("offset", "text")))["text"]
+        crossing = pieces.where("NOT is_whole").groupBy("position").agg(F.array_join(in_order, "\n"))
+        records = records.union(crossing)
+    text = F.col("text")
+    record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return CsvRecords(header, records.select("position", record.alias("record")))
+
+
+def _follow_splits(summaries: list[dict]) -> tuple[list[str], dict[Split, tuple[bool, int]]]:
+    """The header, and per split whether it begins inside quotes and after how many records."""
+
+    def in_file_order(split: dict) -> tuple:
+        parts = re.split(r"([0-9]+)", split["file"])
+        return [int(part) if n % 2 else part for n, part in enumerate(parts)], parts, split["offset"]
+
+    header, beginnings, count = None, {}, 0
+    for file, splits in groupby(sorted(summaries, key=in_file_order), itemgetter("file")):
+        quoted, count = False, count - 1
+        for split in splits:
+            if split["offset"] == 0:
+                names = next(csv.reader([split["first_line"].decode()], strict=True))
+                if not names or names != (header := header or names):
+                    raise ValueError(f"The header of {file} is missing or differs: {names}")
+            beginnings[file, split["offset"]] = quoted, count
+            quoted, count = split["ends_quoted"][quoted], count + split["begun"][quoted]
+        if quoted:
+            raise ValueError(f"A quoted value in {file} is never closed")
+    return header, beginnings
+
+
+def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per split, how it ends and how many records it begins, if entered outside or inside quotes."""
+    for (file, offset), runs in groupby(_runs_by_split(batches), itemgetter(0)):
+        first_line, quoted, begun = None, [False, True], [0, 0]
+        for _, lines in runs:
+            if offset == 0 and first_line is None:
+                first_line = lines.texts[0].as_py()
+            for way in (0, 1):
+                _, begins, quoted[way] = lines.follow(quoted[way])
+                begun[way] += int(begins.sum())
+        summary = dict(file=file, offset=offset, first_line=first_line or b"")
+        yield pa.RecordBatch.from_pylist([summary | dict(ends_quoted=quoted, begun=begun)])
+
+
+def _assemble(beginnings: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each split's whole records, and its pieces of those that it shares with a neighbour."""
+    for (file, offset), runs in groupby(_runs_by_split(batches), itemgetter(0)):
+        quoted, earlier = beginnings.value[file, offset]
+        # The lines of the last record wait for those of the next batch.
+        texts, positions, count = pa.array([], pa.binary()), np.empty(0, np.int64), earlier
+        for _, lines in runs:
+            continues, begins, quoted = lines.follow(quoted)
+            numbers = count + np.cumsum(begins)
+            is_header = (offset == 0) & (numbers == earlier + 1)
+            wanted, count = (continues | begins) & ~is_header, numbers[-1]
+            texts = pa.concat_arrays([texts, lines.texts.filter(wanted)])
+            positions = np.concatenate([positions, numbers[wanted]])
+            done = np.searchsorted(positions, count) if quoted else len(positions)
+            yield _pieces(texts[:done], positions[:done], offset, shared=earlier)
+            texts, positions = texts[done:], positions[done:]
+        yield _pieces(texts, positions, offset, shared=count)
+
+
+def _pieces(texts: pa.Array, positions: np.ndarray, offset: int, shared: int) -> pa.RecordBatch:
+    """Lines joined by record. The record at position ``shared`` has more lines in another split."""
+    distinct, starts = np.unique(positions, return_index=True)
+    per_record = pa.ListArray.from_arrays(np.append(starts, len(texts)).astype(np.int32), texts)
+    return pa.record_batch(
         {
-            "even_starts": F.count_if(~after_odd & has_text).over(so_far),
-            "odd_starts": F.count_if(after_odd & has_text).over(so_far),
+            "position": distinct,
+            "offset": np.full(len(distinct), offset),
+            "text": pc.binary_join(per_record, b"\n"),
+            "is_whole": distinct != shared,
         }
     )
-    return written(counted, "csv-lines")
 
 
-def _split_offsets(lines: DataFrame) -> DataFrame:
-    """Per split, whether it begins inside quotes and how many records begin before it."""
-    splits = lines.groupBy("file", "offset").agg(
-        F.count_if("is_odd").alias("odd_lines"),
-        F.max("even_starts").alias("even_starts"),
-        F.max("odd_starts").alias("odd_starts"),
-    )
-    in_file = Window.partitionBy("file").orderBy("offset")
-    in_all = Window.orderBy("file", "offset")
-    enters_quoted = (F.sum("odd_lines").over(in_file) - F.col("odd_lines")).bitwiseAND(1) == 1
-    starts = F.when(F.col("enters_quoted"), F.col("odd_starts")).otherwise(F.col("even_starts"))
-    headers = F.count_if(F.col("offset") == 0).over(in_all)
-    return splits.withColumn("enters_quoted", enters_quoted).select(
-        "file",
-        "offset",
-        "enters_quoted",
-        (F.sum(starts).over(in_file) - starts).alias("earlier_in_file"),
-        (F.sum(starts).over(in_all) - starts - headers).alias("earlier_in_all"),
-    )
+class _Lines:
+    """Consecutive lines, and whether each ends inside quotes if it begins outside or inside them."""
+
+    def __init__(self, texts: pa.Array):
+        self.texts = texts
+        with_quote = _flags(pc.match_substring(texts, '"'))
+        quoting = texts.filter(with_quote)
+        reopened = pc.binary_join_element_wise(b'"', quoting, b"")
+        self._from_outside, self._from_inside = np.zeros(len(texts), bool), np.ones(len(texts), bool)
+        self._from_outside[with_quote] = _flags(pc.match_substring_regex(quoting, _LEAVES_OPEN))
+        self._from_inside[with_quote] = _flags(pc.match_substring_regex(reopened, _LEAVES_OPEN))
+        self._is_blank = _flags(pc.equal(texts, b"")) | _flags(pc.equal(texts, b"\r"))
+
+    def follow(self, quoted: bool) -> tuple[np.ndarray, np.ndarray, bool]:
+        """Which lines continue a record, which begin one, and whether the last ends in quotes.
+
+        A line either ends one way however it begins, or it keeps or flips the state.
+        """
+        settles = np.append(True, self._from_outside == self._from_inside)
+        flips = np.append(quoted, self._from_outside)
+        last_settled = np.maximum.accumulate(np.where(settles, np.arange(len(settles)), 0))
+        total = np.cumsum(flips)
+        states = (total - (total - flips)[last_settled]) % 2 == 1
+        return states[:-1], ~states[:-1] & ~self._is_blank, bool(states[-1])
+
+
+def _runs_by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Split, _Lines]]:
+    """A task's lines, cut wherever a batch or a split ends."""
+    for batch in batches:
+        files, offsets = batch["file"], batch["offset"].to_numpy()
+        changes = _flags(pc.not_equal(files[1:], files[:-1])) | (offsets[1:] != offsets[:-1])
+        for start, end in pairwise([0, *np.flatnonzero(changes) + 1, len(batch)]):
+            yield (files[start].as_py(), int(offsets[start])), _Lines(batch["line"][start:end])
+
+
+def _flags(values: pa.Array) -> np.ndarray:
+    return values.to_numpy(zero_copy_only=False)

@@ -1,10 +1,11 @@
-"""CSV is read and written exactly, by the whole-file reader and by the splitting one."""
+"""CSV is read and written exactly, however its files are split among tasks."""
 
 import csv
 import random
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from gapscope.functions.frames import literal_table
 from gapscope.sources.csv_files import export_csv, read_csv_text, read_notes, read_raw_csv
@@ -24,55 +25,106 @@ def awkward_rows(count: int, width: int) -> list[list[str]]:
     return rows
 
 
-@pytest.mark.parametrize("split", [False, True])
+@pytest.fixture(params=["128m", "7"])
+def any_split(request, settings):
+    """Whole files, and splits shorter than most lines."""
+    settings({"spark.sql.files.maxPartitionBytes": request.param})
+
+
+def read_bytes(spark, tmp_path, content: bytes):
+    (path := tmp_path / "cells.csv").write_bytes(content)
+    return read_csv_text(spark, str(path), "place")
+
+
+@pytest.mark.parametrize("split_bytes", ["128m", "4096"])
 @pytest.mark.parametrize(
     ("width", "line_ending", "quoting"),
     [(3, "\n", csv.QUOTE_MINIMAL), (2, "\r\n", csv.QUOTE_ALL), (1, "\r\n", csv.QUOTE_MINIMAL)],
 )
-def test_records_come_back_in_order(spark, settings, tmp_path, split, width, line_ending, quoting):
-    settings({"spark.sql.files.maxPartitionBytes": "4096"})
+def test_records_come_back_in_order(
+    spark, settings, tmp_path, split_bytes, width, line_ending, quoting
+):
+    settings({"spark.sql.files.maxPartitionBytes": split_bytes})
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
     header, rows = ["a b", "c-d", "e"][:width], awkward_rows(1500, width)
     for number, part in enumerate([rows[:1000], [], rows[1000:]]):
         path = tmp_path / f"part-{number}.csv"
         write_csv(path, [header, *part], lineterminator=line_ending, quoting=quoting)
-    read = read_csv_text(spark, str(tmp_path), "place", split)
+    read = read_csv_text(spark, str(tmp_path), "place")
     assert read.columns == [*header, "place"]
     numbered = [(*row, place) for place, row in enumerate(rows, 1)]
     assert read.fillna("").orderBy("place").collect() == numbered
 
 
-@pytest.mark.parametrize("split", [False, True])
-def test_byte_order_mark_blank_lines_and_a_missing_last_line_break(spark, tmp_path, split):
+def test_byte_order_mark_blank_lines_and_a_missing_last_line_break(spark, tmp_path, any_split):
     path = tmp_path / "cells.csv"
     path.write_bytes('\ufeff"a",b\r\n\r\n1,\r\n\r\n3,4'.encode())
-    read = read_csv_text(spark, str(path), "place", split)
+    read = read_csv_text(spark, str(path), "place")
     assert read.columns == ["a", "b", "place"]
     assert sorted(read.collect()) == [("1", None, 1), ("3", "4", 2)]
 
 
-@pytest.mark.parametrize("split", [False, True])
-def test_short_records_are_padded_and_long_ones_refused(spark, tmp_path, split):
+def test_short_records_are_padded_and_long_ones_refused(spark, tmp_path, any_split):
     rows = [["a.b", "c"], ["1,\n2"], ["3", "4"]]
-    short = read_csv_text(spark, write_csv(tmp_path / "short.csv", rows), split=split)
+    short = read_csv_text(spark, write_csv(tmp_path / "short.csv", rows))
     assert sorted(short.collect()) == [("1,\n2", None), ("3", "4")]
     assert short.count() == 2
     path = write_csv(tmp_path / "long.csv", [*rows, ["5\n6", "", "7"]])
     with pytest.raises(SparkRuntimeException, match="more cells than the header"):
-        read_csv_text(spark, path, split=split).collect()
+        read_csv_text(spark, path).collect()
+
+
+@pytest.mark.parametrize("record", [b"p1,I50.9,,lost", b'p1,"I50".9'])
+def test_cells_out_of_place_are_refused_whatever_is_selected(spark, tmp_path, any_split, record):
+    read = read_bytes(spark, tmp_path, b"patient,code\n" + record)
+    for action in (read.count, read.select("code").collect):
+        with pytest.raises(SparkRuntimeException, match="Record 1 .* more cells than the header"):
+            action()
+
+
+def test_an_unquoted_comma_never_cuts_a_note(spark, tmp_path, any_split):
+    (path := tmp_path / "notes.csv").write_text("visit,patient_id,clinical_note\nv1,p1,one, two\n")
+    with pytest.raises(SparkRuntimeException, match="more cells than the header"):
+        read_notes(spark, str(path)).collect()
 
 
-def test_parts_with_different_headers_are_refused(spark, tmp_path):
+@pytest.mark.parametrize(
+    ("content", "rows"),
+    [
+        (b"id,height\n1,5'10\"\n2,6'\n3,5'2\"\n", [("1", "5'10\""), ("2", "6'"), ("3", "5'2\"")]),
+        (b"patient,code\np1,I50.9\r\np2,I10\r\n", [("p1", "I50.9"), ("p2", "I10")]),
+        (b"patient,code\r\np1,I50.9\np2,I10\n", [("p1", "I50.9"), ("p2", "I10")]),
+        (b'a,b\n1,2,,""\n3" wide,"x\n\ny"\n', [("1", "2"), ('3" wide', "x\n\ny")]),
+    ],
+)
+def test_stray_quotes_and_mixed_line_ends_are_read_intact(spark, tmp_path, any_split, content, rows):
+    assert read_bytes(spark, tmp_path, content).orderBy("place").drop("place").collect() == rows
+
+
+def test_parts_with_different_headers_are_refused(spark, tmp_path, any_split):
     write_csv(tmp_path / "part-0.csv", [["a", "b"], ["1", "2"]])
     write_csv(tmp_path / "part-1.csv", [["b", "a"], ["2", "1"]])
-    with pytest.raises(Exception, match="header does not conform"):
-        read_csv_text(spark, str(tmp_path)).collect()
+    with pytest.raises(ValueError, match="header of .*part-1.csv"):
+        read_csv_text(spark, str(tmp_path))
+
+
+def test_an_unclosed_quote_is_refused_before_any_record_is_read(spark, tmp_path, any_split):
+    with pytest.raises(ValueError, match="never closed"):
+        read_bytes(spark, tmp_path, b'a,b\n1,"open\n2,3\n4,5\n')
+
+
+def test_parts_are_read_in_the_order_of_their_numbers(spark, tmp_path):
+    for number in (100_000, 99_999):
+        write_csv(tmp_path / f"part-{number}.csv", [["number"], [number]])
+    read = read_csv_text(spark, str(tmp_path), "place")
+    assert read.orderBy("place").collect() == [("99999", 1), ("100000", 2)]
 
 
-def test_splitting_refuses_a_stray_quote(spark, tmp_path):
-    path = tmp_path / "heights.csv"
-    path.write_text("id,height\n1,5'10\"\n2,6'\n3,5'2\"\n")
-    with pytest.raises(SparkRuntimeException, match="Stray quote"):
-        read_csv_text(spark, str(path), split=True).collect()
+def test_a_large_file_is_read_by_many_tasks_without_a_shuffle(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "1000"})
+    read = read_bytes(spark, tmp_path, b"a,b\n" + b'1,"two"\n' * 1000)
+    assert read.select(F.spark_partition_id()).distinct().count() >= 8
+    assert "Exchange" not in read._jdf.queryExecution().executedPlan().toString()
 
 
 def test_raw_files_get_plain_headers_and_lose_only_exact_markers(spark, tmp_path):
