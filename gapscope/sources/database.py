@@ -8,24 +8,41 @@ from datetime import date
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegerType, StructType
 
 from gapscope.functions.frames import no_rows
-from gapscope.sources.filesystem import child, exists, replaceable
+from gapscope.records import Records
+from gapscope.sources.filesystem import SUCCESS, child, exists, mark, names_in, replaceable
 from gapscope.sources.scratch import scratch_folder, written
 
 DAY_COLUMN = "as_of_date"
+PART_COLUMN = "part_no"
+
+_COPIES = ("copy-a", "copy-b")
+_VERSION_MARK = "_VERSION-"
 
 
 class MissingTableError(LookupError):
     """A job needs a stored table that has not been built."""
 
 
+@dataclass(frozen=True)
+class Draft:
+    """A table's complete new ``rows``, which nobody sees until they are published."""
+
+    table: str
+    version: int
+    folder: str
+    rows: DataFrame
+
+
 @dataclass(frozen=True)
 class Database:
-    """Parquet tables under one catalog name.
+    """Parquet tables under one catalog name, each with one writer at a time.
 
     Each table is a folder below the database's ``location``, which defaults to the session's
-    warehouse. A session without a lasting metastore finds the tables there again.
+    warehouse. A session without a lasting metastore finds the tables there again. The folder holds
+    two copies that take turns: readers use the published one while a job writes the other.
     """
 
     spark: SparkSession
@@ -44,29 +61,65 @@ class Database:
 
     def create(self) -> None:
         """Create the database if it is absent."""
+        if self.spark.catalog.databaseExists(self.name):
+            return
         statement = f"CREATE DATABASE IF NOT EXISTS {self.name}"
         if self.location:
             self.spark.sql(f"{statement} LOCATION :location", {"location": self.location})
         else:
             self.spark.sql(statement)
 
-    def expose(self, view: str, rows: DataFrame) -> None:
-        """Make ``rows`` available to this session's SQL as ``<database>_<view>``."""
-        rows.createOrReplaceTempView(f"{self.name}_{view}")
+    def expose(self, view: str, rows: DataFrame) -> str:
+        """Make ``rows`` available to this session's SQL as ``<database>_<view>``, the name returned."""
+        rows.createOrReplaceTempView(name := f"{self.name}_{view}")
+        return name
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` as the whole table, and return the stored rows."""
-        self.create()
-        folder = replaceable(self.spark, self._folder(table))
-        rows.write.saveAsTable(self._qualified(table), "parquet", "overwrite", path=folder)
-        return self.spark.table(self._qualified(table))
+        """Store ``rows`` as the whole table, and return the stored rows.
+
+        The old rows stay readable until the new ones are complete, and so after a failure.
+        """
+        draft = self.draft(table, rows)
+        self.publish(draft)
+        return draft.rows
+
+    def draft(self, table: str, rows: DataFrame, in_parts: bool = False) -> Draft:
+        """Write a table's next version. ``in_parts`` makes the rows part 0 of a table of parts."""
+        replaceable(self.spark, self._folder(table), own=_COPIES)
+        version = self.version(table) + 1
+        folder, schema = self._copy(table, version), rows.schema.toNullable()
+        if in_parts:
+            no_rows(self.spark, schema.add(PART_COLUMN, IntegerType())).write.parquet(
+                folder, "overwrite", partitionBy=PART_COLUMN
+            )
+        rows.write.parquet(child(folder, f"{PART_COLUMN}=0") if in_parts else folder, "overwrite")
+        return Draft(table, version, folder, self.spark.read.schema(schema).parquet(folder))
+
+    def publish(self, *drafts: Draft) -> None:
+        """Point the tables at their drafts. No row is moved, so this takes moments."""
+        for draft in drafts:
+            self._register(draft.table, draft.folder, draft.rows.schema)
+            mark(self.spark, child(draft.folder, f"{_VERSION_MARK}{draft.version}"))
+
+    def version(self, table: str) -> int:
+        """How often the table has been published."""
+        folder = self._folder(table)
+        names = [name for copy in _COPIES for name in names_in(self.spark, child(folder, copy))]
+        marks = [name for name in names if name.startswith(_VERSION_MARK)]
+        return max((int(name.removeprefix(_VERSION_MARK)) for name in marks), default=0)
+
+    def replace_part(self, table: str, number: int, rows: DataFrame) -> None:
+        """Store ``rows`` as one numbered part of a table of parts, without touching the others."""
+        self.read(table)
+        part = child(self._copy(table, self.version(table)), f"{PART_COLUMN}={number}")
+        rows.write.parquet(part, "overwrite")
+        self.spark.catalog.recoverPartitions(self.qualified(table))
 
     def replace_days(self, table: str, rows: DataFrame, days: Sequence[date]) -> DataFrame:
         """Store ``rows`` as these days of a table partitioned by ``as_of_date``.
 
         Other days are not touched. Returns the whole stored table.
         """
-        self.create()
         folder = self._folder(table)
         partitions = {day: child(folder, f"{DAY_COLUMN}={day}") for day in days}
         rebuilt = {day for day in days if exists(self.spark, partitions[day])}
@@ -79,29 +132,55 @@ class Database:
                 nothing.write.mode("overwrite").parquet(partitions[day])
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(DAY_COLUMN).parquet(folder)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._qualified(table)} "
-            f"({rows.schema.toNullable().toDDL()}) "
-            f"USING parquet PARTITIONED BY ({DAY_COLUMN}) LOCATION :folder",
-            {"folder": folder},
-        )
-        self.spark.catalog.recoverPartitions(self._qualified(table))
-        return self.spark.table(self._qualified(table))
+        mark(self.spark, child(folder, SUCCESS))
+        self._declare(table, folder, rows.schema, DAY_COLUMN)
+        return self.spark.table(self.qualified(table))
 
     def read(self, table: str) -> DataFrame:
-        """A stored table, with its column names in lower case."""
-        qualified, folder = self._qualified(table), self._folder(table)
+        """A table's last complete rows, with its column names in lower case."""
+        qualified, version = self.qualified(table), self.version(table)
         if self.spark.catalog.tableExists(qualified):
             self.spark.catalog.refreshTable(qualified)
             rows = self.spark.table(qualified)
-        elif exists(self.spark, folder) and not exists(self.spark, child(folder, "_temporary")):
-            rows = self.spark.read.parquet(folder)
+        elif version:
+            rows = self.spark.read.parquet(folder := self._copy(table, version))
+            self._register(table, folder, rows.schema)
+        elif exists(self.spark, child(self._folder(table), SUCCESS)):
+            rows = self.spark.read.parquet(self._folder(table))
         else:
             raise MissingTableError(f"Table {qualified} is missing; run the job that builds it")
         return rows.toDF(*[name.lower() for name in rows.columns])
 
-    def _qualified(self, table: str) -> str:
-        return f"{self.name}.{table}"
+    def records(self) -> Records:
+        """The clinical tables that were loaded into this database."""
+        return Records(self.read, self.name)
+
+    def qualified(self, relation: str) -> str:
+        """The name by which any session's SQL reaches a table or lasting view."""
+        return f"{self.name}.{relation}"
+
+    def _register(self, table: str, folder: str, schema: StructType) -> None:
+        """Point the catalog at a folder: in one step, unless the table's layout changes."""
+        qualified, in_parts = self.qualified(table), PART_COLUMN in schema.names
+        if self.spark.catalog.tableExists(qualified):
+            if not in_parts and self.spark.table(qualified).schema == schema:
+                self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION :folder", {"folder": folder})
+                return
+            self.spark.sql(f"DROP TABLE {qualified}")
+        self._declare(table, folder, schema, PART_COLUMN if in_parts else None)
+
+    def _declare(self, table: str, folder: str, schema: StructType, partition: str | None) -> None:
+        self.create()
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({schema.toNullable().toDDL()}) "
+            f"USING parquet {f'PARTITIONED BY ({partition})' if partition else ''} LOCATION :folder",
+            {"folder": folder},
+        )
+        if partition:
+            self.spark.catalog.recoverPartitions(self.qualified(table))
+
+    def _copy(self, table: str, version: int) -> str:
+        return child(self._folder(table), _COPIES[(version - 1) % len(_COPIES)])
 
     def _folder(self, table: str) -> str:
         if self.location:

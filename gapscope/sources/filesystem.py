@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 # job leaves its finished tasks' files hidden, and the next append publishes them beside its own.
 PUBLISH_PER_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
+SUCCESS = "_SUCCESS"
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -37,16 +39,27 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
-def replaceable(spark: SparkSession, path: str) -> str:
-    """The path, if overwriting it can only destroy the output of an earlier Spark write."""
-    if not exists(spark, child(path, "_SUCCESS")):
-        if any(not name.startswith(("part-", "_", ".")) for name in names_in(spark, path)):
+def replaceable(spark: SparkSession, path: str, own: tuple[str, ...] = ()) -> str:
+    """The path, if it holds only the output of an earlier Spark write and entries named ``own``."""
+    if not exists(spark, child(path, SUCCESS)):
+        if any(not name.startswith(("part-", "_", ".", *own)) for name in names_in(spark, path)):
             raise FileExistsError(f"{path} exists and is not the output of an earlier run")
     return path
 
 
-def files_and_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
-    """The number of files at or below a path, and their total size."""
+def bytes_in(spark: SparkSession, path: str) -> int:
+    """The total size of the files at or below a path."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Leave an empty file, whose presence says that some work is complete."""
     system, location = _resolve(spark, path)
-    summary = system.getContentSummary(location)
-    return summary.getFileCount(), summary.getLength()
+    system.create(location).close()
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this very run has made. Never pass a path that came from elsewhere."""
+    system, location = _resolve(spark, folder)
+    system.delete(location, True)

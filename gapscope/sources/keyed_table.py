@@ -1,26 +1,38 @@
 """Upserts on plain Parquet, for clusters without a transactional table format."""
 
-from dataclasses import dataclass
+import re
+import time
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from gapscope.functions.frames import no_rows, stack
-from gapscope.sources.filesystem import child, exists, names_in
+from gapscope.sources.filesystem import SUCCESS, bytes_in, child, exists, names_in, remove_own
 
-_CHANGES = "changes"
-_WHOLE = "whole"
+_FOLDER_NAME = re.compile(r"([0-9]+)-(changes|whole|since-([0-9]+))")
+
+
+class _Folder(NamedTuple):
+    """A folder that holds the net effect of the versions from ``first`` to its own."""
+
+    version: int
+    first: int
+    path: str
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one current row per key. Keys are never null, and there is one writer.
 
-    An upsert writes only the changed rows, to a new numbered folder, so it costs as much as the
-    change and not as much as the table. A folder counts once Spark has marked it ``_SUCCESS``; a
-    write that was stopped is simply never read. After ``merge_after`` upserts the table is written
-    whole, which keeps reads short and makes all earlier folders dispensable.
+    An upsert writes only the changed rows, to a new numbered folder. A folder counts once Spark has
+    marked it ``_SUCCESS``; a write that was stopped is simply never read. At ``merge_after`` folders
+    the newest are merged, as far back as they outweigh the next older one, so the bulk of the table
+    is rewritten only when the changes have grown to its size.
+
+    Folders that this writer made are removed ``grace_seconds`` after a merge has superseded them.
     """
 
     spark: SparkSession
@@ -28,20 +40,12 @@ class KeyedTable:
     schema: StructType
     keys: tuple[str, ...]
     merge_after: int = 16
+    grace_seconds: float = 3600
+    _expiry_of_own: dict[str, float] = field(default_factory=dict, init=False, compare=False)
 
     def read(self) -> DataFrame:
         """The current rows; none if nothing was ever stored."""
-        whole, changes = self._live_folders()
-        current = self._scan(whole)
-        if changes:
-            latest = self._scan(changes)
-            if len(changes) > 1:
-                values = [name for name in latest.columns if name not in self.keys]
-                newest = F.max_by(F.struct(*values), "_version").alias("row")
-                latest = latest.groupBy(*self.keys).agg(newest).select(*self.keys, "row.*")
-            unchanged = current.join(latest, list(self.keys), "left_anti")
-            current = unchanged.unionByName(latest.where(~F.col("_deleted")))
-        return current.select(*self.schema.names)
+        return self._net(self._live_folders()).where("NOT _deleted").select(*self.schema.names)
 
     def upsert(self, rows: DataFrame, deleted_keys: DataFrame | None = None) -> None:
         """Insert or update ``rows`` and delete ``deleted_keys``, all or nothing.
@@ -51,40 +55,61 @@ class KeyedTable:
         change = [rows.select(*self.schema.names).withColumn("_deleted", F.lit(False))]
         if deleted_keys is not None:
             change.append(deleted_keys.select(*self.keys).withColumn("_deleted", F.lit(True)))
-        self._commit(stack(change), _CHANGES)
-        _, changes = self._live_folders()
-        if len(changes) >= self.merge_after:
-            self._commit(self.read().withColumn("_deleted", F.lit(False)), _WHOLE)
+        self._commit(stack(change), "changes")
+        if len(live := self._live_folders()) >= self.merge_after:
+            self._merge_newest(live)
+        for path, expiry in list(self._expiry_of_own.items()):
+            if expiry <= time.monotonic():
+                remove_own(self.spark, path)
+                del self._expiry_of_own[path]
+
+    def _merge_newest(self, live: list[_Folder]) -> None:
+        sizes = [bytes_in(self.spark, folder.path) for folder in live]
+        count = max((n + 1 for n in range(2, len(live)) if sizes[n] <= sum(sizes[:n])), default=2)
+        if count == len(live):
+            self._commit(self._net(live).where("NOT _deleted"), "whole")
+        else:
+            self._commit(self._net(live[:count]), f"since-{live[count - 1].first}")
+        for path in self._expiry_of_own.keys() & {folder.path for folder in live[:count]}:
+            self._expiry_of_own[path] = time.monotonic() + self.grace_seconds
+
+    def _net(self, folders: list[_Folder]) -> DataFrame:
+        """The last row or deletion of each key. The oldest folder, the largest, is only filtered."""
+        if len(folders) < 2:
+            return self._scan(folders)
+        values = [name for name in self.schema.names if name not in self.keys]
+        newest = F.max_by(F.struct(*values, "_deleted", "_version"), "_version").alias("row")
+        later = self._scan(folders[:-1])
+        latest = later.groupBy(*self.keys).agg(newest).select(*self.keys, "row.*")
+        return self._scan(folders[-1:]).join(later, list(self.keys), "left_anti").unionByName(latest)
 
     def _commit(self, rows: DataFrame, kind: str) -> None:
-        version = max((version for version, _, _ in self._folders()), default=0) + 1
+        version = max((folder.version for folder in self._folders()), default=0) + 1
+        path = child(self.folder, f"{version:010d}-{kind}")
         writer = rows.withColumn("_version", F.lit(version).cast("long")).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
-            child(self.folder, f"{version:010d}-{kind}")
-        )
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+        self._expiry_of_own[path] = float("inf")
 
-    def _folders(self) -> list[tuple[int, str, str]]:
-        """Version, kind and path of every numbered folder, oldest first."""
+    def _folders(self) -> list[_Folder]:
+        """Every numbered folder, newest first."""
         found = []
-        for name in names_in(self.spark, self.folder):
-            number, _, kind = name.partition("-")
-            if number.isdigit() and kind in (_CHANGES, _WHOLE):
-                found.append((int(number), kind, child(self.folder, name)))
-        return found
-
-    def _live_folders(self) -> tuple[list[str], list[str]]:
-        """The newest whole copy, if there is one, and the changes since."""
-        changes = []
-        for _, kind, path in reversed(self._folders()):
-            if exists(self.spark, child(path, "_SUCCESS")):
-                if kind == _WHOLE:
-                    return [path], changes
-                changes.append(path)
-        return [], changes
-
-    def _scan(self, folders: list[str]) -> DataFrame:
+        for name in filter(None, map(_FOLDER_NAME.fullmatch, names_in(self.spark, self.folder))):
+            first = 0 if name[2] == "whole" else int(name[3] or name[1])
+            found.append(_Folder(int(name[1]), first, child(self.folder, name[0])))
+        return found[::-1]
+
+    def _live_folders(self) -> list[_Folder]:
+        """The finished folders that no later one supersedes, newest first."""
+        live: list[_Folder] = []
+        for folder in self._folders():
+            is_superseded = live and folder.version >= live[-1].first
+            if not is_superseded and exists(self.spark, child(folder.path, SUCCESS)):
+                live.append(folder)
+        return live
+
+    def _scan(self, folders: list[_Folder]) -> DataFrame:
         marks = [StructField("_deleted", BooleanType()), StructField("_version", LongType())]
         schema = StructType([*self.schema.toNullable(), *marks])
         if not folders:
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self.spark.read.schema(schema).parquet(*[folder.path for folder in folders])

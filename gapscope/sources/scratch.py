@@ -38,12 +38,12 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into Parquet.
+def written(rows: DataFrame, purpose: str, partition: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into Parquet, with a folder per value of any ``partition`` column.
 
     Unlike a checkpoint, the result is read by column and has a true size for the join planner.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=partition)
     return spark.read.schema(rows.schema).parquet(folder)

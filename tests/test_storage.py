@@ -1,10 +1,12 @@
 """Stored tables, upserts and the shared folder."""
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -39,6 +41,30 @@ def test_clear_errors(spark, database):
         Database(spark, "two words")
 
 
+def fail_midway(database, table):
+    rows = database.spark.range(8, numPartitions=4).where(F.isnull(F.assert_true(F.col("id") < 7)))
+    with pytest.raises(PySparkException):
+        database.replace(table, rows)
+
+
+def test_a_failed_write_leaves_the_old_rows_and_needs_no_clean_up(spark, database):
+    for size in (1, 2, 3):
+        database.replace("numbers", spark.range(size))
+        fail_midway(database, "numbers")
+        forgetful = Database(spark, f"{database.name}_{size}", database.location)
+        assert database.read("numbers").count() == forgetful.read("numbers").count() == size
+        assert spark.newSession().table(database.qualified("numbers")).count() == size
+    assert len(list(Path(database.location, "numbers").iterdir())) == 2
+
+
+def test_a_table_that_was_never_finished_or_published_is_missing(spark, database):
+    fail_midway(database, "failed")
+    database.draft("unpublished", spark.range(1))
+    for table in ("failed", "unpublished"):
+        with pytest.raises(MissingTableError):
+            database.read(table)
+
+
 def test_a_folder_that_is_not_a_table_is_never_replaced(spark, database):
     precious = Path(write_csv(Path(database.location) / "patients" / "letters.csv", [["keep"]]))
     with pytest.raises(FileExistsError):
@@ -81,6 +107,22 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, table):
     assert not any("0000000001" in path for path in table.read().inputFiles())
 
 
+def test_tiny_upserts_never_rewrite_a_large_table_and_their_folders_expire(spark, table, tmp_path):
+    large = spark.range(50_000).select(F.md5(F.hex("id")).alias("key"), F.lit(0).alias("value"))
+    table.upsert(large.union(literal_table(spark, [("doomed", 0)], PAIRS)))
+    table.upsert(literal_table(spark, [("a", 0)], PAIRS))
+    next_run = replace(table, grace_seconds=0)
+    for value in range(1, 5):
+        deleted = literal_table(spark, [("doomed",)] * (value == 1), "key string")
+        next_run.upsert(literal_table(spark, [("a", value)], PAIRS), deleted)
+
+    *earlier_runs, merged = sorted(path.name for path in tmp_path.iterdir())
+    assert earlier_runs == ["0000000001-changes", "0000000002-changes"]
+    assert merged.endswith("-since-2")
+    assert table.read().where("length(key) < 32").collect() == [("a", 4)]
+    assert table.read().count() == 50_001
+
+
 def test_a_stopped_upsert_is_never_read(spark, table, tmp_path):
     table.upsert(literal_table(spark, [("a", 1)], PAIRS))
     half_written = literal_table(spark, [("a", 9)], PAIRS).withColumns(
