@@ -1,17 +1,18 @@
 """Live tables over streams of raw coded records.
 
 Each job keeps its table and checkpoint in ``folder``; started again there, it carries on. Its
-state holds for one as-of day and one set of measures, so a change of either needs a new folder.
+state holds for one as-of day, one set of measures and the patients given at its first start, so a
+change of any of them needs a new folder.
 """
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapscope.functions.frames import broadcast_if_small, named, no_rows
+from gapscope.functions.tasks import task_slots
 from gapscope.measures import Measure
 from gapscope.operators.evidence import MEASURE_KEY, combine, target_readings
 from gapscope.operators.history import visit_totals
@@ -23,21 +24,13 @@ from gapscope.operators.staging import (
     stage_observations,
 )
 from gapscope.sources.filesystem import PUBLISH_PER_TASK, exists
-from gapscope.sources.scratch import checkpointed, written
+from gapscope.sources.scratch import checkpointed
 from gapscope.streaming.live_table import LiveTable, keep_current, start_stream, table_folder
+from gapscope.streaming.members import Members
 
 ALERT_KEY = [*MEASURE_KEY, "target_name", "observation_date"]
 
 
-def _among(batch: DataFrame, members: DataFrame) -> DataFrame:
-    """The rows of a micro-batch whose key is in a large fixed table of distinct keys.
-
-    A small batch is broadcast, so that the fixed table is scanned but not shuffled every time.
-    """
-    batch = checkpointed(batch)
-    return broadcast_if_small(batch, batch.count()).join(members, members.columns)
-
-
 def track_therapy_gaps(
     conditions: DataFrame,
     medications: DataFrame,
@@ -69,7 +62,7 @@ def track_visits(
     encounters: DataFrame, patients: DataFrame, as_of: date, folder: str, every: str | None = None
 ) -> LiveTable:
     """Keep the visit count, last visit, eligibility and cost of the staged ``patients`` current."""
-    registered = written(patients.select("patient_id"), "registered")
+    registered = Members(patients.select("patient_id"), folder)
     totals = visit_totals(stage_encounters(encounters), as_of).select(
         "patient_id",
         "total_encounters",
@@ -78,7 +71,7 @@ def track_visits(
         "has_qualifying_encounter",
         "total_cost",
     )
-    return keep_current(totals, ["patient_id"], folder, every, partial(_among, members=registered))
+    return keep_current(totals, ["patient_id"], folder, every, registered.among)
 
 
 def raise_lab_alerts(
@@ -95,7 +88,7 @@ def raise_lab_alerts(
     makes a repeated batch harmless.
     """
     spark = observations.sparkSession
-    cohort = written(diagnosed.select(MEASURE_KEY), "diagnosed")
+    cohort = Members(diagnosed.select(MEASURE_KEY), folder)
     shown, day = [*ALERT_KEY, "loinc_code", "threshold"], F.col("observation_date")
     breaches = (
         target_readings(stage_observations(observations), measures)
@@ -110,11 +103,13 @@ def raise_lab_alerts(
         return spark.read.schema(schema).parquet(table)
 
     def append_new(batch: DataFrame) -> None:
-        alerts = checkpointed(_among(batch.distinct(), cohort))
+        alerts = checkpointed(cohort.among(batch.distinct()))
         count, months = alerts.agg(F.count("*"), F.collect_set("month")).first()
         nearby = stored().where(F.col("month").isin(months))
         raised = nearby.join(broadcast_if_small(alerts, count), ALERT_KEY, "left_semi")
-        new = alerts.join(raised, ALERT_KEY, "left_anti").hint("rebalance", "month")
+        # A live batch has one or two months, so each month is dealt out over its share of the tasks.
+        lane = F.pmod(F.xxhash64(*ALERT_KEY), F.lit(task_slots(spark) // max(len(months), 1) or 1))
+        new = alerts.join(raised, ALERT_KEY, "left_anti").repartition("month", lane)
         new.write.options(**PUBLISH_PER_TASK).mode("append").partitionBy("month").parquet(table)
 
     query = start_stream(breaches, append_new, folder, every)

@@ -3,14 +3,19 @@
 import random
 import shutil
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from gapscope.functions.frames import literal_table
+from gapscope.measures import DIABETES
 from gapscope.operators.measure_rules import diagnosed_patients
 from gapscope.queries.inputs import staged_records
-from gapscope.queries.statements import statement
+from gapscope.queries.sql import statement
 from gapscope.sources.extract import read_measures, stream_table
 from gapscope.streaming import live_table, notes, records
+from gapscope.streaming.members import Members
 from tests.comparison import assert_same_rows, run_sql
 from tests.extracts import AS_OF, SMALL_CLINIC, add_part, odd_tables, write_extract
 
@@ -103,3 +108,30 @@ def test_a_running_stream_opens_a_gap_and_then_closes_it(spark, extracts, tmp_pa
         assert gaps() == [("al", False)]
     finally:
         live.query.stop()
+
+
+def test_a_one_patient_batch_reads_one_file_of_the_members_stored_at_the_start(spark, tmp_path):
+    everyone = spark.range(1000).select(F.hex("id").alias("patient_id"))
+    Members(everyone, str(tmp_path))
+    members = Members(everyone.limit(0), str(tmp_path))
+    files = sorted(tmp_path.rglob("part-*"))
+    needless = [path for path in files if "7" not in pq.read_table(path)["patient_id"].to_pylist()]
+    assert len(needless) == len(files) - 1 >= 7
+    for path in needless:
+        # Corrupted for the test, so that reading it would fail.
+        path.write_bytes(b"?" * path.stat().st_size)
+    batch = literal_table(spark, [("7", 1)], "patient_id string, visits int")
+    assert members.among(batch).collect() == [("7", 1)]
+
+
+def test_the_alerts_of_one_month_are_written_by_several_tasks(spark, settings, tmp_path):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    patients = [str(number) for number in range(200)]
+    readings = [dict(patient=p, code="4548-4", date="2024-06-01", value="9") for p in patients]
+    arrivals = write_extract(tmp_path / "arrivals", {"observations": readings})
+    pairs = [(DIABETES.name, patient) for patient in patients]
+    diagnosed = literal_table(spark, pairs, "measure_name string, patient_id string")
+    stream = stream_table(spark, arrivals, "observations")
+    alerts = records.raise_lab_alerts(stream, diagnosed, [DIABETES], str(tmp_path / "job")).drain()
+    assert alerts.count() == 200
+    assert len(alerts.inputFiles()) > 2
