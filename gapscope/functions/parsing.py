@@ -47,3 +47,28 @@ def readable_decimal(text: Column, precision: int, scale: int) -> Column:
     return F.when(text.rlike(_PLAIN_NUMBER), number).when(
         text.rlike(_SCIENTIFIC_NUMBER), F.when(vanishes, F.lit(0).cast(decimal)).otherwise(number)
     )
+
+
+def iso_instant_sql(column: str) -> str:
+    """``iso_instant`` as SQL text, for a view."""
+    ending = (
+        f"CASE WHEN endswith({column}, 'Z') THEN '' "
+        f"WHEN length({column}) = {_DAY_LENGTH} THEN 'T00:00:00Z' ELSE 'Z' END"
+    )
+    return f"try_cast({column} || {ending} AS TIMESTAMP)"
+
+
+def readable_day_sql(column: str) -> str:
+    """``readable_day`` as SQL text, for a view."""
+    day = f"try_cast(left({column}, {_DAY_LENGTH}) AS DATE)"
+    return f"CASE WHEN {column} RLIKE r'{_ISO_DATE_OR_TIME}' THEN {day} END"
+
+
+def readable_decimal_sql(column: str, precision: int, scale: int) -> str:
+    """``readable_decimal`` as SQL text, for a view."""
+    vanishes = f"abs(try_cast({column} AS DOUBLE)) < 1e-{scale + 1}"
+    return (
+        f"try_cast(CASE WHEN {column} RLIKE r'{_PLAIN_NUMBER}' THEN {column} "
+        f"WHEN {column} RLIKE r'{_SCIENTIFIC_NUMBER}' THEN if({vanishes}, '0', {column}) END "
+        f"AS DECIMAL({precision}, {scale}))"
+    )

@@ -9,11 +9,15 @@ from gapscope.functions.dates import utc_day
 from gapscope.operators.staging import recorded_by, stage
 from gapscope.plans.audit_export import export_audit_summary
 from gapscope.plans.marts import replace_marts
+from gapscope.plans.staging import quarantine_all
 from gapscope.records import Records
 from gapscope.sources.database import Database
+from gapscope.sources.scratch import written
 
 HISTORY_TABLE = "summary_history"
 
+_TABLES_READ = ("patients", "conditions", "medications", "encounters")
+
 
 def daily_refresh(
     raw: Records,
@@ -26,10 +30,13 @@ def daily_refresh(
     """Rebuild the marts for ``day``, record it in the history, export the log; return the history.
 
     Records and audit entries from later days are ignored, so a missed day can be caught up. Every
-    step replaces what an earlier try of that day left, and touches no other day's history.
+    step replaces what an earlier try of that day left, and touches no other day's history. Rows with
+    unreadable dates go to the tables ``quarantine_<table>``.
     """
+    quarantine_all(raw, database, _TABLES_READ)
     summary = replace_marts(stage(recorded_by(raw, day), day), day, database, run_time)
-    entries = audit_entries.where(F.isnull("abstracted_ts") | (utc_day("abstracted_ts") <= day))
+    by_that_day = F.isnull("abstracted_ts") | (utc_day("abstracted_ts") <= day)
+    entries = written(audit_entries.where(by_that_day), "entries")
     todays_row = summary.select(
         "as_of_date",
         F.col("total_patients_in_cohort").alias("total_patients"),

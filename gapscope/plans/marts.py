@@ -5,13 +5,13 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from gapscope.functions.dates import run_stamp
-from gapscope.operators import history
 from gapscope.operators.heart_failure import gap_registry_all_classes, patient_cohort
 from gapscope.operators.staging import stage
 from gapscope.operators.summaries import quality_summary
 from gapscope.plans.staging import quarantine_all
-from gapscope.records import CLINICAL_TABLES, Records
-from gapscope.sources.database import Database
+from gapscope.plans.views import expose_views
+from gapscope.records import Records
+from gapscope.sources.database import Database, Draft
 
 COHORT_TABLE = "mart_patient_cohort"
 REGISTRY_TABLE = "mart_gap_registry"
@@ -23,37 +23,27 @@ def build_marts(
 ) -> DataFrame:
     """Rebuild the whole warehouse from raw tables, and return the stored summary.
 
-    Rows with unreadable dates go to the tables ``quarantine_<table>``. Every table is replaced, so
-    a stopped run is repaired by running it again.
+    Rows with unreadable dates go to the tables ``quarantine_<table>``. A run that fails leaves the
+    marts and views as they were, and the next run needs no clean-up.
     """
     quarantine_all(raw, database)
-    staged = stage(raw, as_of)
-    expose_views(staged, as_of, database)
-    return replace_marts(staged, as_of, database, run_time)
-
-
-def expose_views(staged: Records, as_of: date, database: Database) -> None:
-    """Offer the five staged tables and the three histories to SQL."""
-    views = {f"stage_{table}": staged[table] for table in CLINICAL_TABLES} | {
-        "patient_conditions": history.patient_conditions(staged.conditions, staged.patients, as_of),
-        "medication_recency": history.medication_recency(staged.medications, staged.patients),
-        "encounter_summary": history.encounter_summary(staged.encounters, staged.patients, as_of),
-    }
-    for name, rows in views.items():
-        database.expose(name, rows)
+    summary = replace_marts(stage(raw, as_of), as_of, database, run_time)
+    expose_views(raw, as_of, database)
+    return summary
 
 
 def replace_marts(
     staged: Records, as_of: date, database: Database, run_time: datetime | None = None
 ) -> DataFrame:
-    """Replace cohort, registry and summary, each built from the one stored before it."""
+    """Write cohort, registry and summary, each from the one before it, then publish all three."""
     stamp = run_stamp(run_time)
 
-    def store(table: str, rows: DataFrame, stamp_column: str) -> DataFrame:
-        return database.replace(table, rows.withColumn(stamp_column, stamp))
+    def write(table: str, rows: DataFrame, stamp_column: str) -> Draft:
+        return database.draft(table, rows.withColumn(stamp_column, stamp))
 
-    cohort = store(COHORT_TABLE, patient_cohort(staged, as_of), "cohort_generated_at")
-    registry = store(
-        REGISTRY_TABLE, gap_registry_all_classes(cohort, staged.medications), "gap_identified_at"
-    )
-    return store(SUMMARY_TABLE, quality_summary(registry, as_of), "summary_generated_at")
+    cohort = write(COHORT_TABLE, patient_cohort(staged, as_of), "cohort_generated_at")
+    judged = gap_registry_all_classes(cohort.rows, staged.medications)
+    registry = write(REGISTRY_TABLE, judged, "gap_identified_at")
+    summary = write(SUMMARY_TABLE, quality_summary(registry.rows, as_of), "summary_generated_at")
+    database.publish(cohort, registry, summary)
+    return summary.rows

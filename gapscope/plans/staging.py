@@ -1,15 +1,19 @@
 """Staging as a job: keeping the rejected rows for repair, and the staged ones for reuse."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
+from gapscope.functions.frames import literal_table
 from gapscope.functions.tasks import side_by_side
 from gapscope.operators.staging import rejected_rows, stage
 from gapscope.records import CLINICAL_TABLES, Records
-from gapscope.sources.database import Database
+from gapscope.sources.database import PART_COLUMN, Database, Draft, MissingTableError
 from gapscope.sources.filesystem import child, replaceable
 
+STAGING_DAY_TABLE = "stage_day"
+
 # The columns by which the operators filter each staged table.
 _FILTERED_BY = {
     "patients": ("patient_id",),
@@ -25,6 +29,11 @@ def quarantine_name(table: str) -> str:
     return f"quarantine_{table}"
 
 
+def staged_name(table: str) -> str:
+    """The name under which a table's staged rows are kept."""
+    return f"stage_{table}"
+
+
 def stage_with_quarantine(raw: Records, table: str, as_of: date, folder: str) -> DataFrame:
     """Stage one table, storing its rejected rows unchanged in ``folder/quarantine_<table>``."""
     rejected = rejected_rows(raw[table], table)
@@ -33,27 +42,48 @@ def stage_with_quarantine(raw: Records, table: str, as_of: date, folder: str) ->
     return stage(raw, as_of)[table]
 
 
-def quarantine_all(raw: Records, database: Database) -> None:
+def quarantine_all(
+    raw: Records, database: Database, tables: Sequence[str] = CLINICAL_TABLES
+) -> None:
     """Replace the tables ``quarantine_<table>`` with the rows that staging rejects."""
 
     def quarantine(table: str) -> DataFrame:
         return database.replace(quarantine_name(table), rejected_rows(raw[table], table))
 
     database.create()
-    side_by_side(database.spark, quarantine, CLINICAL_TABLES)
+    side_by_side(database.spark, quarantine, tables)
 
 
-def store_staged(staged: Records, database: Database) -> Records:
-    """Store the staged tables as ``stage_<table>``, for a day on which many analyses will run.
+def store_staged(
+    raw: Records, as_of: date, database: Database, tables: Sequence[str] = CLINICAL_TABLES
+) -> Records:
+    """Store the staged tables and their quarantine, for a day on which many analyses will run.
 
     A filter on a cleaned code or a parsed date cannot reach the raw files. On these tables it can,
     and each file is sorted so that Parquet then skips most of it. They hold for one as-of day.
     """
+    spark, staged = database.spark, stage(raw, as_of)
 
-    def store(table: str) -> DataFrame:
+    def write(table: str) -> list[Draft]:
         rows = staged[table].sortWithinPartitions(*_FILTERED_BY[table])
-        return database.replace(f"stage_{table}", rows)
+        return [
+            database.draft(staged_name(table), rows, in_parts=True),
+            database.draft(quarantine_name(table), rejected_rows(raw[table], table)),
+        ]
 
-    database.create()
-    stored = side_by_side(database.spark, store, CLINICAL_TABLES)
-    return Records.of(**dict(zip(CLINICAL_TABLES, stored, strict=True)))
+    drafts = [draft for pair in side_by_side(spark, write, tables) for draft in pair]
+    days = literal_table(spark, [(table, as_of) for table in tables], "name string, as_of_date date")
+    database.publish(*drafts, database.draft(STAGING_DAY_TABLE, days))
+    return read_staged(database, as_of)
+
+
+def read_staged(database: Database, as_of: date) -> Records:
+    """The tables that ``store_staged`` left, which must be those of the same as-of day."""
+    staged_for = dict(database.read(STAGING_DAY_TABLE).take(len(CLINICAL_TABLES)))
+
+    def read(table: str) -> DataFrame:
+        if staged_for.get(table) != as_of:
+            raise MissingTableError(f"{database.name} has no {table} staged for {as_of}")
+        return database.read(staged_name(table)).drop(PART_COLUMN)
+
+    return Records(read)

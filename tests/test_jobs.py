@@ -73,7 +73,7 @@ def test_stored_staging_gives_the_same_verdicts_and_takes_filters_to_the_scan(
 ):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
     staged, measures = stage(clinic, AS_OF), [HEART_FAILURE, DIABETES]
-    verdicts = gap_verdicts(store_staged(staged, database), measures, AS_OF)
+    verdicts = gap_verdicts(store_staged(clinic, AS_OF, database), measures, AS_OF)
     verdicts.explain()
     plan = capsys.readouterr().out
     for pushed in ("In(icd10_code", "In(rxnorm_code", "GreaterThanOrEqual(observation_date"):
@@ -92,9 +92,9 @@ def test_marts_views_and_quarantine_are_the_same_after_a_rerun(spark, clinic, da
     for table, (stamp, rows) in stamps.items():
         assert database.read(table).select(F.col(stamp) == RUN_TIME).collect() == [(True,)] * rows
     assert database.read("quarantine_conditions").count() == 1
-    views = spark.sql(f"SHOW VIEWS LIKE '{database.name}_*'").collect()
+    views = spark.sql(f"SHOW VIEWS LIKE '{database.name}_stg_*|{database.name}_int_*'").collect()
     assert len(views) == 8
-    assert spark.table(f"{database.name}_medication_recency").count() == 3
+    assert spark.table(f"{database.name}_int_active_medications").count() == 3
 
 
 def test_data_tests_report_a_verdict_and_the_violating_rows(spark, clinic, extracts):
@@ -176,6 +176,7 @@ def test_a_stopped_day_can_be_run_again(spark, clinic, database, tmp_path, monke
         run(AS_OF)
     assert run(AS_OF) == [(date(2024, 2, 1), 0, 0, None, 1), (AS_OF, 2, 1, 50.0, 2)]
     assert len(exported_rows(tmp_path / "summary.csv")) == 2
+    assert [row.patient for row in database.read("quarantine_conditions").collect()] == ["dee"]
 
 
 def test_rebuilding_one_snapshot_leaves_the_files_of_the_others(clinic, database):
