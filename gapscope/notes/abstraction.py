@@ -1,7 +1,6 @@
 """From a note to its audit entry: the request, the parsed reply and the line to log."""
 
 import json
-from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,8 +77,8 @@ def last_replies(replies: DataFrame, *columns: str) -> DataFrame:
     return replies.groupBy("note_id").agg(last).select("note_id", "last.*")
 
 
-def audit_id(batch_id: str, condition: str, measure_name: str) -> Column:
-    """The id of a note's entry. It is the same on every try, which is what makes restarts safe.
+def note_key(batch_id: str, condition: str, measure_name: str) -> Column:
+    """What a note's audit ids begin with. It is the same on every try, which makes restarts safe.
 
     It covers the note's content, so that another note under a reused id is not taken as done.
     """
@@ -88,10 +87,20 @@ def audit_id(batch_id: str, condition: str, measure_name: str) -> Column:
     return F.sha2(F.concat_ws(":", batch, F.hex("note_id"), F.hex(content)), 256)
 
 
-def audit_entries(
-    results: DataFrame, condition: str, measure_name: str, run_time: datetime
-) -> DataFrame:
-    """The nine fields to log for each parsed result. The note's length is logged, not its text."""
+def logged_status() -> Column:
+    """The ``status`` that a parsed audit entry's reply had."""
+    return (
+        F.when(F.isnull("error"), OK)
+        .when(F.col("gap_reason") == PARSE_ERROR_REASON, PARSE_ERROR)
+        .otherwise(API_ERROR)
+    )
+
+
+def audit_entries(results: DataFrame, condition: str, measure_name: str) -> DataFrame:
+    """The nine fields to log for each parsed result, stamped with the time of its own call.
+
+    The note's length is logged, not its text.
+    """
     return results.select(
         named(
             audit_id=F.col("audit_id"),
@@ -100,7 +109,7 @@ def audit_entries(
             measure_name=measure_name,
             abstraction_result=F.struct(*ABSTRACTION_RESULT.names),
             model_used=F.col("model_used"),
-            abstracted_at=f"{run_time.astimezone(UTC):%Y-%m-%dT%H:%M:%S.%fZ}",
+            abstracted_at=F.col("replied_at"),
             note_length_chars=F.col("note_length_chars"),
             error=F.col("error"),
         )

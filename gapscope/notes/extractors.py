@@ -1,16 +1,17 @@
 """Extractors: the step that gets a reply for each request.
 
 An extractor maps a DataFrame with a ``request`` column to the same rows with ``model_used``,
-``reply_text`` and ``call_error`` in its place.
+``replied_at``, ``reply_text`` and ``call_error`` in its place.
 """
 
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from gapscope.functions.tasks import task_slots
 from gapscope.notes.abstraction import last_replies
@@ -19,9 +20,15 @@ Extractor = Callable[[DataFrame], DataFrame]
 Client = Callable[[str], str]
 
 
-def recorded_extractor(model_replies: DataFrame) -> Extractor:
-    """Answer each note with its last recorded reply, to replay a batch without calling a model."""
-    answers = last_replies(model_replies, "model_used", "reply_text", "call_error")
+def recorded_extractor(model_replies: DataFrame, nth: int | None = None) -> Extractor:
+    """Answer each note with its last or ``nth`` recorded reply, to replay a batch without a model."""
+    outcome = ("model_used", "replied_at", "reply_text", "call_error")
+    if nth is None:
+        answers = last_replies(model_replies, *outcome)
+    else:
+        call = F.row_number().over(Window.partitionBy("note_id").orderBy("reply_id"))
+        numbered = model_replies.select("note_id", *outcome, call.alias("call"))
+        answers = numbered.where(F.col("call") == nth).drop("call")
     return lambda requests: requests.drop("request").join(answers, "note_id", "left")
 
 
@@ -41,23 +48,26 @@ def calling_extractor(
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         client = connect()
 
-        def call(request: str) -> tuple[bytes | None, bytes | None]:
+        def call(request: str) -> tuple[datetime, bytes | None, bytes | None]:
+            reply = error = None
             try:
-                return client(request).encode("utf-8", "replace"), None
-            except Exception as error:
-                return None, (str(error) or type(error).__name__).encode("utf-8", "replace")
+                reply = client(request).encode("utf-8", "replace")
+            except Exception as failure:
+                error = (str(failure) or type(failure).__name__).encode("utf-8", "replace")
+            return datetime.now(UTC), reply, error
 
         with ThreadPoolExecutor(calls_per_task) as pool:
             for batch in batches:
-                outcomes = list(pool.map(call, batch["request"].to_pylist()))
+                times, replies, errors = zip(*pool.map(call, batch["request"].to_pylist()))
                 yield (
                     batch.drop_columns("request")
-                    .append_column("reply_text", pa.array([o[0] for o in outcomes], pa.string()))
-                    .append_column("call_error", pa.array([o[1] for o in outcomes], pa.string()))
+                    .append_column("replied_at", pa.array(times, pa.timestamp("us", "UTC")))
+                    .append_column("reply_text", pa.array(replies, pa.string()))
+                    .append_column("call_error", pa.array(errors, pa.string()))
                 )
 
     def extract(requests: DataFrame) -> DataFrame:
-        outcome = [StructField(name, StringType()) for name in ("reply_text", "call_error")]
+        outcome = StructType.fromDDL("replied_at timestamp, reply_text string, call_error string")
         schema = StructType([*requests.drop("request").schema, *outcome])
         count = tasks or task_slots(requests.sparkSession)
         replies = requests.repartition(count, "note_id").mapInArrow(answer, schema)

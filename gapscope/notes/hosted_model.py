@@ -39,11 +39,21 @@ calls for. Answer with a single JSON object and nothing around it. Its keys are:
 - abstractor_notes (string): whatever is missing or doubtful. Report it here; do not fill it in.
 """
 
+MAX_TOKENS = 4096
+
 _BUSY_STATUSES = frozenset({408, 409, 429})
 
 Transport = Callable[[str, Mapping[str, str], bytes, float], bytes]
 
 
+class NoModelError(LookupError):
+    """The session does not say which model to call."""
+
+
+class CutAnswerError(Exception):
+    """The model stopped at the token limit, in the middle of its answer."""
+
+
 def post(url: str, headers: Mapping[str, str], body: bytes, timeout: float) -> bytes:
     """Send one HTTP POST and return the body of the response."""
     request = urllib.request.Request(url, body, dict(headers), method="POST")
@@ -68,11 +78,11 @@ class HostedModel:
     that keys stay out of plans, settings and event logs.
     """
 
-    url: str | None
-    name: str | None
+    url: str
+    name: str
     protocol: str = MESSAGES
     headers: Mapping[str, str] = field(default_factory=dict)
-    max_tokens: int = 1024
+    max_tokens: int = MAX_TOKENS
     timeout_seconds: float = 120.0
     attempts: int = 4
     first_pause_seconds: float = 1.0
@@ -84,15 +94,21 @@ class HostedModel:
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> Self:
-        """Read ``spark.gapscope.model.url``, ``.name``, ``.protocol`` and ``.header.<name>``."""
+        """The model that ``spark.gapscope.model.url`` and ``.name`` must name.
+
+        ``.protocol``, ``.max_tokens`` and ``.header.<name>`` are optional.
+        """
         settings = {
             key.removeprefix(SETTINGS_PREFIX): value
             for key, value in spark.conf.getAll.items()
             if key.startswith(SETTINGS_PREFIX)
         }
+        if not (settings.get("url") and settings.get("name")):
+            raise NoModelError(f"Set {SETTINGS_PREFIX}url and {SETTINGS_PREFIX}name first")
         return cls(
-            url=settings.get("url"),
-            name=settings.get("name"),
+            url=settings["url"],
+            name=settings["name"],
+            max_tokens=int(settings.get("max_tokens", MAX_TOKENS)),
             protocol=settings.get("protocol", MESSAGES),
             headers={
                 key.removeprefix("header."): value
@@ -108,8 +124,6 @@ class HostedModel:
         }
 
         def ask(request: str) -> str:
-            if not self.url:
-                raise ConnectionError(f"no hosted model: {SETTINGS_PREFIX}url is not set")
             body = json.dumps(self._body(request)).encode()
             return self._answer(json.loads(self._send(headers, body)))
 
@@ -135,5 +149,11 @@ class HostedModel:
 
     def _answer(self, response: Mapping[str, Any]) -> str:
         if self.protocol == MESSAGES:
-            return "".join(block.get("text", "") for block in response["content"])
-        return response["choices"][0]["message"]["content"] or ""
+            is_cut = response.get("stop_reason") == "max_tokens"
+            answer = "".join(block.get("text", "") for block in response["content"])
+        else:
+            is_cut = response["choices"][0].get("finish_reason") == "length"
+            answer = response["choices"][0]["message"]["content"] or ""
+        if is_cut:
+            raise CutAnswerError(f"answer cut at the limit of {self.max_tokens} tokens")
+        return answer

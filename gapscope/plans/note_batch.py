@@ -1,32 +1,45 @@
-"""Abstracting a batch of notes, with exactly one audit entry for each."""
+"""Abstracting a batch of notes, with exactly one audit entry for each call."""
 
 import logging
+import math
 from dataclasses import dataclass
-from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from gapscope.measures import HEART_FAILURE
 from gapscope.notes.abstraction import (
     abstraction_requests,
     audit_entries,
-    audit_id,
+    logged_status,
+    note_key,
     parse_abstractions,
 )
 from gapscope.notes.audit import audit_stats, parse_audit_log
 from gapscope.notes.extractors import Extractor
 from gapscope.sources.audit_log import append_entries, read_batch_lines, read_log_lines
+from gapscope.sources.scratch import written
 
 logger = logging.getLogger(__name__)
 
+NOTES_PER_PIECE = 20_000
+
 
 @dataclass(frozen=True)
 class AbstractedBatch:
-    """Each ``note_id`` beside its entry as read back from the log, and the whole log's figures."""
+    """The batch's entries as read back from the log, and the whole log's figures.
+
+    Beside each entry are its ``note_id``, ``attempt`` and ``status``.
+    """
 
     entries: DataFrame
     log_stats: Row
 
+    def failing_notes(self) -> int:
+        """How many notes no attempt has answered."""
+        per_note = self.entries.groupBy("note_id").agg(F.every(F.isnotnull("error")).alias("fails"))
+        return per_note.where("fails").count()
+
 
 def abstract_notes(
     notes: DataFrame,
@@ -35,23 +48,46 @@ def abstract_notes(
     batch_id: str,
     condition: str = HEART_FAILURE.condition,
     measure_name: str = HEART_FAILURE.name,
-    run_time: datetime | None = None,
+    attempt: int = 1,
+    notes_per_piece: int | None = NOTES_PER_PIECE,
 ) -> AbstractedBatch:
-    """Send every note through the extractor and append its entry to the log, failures included.
+    """Send notes through the extractor and append an entry per call to the log, failures included.
+
+    ``batch_id`` names this set of notes. A later ``attempt`` under that name calls only for the notes
+    that no earlier one answered, and keeps their failed entries. Run again after a stop, an attempt
+    skips the notes that it has logged.
 
-    ``batch_id`` names this set of notes. Run again under the same name after a stop, the job skips
-    the notes that are already logged. Only calls whose task did not finish are repeated.
+    The notes are worked off in pieces of about ``notes_per_piece``, each logged before the next one
+    starts, so a stop repeats no more calls than that. None suits an extractor that costs nothing.
     """
     spark = notes.sparkSession
-    identified = notes.withColumn("audit_id", audit_id(batch_id, condition, measure_name))
-    logged = parse_audit_log(read_batch_lines(spark, log, batch_id))
-    pending = identified.join(logged, "audit_id", "left_anti")
+    keyed = notes.withColumn("note_key", note_key(batch_id, condition, measure_name))
+    settled = _logged(spark, log, batch_id).where(F.isnull("error") | (F.col("attempt") >= attempt))
+    audit_id = F.concat("note_key", F.lit(f"-{attempt}" if attempt > 1 else ""))
+    pending = keyed.join(settled, "note_key", "left_anti").withColumn("audit_id", audit_id)
 
-    replies = extractor(abstraction_requests(pending, condition, measure_name))
-    results, logged_at = parse_abstractions(replies), run_time or datetime.now(UTC)
-    append_entries(audit_entries(results, condition, measure_name, logged_at), log, batch_id)
+    for piece in _pieces(pending.drop("note_key"), notes_per_piece):
+        results = parse_abstractions(extractor(abstraction_requests(piece, condition, measure_name)))
+        append_entries(audit_entries(results, condition, measure_name), log, batch_id)
 
     stats = audit_stats(parse_audit_log(read_log_lines(spark, log))).first()
     logger.info("Audit log %s: %s", log, stats.asDict())
-    logged = parse_audit_log(read_batch_lines(spark, log, batch_id)).drop("line_no")
-    return AbstractedBatch(identified.select("note_id", "audit_id").join(logged, "audit_id"), stats)
+    entries = keyed.select("note_id", "note_key").join(_logged(spark, log, batch_id), "note_key")
+    return AbstractedBatch(entries.drop("note_key", "line_no"), stats)
+
+
+def _logged(spark: SparkSession, log: str, batch_id: str) -> DataFrame:
+    """The batch's entries so far. An audit id is a note's key, and the attempt if not the first."""
+    parts = F.split("audit_id", "-")
+    attempt = F.coalesce(F.get(parts, 1).try_cast("int"), F.lit(1))
+    entries = parse_audit_log(read_batch_lines(spark, log, batch_id))
+    return entries.withColumns({"note_key": parts[0], "attempt": attempt, "status": logged_status()})
+
+
+def _pieces(pending: DataFrame, notes_per_piece: int | None) -> list[DataFrame]:
+    count = math.ceil(pending.count() / notes_per_piece) if notes_per_piece else 1
+    if count <= 1:
+        return [pending] * count
+    dealt = pending.withColumn("piece", F.pmod(F.xxhash64("audit_id"), F.lit(count)))
+    stored = written(dealt.repartition("piece"), "pending-notes", partition="piece")
+    return [stored.where(F.col("piece") == number).drop("piece") for number in range(count)]

@@ -13,6 +13,11 @@ from gapscope.functions.frames import literal_table
 from gapscope.schemas import AUDIT_ENTRY
 from gapscope.sources.filesystem import PUBLISH_PER_TASK, child, exists, names_in
 
+_JSON_OPTIONS = {
+    "ignoreNullFields": "false",
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'",
+}
 _LINES = "line_no struct<file_path: string, file_block_start: long, place: long>, line string"
 
 
@@ -37,7 +42,7 @@ def append_entries(entries: DataFrame, log: str, batch_id: str) -> None:
     Each task publishes its file as soon as it is done, so a stopped run keeps the entries, and the
     paid model calls, of its finished tasks.
     """
-    line = F.to_json(F.struct(*AUDIT_ENTRY.names), {"ignoreNullFields": "false"})
+    line = F.to_json(F.struct(*AUDIT_ENTRY.names), _JSON_OPTIONS)
     folder = child(log, f"run-{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{_batch_tag(batch_id)}")
     entries.select(line).write.options(**PUBLISH_PER_TASK).text(folder)
 

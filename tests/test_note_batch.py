@@ -11,13 +11,20 @@ from pyspark import TaskContext
 from pyspark.errors import PythonException
 
 from gapscope.notes.extractors import calling_extractor
-from gapscope.notes.hosted_model import CHAT, INSTRUCTIONS, HostedModel
+from gapscope.notes.hosted_model import (
+    CHAT,
+    INSTRUCTIONS,
+    MESSAGES,
+    CutAnswerError,
+    HostedModel,
+    NoModelError,
+)
 from gapscope.plans.note_batch import abstract_notes
 from gapscope.queries import notes as note_queries
-from gapscope.queries.statements import standalone
+from gapscope.queries.sql import standalone
 from gapscope.schemas import ABSTRACTION_RESULT, AUDIT_ENTRY
 from tests.comparison import assert_same_rows, run_sql
-from tests.extracts import frame, write_extract
+from tests.extracts import frame
 
 URL = "https://model.invalid/v1"
 NOTES = [
@@ -66,9 +73,8 @@ def test_recorded_replies_give_each_note_its_last_one(spark, extracts, extract):
 
 def test_every_note_is_logged_once_without_its_text(spark, tmp_path):
     (tmp_path / "earlier.jsonl").write_text('{"audit_id": "old", "abstracted_at": "2030"}\n{"cut')
-    run_time = datetime(2024, 7, 1, 6, tzinfo=UTC)
-    notes = frame(spark, "clinical_notes", NOTES)
-    batch = abstract_notes(notes, stand_in("m"), str(tmp_path), "monday", run_time=run_time)
+    notes, began = frame(spark, "clinical_notes", NOTES), datetime.now(UTC)
+    batch = abstract_notes(notes, stand_in("m"), str(tmp_path), "monday")
     outcomes = batch.entries.select("note_id", "note_length_chars", "has_care_gap", "error")
     assert sorted(outcomes.collect()) == [
         (0, 15, True, None),
@@ -76,7 +82,10 @@ def test_every_note_is_logged_once_without_its_text(spark, tmp_path):
         (2, 5, None, "JSON parse error"),
         (3, 0, None, "TimeoutError"),
     ]
-    assert batch.log_stats == (5, 2, 40.0, 0.0, 2, "2024-07-01T06:00:00.000000Z")
+    times = [json.loads(line)["abstracted_at"] for line in logged(tmp_path)]
+    assert batch.log_stats == (5, 2, 40.0, 0.0, 2, times[-1])
+    assert len(set(times)) == 4
+    assert all(began < datetime.fromisoformat(text) < datetime.now(UTC) for text in times)
     assert [list(json.loads(line)) for line in logged(tmp_path)] == [AUDIT_ENTRY.names] * 4
     assert "Private" not in "".join(logged(tmp_path))
 
@@ -96,6 +105,56 @@ def test_a_restart_calls_only_for_the_notes_that_are_not_logged(spark, tmp_path)
     assert run(rewritten, "fifth", "tuesday") == ["fifth", "fourth"]
 
 
+@pytest.mark.parametrize("extract", ["sf0.01", "odd"])
+def test_retries_take_a_notes_replies_in_turn_until_one_is_sound(spark, extracts, extract):
+    entries = note_queries.retry_failed_abstractions(spark, extracts[extract]).toArrow()
+    wanted = """
+        SELECT note_id, attempt, patient_id, model_used, replied_at::TIMESTAMP AS called_at,
+               coalesce(status, 'api_error') AS status, has_care_gap,
+               if(reply_id IS NULL, 0, confidence_score) AS confidence_score,
+               if(reply_id IS NULL, 'no reply', error) AS error,
+               attempt = 3 OR status IS NOT DISTINCT FROM 'ok' AS is_latest
+        FROM (SELECT *, unnest([1, 2, 3]) AS attempt FROM clinical_notes)
+        LEFT JOIN (
+            SELECT *, row_number() OVER (PARTITION BY note_id ORDER BY reply_id) AS attempt
+            FROM model_replies JOIN parse_abstractions USING (note_id, reply_id)
+        ) USING (note_id, attempt)
+        QUALIFY attempt <= coalesce(min(attempt) FILTER (status = 'ok') OVER (PARTITION BY note_id), 3)"""
+    assert_same_rows(
+        entries.drop_columns("audit_id"), run_sql(standalone(wanted), extracts[extract])
+    )
+    assert len(entries["audit_id"].drop_null().unique()) == entries.num_rows
+
+
+def test_a_later_attempt_calls_once_for_each_failed_note(spark, tmp_path):
+    notes, healthy = frame(spark, "clinical_notes", NOTES), calling_extractor(lambda: "{{}}".format, "m")
+    assert abstract_notes(notes, stand_in("m"), str(tmp_path), "monday").failing_notes() == 2
+    for extractor, attempt in ((stand_in("m"), 2), (healthy, 2), (healthy, 3), (healthy, 4)):
+        batch = abstract_notes(notes, extractor, str(tmp_path), "monday", attempt=attempt)
+    assert batch.failing_notes() == 0
+    assert sorted(batch.entries.select("note_id", "attempt", "status").collect()) == [
+        *[(0, 1, "ok"), (1, 1, "ok")],
+        *[(2, 1, "parse_error"), (2, 2, "parse_error"), (2, 3, "ok")],
+        *[(3, 1, "api_error"), (3, 2, "api_error"), (3, 3, "ok")],
+    ]
+
+
+def test_a_stop_loses_at_most_one_piece(spark, tmp_path):
+    notes, pieces = frame(spark, "clinical_notes", [{"note_id": n} for n in range(60)]), []
+
+    def until_the_last_piece(requests):
+        pieces.append(requests.count())
+        if len(pieces) == 3:
+            raise InterruptedError
+        return stand_in("m")(requests)
+
+    with pytest.raises(InterruptedError):
+        abstract_notes(notes, until_the_last_piece, str(tmp_path), "monday", notes_per_piece=20)
+    assert len(logged(tmp_path)) == 60 - pieces[-1] > 30
+    abstract_notes(notes, stand_in("m"), str(tmp_path), "monday", notes_per_piece=20)
+    assert len(logged(tmp_path)) == 60
+
+
 def test_a_job_that_dies_midway_keeps_its_finished_tasks(spark, tmp_path):
     def connect():
         if TaskContext.get().partitionId() == 0:
@@ -120,23 +179,37 @@ def test_a_hosted_model_is_called_from_the_executors(spark, tmp_path):
         note = json.loads(body)["messages"][0]["content"].rpartition("\n")[2]
         return json.dumps({"content": [{"text": json.dumps({"evidence_quote": note})}]}).encode()
 
-    folder = write_extract(tmp_path, {"clinical_notes": NOTES})
-    model = HostedModel(URL, "reader", transport=echo)
-    entries = note_queries.abstract_notes_hosted_model(spark, folder, model)
+    notes, model = frame(spark, "clinical_notes", NOTES), HostedModel(URL, "reader", transport=echo)
+    extractor = calling_extractor(model.connect, model.name)
+    entries = abstract_notes(notes, extractor, str(tmp_path), "monday").entries
     assert sorted(entries.select("note_id", "model_used", "evidence_quote", "error").collect()) == [
         (note["note_id"], "reader", note["clinical_note"] or "", None) for note in NOTES
     ]
 
 
 def test_the_model_comes_from_settings_and_its_key_from_the_environment(spark, settings):
-    with pytest.raises(ConnectionError, match="url is not set"):
-        HostedModel.from_session(spark).connect()("request")
+    with pytest.raises(NoModelError, match="spark.gapscope.model.url"):
+        HostedModel.from_session(spark)
     values = {"url": URL, "name": "reader", "protocol": CHAT, "header.X-Key": "$MODEL_KEY"}
     settings({f"spark.gapscope.model.{key}": value for key, value in values.items()})
-    wanted = HostedModel(URL, "reader", CHAT, {"X-Key": "$MODEL_KEY"})
+    settings({"spark.gapscope.model.max_tokens": "9000"})
+    wanted = HostedModel(URL, "reader", CHAT, {"X-Key": "$MODEL_KEY"}, max_tokens=9000)
     assert HostedModel.from_session(spark) == wanted
 
 
+@pytest.mark.parametrize(
+    ("protocol", "response"),
+    [
+        (MESSAGES, {"content": [{"text": "{"}], "stop_reason": "max_tokens"}),
+        (CHAT, {"choices": [{"message": {"content": "{"}, "finish_reason": "length"}]}),
+    ],
+)
+def test_a_cut_answer_is_a_failed_call_that_says_so(protocol, response):
+    model = HostedModel(URL, "reader", protocol, transport=lambda *_: json.dumps(response).encode())
+    with pytest.raises(CutAnswerError, match=f"limit of {model.max_tokens} tokens"):
+        model.connect()("request")
+
+
 def scripted(statuses: list[int], calls: list) -> HostedModel:
     def transport(url, headers, body, timeout):
         calls.append((headers, json.loads(body)))
