@@ -17,7 +17,8 @@ from gapscope.functions.text import trimmed_upper, undotted
 from gapscope.records import Records
 
 
-def _has_no_stop() -> Column:
+def has_no_stop() -> Column:
+    """Whether nothing at all is written in a raw row's stop column."""
     return F.isnull("stop") | (F.col("stop") == "")
 
 
@@ -47,7 +48,7 @@ def lenient_conditions(raw: DataFrame, as_of: date) -> DataFrame:
             condition_name=F.col("description"),
             onset_date=onset,
             resolved_date=readable_day(F.col("stop")),
-            is_active=_has_no_stop(),
+            is_active=has_no_stop(),
             days_since_onset=days_since(onset, as_of),
         )
     )
@@ -64,7 +65,7 @@ def lenient_medications(raw: DataFrame, as_of: date) -> DataFrame:
             medication_name=F.col("description"),
             start_date=start,
             stop_date=readable_day(F.col("stop")),
-            is_active=_has_no_stop(),
+            is_active=has_no_stop(),
             days_since_start=days_since(start, as_of),
         )
     )

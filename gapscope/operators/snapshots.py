@@ -7,11 +7,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapscope.functions.dates import age_on, days_since, is_open, year_before
-from gapscope.functions.frames import is_true, literal_table, named, stack
+from gapscope.functions.frames import all_of, is_true, literal_table, named, stack
 from gapscope.functions.ordering import latest_is_active, recency
 from gapscope.functions.rates import pct
 from gapscope.measures import FULL_GDMT, Measure
+from gapscope.operators.evidence import combine
 from gapscope.operators.heart_failure import CLASS_FLAGS, class_membership, judge_all_classes
+from gapscope.operators.history import recent_visits
 from gapscope.operators.measure_registry import REGISTRY_KEY
 from gapscope.operators.summaries import funnel
 from gapscope.records import Records
@@ -131,18 +133,44 @@ def gap_status_history(snapshots: DataFrame, days: Sequence[date]) -> DataFrame:
     )
 
 
-def gap_closure_funnel(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Four nested stages over two lenient registries, ending with the gaps closed between them."""
-    earlier = before.select("patient_id", F.col("has_care_gap").alias("had_gap"))
-    seen = F.col("has_qualifying_encounter")
-    on_therapy = seen & ~F.col("has_care_gap")
+def gap_closure_funnel(
+    lenient: Records, before: date, after: date, measure: Measure = FULL_GDMT
+) -> DataFrame:
+    """Four nested stages of the lenient registry, ending with the gaps closed since an earlier day.
+
+    Each day ignores the records that begin after it. One scan of each table serves both.
+    """
+    days = {"was": before, "is": after}
+    open_diagnoses = lenient.conditions.where(
+        F.col("icd10_code").isin(measure.diagnosis_codes) & F.col("is_active")
+    )
+    diagnosed = [
+        _begun_by(F.col("onset_date"), day).alias(f"{tense}_diagnosed") for tense, day in days.items()
+    ]
+    drugs = lenient.medications.where(
+        F.isnotnull("patient_id") & F.col("rxnorm_code").isin(measure.drug_codes)
+    ).select("patient_id", "start_date", *class_membership(measure))
+    started = {
+        f"{tense}_{flag}": F.col(flag) & days_since("start_date", day).between(0, measure.lookback_days)
+        for tense, day in days.items()
+        for flag in CLASS_FLAGS
+    }
+    visits = recent_visits(lenient.encounters, after, measure.lookback_days)
+    status = combine(
+        ["patient_id"],
+        open_diagnoses.select("patient_id", *diagnosed),
+        drugs.select("patient_id", *named(**started)),
+        visits.select("patient_id", (F.col("encounter_date") <= after).alias("is_seen")),
+    )
+    was_treated, is_treated = (all_of(is_true(f"{t}_{flag}") for flag in CLASS_FLAGS) for t in days)
+    on_therapy = F.col("is_seen") & is_treated
     stages = {
         "Diagnosed": F.lit(True),
-        "Qualifying Encounter": seen,
+        "Qualifying Encounter": F.col("is_seen"),
         "On Therapy": on_therapy,
-        "Gap Closed": on_therapy & F.col("had_gap"),
+        "Gap Closed": on_therapy & F.col("was_diagnosed") & ~was_treated,
     }
-    return funnel(after.join(earlier, "patient_id", "left"), stages)
+    return funnel(status.where("is_diagnosed"), stages)
 
 
 def registry_changes(old: DataFrame, new: DataFrame) -> DataFrame:

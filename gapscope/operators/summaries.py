@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from gapscope.functions.frames import as_rows, named
 from gapscope.functions.rates import pct, pct_or_zero, remaining_pct
-from gapscope.operators.evidence import combine
 
 
 def gap_column(registry: DataFrame) -> str:
@@ -124,24 +123,3 @@ def funnel(patients: DataFrame, stages: Mapping[str, Column]) -> DataFrame:
             for index, stage in enumerate(stages)
         )
     )
-
-
-def compare_registries(registries: Mapping[str, DataFrame]) -> DataFrame:
-    """Patients per pattern of verdicts (gap, ok or out) that the named registries give them."""
-    flags = combine(
-        ["patient_id"],
-        *[
-            registry.select("patient_id", F.col(gap_column(registry)).alias(name))
-            for name, registry in registries.items()
-        ],
-    )
-    verdicts = [
-        F.when(F.isnull(name), "out").when(F.col(name), "gap").otherwise("ok").alias(name)
-        for name in registries
-    ]
-    patterns = (
-        flags.where(F.isnotnull("patient_id"))
-        .groupBy(*verdicts)
-        .agg(F.count("*").alias("patients"), F.min("patient_id").alias("first_patient_id"))
-    )
-    return patterns.withColumn("all_agree", F.size(F.array_distinct(F.array(*registries))) == 1)

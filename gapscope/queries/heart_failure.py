@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gapscope.functions.dates import month_ends
 from gapscope.measures import HEART_FAILURE
-from gapscope.operators import heart_failure, snapshots, spot_checks, summaries
-from gapscope.operators.lenient import stage_leniently
-from gapscope.operators.measure_registry import gap_verdicts
-from gapscope.operators.staging import recorded_by, stage
+from gapscope.operators import definitions, heart_failure, snapshots, spot_checks, summaries
 from gapscope.plans.backfill import backfill_snapshots
-from gapscope.queries.inputs import EXTRACT_DAY, lenient_records, staged_records
+from gapscope.queries.inputs import (
+    EXTRACT_DAY,
+    heart_failure_measure,
+    lenient_records,
+    staged_records,
+)
 from gapscope.sources.database import Database
-from gapscope.sources.extract import read_measures, read_records
+from gapscope.sources.extract import read_records
 
 
 def patient_cohort(spark: SparkSession, folder: str, as_of: date = EXTRACT_DAY) -> DataFrame:
@@ -58,20 +60,8 @@ def compare_gap_definitions(
     spark: SparkSession, folder: str, as_of: date = EXTRACT_DAY
 ) -> DataFrame:
     """Where the five definitions of the heart-failure gap agree and differ."""
-    raw = read_records(spark, folder)
-    staged = stage(raw, as_of)
-    configured = [m for m in read_measures(spark, folder) if m.name == HEART_FAILURE.name]
-    return summaries.compare_registries(
-        {
-            "all_classes": heart_failure.all_classes_from_records(staged, as_of),
-            "lenient": heart_failure.gap_registry_lenient(stage_leniently(raw, as_of), as_of),
-            "configured": gap_verdicts(staged, configured, as_of),
-            "ad_hoc": heart_failure.gap_flags(
-                staged, HEART_FAILURE.diagnosis_codes, HEART_FAILURE.drug_codes
-            ),
-            "active_therapy": heart_failure.gap_registry_active_therapy(staged),
-        }
-    )
+    raw, configured = read_records(spark, folder), heart_failure_measure(spark, folder)
+    return definitions.verdict_patterns(definitions.definition_verdicts(raw, configured, as_of))
 
 
 def gap_evidence(spark: SparkSession, folder: str, as_of: date = EXTRACT_DAY) -> DataFrame:
@@ -109,9 +99,4 @@ def gap_closure_funnel(
     spark: SparkSession, folder: str, as_of: date = EXTRACT_DAY, since: date = date(2023, 12, 31)
 ) -> DataFrame:
     """From diagnosed to gap closed, between the lenient registries of two days."""
-    raw = read_records(spark, folder)
-    before, after = (
-        heart_failure.gap_registry_lenient(stage_leniently(recorded_by(raw, day), day), day)
-        for day in (since, as_of)
-    )
-    return snapshots.gap_closure_funnel(before, after)
+    return snapshots.gap_closure_funnel(lenient_records(spark, folder, as_of), since, as_of)

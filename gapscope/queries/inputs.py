@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gapscope.measures import HEART_FAILURE, Measure
 from gapscope.notes.abstraction import parse_abstractions
 from gapscope.notes.audit import parse_audit_log
 from gapscope.operators.lenient import stage_leniently
@@ -25,6 +26,12 @@ def lenient_records(spark: SparkSession, folder: str, as_of: date = EXTRACT_DAY)
     return stage_leniently(read_records(spark, folder), as_of)
 
 
+def heart_failure_measure(spark: SparkSession, folder: str) -> Measure:
+    """The extract's heart-failure measure. If it has none, one without codes, drugs or patients."""
+    configured = (m for m in read_measures(spark, folder) if m.name == HEART_FAILURE.name)
+    return next(configured, Measure(HEART_FAILURE.name, HEART_FAILURE.condition, icd10_codes=()))
+
+
 def measure_verdicts(spark: SparkSession, folder: str, as_of: date) -> DataFrame:
     """The verdicts under all of the extract's measures."""
     return gap_verdicts(staged_records(spark, folder, as_of), read_measures(spark, folder), as_of)
