@@ -8,7 +8,8 @@ from gapscope.functions.rates import pct
 from gapscope.functions.text import loosened, or_empty
 from gapscope.measures import DrugClass, Measure
 from gapscope.notes.abstraction import API_ERROR, OK, PARSE_ERROR, last_replies, parse_abstractions
-from gapscope.notes.audit import is_low_confidence
+from gapscope.notes.audit import LOW_CONFIDENCE, is_low_confidence
+from gapscope.operators.checks import ICD10_CATEGORY_LENGTH
 from gapscope.operators.evidence import combine
 from gapscope.operators.measure_rules import diagnosis_evidence
 from gapscope.operators.skew import HEAVY_ROWS, heavy_keys, join_many_to_one
@@ -117,3 +118,46 @@ def note_drug_reconciliation(
         .select("patient_id", "class_name", "note_id", "in_note", "in_records")
         .withColumn("finding", finding)
     )
+
+
+def uncoded_diagnoses(
+    results: DataFrame, notes: DataFrame, conditions: DataFrame, measure: Measure
+) -> DataFrame:
+    """The patients whom a measure misses although a note confirms its diagnosis.
+
+    A note counts by its last sound abstraction, if that is confident enough. The latest confirming
+    note is shown, and ``coding`` says whether a listed code was resolved, an active one is only
+    related to the listed ones, or nothing is coded.
+    """
+    verdict, shown = "has_qualifying_diagnosis", ("evidence_quote", "has_care_gap")
+    per_note = last_replies(results.where(F.col("status") == OK), verdict, "confidence_score", *shown)
+    confirms = F.col(verdict)
+    charts = (
+        per_note.where(F.col("confidence_score") >= LOW_CONFIDENCE)
+        .join(notes.select("note_id", "patient_id").dropna(), "note_id")
+        .groupBy("patient_id")
+        .agg(
+            F.count_if(confirms).alias("confirming_notes"),
+            F.count_if(~confirms).alias("denying_notes"),
+            F.max(F.when(confirms, F.struct("note_id", *shown))).alias("latest"),
+        )
+    )
+    code = F.col("icd10_code")
+    categories = sorted({listed[:ICD10_CATEGORY_LENGTH] for listed in measure.diagnosis_codes})
+    is_listed = code.isin(measure.diagnosis_codes)
+    coded = conditions.where(F.substring(code, 1, ICD10_CATEGORY_LENGTH).isin(categories)).select(
+        "patient_id",
+        F.when(is_listed, F.col("is_active")).alias("listed_is_active"),
+        (~is_listed & F.col("is_active")).alias("has_related"),
+    )
+    coding = (
+        F.when(F.isnotnull("listed_is_active"), "resolved")
+        .when(F.col("has_related"), "related_code")
+        .otherwise("not_coded")
+    )
+    return (
+        charts.where(F.col("confirming_notes") > 0)
+        .join(combine(["patient_id"], coded), "patient_id", "left")
+        .where(~is_true("listed_is_active"))
+        .select("patient_id", "confirming_notes", "denying_notes", "latest.*", coding.alias("coding"))
+    )

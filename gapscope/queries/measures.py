@@ -4,7 +4,14 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gapscope.operators import measure_registry, measure_rules, outreach, summaries, therapy
+from gapscope.operators import (
+    blind_spots,
+    measure_registry,
+    measure_rules,
+    outreach,
+    summaries,
+    therapy,
+)
 from gapscope.queries.inputs import EXTRACT_DAY, measure_verdicts, staged_records
 from gapscope.sources.extract import read_measures, read_table
 
@@ -118,3 +125,17 @@ def time_to_therapy(
     """Per measure, how long patients diagnosed since a day waited for their first listed drug."""
     staged, measures = staged_records(spark, folder, as_of), read_measures(spark, folder)
     return therapy.time_to_therapy(therapy.therapy_waits(staged, measures, since, as_of))
+
+
+def missed_opportunity_visits(
+    spark: SparkSession, folder: str, as_of: date = EXTRACT_DAY, since: date = date(2023, 7, 1)
+) -> DataFrame:
+    """The past year's visits that a diagnosed patient left untreated, and when a drug followed."""
+    staged, measures = staged_records(spark, folder, as_of), read_measures(spark, folder)
+    return blind_spots.missed_opportunity_visits(staged, measures, since, as_of)
+
+
+def overdue_lab_tests(spark: SparkSession, folder: str, as_of: date = EXTRACT_DAY) -> DataFrame:
+    """Diagnosed patients without a usable recent result of one of their measure's lab tests."""
+    staged, measures = staged_records(spark, folder, as_of), read_measures(spark, folder)
+    return blind_spots.overdue_lab_tests(staged, measures, as_of)

@@ -1,19 +1,21 @@
 """Note abstraction and the audit log."""
 
+import logging
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from gapscope.measures import HEART_FAILURE, Measure, find_measure
+from gapscope.measures import HEART_FAILURE
 from gapscope.notes import abstraction, audit, keywords, verification
 from gapscope.notes.audit import AuditFilter
-from gapscope.notes.extractors import Extractor, calling_extractor, recorded_extractor
-from gapscope.notes.hosted_model import HostedModel
+from gapscope.notes.extractors import recorded_extractor
 from gapscope.plans import audit_export
 from gapscope.plans.note_batch import abstract_notes
 from gapscope.queries.inputs import (
     EXTRACT_DAY,
+    heart_failure_measure,
     logged_entries,
     measure_verdicts,
     parsed_replies,
@@ -22,6 +24,8 @@ from gapscope.queries.inputs import (
 from gapscope.sources.extract import read_measures, read_table
 from gapscope.sources.scratch import scratch_folder
 
+logger = logging.getLogger(__name__)
+
 SAVED_FILTERS = {
     "confident_gaps": AuditFilter(
         condition="heart_failure",
@@ -41,15 +45,6 @@ def _replies(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "model_replies")
 
 
-def _heart_failure(spark: SparkSession, folder: str) -> Measure:
-    return find_measure(read_measures(spark, folder), HEART_FAILURE.name)
-
-
-def _abstract(spark: SparkSession, folder: str, extractor: Extractor) -> DataFrame:
-    log = scratch_folder(spark, "audit-log")
-    return abstract_notes(_notes(spark, folder), extractor, log, "clinical_notes").entries
-
-
 def abstraction_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The heart-failure request that an extractor gets for each note."""
     notes = _notes(spark, folder)
@@ -63,7 +58,9 @@ def parse_abstractions(spark: SparkSession, folder: str) -> DataFrame:
 
 def abstract_notes_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Log one audit entry per note, replaying the recorded replies, and return the entries."""
-    return _abstract(spark, folder, recorded_extractor(_replies(spark, folder))).select(
+    extractor, log = recorded_extractor(_replies(spark, folder)), scratch_folder(spark, "audit-log")
+    batch = abstract_notes(_notes(spark, folder), extractor, log, "notes", notes_per_piece=None)
+    return batch.entries.select(
         "note_id",
         "audit_id",
         "patient_id",
@@ -80,21 +77,28 @@ def abstract_notes_batch(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def abstract_notes_hosted_model(
-    spark: SparkSession, folder: str, model: HostedModel | None = None
-) -> DataFrame:
-    """Have a hosted model read every note, log each call, and return the entries.
+def retry_failed_abstractions(spark: SparkSession, folder: str, attempts: int = 3) -> DataFrame:
+    """Abstract every note, then twice more those that still fail, and return every logged call.
 
-    The model defaults to the one in the session's ``spark.gapscope.model.*`` settings. If none is
-    set, nothing is sent anywhere and every note is logged as a failed call that says so.
+    A note's nth recorded reply answers its nth call.
     """
-    model = model or HostedModel.from_session(spark)
-    return _abstract(spark, folder, calling_extractor(model.connect, model.name))
+    notes, log = _notes(spark, folder), scratch_folder(spark, "audit-log")
+    for attempt in range(1, attempts + 1):
+        extractor = recorded_extractor(_replies(spark, folder), nth=attempt)
+        batch = abstract_notes(notes, extractor, log, "notes", attempt=attempt, notes_per_piece=None)
+        logger.info("After attempt %d, %d notes still fail", attempt, batch.failing_notes())
+    last_attempt = F.max("attempt").over(Window.partitionBy("note_id"))
+    return batch.entries.select(
+        *("note_id", "attempt", "audit_id", "patient_id", "model_used"),
+        F.col("abstracted_ts").alias("called_at"),
+        *("status", "has_care_gap", "confidence_score", "error"),
+        (F.col("attempt") == last_attempt).alias("is_latest"),
+    )
 
 
 def keyword_abstraction(spark: SparkSession, folder: str) -> DataFrame:
     """Heart failure, its drugs and a gap verdict, read from each note by keyword rules."""
-    return keywords.keyword_abstraction(_notes(spark, folder), _heart_failure(spark, folder))
+    return keywords.keyword_abstraction(_notes(spark, folder), heart_failure_measure(spark, folder))
 
 
 def verify_evidence_quotes(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,7 +119,17 @@ def note_drug_reconciliation(
         parsed_replies(spark, folder),
         _notes(spark, folder),
         staged_records(spark, folder, as_of),
-        _heart_failure(spark, folder),
+        heart_failure_measure(spark, folder),
+    )
+
+
+def uncoded_diagnoses(spark: SparkSession, folder: str, as_of: date = EXTRACT_DAY) -> DataFrame:
+    """The patients whose notes confirm heart failure, but whose coded diagnoses do not."""
+    return verification.uncoded_diagnoses(
+        parsed_replies(spark, folder),
+        _notes(spark, folder),
+        staged_records(spark, folder, as_of).conditions,
+        heart_failure_measure(spark, folder),
     )
 
 

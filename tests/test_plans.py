@@ -49,6 +49,21 @@ def test_twelve_snapshots_read_each_table_once(plan_of):
     assert len(columns_read(plan_of(heart_failure.gap_status_history))) == 4
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        heart_failure.compare_gap_definitions,
+        heart_failure.gap_closure_funnel,
+        measures.missed_opportunity_visits,
+        measures.overdue_lab_tests,
+        notes.uncoded_diagnoses,
+    ],
+)
+def test_each_table_is_scanned_once(plan_of, query):
+    scanned = re.findall(r"(\w+)\.parquet\]", plan_of(query))
+    assert len(scanned) == len(set(scanned)) >= 3
+
+
 def test_the_ranking_of_prescriptions_reuses_the_shuffle_of_its_join(plan_of):
     assert shuffles(plan_of(staging.medication_recency)) == 2
 
