@@ -13,12 +13,13 @@ from gapscope.functions.dates import month_ends
 from gapscope.measures import HEART_FAILURE, STANDARD_MEASURES, Measure
 from gapscope.notes.audit import audit_stats, parse_audit_log
 from gapscope.notes.extractors import calling_extractor
-from gapscope.notes.hosted_model import SETTINGS_PREFIX, HostedModel
+from gapscope.notes.hosted_model import HostedModel, NoModelError
 from gapscope.operators.measure_rules import diagnosed_patients
 from gapscope.operators.snapshots import gap_rate_trend
 from gapscope.operators.staging import stage
 from gapscope.plans.audit_export import export_audit_summary
 from gapscope.plans.backfill import backfill_snapshots
+from gapscope.plans.chart_merge import merge_patient_charts
 from gapscope.plans.daily import daily_refresh
 from gapscope.plans.data_tests import run_data_tests
 from gapscope.plans.full_run import heart_failure_full_run
@@ -27,7 +28,9 @@ from gapscope.plans.ingest import load_export
 from gapscope.plans.marts import build_marts
 from gapscope.plans.note_batch import abstract_notes
 from gapscope.plans.registry_sync import registry_table, sync_registry
+from gapscope.plans.replay import replay_quarantine, verdict_changes
 from gapscope.plans.reports import explore_cohort, refresh_dashboard
+from gapscope.plans.staging import read_staged, store_staged
 from gapscope.records import Records
 from gapscope.session import build_session
 from gapscope.sources.audit_log import read_log_lines
@@ -41,18 +44,29 @@ from gapscope.streaming.records import raise_lab_alerts, track_therapy_gaps, tra
 Options = argparse.Namespace
 Command = Callable[[SparkSession, Options], int | None]
 
-_PRINTED_ROWS = 200
+_ALL_ROWS = 2**31 - 1
 _LIVE_TABLES = ("therapy-gaps", "visits", "lab-alerts", "note-status", "audit-days")
 
 
 def _show(report: DataFrame) -> None:
-    report.show(_PRINTED_ROWS, truncate=False)
+    report.show(_ALL_ROWS, truncate=False)
 
 
 def _raw(spark: SparkSession, options: Options) -> Records:
     if options.extract:
         return read_records(spark, options.extract)
-    return Records(Database(spark, options.raw_database).read)
+    return Database(spark, options.raw_database).records()
+
+
+def _staged(spark: SparkSession, options: Options) -> Records:
+    if options.staged_database:
+        return read_staged(Database(spark, options.staged_database), options.as_of)
+    return stage(_raw(spark, options), options.as_of)
+
+
+def _correction(text: str) -> tuple[str, str | None]:
+    wrong, right = text.rsplit("=", 1)
+    return wrong, right or None
 
 
 def _measures(options: Options) -> Sequence[Measure]:
@@ -68,6 +82,26 @@ def _load(spark: SparkSession, options: Options) -> None:
     _show(load_export(options.export, Database(spark, options.database)).drop("column_names"))
 
 
+def _stage(spark: SparkSession, options: Options) -> None:
+    """Store the staged tables, so that the day's analyses read less, and quarantine the rest."""
+    store_staged(_raw(spark, options), options.as_of, Database(spark, options.database))
+
+
+def _replay(spark: SparkSession, options: Options) -> None:
+    """Release corrected rows from quarantine into staging, and export the verdicts that change."""
+    database = Database(spark, options.database)
+    _show(replay_quarantine(dict(options.correct), options.as_of, database))
+    changes = verdict_changes(database, _measures(options), options.as_of)
+    print(export_csv(changes, options.output, "changed_verdicts.csv"))
+
+
+def _merge(spark: SparkSession, options: Options) -> None:
+    """Store the record tables with split charts merged and repeated rows removed."""
+    report = merge_patient_charts(_raw(spark, options), Database(spark, options.database))
+    counts = ["raw_rows", "moved_rows", "kept_rows", "repeated_rows"]
+    _show(report.groupBy("table_name").sum(*counts).toDF("table_name", *counts))
+
+
 def _marts(spark: SparkSession, options: Options) -> None:
     """Rebuild the heart-failure cohort, gap registry and quality summary."""
     database = Database(spark, options.database)
@@ -89,7 +123,7 @@ def _full_run(spark: SparkSession, options: Options) -> None:
 
 def _gaps(spark: SparkSession, options: Options) -> None:
     """Export a call list for each measure, and report its rates."""
-    staged = stage(_raw(spark, options), options.as_of)
+    staged = _staged(spark, options)
     _show(run_gap_analysis(staged, _measures(options), options.as_of, options.output).report)
 
 
@@ -145,9 +179,10 @@ def _report(spark: SparkSession, options: Options) -> None:
 
 def _abstract(spark: SparkSession, options: Options) -> None:
     """Have the hosted model read a CSV of notes, and log one audit entry for each."""
-    model = HostedModel.from_session(spark)
-    if not model.url:
-        raise SystemExit(f"Set {SETTINGS_PREFIX}url and {SETTINGS_PREFIX}name first")
+    try:
+        model = HostedModel.from_session(spark)
+    except NoModelError as error:
+        raise SystemExit(str(error)) from error
     batch = abstract_notes(
         read_notes(spark, options.notes),
         calling_extractor(model.connect, model.name, options.tasks),
@@ -155,8 +190,9 @@ def _abstract(spark: SparkSession, options: Options) -> None:
         options.batch_id,
         options.condition,
         options.measure_name,
+        options.attempt,
     )
-    print(json.dumps(batch.log_stats.asDict(), indent=2))
+    print(json.dumps(batch.log_stats.asDict() | {"failing_notes": batch.failing_notes()}, indent=2))
 
 
 def _audit_stats(spark: SparkSession, options: Options) -> None:
@@ -169,19 +205,23 @@ def _audit_export(spark: SparkSession, options: Options) -> None:
     export_audit_summary(_entries(spark, options), options.output)
 
 
-# Each command with its options. "raw" stands for the choice of where the raw tables are.
+# Each command with its options. "raw" stands for the choice of where the raw tables are, and
+# "records" for that choice with stored staged tables as a third way.
 _COMMANDS: dict[str, tuple[Command, str]] = {
     "load": (_load, "export --database"),
+    "stage": (_stage, "raw --database --as-of"),
+    "replay": (_replay, "--database --correct --output --measures --as-of"),
+    "merge": (_merge, "raw --database"),
     "marts": (_marts, "raw --database --as-of"),
     "test": (_test, "raw --as-of"),
     "full-run": (_full_run, "export --database --output --as-of"),
-    "gaps": (_gaps, "raw --output --measures --as-of"),
+    "gaps": (_gaps, "records --output --measures --as-of"),
     "sync": (_sync, "raw --output --measures --as-of"),
     "daily": (_daily, "raw --database --log --output --as-of"),
     "backfill": (_backfill, "raw --database --months --as-of"),
     "stream": (_stream, "table extract as_of --output --every --measures"),
     "report": (_report, "--database --output"),
-    "abstract": (_abstract, "notes --log --batch-id --condition --measure-name --tasks"),
+    "abstract": (_abstract, "notes --log --batch-id --attempt --condition --measure-name --tasks"),
     "audit-stats": (_audit_stats, "--log"),
     "audit-export": (_audit_export, "--log --output"),
 }
@@ -204,6 +244,10 @@ def build_parser() -> argparse.ArgumentParser:
         "--measures": dict(nargs="+", default=[], help="YAML files; default the standard three"),
         "--months": dict(type=int, default=12, help="number of month ends; default 12"),
         "--batch-id": dict(required=True, help="name of this batch; reuse it to resume"),
+        "--attempt": dict(type=int, default=1, help="2 or more retries the batch's failed notes"),
+        "--correct": dict(
+            type=_correction, nargs="+", required=True, metavar="CELL=DATE", help="no DATE empties it"
+        ),
         "--condition": dict(default=HEART_FAILURE.condition, help="default %(default)s"),
         "--measure-name": dict(default=HEART_FAILURE.name, help="default %(default)s"),
         "--tasks": dict(type=int, help="number of tasks that call the model"),
@@ -214,10 +258,12 @@ def build_parser() -> argparse.ArgumentParser:
         subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
         for option in options.split():
-            if option == "raw":
+            if option in ("raw", "records"):
                 source = subparser.add_mutually_exclusive_group(required=True)
                 source.add_argument("--raw-database", help="database that the load command filled")
                 source.add_argument("--extract", help="folder with one <table>.parquet per table")
+                if option == "records":
+                    source.add_argument("--staged-database", help="database that stage filled")
             else:
                 subparser.add_argument(option, **arguments[option])
     return parser

@@ -32,29 +32,40 @@ NO_GAP = "Receiving appropriate therapy"
 TRIAL_LOOKBACKS = (90, 180, 365, 730)
 
 
+def measure_evidence(staged: Records, measures: Sequence[Measure], as_of: date) -> DataFrame:
+    """The evidence of diagnoses, qualifying drug starts and lab breaches, not yet combined."""
+    return stack(
+        [
+            diagnosis_evidence(staged.conditions, measures),
+            therapy_evidence(staged.medications, measures),
+            breach_evidence(staged.observations, measures, as_of),
+        ]
+    )
+
+
 def measure_status(staged: Records, measures: Sequence[Measure], as_of: date) -> DataFrame:
     """Each diagnosed patient's last qualifying drug start and last lab breach, per measure."""
-    status = combine(
-        MEASURE_KEY,
-        diagnosis_evidence(staged.conditions, measures),
-        therapy_evidence(staged.medications, measures),
-        breach_evidence(staged.observations, measures, as_of),
-    )
+    status = combine(MEASURE_KEY, measure_evidence(staged, measures, as_of))
     return status.where("is_diagnosed").drop("is_diagnosed")
 
 
+def gap_reason(treated: Column, off_target: Column) -> Column:
+    """The reason that a configured measure gives a diagnosed patient."""
+    return (
+        F.when(~treated & off_target, UNTREATED_AND_OFF_TARGET)
+        .when(off_target, OFF_TARGET)
+        .when(~treated, UNTREATED)
+        .otherwise(NO_GAP)
+    )
+
+
 def gap_verdicts(staged: Records, measures: Sequence[Measure], as_of: date) -> DataFrame:
     """The registry without demographics.
 
     A patient has a gap if on no listed drug or off a lab target, so the treated can have one too.
     """
     treated, off_target = F.isnotnull("last_start_date"), F.isnotnull("last_breach_date")
-    reason = (
-        F.when(~treated & off_target, UNTREATED_AND_OFF_TARGET)
-        .when(off_target, OFF_TARGET)
-        .when(~treated, UNTREATED)
-        .otherwise(NO_GAP)
-    )
+    reason = gap_reason(treated, off_target)
     return measure_status(staged, measures, as_of).select(
         F.col("measure_name").alias("quality_measure"),
         "patient_id",

@@ -1,11 +1,12 @@
 """The batch jobs, run from end to end on an extract."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gapscope.plans import daily, gap_analysis, marts, registry_sync
+from gapscope.plans import chart_merge, daily, gap_analysis, marts, registry_sync, replay
+from gapscope.plans.staging import store_staged
 from gapscope.queries.inputs import EXTRACT_DAY, logged_entries, staged_records
 from gapscope.sources.database import Database
 from gapscope.sources.extract import read_measures, read_records
@@ -13,6 +14,8 @@ from gapscope.sources.scratch import scratch_folder, written
 
 # Three days of daily runs, with the second one run again as after a failure.
 LAST_DAILY_RUNS = (date(2024, 6, 28), date(2024, 6, 29), date(2024, 6, 29), EXTRACT_DAY)
+# Date cells that exports are known to hold, and what they mean.
+KNOWN_CORRECTIONS = {"": None, "NULL": None, "31.12.2022": "2022-12-31"}
 
 
 def build_quality_marts(spark: SparkSession, folder: str, as_of: date = EXTRACT_DAY) -> DataFrame:
@@ -46,3 +49,22 @@ def registry_upsert(
     table = registry_sync.registry_table(spark, scratch_folder(spark, "registry"))
     registry_sync.sync_registry(table, raw, measures, since)
     return registry_sync.sync_registry(table, raw, measures, as_of)
+
+
+def merge_patient_charts(spark: SparkSession, folder: str) -> DataFrame:
+    """Store each person's records once, and count moved and repeated rows per table and person."""
+    raw, database = read_records(spark, folder), Database.scratch(spark, "merged")
+    return chart_merge.merge_patient_charts(raw, database)
+
+
+def replay_quarantine(
+    spark: SparkSession,
+    folder: str,
+    as_of: date = EXTRACT_DAY,
+    corrections: Mapping[str, str | None] = KNOWN_CORRECTIONS,
+) -> DataFrame:
+    """Stage the records, release those whose dates can be corrected, and list the changed verdicts."""
+    database = Database.scratch(spark, "staged")
+    store_staged(read_records(spark, folder), as_of, database, replay.REPLAYED_TABLES)
+    replay.replay_quarantine(corrections, as_of, database)
+    return replay.verdict_changes(database, read_measures(spark, folder), as_of)
