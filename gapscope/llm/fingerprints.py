@@ -34,7 +34,9 @@ def fingerprint_documents(
     )
 
 
-def sketch_of(text: Column | str, k: int = SKETCH_SIZE, shingle_words: int = SHINGLE_WORDS) -> Column:
+def sketch_of(
+    text: Column | str, k: int = SKETCH_SIZE, shingle_words: int = SHINGLE_WORDS
+) -> Column:
     """The sketch of a text's lower-cased word shingles. Fewer words than that are one shingle.
 
     The text is sketched part by part, so a long one never has all its hashes sorted.

@@ -16,7 +16,8 @@ _NOT_DIGIT = re.compile(r"[^0-9]")
 
 # A token with a digit or an at sign, and any groups of digits that follow it.
 _IDENTIFIER = re.compile(
-    r"(?<![\w@./+-])(?=[A-Za-z_./+-]*+[0-9@])[\w@./+-]*\w(?:(?<=[0-9])\)? \(?[0-9][0-9./-]*[0-9]\b)*",
+    r"(?<![\w@./+-])(?=[A-Za-z_./+-]*+[0-9@])[\w@./+-]*\w"
+    r"(?:(?<=[0-9])\)? \(?[0-9][0-9./-]*[0-9]\b)*",
     re.ASCII,
 )
 _MIN_IDENTIFIER_CHARS = 6
@@ -31,7 +32,7 @@ class Span(NamedTuple):
 
 
 def base_spans(text: str) -> list[Span]:
-    """E-mail addresses, IPv4 addresses, card numbers and international phone numbers, in that order.
+    """E-mail and IPv4 addresses, card numbers and international phone numbers, in that order.
 
     Matches of a kind are leftmost and do not overlap. One that fails its check is dropped, and no
     part of it is tried again. The time is linear in the text's length.
@@ -42,7 +43,9 @@ def base_spans(text: str) -> list[Span]:
         ("card", _CARD, _is_card),
         ("phone", _PHONE, _is_phone),
     ):
-        spans += [Span(kind, *match.span()) for match in pattern.finditer(text) if is_valid(match[0])]
+        spans += [
+            Span(kind, *match.span()) for match in pattern.finditer(text) if is_valid(match[0])
+        ]
     return spans
 
 

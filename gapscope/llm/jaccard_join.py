@@ -90,7 +90,7 @@ def drop_near_duplicates(
 def _linked_texts(
     docs: DataFrame, shingle_words: int, similarity: float, slice_sets: int, doc_id: str, text: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Every row's text ``digest`` and set ``size``, and the verdict on each digest that has links."""
+    """Every row's text ``digest`` and set ``size``, and the verdict on each linked digest."""
     if not 0 < similarity <= 1 or shingle_words < 1:
         raise ValueError("The similarity must be in (0, 1], and a shingle needs a word")
     threshold = Threshold(*Fraction(similarity).limit_denominator(10_000).as_integer_ratio())
@@ -122,14 +122,17 @@ def _linked_texts(
 def _prefixes(shingle_sets: ShingleSets, threshold: Threshold, texts: pa.Array) -> pa.Array:
     """Each set's rarest tokens, and how many of them it can have to itself and yet be linked.
 
-    The first ``m`` tokens that linked sets share lie within the first ``size - overlap + m`` of both.
+    The first ``m`` tokens that linked sets share lie within the first ``size - overlap + m`` of
+    both.
     """
     tokens, bounds = arrays.flat_lists(shingle_sets(texts))
     sizes = np.diff(bounds)
     least_overlap = threshold.smallest_partner(sizes)
     lengths = np.minimum(sizes - least_overlap + 1 + sizes // _TOKENS_PER_EXTRA_MATCH, sizes)
     matches = 1 + least_overlap // _TOKENS_PER_EXTRA_MATCH
-    prefix = arrays.lists(tokens.take(arrays.ranges(bounds[:-1], lengths)), arrays.bounds_of(lengths))
+    prefix = arrays.lists(
+        tokens.take(arrays.ranges(bounds[:-1], lengths)), arrays.bounds_of(lengths)
+    )
     return arrays.records(size=sizes, spare=lengths - matches, prefix=prefix)
 
 
@@ -171,7 +174,9 @@ def _blocks(sets: DataFrame, threshold: Threshold) -> DataFrame:
 
     bands = F.explode(F.array_distinct(F.array(band(size), band(smallest))))
     met = entries.withColumn("band", bands).join(leaders, ["token", "band"])
-    followers = met.where((F.struct("size", "set_id") > F.col("leader")) & may_link(F.col("leader.size")))
+    followers = met.where(
+        (F.struct("size", "set_id") > F.col("leader")) & may_link(F.col("leader.size"))
+    )
     followers = followers.groupBy("leader", "set_id", "size")
     followers = written(followers.agg(F.collect_set("position").alias("positions")), "blocks")
     heads = followers.select("leader").distinct().select("leader", "leader.*")
@@ -183,7 +188,9 @@ def _blocks(sets: DataFrame, threshold: Threshold) -> DataFrame:
 def _tiles(blocks: DataFrame, slice_sets: int) -> DataFrame:
     """Each set of a block once per ``tile`` that pairs its ``slice`` with a slice of the block."""
     slices = F.ceil(F.greatest(F.count("*") / slice_sets, F.sum("size") / _SLICE_TOKENS))
-    sliced = blocks.join(written(blocks.groupBy("leader").agg(slices.alias("n")), "slices"), "leader")
+    sliced = blocks.join(
+        written(blocks.groupBy("leader").agg(slices.alias("n")), "slices"), "leader"
+    )
     own = F.pmod(F.xxhash64("set_id"), F.col("n"))
     paired = sliced.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
     # Tiles of one block never share a key, and those of two blocks are told apart by their leaders.
@@ -195,8 +202,10 @@ def _tiles(blocks: DataFrame, slice_sets: int) -> DataFrame:
     )
 
 
-def _join_tiles(threshold: Threshold, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each set with links in a tile: the rows it links with there, and a set it is joined to."""
+def _join_tiles(
+    threshold: Threshold, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """For each set with links in a tile: how many rows it links with there, and its root."""
     for rows in arrays.whole_groups(batches, "tile"):
         tokens, bounds = arrays.flat_lists(rows["tokens"])
         positions, position_bounds = arrays.flat_lists(rows["positions"])
@@ -210,12 +219,16 @@ def _join_tiles(threshold: Threshold, batches: Iterator[pa.RecordBatch]) -> Iter
         for start, end in zip(starts, [*starts[1:], len(rows)], strict=True):
             own, at = slice(start, end), bounds[start : end + 1]
             tile = Tile(tokens[at[0] : at[-1]], at - at[0], indexed[own], threshold)
-            roots[own], links[own] = _answer(tile, positions[own], set_ids[own], copies[own], sides[own])
+            roots[own], links[own] = _answer(
+                tile, positions[own], set_ids[own], copies[own], sides[own]
+            )
         yield pa.record_batch({"set_id": set_ids, "root": roots, "links": links}).filter(links > 0)
 
 
 def _answer(
-    tile: Tile, positions: list[np.ndarray], set_ids: np.ndarray, copies: np.ndarray, sides: np.ndarray
+    tile: Tile, positions: list[
+        np.ndarray
+    ], set_ids: np.ndarray, copies: np.ndarray, sides: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each set's smallest connected id in the tile, and its number of linked rows.
 
@@ -234,7 +247,7 @@ def _answer(
 
 
 def _verdicts(distinct: DataFrame, answers: DataFrame) -> DataFrame:
-    """For each linked text: ``component_id``, ``n_links``, and whether it ``leads`` its component."""
+    """For each linked text: ``component_id``, ``n_links``, and whether it ``leads`` its group."""
     edges = answers.select(F.col("set_id").alias("a"), F.col("root").alias("b"))
     components = connected_components(edges).toDF("set_id", "component")
     links = answers.groupBy("set_id").agg(F.sum("links").alias("links"))

@@ -33,7 +33,7 @@ class Tokenizer:
         self._piece_letters = piece_letters
 
     def bigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's bigrams of hashed pieces, from a boundary mark to another, and their bounds."""
+        """Each text's bigrams of hashed pieces, between two boundary marks, and their bounds."""
         points, bounds = code_points(pc.utf8_lower(pc.binary_join_element_wise(texts, "", " ")))
         edges = np.flatnonzero(np.diff(self._in_word.take(points), prepend=False))
         word_starts, word_ends = edges[::2], edges[1::2]

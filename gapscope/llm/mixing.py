@@ -86,9 +86,9 @@ def plan_mixture(
 ) -> DataFrame:
     """Add each document's calibrated ``probability``, and the ``copies`` of it that are drawn.
 
-    The draw holds ``token_fraction`` of all tokens in expectation, shared out as ``targets`` say for
-    each of their columns; ``<column>_target`` is the share wanted for the document's value. With
-    ``max_epochs`` above 1, ``probability`` is an expected number of copies.
+    The draw holds ``token_fraction`` of all tokens in expectation, shared out as ``targets`` say
+    for each of their columns; ``<column>_target`` is the share wanted for the document's value.
+    With ``max_epochs`` above 1, ``probability`` is an expected number of copies.
 
     A value without tokens gives up its weight to the others. One with too few is taken as far as
     ``max_epochs`` allows, and where targets conflict the last column prevails. Null is a value like

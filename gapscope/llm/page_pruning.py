@@ -71,7 +71,7 @@ def _outside_side_parts(page: Page) -> list[Block]:
 
 
 def _outside_threads(page: Page, blocks: list[Block]) -> list[Block]:
-    """The blocks outside unlabelled comments: like siblings, after the text, that start by a byline."""
+    """The blocks outside unlabelled comments: like siblings with bylines, after the text."""
     opening: dict[Node, list[int]] = defaultdict(list)
     for place, block in enumerate(blocks):
         for node in _upwards(block.node):
@@ -137,7 +137,9 @@ def _pruned(
         weighed[node.parent.number] += composite[n] * chars[n]
 
     spine = set(_upwards(core))
-    parts = [c for n in page.nodes if n.tag.name in _JUDGED_WHOLE and n not in spine for c in n.children]
+    parts = [
+        c for n in page.nodes if n.tag.name in _JUDGED_WHOLE and n not in spine for c in n.children
+    ]
     spared = _below(page, parts)
     weak = [
         node
@@ -160,10 +162,14 @@ def _main_branch(page: Page, blocks: list[Block], core: Node) -> Node:
 
     def is_one_of_several(node: Node) -> bool:
         named = node.parent and (node.tag.label or node.tag.name == "section")
-        return bool(named) and sum(c.tag == node.tag and prose[c.number] > 0 for c in node.parent.children) > 1
+        return bool(named) and sum(
+            c.tag == node.tag and prose[c.number] > 0 for c in node.parent.children
+        ) > 1
 
     enough = prose[0] * (1 if headlines else 2) / 3
-    return next(n for n in _upwards(start) if prose[n.number] >= enough and not is_one_of_several(n))
+    return next(
+        n for n in _upwards(start) if prose[n.number] >= enough and not is_one_of_several(n)
+    )
 
 
 def _prose_chars(block: Block) -> int:

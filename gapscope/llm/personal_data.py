@@ -21,6 +21,7 @@ import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from gapscope.functions.frames import broadcast_if_small, named, or_zero
 from gapscope.llm import arrays
@@ -64,12 +65,12 @@ _MENTION = pa.struct(
         "patterns": pa.list_(pa.int64()),
     }
 )
-_MENTIONS = "array<struct<start: int, end: int, kind: string, instance: binary, patterns: array<long>>>"
+_MENTIONS = f"array<{from_arrow_type(_MENTION).simpleString()}>"
 
 
 @dataclass(frozen=True)
 class Bootstrap:
-    """A pattern is trusted from ``min_confidence``, once ``min_support`` known identifiers fill it."""
+    """A pattern is trusted from ``min_confidence``, once ``min_support`` known values fill it."""
 
     min_confidence: float = 0.5
     min_support: int = 3
@@ -87,10 +88,16 @@ def find_personal_data(
     """
     content = text_of(text)
     texts = docs.select(content.alias("text"))
-    found = arrays.by_slice(partial(_mentions, dict(settings.seed_labels)), F.col("text"), _MENTIONS)
-    mentions = written(texts.select(digest_of(F.col("text")).alias("digest"), F.inline(found)), "mentions")
-
-    trusted = _bootstrap(texts, mentions, settings).select("instance", F.lit(DISCOVERED).alias("as"))
+    found = arrays.by_slice(
+        partial(_mentions, dict(settings.seed_labels)), F.col("text"), _MENTIONS
+    )
+    mentions = written(
+        texts.select(digest_of(F.col("text")).alias("digest"), F.inline(found)), "mentions"
+    )
+
+    trusted = _bootstrap(texts, mentions, settings).select(
+        "instance", F.lit(DISCOVERED).alias("as")
+    )
     marked = mentions.join(trusted, "instance").withColumn("kind", F.coalesce("kind", "as"))
     spans = F.sort_array(F.collect_set(F.struct("start", "end", "kind"))).alias("spans")
     per_text = written(marked.groupBy("digest").agg(spans), "spans")
@@ -98,7 +105,9 @@ def find_personal_data(
     n_spans = per_text.agg(or_zero(F.sum(F.size("spans")))).first()[0]
     hit = free_name(docs, "hit")
     joined = look_up(docs, digest_of(content), broadcast_if_small(per_text, n_spans), hit)
-    return joined.withColumn("spans", F.coalesce(F.col(hit)["spans"], F.array().cast(_SPANS))).drop(hit)
+    return joined.withColumn(
+        "spans", F.coalesce(F.col(hit)["spans"], F.array().cast(_SPANS))
+    ).drop(hit)
 
 
 def redact(docs: DataFrame, spans: str = "spans", text: str = "text") -> DataFrame:
@@ -120,8 +129,12 @@ def _bootstrap(texts: DataFrame, mentions: DataFrame, settings: Bootstrap) -> Da
         known = F.sum("trust")
         against = F.first("ordinary") + _UNKNOWN_WEIGHT * (F.first("instances") - known) + 1
         scored = edges.join(trusted, "instance").groupBy("pattern")
-        scored = scored.agg((known / (known + against)).alias("confidence"), F.count("*").alias("n"))
-        enough = (F.col("confidence") >= settings.min_confidence) & (F.col("n") >= settings.min_support)
+        scored = scored.agg(
+            (known / (known + against)).alias("confidence"), F.count("*").alias("n")
+        )
+        enough = (F.col("confidence") >= settings.min_confidence) & (
+            F.col("n") >= settings.min_support
+        )
         patterns = written(scored.where(enough), "patterns")
         if patterns.isEmpty():
             break
@@ -137,10 +150,12 @@ def _bootstrap(texts: DataFrame, mentions: DataFrame, settings: Bootstrap) -> Da
 
 
 def _graph(texts: DataFrame, mentions: DataFrame, min_support: int) -> DataFrame:
-    """The edges of patterns with enough ``instances``, and how many ``ordinary`` words fill those."""
+    """The edges of patterns with enough ``instances``, and their counts of ``ordinary`` fills."""
     fills = mentions.select("instance", F.explode("patterns").alias("pattern"))
     edges = written(fills.groupBy("pattern", "instance").count(), "edges")
-    filled = edges.groupBy("pattern").agg(F.count("*").alias("instances"), F.sum("count").alias("fills"))
+    filled = edges.groupBy("pattern").agg(
+        F.count("*").alias("instances"), F.sum("count").alias("fills")
+    )
     patterns = written(filled.where(F.col("instances") >= min_support), "candidates")
 
     # A bitmap of fixed size tells the tasks which phrases to count. The join drops false alarms.
@@ -150,7 +165,9 @@ def _graph(texts: DataFrame, mentions: DataFrame, min_support: int) -> DataFrame
     bitmap = np.zeros(2**_FILTER_BITS // 8, np.uint8)
     bitmap[set_bytes["byte"].to_numpy()] = set_bytes["mask"].to_numpy()
     count = partial(_count_phrases, texts.sparkSession.sparkContext.broadcast(bitmap))
-    seen = texts.mapInArrow(count, "pattern long, n long").groupBy("pattern").agg(F.sum("n").alias("n"))
+    seen = texts.mapInArrow(count, "pattern long, n long").groupBy("pattern").agg(
+        F.sum("n").alias("n")
+    )
 
     ordinary = F.greatest(F.col("n") - F.col("fills"), F.lit(0)).alias("ordinary")
     judged = patterns.join(seen, "pattern", "left").select("pattern", "instances", ordinary)
@@ -194,7 +211,9 @@ def _pattern_keys(hashes: np.ndarray, starts: np.ndarray, contexts: np.ndarray |
     return run_hashes(hashes, starts, np.abs(contexts)).view(np.int64) ^ contexts
 
 
-def _count_phrases(bitmap: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_phrases(
+    bitmap: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """How often the phrases in the bitmap occur, whatever stands beside them."""
     for batch in arrays.slices(batches):
         words = Words(pc.utf8_lower(batch["text"]), ALPHANUMERIC)

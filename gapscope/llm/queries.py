@@ -33,7 +33,7 @@ SHARDS = 16
 
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, its number of BPE tokens and digests of their ids and of what they decode to."""
+    """Per document, its number of BPE tokens and digests of their ids and decoded bytes."""
     ranks = read_vocabulary()
     decoded = bpe.decode(bpe.encode(read_documents(spark, folder), ranks), ranks)
     return decoded.select(

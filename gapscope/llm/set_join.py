@@ -2,7 +2,7 @@
 
 Both kinds of skipping follow Wang, Qin, Lin, Zhang and Chang (VLDB 2017):
 
-- A token's index list is cut into blocks of equally large sets, each sorted by the token's position.
+- A token's index list is cut into blocks of equally large sets, each sorted by its position.
   The first entry that lies too late to reach the needed overlap ends the reading of its block.
 - A set's overlaps with all others follow from those of a similar set that is already answered, by
   adding and taking away only the tokens in which the two differ.
@@ -97,7 +97,7 @@ class Tile:
         return first
 
     def _overlaps(self, probe: int) -> np.ndarray:
-        """The probe's overlap with every set, from the nearest answered set if that is less work."""
+        """The probe's overlap with every set, from the nearest answered set if that saves work."""
         tokens, answered = self._set(probe), np.flatnonzero(self._answered)
         distances = len(tokens) + self._sizes[answered] - 2 * self._answers[answered, probe]
         if distances.min(initial=len(tokens)) < len(tokens):

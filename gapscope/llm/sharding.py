@@ -134,7 +134,9 @@ def write_shards(
 ) -> None:
     """Write a new folder with one ``shard=N`` of Parquet parts per shard, each sorted by slot."""
     assigned = assign_shards(docs, slot_map, doc_id, text)
-    dealt = assigned.hint("rebalance", "shard").sortWithinPartitions("shard", "virtual_slot", doc_id)
+    dealt = assigned.hint("rebalance", "shard").sortWithinPartitions(
+        "shard", "virtual_slot", doc_id
+    )
     dealt.write.partitionBy("shard").parquet(path)
 
 

@@ -45,7 +45,8 @@ def extract_main_text(
     A branch goes if it is less than ``min_importance`` times as important as the page's running
     text. So do branches that are mostly links or that the markup calls a menu, advert, comment and
     the like, since those can differ on every page. Only these rules apply to a page that is alone
-    on its site or has no host in its URL. Null HTML gives an empty text; repeated pages keep theirs.
+    on its site or has no host in its URL. Null HTML gives an empty text; repeated pages keep
+    theirs.
 
     Up to ``broadcast_nodes`` style tree nodes are broadcast. More are joined to the pages, with the
     same result.

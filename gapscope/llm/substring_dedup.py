@@ -143,7 +143,9 @@ def _settle(window_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         runs, run_bounds = arrays.flat_lists(arrays.flagged_spans(repeated, bounds))
         starts, ends = runs.field("start").to_numpy(), runs.field("end").to_numpy()
         no_digests = pa.nulls(len(runs), pa.binary())
-        yield _findings(rows, arrays.owners(run_bounds), starts, ends + window_words - 1, no_digests)
+        yield _findings(
+            rows, arrays.owners(run_bounds), starts, ends + window_words - 1, no_digests
+        )
 
         unsettled = np.flatnonzero(~repeated & rows["salted"].to_numpy(zero_copy_only=False)[row])
         starts = unsettled - bounds[row[unsettled]]

@@ -33,7 +33,7 @@ _MIN_CONTEXTS = 2
 _MIN_BIGRAM_COUNT = 5
 # Added to a text's length, so that one odd word does not decide the score of a very short text.
 _LENGTH_PRIOR = 100
-# Beyond about this many nats a token, a ratio counts logarithmically: copies must not set the curve.
+# Beyond this many nats a token, a ratio counts logarithmically: copies must not set the curve.
 _RATIO_SCALE = 0.05
 
 _LIKELIHOODS = "struct<ordinary_log_likelihood: double, toxic_log_likelihood: double>"
@@ -78,10 +78,11 @@ def fit_toxicity(
 def score_toxicity(
     docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, text: str = "text"
 ) -> DataFrame:
-    """Add both length-normalised log-likelihoods, ``score``, and ``predicted`` (1 from ``threshold``).
+    """Add both length-normalised log-likelihoods, ``score`` and ``predicted``.
 
-    The score is the chance of toxicity if both classes were equally common. It depends on the text
-    alone. A null or empty text is scored as one without any evidence.
+    The score is the chance of toxicity if both classes were equally common, and ``predicted`` is 1
+    from ``threshold`` up. Both depend on the text alone. A null or empty text is scored as one
+    without any evidence.
     """
     tasks = F.struct(text_of(text).alias("text"), F.lit(-1).alias("fold"))
     judged = with_fields(docs, arrays.by_slice(_Scorer(model.counts), tasks, _LIKELIHOODS))
@@ -114,7 +115,7 @@ def _examples(
 
 
 def _count(examples: DataFrame) -> tuple[np.ndarray, ...]:
-    """Tokens, their counts, bigrams and their counts. Counts have an axis each for fold and class."""
+    """Tokens, their counts, bigrams and their counts. Counts are per fold and class."""
     groups = examples.repartition("group").distinct().sortWithinPartitions("group")
     found = groups.mapInArrow(partial(_count_groups, Tokenizer()), "bigram long, cell byte, n int")
     cells = [f"n{cell}" for cell in range(2 * _FOLDS)]
@@ -134,7 +135,9 @@ def _count(examples: DataFrame) -> tuple[np.ndarray, ...]:
     return -1 - keys[keys < 0], counts[keys < 0], keys[keys >= 0], counts[keys >= 0]
 
 
-def _count_groups(tokenizer: Tokenizer, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_groups(
+    tokenizer: Tokenizer, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Bigram counts in which a four-token phrase counts once per group and class.
 
     That keeps thousands of near copies of one text from speaking for their whole class.
@@ -154,7 +157,9 @@ def _phrases(tokenizer: Tokenizer, rows: pa.RecordBatch) -> pd.DataFrame:
     phrases = run_hashes(bigrams.view(np.uint64), starts, np.minimum(bounds[row + 1] - starts, 3))
     place = (2 * rows["group"].to_numpy() + rows["toxic"].to_numpy())[row]
     cells = (place % (2 * _FOLDS)).astype(np.int8)
-    return pd.DataFrame({"phrase": phrases.view(np.int64) ^ place, "bigram": bigrams, "cell": cells})
+    return pd.DataFrame(
+        {"phrase": phrases.view(np.int64) ^ place, "bigram": bigrams, "cell": cells}
+    )
 
 
 class _Scorer:

@@ -39,7 +39,9 @@ def test_the_scan_finds_the_matches_of_the_split_pattern(texts):
 def test_ids_match_the_public_library_and_decode_to_the_text(spark, ranks):
     rng = random.Random(1)
     every_plane = "".join(chr(n) for n in range(0, 0x32000, 7) if not 0xD800 <= n < 0xE000)
-    texts = [*ODD_TEXTS, "we'll <|endoftext|> it's", every_plane, "word " * 300_000, " " * 999 + "a"]
+    texts = [
+        *ODD_TEXTS, "we'll <|endoftext|> it's", every_plane, "word " * 300_000, " " * 999 + "a"
+    ]
     texts += ["".join(rng.choices(TRICKY, k=rng.randrange(80))) for _ in range(300)]
     texts += ["".join(rng.choices("aehnrst", k=length)) for length in range(1, 80)]
     encoded = bpe.encode(table(spark, enumerate(texts)), ranks)

@@ -17,7 +17,8 @@ def compared(spark, pairs):
 
 
 def test_small_sets_are_measured_exactly(spark):
-    pairs = [("a b c d e f g", "B  c d e f g h i"), ("a b", "a b"), ("a b", "b a"), (None, " "), ("a", "")]
+    pairs = [("a b c d e f g", "B  c d e f g h i"), ("a b", "a b"), ("a b", "b a")]
+    pairs += [(None, " "), ("a", "")]
     assert compared(spark, pairs) == [(0.4, 2 / 3, 3), (1, 1, 1), (0, 0, 1), (1, 1, 0), (0, 0, 1)]
 
 

@@ -22,7 +22,9 @@ def profiles(n=6000):
     for doc_id in range(n):
         source = rng.choices(["web", "books", "mail", None], [6, 2, 1, 1])[0]
         lang = rng.choices(["en", "de", None], [8, 1, 1] if source == "web" else [3, 6, 1])[0]
-        rows.append((doc_id, source, lang, rng.choice(["news", "news", "law"]), rng.randint(50, 150)))
+        rows.append(
+            (doc_id, source, lang, rng.choice(["news", "news", "law"]), rng.randint(50, 150))
+        )
     return rows
 
 
@@ -73,7 +75,9 @@ def test_a_scarce_source_is_taken_whole_and_an_absent_one_gives_up_its_weight(sp
 
 def test_small_values_are_pooled_and_the_draw_ignores_partitioning(spark):
     targets = {"source": Tempered(0, own_targets=1)}
-    plans = [plan_mixture(table(spark, profiles(500), PROFILES, n), targets).collect() for n in (1, 7)]
+    plans = [
+        plan_mixture(table(spark, profiles(500), PROFILES, n), targets).collect() for n in (1, 7)
+    ]
     assert in_any_order(plans[0]) == in_any_order(plans[1])
     assert shares(plans[0], "source", "probability")["web"] == pytest.approx(0.5)
 

@@ -16,15 +16,15 @@ def digits(match):
     return [int(digit) for digit in re.sub("[^0-9]", "", match)]
 
 
-def passes_luhn(found):
+def is_card(found):
     weighed = [digit * (1 + place % 2) for place, digit in enumerate(reversed(found))]
-    return sum(n - 9 * (n > 9) for n in weighed) % 10 == 0
+    return 13 <= len(found) <= 19 and sum(n - 9 * (n > 9) for n in weighed) % 10 == 0
 
 
 PLAIN_RULES = [
     ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
     ("ip", r"[0-9]+(\.[0-9]+){3}", lambda m: max(map(int, m.split("."))) <= 255),
-    ("card", r"[0-9]([ -]?[0-9])+", lambda m: 13 <= len(digits(m)) <= 19 and passes_luhn(digits(m))),
+    ("card", r"[0-9]([ -]?[0-9])+", lambda m: is_card(digits(m))),
     ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15),
 ]
 
@@ -44,7 +44,9 @@ def test_base_spans_are_those_of_the_plain_patterns(pieces):
     text = "".join(pieces)
     known = base_spans(text)
     assert known == plain_spans(text)
-    assert not [c for c in candidates(text, known) for k in known if c.start < k.end and k.start < c.end]
+    assert not [
+        c for c in candidates(text, known) for k in known if c.start < k.end and k.start < c.end
+    ]
 
 
 @pytest.mark.parametrize("unit", ["a", "7", "7 ", "7.", "a.", "@", "+7", "-"])
@@ -81,7 +83,8 @@ def test_copies_of_one_seed_do_not_make_a_pattern(spark):
 
 
 def test_redaction_replaces_spans_and_leaves_other_texts_alone(spark):
-    private = 'é +1 (555) 010-9999, x.10.0.0.1@example.org; token = "0b96a8c8d7" 4111-1111-1111-1111.'
+    private = "é +1 (555) 010-9999, x.10.0.0.1@example.org; "
+    private += 'token = "0b96a8c8d7" 4111-1111-1111-1111.'
     clean = [*ODD_TEXTS, "version 3.14 of 2024, 999.1.1.1 and 4111-1111-1111-1112"]
     result = redact(find_personal_data(table(spark, enumerate([private, private, *clean]))))
     hidden = 'é [PHONE], [EMAIL]; token = "[SECRET]" [CARD].'

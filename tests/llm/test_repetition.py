@@ -24,7 +24,9 @@ def base_measures(text):
     repeated = len(in_repeated_windows(found, 3))
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(found) < 50 or 2 * repeated > len(found)
-    return [len(found), sum(map(len, found)), symbols, len(lines) - len(set(lines)), repeated, failed]
+    return [
+        len(found), sum(map(len, found)), symbols, len(lines) - len(set(lines)), repeated, failed
+    ]
 
 
 @settings(max_examples=300, deadline=None, database=None)
@@ -33,7 +35,9 @@ def test_repeat_lengths_match_brute_force(sequences):
     def longest(own, at):
         others = [other for other in range(len(own)) if other != at]
         lengths = range(len(own) - at + 1)
-        return max((n for n in lengths for o in others if own[at : at + n] == own[o : o + n]), default=0)
+        return max(
+            (n for n in lengths for o in others if own[at : at + n] == own[o : o + n]), default=0
+        )
 
     symbols = np.array(sum(sequences, []), np.int32)
     found = repeat_lengths(symbols, bounds_of(np.array(list(map(len, sequences)))))
@@ -52,7 +56,9 @@ def test_measures_match_brute_force(spark):
         found = words(row.text)
         covered = in_repeated_windows(found, 5)
         assert {at for span in row.repeat_spans for at in range(*span)} == covered
-        assert row.covered_fraction == sum(len(found[at]) for at in covered) / max(row.word_chars, 1)
+        assert row.covered_fraction == sum(len(found[at]) for at in covered) / max(
+            row.word_chars, 1
+        )
 
 
 def test_verdicts_at_the_limits(spark):

@@ -10,6 +10,7 @@ from gapscope.llm.style_tree import extract_main_text
 from tests.llm.corpora import prose, table
 
 PAGES = "page_id long, url string, html string"
+TAGS = "a b p h1 li ul td div nav main article".split()
 LONG = "A paragraph that is clearly long enough to be taken for the running text of a page."
 
 
@@ -22,9 +23,11 @@ def alone(html):
     [
         ("", ""),
         ("just  text", "just text"),
-        ("<p>a &amp;\n b&#33; &lt;p&gt; 1 < 2<p><b>c<br>d<p>e<i>f</i>g", "a & b! <p> 1 < 2\n\nc d\n\nefg"),
+        ("<p>a &amp;\n b&#33; &lt;p&gt; 1 < 2", "a & b! <p> 1 < 2"),
+        ("<p><b>c<br>d<p>e<i>f</i>g", "c d\n\nefg"),
         ("a<br> <br>b", "a\n\nb"),
-        ('<title>t</title><script>x="</p>"</script><style>p{}</style><!-- <p>c --><p title="a>b">k', "k"),
+        ('<title>t</title><script>x="</p>"</script><style>p{}</style>k', "k"),
+        ('<!-- <p>c --><p title="a>b">k', "k"),
         ("<p>kept<script>never closed <p>x", "kept"),
         ("<nav>m</nav><div class='top-ad'>ad</div><p>k<p hidden>h<footer>f", "k"),
         ("<ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table>", "a\n\nb\n\nc\n\nd\n\ne"),
@@ -54,7 +57,7 @@ def test_a_page_on_its_own(html, text):
 @given(
     st.lists(
         st.sampled_from(
-            [f"<{end}{tag}>" for tag in "a b p h1 li ul td div nav main article".split() for end in ("", "/")]
+            [f"<{end}{tag}>" for tag in TAGS for end in ("", "/")]
             + ["<a href=x>", "<div class=x>", "<br>", "<", ">", "<!--", '="', "word ", LONG]
         ),
         max_size=40,
@@ -70,7 +73,9 @@ def unlabelled_site(n_pages):
     rng = random.Random(7)
     offers = [" ".join(prose(rng, 20)) for _ in range(2)]
     for page_id in range(n_pages):
-        title, *paragraphs = (" ".join(prose(rng, rng.randint(5, 40))) for _ in range(rng.randint(3, 7)))
+        title, *paragraphs = (
+            " ".join(prose(rng, rng.randint(5, 40))) for _ in range(rng.randint(3, 7))
+        )
         if page_id % 3 == 0:
             paragraphs.append("A line that some articles share.")
         html = (
@@ -89,7 +94,9 @@ def test_a_site_template_is_pruned_by_either_route(spark, broadcast_nodes):
     html = pages[1][2]
     strangers = [(24, "http://other.example.org/", html), (25, None, html), (26, "?", None)]
     copies = [(27 + n, "http://copies.example.org/", f"<h1>T</h1><div><p>{LONG}") for n in range(6)]
-    extracted = extract_main_text(table(spark, [*pages, *strangers, *copies], PAGES), 0.5, broadcast_nodes)
+    extracted = extract_main_text(
+        table(spark, [*pages, *strangers, *copies], PAGES), 0.5, broadcast_nodes
+    )
     rows = extracted.orderBy("page_id").collect()
     assert [row.text for row in rows] == [*articles, *[alone(html)] * 2, "", *[f"T\n\n{LONG}"] * 6]
     assert "Welcome" in alone(html)

@@ -20,7 +20,9 @@ def labelled_corpus(n=900):
     for doc_id in range(n):
         text = prose(rng, rng.randint(20, 200), 300) + ["go", "home", "far", "away"]
         for _ in range(3 * (doc_id % 6 == 0)):
-            text.insert(rng.randrange(len(text) - 4), rng.choice(INSULTS) if doc_id % 12 else "go away")
+            text.insert(
+                rng.randrange(len(text) - 4), rng.choice(INSULTS) if doc_id % 12 else "go away"
+            )
         texts.append((doc_id, " ".join(text)))
     return texts, [(doc_id, int(doc_id % 6 == 0)) for doc_id in range(n * 2 // 3)]
 
@@ -35,11 +37,15 @@ def test_held_out_texts_are_told_apart_by_words_and_by_phrases(spark):
     texts, labels = labelled_corpus()
     odd = [(-n, text) for n, text in enumerate(ODD_TEXTS, start=1)]
     odd_labels = [(None, 1), (1, None), (6, 0), (-1, 0), (-2, 0), (10**6, 1)]
-    found = scores(spark, [*texts, *odd, (None, "no id"), (-99, "GRUMBLEWORTS, " * 3)], labels + odd_labels)
+    found = scores(
+        spark, [*texts, *odd, (None, "no id"), (-99, "GRUMBLEWORTS, " * 3)], labels + odd_labels
+    )
     assert [n for n in range(600, 900) if found[n].predicted != (n % 6 == 0)] == []
     assert not any(found[doc_id].predicted for doc_id, _ in odd)
     assert found[-99].predicted == 1
-    assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in found.values())
+    assert all(
+        0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in found.values()
+    )
 
 
 def test_a_flood_of_toxic_near_copies_does_not_taint_ordinary_words(spark):
