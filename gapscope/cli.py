@@ -246,7 +246,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--batch-id": dict(required=True, help="name of this batch; reuse it to resume"),
         "--attempt": dict(type=int, default=1, help="2 or more retries the batch's failed notes"),
         "--correct": dict(
-            type=_correction, nargs="+", required=True, metavar="CELL=DATE", help="no DATE empties it"
+            type=_correction, nargs="+", required=True, help="CELL=DATE, or CELL= to empty it"
         ),
         "--condition": dict(default=HEART_FAILURE.condition, help="default %(default)s"),
         "--measure-name": dict(default=HEART_FAILURE.name, help="default %(default)s"),

@@ -21,7 +21,7 @@ Client = Callable[[str], str]
 
 
 def recorded_extractor(model_replies: DataFrame, nth: int | None = None) -> Extractor:
-    """Answer each note with its last or ``nth`` recorded reply, to replay a batch without a model."""
+    """Answer each note with its last or ``nth`` recorded reply, so that no model is called."""
     outcome = ("model_used", "replied_at", "reply_text", "call_error")
     if nth is None:
         answers = last_replies(model_replies, *outcome)

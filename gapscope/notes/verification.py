@@ -130,7 +130,9 @@ def uncoded_diagnoses(
     related to the listed ones, or nothing is coded.
     """
     verdict, shown = "has_qualifying_diagnosis", ("evidence_quote", "has_care_gap")
-    per_note = last_replies(results.where(F.col("status") == OK), verdict, "confidence_score", *shown)
+    per_note = last_replies(
+        results.where(F.col("status") == OK), verdict, "confidence_score", *shown
+    )
     confirms = F.col(verdict)
     charts = (
         per_note.where(F.col("confidence_score") >= LOW_CONFIDENCE)
@@ -159,5 +161,7 @@ def uncoded_diagnoses(
         charts.where(F.col("confirming_notes") > 0)
         .join(combine(["patient_id"], coded), "patient_id", "left")
         .where(~is_true("listed_is_active"))
-        .select("patient_id", "confirming_notes", "denying_notes", "latest.*", coding.alias("coding"))
+        .select(
+            "patient_id", "confirming_notes", "denying_notes", "latest.*", coding.alias("coding")
+        )
     )

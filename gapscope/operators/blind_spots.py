@@ -76,8 +76,8 @@ def missed_opportunity_visits(
 def overdue_lab_tests(staged: Records, measures: Sequence[Measure], as_of: date) -> DataFrame:
     """Diagnosed patients without a numeric result in the lookback, per measure and lab test.
 
-    No reading means no breach, so ``passes_as_no_gap`` marks those whom the registry calls fine. The
-    ``reason`` is an unusable recent result, a result that has lapsed, or no result at all.
+    No reading means no breach, so ``passes_as_no_gap`` marks those whom the registry calls fine.
+    The ``reason`` is an unusable recent result, a result that has lapsed, or no result at all.
     """
     with_labs = [measure for measure in measures if measure.lab_targets]
     tests = {m.name: sorted({target.loinc_code for target in m.lab_targets}) for m in with_labs}

@@ -31,7 +31,9 @@ def definition_verdicts(raw: Records, configured: Measure, as_of: date) -> DataF
         ["patient_id"],
         _diagnoses(raw.conditions, configured, as_of),
         _prescriptions(raw.medications, configured, as_of),
-        raw.patients.select(named(patient_id=F.col("id"), registered=has_readable_dates("patients"))),
+        raw.patients.select(
+            named(patient_id=F.col("id"), registered=has_readable_dates("patients"))
+        ),
         recent_visits.select("patient_id", *named(seen=True)),
         breach_evidence(staged.observations, [configured], as_of).drop("measure_name"),
     )
@@ -69,7 +71,9 @@ def verdict_patterns(verdicts: DataFrame) -> DataFrame:
 
 def _diagnoses(raw: DataFrame, configured: Measure, as_of: date) -> DataFrame:
     dotted = trimmed_upper("code")
-    listed = {*FULL_GDMT.diagnosis_codes, *HEART_FAILURE.diagnosis_codes, *configured.diagnosis_codes}
+    listed = {
+        *FULL_GDMT.diagnosis_codes, *HEART_FAILURE.diagnosis_codes, *configured.diagnosis_codes
+    }
     is_active = is_open(readable_day(F.col("stop")), as_of)
     records = raw.where(undotted(dotted).isin(sorted(listed))).withColumns(
         {

@@ -145,13 +145,17 @@ def gap_closure_funnel(
         F.col("icd10_code").isin(measure.diagnosis_codes) & F.col("is_active")
     )
     diagnosed = [
-        _begun_by(F.col("onset_date"), day).alias(f"{tense}_diagnosed") for tense, day in days.items()
+        _begun_by(
+            F.col("onset_date"), day
+        ).alias(f"{tense}_diagnosed") for tense, day in days.items()
     ]
     drugs = lenient.medications.where(
         F.isnotnull("patient_id") & F.col("rxnorm_code").isin(measure.drug_codes)
     ).select("patient_id", "start_date", *class_membership(measure))
     started = {
-        f"{tense}_{flag}": F.col(flag) & days_since("start_date", day).between(0, measure.lookback_days)
+        f"{tense}_{flag}": F.col(flag) & days_since("start_date", day).between(
+            0, measure.lookback_days
+        )
         for tense, day in days.items()
         for flag in CLASS_FLAGS
     }

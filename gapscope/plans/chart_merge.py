@@ -35,7 +35,9 @@ def merge_patient_charts(raw: Records, database: Database) -> DataFrame:
         refiled = rows.join(moves, "patient", "left").withColumn("patient", person)
         merged = database.replace(f"merged_{table}", refiled.select(rows.columns).distinct())
         total = rows.count()
-        logger.info("%s: %.1f%% of rows repeated", table, 100 * (total - merged.count()) / (total or 1))
+        logger.info(
+            "%s: %.1f%% of rows repeated", table, 100 * (total - merged.count()) / (total or 1)
+        )
 
         charts = rows.groupBy("patient").count().join(moves, "patient", "left")
         kept = merged.select(named(person_id=F.col("patient"), kept=1))

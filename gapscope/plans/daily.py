@@ -30,8 +30,8 @@ def daily_refresh(
     """Rebuild the marts for ``day``, record it in the history, export the log; return the history.
 
     Records and audit entries from later days are ignored, so a missed day can be caught up. Every
-    step replaces what an earlier try of that day left, and touches no other day's history. Rows with
-    unreadable dates go to the tables ``quarantine_<table>``.
+    step replaces what an earlier try of that day left, and touches no other day's history. Rows
+    with unreadable dates go to the tables ``quarantine_<table>``.
     """
     quarantine_all(raw, database, _TABLES_READ)
     summary = replace_marts(stage(recorded_by(raw, day), day), day, database, run_time)

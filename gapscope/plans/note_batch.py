@@ -53,9 +53,9 @@ def abstract_notes(
 ) -> AbstractedBatch:
     """Send notes through the extractor and append an entry per call to the log, failures included.
 
-    ``batch_id`` names this set of notes. A later ``attempt`` under that name calls only for the notes
-    that no earlier one answered, and keeps their failed entries. Run again after a stop, an attempt
-    skips the notes that it has logged.
+    ``batch_id`` names this set of notes. A later ``attempt`` under that name calls only for the
+    notes that no earlier one answered, and keeps their failed entries. Run again after a stop, an
+    attempt skips the notes that it has logged.
 
     The notes are worked off in pieces of about ``notes_per_piece``, each logged before the next one
     starts, so a stop repeats no more calls than that. None suits an extractor that costs nothing.
@@ -67,7 +67,9 @@ def abstract_notes(
     pending = keyed.join(settled, "note_key", "left_anti").withColumn("audit_id", audit_id)
 
     for piece in _pieces(pending.drop("note_key"), notes_per_piece):
-        results = parse_abstractions(extractor(abstraction_requests(piece, condition, measure_name)))
+        results = parse_abstractions(
+            extractor(abstraction_requests(piece, condition, measure_name))
+        )
         append_entries(audit_entries(results, condition, measure_name), log, batch_id)
 
     stats = audit_stats(parse_audit_log(read_log_lines(spark, log))).first()
@@ -81,7 +83,9 @@ def _logged(spark: SparkSession, log: str, batch_id: str) -> DataFrame:
     parts = F.split("audit_id", "-")
     attempt = F.coalesce(F.get(parts, 1).try_cast("int"), F.lit(1))
     entries = parse_audit_log(read_batch_lines(spark, log, batch_id))
-    return entries.withColumns({"note_key": parts[0], "attempt": attempt, "status": logged_status()})
+    return entries.withColumns(
+        {"note_key": parts[0], "attempt": attempt, "status": logged_status()}
+    )
 
 
 def _pieces(pending: DataFrame, notes_per_piece: int | None) -> list[DataFrame]:

@@ -28,10 +28,10 @@ def replay_quarantine(
 ) -> DataFrame:
     """Release the quarantined rows that ``corrections`` make readable, and count them per table.
 
-    A correction replaces a whole date cell, matched exactly; None empties it. The database is one that
-    ``store_staged`` filled. Released rows become a further part of the staged table, and the others
-    stay in quarantine unchanged. The part is numbered by the quarantine that it came from, so a replay
-    that stopped before shrinking the quarantine writes the same part again.
+    A correction replaces a whole date cell, matched exactly; None empties it. The database is one
+    that ``store_staged`` filled. Released rows become a further part of the staged table, and the
+    others stay in quarantine unchanged. The part is numbered by the quarantine that it came from,
+    so a replay that stopped before shrinking the quarantine writes the same part again.
     """
     staged = read_staged(database, as_of)
 
@@ -47,9 +47,13 @@ def replay_quarantine(
             {cell: corrected(cell) for cell in RAW_LAYOUTS[table].dates}
         )
         released = stage(Records.of(**{table: repaired}), as_of)[table].select(columns)
-        database.replace_part(staged_name(table), database.version(quarantine_name(table)), released)
+        database.replace_part(
+            staged_name(table), database.version(quarantine_name(table)), released
+        )
         unreadable = repaired.where(~has_readable_dates(table)).select("_original.*")
-        total, remaining = held.count(), database.replace(quarantine_name(table), unreadable).count()
+        total, remaining = held.count(), database.replace(
+            quarantine_name(table), unreadable
+        ).count()
         logger.info("%s: %d rows released, %d remain", table, total - remaining, remaining)
         return table, total - remaining, remaining
 
@@ -68,7 +72,9 @@ def verdict_changes(database: Database, measures: Sequence[Measure], as_of: date
     earlier = measure_evidence(original, measures, as_of)
     status = combine(
         MEASURE_KEY,
-        earlier.withColumns({f"old_{name}": F.col(name) for name in earlier.drop(*MEASURE_KEY).columns}),
+        earlier.withColumns(
+            {f"old_{name}": F.col(name) for name in earlier.drop(*MEASURE_KEY).columns}
+        ),
         measure_evidence(released, measures, as_of),
     )
     treated, off_target = F.isnotnull("last_start_date"), F.isnotnull("last_breach_date")
@@ -83,9 +89,13 @@ def verdict_changes(database: Database, measures: Sequence[Measure], as_of: date
         )
     )
     per_patient = (
-        stack(released[table].select("patient_id", *named(table=table)) for table in REPLAYED_TABLES)
+        stack(
+            released[table].select("patient_id", *named(table=table)) for table in REPLAYED_TABLES
+        )
         .groupBy("patient_id")
         .agg(*[F.count_if(F.col("table") == t).alias(f"released_{t}") for t in REPLAYED_TABLES])
     )
     changed = verdicts.where(~F.col("old_gap_reason").eqNullSafe(F.col("new_gap_reason")))
-    return changed.join(per_patient, "patient_id").select(*verdicts.columns, *per_patient.columns[1:])
+    return changed.join(per_patient, "patient_id").select(
+        *verdicts.columns, *per_patient.columns[1:]
+    )

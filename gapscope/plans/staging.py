@@ -72,7 +72,9 @@ def store_staged(
         ]
 
     drafts = [draft for pair in side_by_side(spark, write, tables) for draft in pair]
-    days = literal_table(spark, [(table, as_of) for table in tables], "name string, as_of_date date")
+    days = literal_table(
+        spark, [(table, as_of) for table in tables], "name string, as_of_date date"
+    )
     database.publish(*drafts, database.draft(STAGING_DAY_TABLE, days))
     return read_staged(database, as_of)
 

@@ -126,7 +126,8 @@ VIEWS = {
                    datediff($day, max(encounter_date)) AS days_since_last_encounter,
                    {_VISIT_CLASS_COUNTS},
                    count_if(encounter_date >= add_months($day, -12)) AS encounters_last_12m,
-                   count_if(encounter_date >= add_months($day, -12)) > 0 AS has_qualifying_encounter,
+                   count_if(encounter_date >= add_months($day, -12)) > 0
+                       AS has_qualifying_encounter,
                    sum(total_claim_cost) AS total_cost
             FROM $stg_encounters GROUP BY patient_id
         )
@@ -144,7 +145,9 @@ def expose_views(raw: Records, as_of: date, database: Database) -> None:
     names = {"day": f"DATE '{as_of.isoformat()}'"}
     for table in CLINICAL_TABLES:
         rows = raw[table]
-        source = f"{raw.database}.{table}" if raw.database else database.expose(f"raw_{table}", rows)
+        source = f"{raw.database}.{table}" if raw.database else database.expose(
+            f"raw_{table}", rows
+        )
         names[table] = _accepted_rows(source, table)
     for view, text in VIEWS.items():
         names[view] = database.qualified(view) if raw.database else f"{database.name}_{view}"

@@ -63,7 +63,7 @@ def replay_quarantine(
     as_of: date = EXTRACT_DAY,
     corrections: Mapping[str, str | None] = KNOWN_CORRECTIONS,
 ) -> DataFrame:
-    """Stage the records, release those whose dates can be corrected, and list the changed verdicts."""
+    """Stage the records, release those whose dates can be corrected, and list changed verdicts."""
     database = Database.scratch(spark, "staged")
     store_staged(read_records(spark, folder), as_of, database, replay.REPLAYED_TABLES)
     replay.replay_quarantine(corrections, as_of, database)

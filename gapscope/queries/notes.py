@@ -85,7 +85,9 @@ def retry_failed_abstractions(spark: SparkSession, folder: str, attempts: int =
     notes, log = _notes(spark, folder), scratch_folder(spark, "audit-log")
     for attempt in range(1, attempts + 1):
         extractor = recorded_extractor(_replies(spark, folder), nth=attempt)
-        batch = abstract_notes(notes, extractor, log, "notes", attempt=attempt, notes_per_piece=None)
+        batch = abstract_notes(
+            notes, extractor, log, "notes", attempt=attempt, notes_per_piece=None
+        )
         logger.info("After attempt %d, %d notes still fail", attempt, batch.failing_notes())
     last_attempt = F.max("attempt").over(Window.partitionBy("note_id"))
     return batch.entries.select(

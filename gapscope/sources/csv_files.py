@@ -50,8 +50,8 @@ _CELL = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 def read_csv_text(spark: SparkSession, path: str, position: str | None = None) -> DataFrame:
     """Every column as text, named as in the header. Empty and absent cells are null.
 
-    ``position`` names an extra column that numbers the records from 1 in file order. A record with a
-    value after the last column, or with text after a closing quote, fails the read, whichever
+    ``position`` names an extra column that numbers the records from 1 in file order. A record with
+    a value after the last column, or with text after a closing quote, fails the read, whichever
     columns are used, because its cells are out of place.
     """
     header, records = read_csv_records(spark, path)

@@ -31,7 +31,9 @@ ship_with_tasks(__name__)
 _LEAVES_OPEN = r'^(?:(?:"(?:[^"]|"")*")?(?:[^",][^,]*)?,)*"(?:[^"]|"")*$'
 
 _SPLIT_COUNT_SETTING = "spark.sql.files.minPartitionNum"
-_SUMMARY = "file string, offset long, first_line binary, ends_quoted array<boolean>, begun array<long>"
+_SUMMARY = (
+    "file string, offset long, first_line binary, ends_quoted array<boolean>, begun array<long>"
+)
 _PIECES = "position long, offset long, text binary, is_whole boolean"
 
 Split = tuple[str, int]
@@ -71,7 +73,9 @@ def read_csv_records(spark: SparkSession, path: str) -> CsvRecords:
     records = pieces.where("is_whole").select("position", "text")
     if any(quoted for quoted, _ in beginnings.values()):
         in_order = F.sort_array(F.collect_list(F.struct("offset", "text")))["text"]
-        crossing = pieces.where("NOT is_whole").groupBy("position").agg(F.array_join(in_order, "\n"))
+        crossing = pieces.where("NOT is_whole").groupBy("position").agg(
+            F.array_join(in_order, "\n")
+        )
         records = records.union(crossing)
     text = F.col("text")
     record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
@@ -83,7 +87,9 @@ def _follow_splits(summaries: list[dict]) -> tuple[list[str], dict[Split, tuple[
 
     def in_file_order(split: dict) -> tuple:
         parts = re.split(r"([0-9]+)", split["file"])
-        return [int(part) if n % 2 else part for n, part in enumerate(parts)], parts, split["offset"]
+        return [
+            int(part) if n % 2 else part for n, part in enumerate(parts)
+        ], parts, split["offset"]
 
     header, beginnings, count = None, {}, 0
     for file, splits in groupby(sorted(summaries, key=in_file_order), itemgetter("file")):
@@ -101,7 +107,7 @@ def _follow_splits(summaries: list[dict]) -> tuple[list[str], dict[Split, tuple[
 
 
 def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per split, how it ends and how many records it begins, if entered outside or inside quotes."""
+    """Per split, how it ends and how many records it begins, from outside and inside quotes."""
     for (file, offset), runs in groupby(_runs_by_split(batches), itemgetter(0)):
         first_line, quoted, begun = None, [False, True], [0, 0]
         for _, lines in runs:
@@ -148,14 +154,16 @@ def _pieces(texts: pa.Array, positions: np.ndarray, offset: int, shared: int) ->
 
 
 class _Lines:
-    """Consecutive lines, and whether each ends inside quotes if it begins outside or inside them."""
+    """Consecutive lines, and whether each ends in quotes, if begun outside or inside them."""
 
     def __init__(self, texts: pa.Array):
         self.texts = texts
         with_quote = _flags(pc.match_substring(texts, '"'))
         quoting = texts.filter(with_quote)
         reopened = pc.binary_join_element_wise(b'"', quoting, b"")
-        self._from_outside, self._from_inside = np.zeros(len(texts), bool), np.ones(len(texts), bool)
+        self._from_outside, self._from_inside = np.zeros(len(texts), bool), np.ones(
+            len(texts), bool
+        )
         self._from_outside[with_quote] = _flags(pc.match_substring_regex(quoting, _LEAVES_OPEN))
         self._from_inside[with_quote] = _flags(pc.match_substring_regex(reopened, _LEAVES_OPEN))
         self._is_blank = _flags(pc.equal(texts, b"")) | _flags(pc.equal(texts, b"\r"))

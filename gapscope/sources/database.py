@@ -70,7 +70,7 @@ class Database:
             self.spark.sql(statement)
 
     def expose(self, view: str, rows: DataFrame) -> str:
-        """Make ``rows`` available to this session's SQL as ``<database>_<view>``, the name returned."""
+        """Offer ``rows`` to this session's SQL as ``<database>_<view>``, and return that name."""
         rows.createOrReplaceTempView(name := f"{self.name}_{view}")
         return name
 
@@ -171,9 +171,10 @@ class Database:
 
     def _declare(self, table: str, folder: str, schema: StructType, partition: str | None) -> None:
         self.create()
+        layout = f"PARTITIONED BY ({partition})" if partition else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({schema.toNullable().toDDL()}) "
-            f"USING parquet {f'PARTITIONED BY ({partition})' if partition else ''} LOCATION :folder",
+            f"USING parquet {layout} LOCATION :folder",
             {"folder": folder},
         )
         if partition:

@@ -28,9 +28,9 @@ class KeyedTable:
     """A table with one current row per key. Keys are never null, and there is one writer.
 
     An upsert writes only the changed rows, to a new numbered folder. A folder counts once Spark has
-    marked it ``_SUCCESS``; a write that was stopped is simply never read. At ``merge_after`` folders
-    the newest are merged, as far back as they outweigh the next older one, so the bulk of the table
-    is rewritten only when the changes have grown to its size.
+    marked it ``_SUCCESS``; a write that was stopped is simply never read. At ``merge_after``
+    folders the newest are merged, as far back as they outweigh the next older one, so the bulk of
+    the table is rewritten only when the changes have grown to its size.
 
     Folders that this writer made are removed ``grace_seconds`` after a merge has superseded them.
     """
@@ -74,14 +74,16 @@ class KeyedTable:
             self._expiry_of_own[path] = time.monotonic() + self.grace_seconds
 
     def _net(self, folders: list[_Folder]) -> DataFrame:
-        """The last row or deletion of each key. The oldest folder, the largest, is only filtered."""
+        """The last row or deletion of each key. The large oldest folder is only filtered."""
         if len(folders) < 2:
             return self._scan(folders)
         values = [name for name in self.schema.names if name not in self.keys]
         newest = F.max_by(F.struct(*values, "_deleted", "_version"), "_version").alias("row")
         later = self._scan(folders[:-1])
         latest = later.groupBy(*self.keys).agg(newest).select(*self.keys, "row.*")
-        return self._scan(folders[-1:]).join(later, list(self.keys), "left_anti").unionByName(latest)
+        return self._scan(folders[-1:]).join(
+            later, list(self.keys), "left_anti"
+        ).unionByName(latest)
 
     def _commit(self, rows: DataFrame, kind: str) -> None:
         version = max((folder.version for folder in self._folders()), default=0) + 1

@@ -107,7 +107,7 @@ def raise_lab_alerts(
         count, months = alerts.agg(F.count("*"), F.collect_set("month")).first()
         nearby = stored().where(F.col("month").isin(months))
         raised = nearby.join(broadcast_if_small(alerts, count), ALERT_KEY, "left_semi")
-        # A live batch has one or two months, so each month is dealt out over its share of the tasks.
+        # A live batch has one or two months, so each is dealt out over its share of the tasks.
         lane = F.pmod(F.xxhash64(*ALERT_KEY), F.lit(task_slots(spark) // max(len(months), 1) or 1))
         new = alerts.join(raised, ALERT_KEY, "left_anti").repartition("month", lane)
         new.write.options(**PUBLISH_PER_TASK).mode("append").partitionBy("month").parquet(table)

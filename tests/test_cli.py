@@ -40,7 +40,8 @@ def test_staging_repairing_and_merging(run, tmp_path):
     extract, output = write_extract(tmp_path / "extract", SMALL_CLINIC), tmp_path / "output"
     day = "--as-of 2024-06-30"
     run(f"stage --extract {extract} --database cli_staged {day}")
-    run(f"replay --database cli_staged --correct 31.12.2022=2022-12-31 NULL= --output {output} {day}")
+    corrections = "31.12.2022=2022-12-31 NULL="
+    run(f"replay --database cli_staged --correct {corrections} --output {output} {day}")
     assert [row["patient_id"] for row in exported_rows(output / "changed_verdicts.csv")] == ["dee"]
     run(f"gaps --staged-database cli_staged --output {output} {day}")
     assert len(exported_rows(output / "heart_failure_gaps_20240630.csv")) == 4

@@ -97,7 +97,9 @@ def test_an_unquoted_comma_never_cuts_a_note(spark, tmp_path, any_split):
         (b'a,b\n1,2,,""\n3" wide,"x\n\ny"\n', [("1", "2"), ('3" wide', "x\n\ny")]),
     ],
 )
-def test_stray_quotes_and_mixed_line_ends_are_read_intact(spark, tmp_path, any_split, content, rows):
+def test_stray_quotes_and_mixed_line_ends_are_read_intact(
+    spark, tmp_path, any_split, content, rows
+):
     assert read_bytes(spark, tmp_path, content).orderBy("place").drop("place").collect() == rows
 
 

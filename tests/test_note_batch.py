@@ -119,7 +119,8 @@ def test_retries_take_a_notes_replies_in_turn_until_one_is_sound(spark, extracts
             SELECT *, row_number() OVER (PARTITION BY note_id ORDER BY reply_id) AS attempt
             FROM model_replies JOIN parse_abstractions USING (note_id, reply_id)
         ) USING (note_id, attempt)
-        QUALIFY attempt <= coalesce(min(attempt) FILTER (status = 'ok') OVER (PARTITION BY note_id), 3)"""
+        QUALIFY attempt
+             <= coalesce(min(attempt) FILTER (status = 'ok') OVER (PARTITION BY note_id), 3)"""
     assert_same_rows(
         entries.drop_columns("audit_id"), run_sql(standalone(wanted), extracts[extract])
     )
@@ -127,7 +128,9 @@ def test_retries_take_a_notes_replies_in_turn_until_one_is_sound(spark, extracts
 
 
 def test_a_later_attempt_calls_once_for_each_failed_note(spark, tmp_path):
-    notes, healthy = frame(spark, "clinical_notes", NOTES), calling_extractor(lambda: "{{}}".format, "m")
+    notes, healthy = frame(spark, "clinical_notes", NOTES), calling_extractor(
+        lambda: "{{}}".format, "m"
+    )
     assert abstract_notes(notes, stand_in("m"), str(tmp_path), "monday").failing_notes() == 2
     for extractor, attempt in ((stand_in("m"), 2), (healthy, 2), (healthy, 3), (healthy, 4)):
         batch = abstract_notes(notes, extractor, str(tmp_path), "monday", attempt=attempt)

@@ -40,7 +40,9 @@ def ago(days: int) -> date:
 
 
 def diagnoses(patients, start="2022-01-01", stop=None, code="I50.9"):
-    return [{"patient": patient, "code": code, "start": start, "stop": stop} for patient in patients]
+    return [
+        {"patient": patient, "code": code, "start": start, "stop": stop} for patient in patients
+    ]
 
 
 def drug(patient, start, code=BLOCKER):
@@ -66,7 +68,7 @@ def log_lines(*entries):
 
 def replies(*answers):
     return [
-        {"reply_id": n, "note_id": note_id, "model_used": "m", "reply_text": answer and json.dumps(answer)}
+        dict(reply_id=n, note_id=note_id, model_used="m", reply_text=answer and json.dumps(answer))
         for n, (note_id, answer) in enumerate(answers)
     ]
 
@@ -75,7 +77,9 @@ def test_providers_win_by_visits_then_day_then_name_and_share_ranks(rows_of):
     visits = [visit("1", "a", ago(365), "X"), visit("2", "a", ago(9), "X")]
     visits += [visit("3", "a", ago(0), "W")] * 3
     visits += [visit("4", "b", ago(2), "X"), visit("5", "b", ago(1), "Y")]
-    visits += [visit("6", "c", f"{ago(1)}T01:00:00", "Z"), visit("7", "c", f"{ago(1)}T23:00:00", "a")]
+    visits += [
+        visit("6", "c", f"{ago(1)}T01:00:00", "Z"), visit("7", "c", f"{ago(1)}T23:00:00", "a")
+    ]
     visits += [visit("8", "d", ago(366), "X"), visit("9", "d", ago(-1), "X")]
     tables = dict(conditions=diagnoses("abcd"), medications=[drug(p, ago(1)) for p in "abd"])
     assert rows_of(measures.provider_gap_scorecard, encounters=visits, **tables) == [
@@ -89,15 +93,21 @@ def test_providers_win_by_visits_then_day_then_name_and_share_ranks(rows_of):
 def test_centiles_of_the_wait_are_waits_that_occurred(rows_of):
     waits = dict(zip("abcdefghijk", [0, 10, 20, 30, 40, 50, 90, 91, 200, 300, -1], strict=True))
     drugs = [drug(p, date(2021, 7, 1) + timedelta(wait)) for p, wait in waits.items()]
-    conditions = diagnoses("abcdefghijklm", "2021-07-01") + diagnoses("m", "2021-06-30", "2021-07-01")
+    conditions = diagnoses("abcdefghijklm", "2021-07-01") + diagnoses(
+        "m", "2021-06-30", "2021-07-01"
+    )
     drugs += [drug("l", ago(-1)), drug("m", ago(0))]
     found = rows_of(measures.time_to_therapy, conditions=conditions, medications=drugs)
     assert found == [(HF, 12, 10, 7, 40, 200)]
 
 
 def test_a_lapse_is_announced_90_days_ahead_and_not_91(rows_of):
-    drugs = [drug(p, ago(days)) for p, days in zip("abcdee", [366, 365, 276, 275, 365, -5], strict=True)]
-    assert rows_of(measures.therapy_lapsing_soon, conditions=diagnoses("abcde"), medications=drugs) == [
+    drugs = [
+        drug(p, ago(days)) for p, days in zip("abcdee", [366, 365, 276, 275, 365, -5], strict=True)
+    ]
+    assert rows_of(
+        measures.therapy_lapsing_soon, conditions=diagnoses("abcde"), medications=drugs
+    ) == [
         (HF, "b", ago(365), ago(-1), 1),
         (HF, "c", ago(276), ago(-90), 90),
     ]
@@ -105,7 +115,9 @@ def test_a_lapse_is_announced_90_days_ahead_and_not_91(rows_of):
 
 def test_each_trial_lookback_includes_its_last_day(rows_of):
     drugs = [drug(p, ago(days)) for p, days in zip("abcde", [90, 91, 365, 730, 731], strict=True)]
-    labs = [reading("a", ago(181), "8"), reading("b", ago(730), "9"), reading("c", ago(0), "7.9999")]
+    labs = [
+        reading("a", ago(181), "8"), reading("b", ago(730), "9"), reading("c", ago(0), "7.9999")
+    ]
     tables = dict(conditions=diagnoses("abcde"), medications=drugs, observations=labs)
     assert sorted(rows_of(measures.lookback_sensitivity, **tables)) == [
         (HF, 90, 5, 1, 0, 4, 80.0),
@@ -198,13 +210,17 @@ def test_notes_confirm_uncoded_diagnoses_from_a_confidence_of_six_tenths(rows_of
         notes.uncoded_diagnoses,
         clinical_notes=[{"note_id": n, "patient_id": p} for n, p in enumerate("aaabcd")],
         model_replies=replies(*answers),
-        conditions=diagnoses("a", stop=str(AS_OF)) + diagnoses("ac", code="I50.22") + diagnoses("d"),
+        conditions=diagnoses(
+            "a", stop=str(AS_OF)
+        ) + diagnoses("ac", code="I50.22") + diagnoses("d"),
     ) == [("a", 2, 1, 1, None, None, "resolved"), ("c", 1, 0, 4, None, None, "related_code")]
 
 
 def test_quotes_are_plain_text_and_models_are_scored_by_them(rows_of):
     quotes = ["EF (35%)", "ef  (35%)\tTODAY", "EF .35%.", " \n", None]
-    answers = [(1, {"evidence_quote": q, "confidence_score": 0.6 - (q is None) / 100}) for q in quotes]
+    answers = [
+        (1, {"evidence_quote": q, "confidence_score": 0.6 - (q is None) / 100}) for q in quotes
+    ]
     tables = dict(
         clinical_notes=[{"note_id": 1, "clinical_note": "🙂 EF (35%)\ntoday, EF (35%)"}],
         model_replies=replies(*answers, (1, None), (1, "prose"), (1, "more prose")),
