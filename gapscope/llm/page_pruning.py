@@ -1,7 +1,9 @@
 """Removes a page's unimportant branches, given the importance of its nodes across its site."""
 
+import re
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping
+from itertools import takewhile
 
 from gapscope.llm.page_tree import HEADINGS, Block, Node, Page
 
@@ -13,7 +15,10 @@ _ATTENUATION = 0.9
 _UNKNOWN = (0, 1.0, 1.0)
 _MAX_LINK_SHARE = 0.6
 _BYLINE_CHARS = 60
+# More text than this beside a headline is the article, and not just its summary and byline.
+_SUMMARY_CHARS = 400
 _JUDGED_WHOLE = {"dl", "ol", "table", "ul"}
+_OWN_HEADER = re.compile("(?:article|entry|post|story).*header", re.IGNORECASE)
 
 
 def main_text(page: Page, importances: Importances, min_importance: float) -> str:
@@ -34,10 +39,16 @@ def main_text(page: Page, importances: Importances, min_importance: float) -> st
         is_fixture = importances.get(block.key, _UNKNOWN)[2] < floor
         return not is_fixture or content[block.node.number] < min_importance
 
-    kept = list(filter(is_kept, blocks))
-    inside = _below(page, [_main_branch(page, kept, core)])
-    chosen = (b for b in blocks if inside[b.node.number] and (b.element == "h1" or is_kept(b)))
-    return "\n\n".join(block.text for block in chosen)
+    branch = _main_branch(page, list(filter(is_kept, blocks)), core)
+    inside = _below(page, [branch])
+    # Articles may share a headline, but one outside every container may be the site's name.
+    keeps_headline = branch.parent is not None
+    return "\n\n".join(
+        block.text
+        for block in blocks
+        if inside[block.node.number]
+        if is_kept(block) or (keeps_headline and block.element == "h1")
+    )
 
 
 def _outside_side_parts(page: Page) -> list[Block]:
@@ -48,25 +59,29 @@ def _outside_side_parts(page: Page) -> list[Block]:
     """
     prose = _totals(page, page.blocks, map(_prose_chars, page.blocks))
     headlines = _totals(page, page.blocks, (block.element == "h1" for block in page.blocks))
-    wrappers = {
-        outer
-        for node in page.nodes
-        if node.tag.main and (node.tag.name != "article" or headlines[node.number])
-        for outer in _upwards(node)
-    }
+    mains = [node for node in page.nodes if node.tag.main]
+    wrappers = _above(
+        node for node in mains if node.tag.name != "article" or headlines[node.number]
+    )
+    around_sides = _above(node.parent for node in page.nodes if node.tag.side)
 
     def wraps_text(node: Node) -> bool:
-        share = prose[node.number] / max(prose[0], 1)
-        return node in wrappers or (headlines[node.number] and share > 0.5)
-
-    sides = [node for node in page.nodes if node.tag.side and not wraps_text(node)]
-    in_main = _below(page, [node for node in page.nodes if node.tag.main])
-    own_headers = {
-        node
-        for node in sides
-        if in_main[node.number] and "header" in node.tag.name + node.tag.label
-    }
-    aside, gone = _below(page, sides), _below(page, set(sides) - own_headers)
+        is_frame = node in around_sides and (node.tag.name == "form" or "side" in node.tag.label)
+        holds_most = 2 * prose[node.number] > prose[0] and not _is_header(node)
+        return node in wrappers or (holds_most and (is_frame or headlines[node.number] > 0))
+
+    # An article within the headlined article is a comment on it.
+    stories = [node for node in mains if node.tag.name == "article" and headlines[node.number]]
+    in_story, in_main = _below(page, stories), _below(page, mains)
+    sides = {node for node in page.nodes if node.tag.side and not wraps_text(node)}
+    sides |= {n for n in mains if n.tag.name == "article" and in_story[n.number]} - set(stories)
+
+    def is_own_header(node: Node) -> bool:
+        return (_is_header(node) and in_main[node.number]) or bool(
+            _OWN_HEADER.search(node.tag.label)
+        )
+
+    aside, gone = _below(page, sides), _below(page, [n for n in sides if not is_own_header(n)])
     return [b for b in page.blocks if not (gone if b.element in HEADINGS else aside)[b.node.number]]
 
 
@@ -137,10 +152,8 @@ def _pruned(
         weighed[node.parent.number] += composite[n] * chars[n]
 
     spine = set(_upwards(core))
-    parts = [
-        c for n in page.nodes if n.tag.name in _JUDGED_WHOLE and n not in spine for c in n.children
-    ]
-    spared = _below(page, parts)
+    wholes = [node for node in page.nodes if node.tag.name in _JUDGED_WHOLE and node not in spine]
+    spared = _below(page, [part for node in wholes for part in node.children])
     weak = [
         node
         for n, node in enumerate(page.nodes)
@@ -158,18 +171,22 @@ def _main_branch(page: Page, blocks: list[Block], core: Node) -> Node:
     start = max(headlines, key=lambda node: in_main[node.number], default=core)
     if in_main[start.number]:
         declared = [node for node in _upwards(start) if node.tag.main]
-        return next((n for n in declared if 3 * prose[n.number] >= prose[declared[-1].number]))
+        return next(n for n in declared if 3 * prose[n.number] >= prose[declared[-1].number])
 
-    def is_one_of_several(node: Node) -> bool:
-        named = node.parent and (node.tag.label or node.tag.name == "section")
-        return bool(named) and sum(
-            c.tag == node.tag and prose[c.number] > 0 for c in node.parent.children
-        ) > 1
+    enough = min(prose[0] / 3, _SUMMARY_CHARS) if headlines else prose[0] * 2 / 3
+    for node in _upwards(start):
+        is_named = node.parent and (node.tag.label or node.tag.name == "section")
+        alike = [
+            other for other in node.parent.children if other.tag == node.tag
+        ] if is_named else []
+        is_continued = sum(prose[other.number] > 0 for other in alike) > 1
+        if prose[node.number] >= enough and not is_continued:
+            break
+    return node
 
-    enough = prose[0] * (1 if headlines else 2) / 3
-    return next(
-        n for n in _upwards(start) if prose[n.number] >= enough and not is_one_of_several(n)
-    )
+
+def _is_header(node: Node) -> bool:
+    return "header" in node.tag.name + node.tag.label.lower()
 
 
 def _prose_chars(block: Block) -> int:
@@ -182,7 +199,15 @@ def _upwards(node: Node | None) -> Iterator[Node]:
         node = node.parent
 
 
-def _below(page: Page, tops: Sequence[Node] | set[Node]) -> list[bool]:
+def _above(nodes: Iterable[Node | None]) -> set[Node]:
+    """The nodes and all that contain them."""
+    found: set[Node] = set()
+    for node in nodes:
+        found.update(takewhile(lambda outer: outer not in found, _upwards(node)))
+    return found
+
+
+def _below(page: Page, tops: Collection[Node]) -> list[bool]:
     """Flags for the nodes in the branches of ``tops``."""
     flags = [False] * len(page.nodes)
     if tops:
@@ -193,7 +218,7 @@ def _below(page: Page, tops: Sequence[Node] | set[Node]) -> list[bool]:
     return flags
 
 
-def _totals(page: Page, blocks: list[Block], amounts: Iterator[int]) -> list[int]:
+def _totals(page: Page, blocks: list[Block], amounts: Iterable[int]) -> list[int]:
     """Per node, the sum of the amounts of the blocks in its branch."""
     totals = [0] * len(page.nodes)
     for block, amount in zip(blocks, amounts, strict=True):

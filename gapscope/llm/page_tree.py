@@ -159,7 +159,9 @@ class Page:
             return
 
         _, node, depth, unseen, linked = self._open[-1]
-        unseen = unseen or tag.unseen or (tag.side and not is_block)
+        # In a code listing, names such as "comment" are syntax colours.
+        is_inline_side = tag.side and not is_block and not self._open_names["pre"]
+        unseen = unseen or tag.unseen or is_inline_side
         if not unseen and (name in _LAYOUT or (is_block and (tag.label or tag.side))):
             node = self._add_node(tag, node)
         depth = len(self._open) if is_block else depth
@@ -207,7 +209,8 @@ def _parse_tag(markup: str) -> Tag:
     attributes = {key.lower(): "".join(value) for key, *value in found}
     names = " ".join([*attributes.get("class", "").split(), *attributes.get("id", "").split()])
     role = attributes.get("role", "").lower()
-    words = {word.lower() for word in _NAME_WORD.findall(names)} | {role}
+    # A heading's id tends to repeat its text, as in "related-work".
+    words = {role, *map(str.lower, _NAME_WORD.findall("" if name in HEADINGS else names))}
     return Tag(
         name=name,
         closes=markup.startswith("/"),

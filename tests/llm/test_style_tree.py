@@ -45,6 +45,12 @@ def alone(html):
             f"T\n\n{LONG}",
         ),
         (f"<section><h1>T</h1><p>{LONG}</section><section><p>k</section>", f"T\n\n{LONG}\n\nk"),
+        ("<article><h1>T</h1><p>k</p><article><p>a comment</article></article>", "T\n\nk"),
+        ("<div class=with-sidebar><p>kept</p><div class=sidebar>s</div></div>", "kept"),
+        ("<div class=post-header><h1>T</h1>by X</div><h2 id=related-work>k</h2>a", "T\n\nk\n\na"),
+        ("<pre>x <span class=comment># y</span></pre><p><span class=share>Share</span>", "x # y"),
+        (f"<div><h1>T</h1><p>{LONG * 5}</div><div><p>{LONG * 50}</div>", f"T\n\n{LONG * 5}"),
+        ("<nav>m</nav><div class=ad>no article here</div>", ""),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
     ids=lambda value: value[:30],
