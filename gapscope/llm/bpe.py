@@ -28,7 +28,8 @@ def encode(docs: DataFrame, ranks: Ranks, text: str = "text") -> DataFrame:
     """Add ``token_ids``, and ``token_offsets``: where each token starts in the text's UTF-8 bytes.
 
     The offsets tell which bytes any run of the ids decodes to. No token is special, and a null or
-    empty text has no tokens.
+    empty text has no tokens. Repeated rows each get their result, an empty table gives an empty
+    one, and a column named like a result is replaced.
     """
     tokens = "struct<token_ids: array<int>, token_offsets: array<int>>"
     return with_fields(docs, arrays.by_slice(_Encoder(ranks), text_of(text), tokens))

@@ -26,6 +26,8 @@ def fingerprint_documents(
     """Add ``sketch``, its text form ``fingerprint``, and the estimate ``n_shingles``.
 
     No row is shuffled. A text that is null or has no words has the empty sketch and fingerprint.
+    Repeated rows each get their result, an empty table gives an empty one, and a column named like
+    a result is replaced.
     """
     sketched = docs.withColumn("sketch", sketch_of(text, k, shingle_words))
     sketch = F.col("sketch")

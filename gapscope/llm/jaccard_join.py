@@ -53,7 +53,8 @@ def jaccard_groups(
     ``component_id`` is the smallest id that links lead to, and ``n_links`` the number of other rows
     linked directly, repeated rows included. A text that is null or has no words links with nothing.
     A row without an id links like any other, but names a component only if all its ids are null.
-    ``slice_sets`` sizes the tasks and has no effect on the result.
+    ``slice_sets`` sizes the tasks and has no effect on the result. Other columns are ignored, and
+    an empty table gives an empty one.
     """
     rows, linked = _linked_texts(docs, shingle_words, similarity, slice_sets, doc_id, text)
     return rows.join(linked, "digest", "left").select(
@@ -75,6 +76,7 @@ def drop_near_duplicates(
     """The rows without links, and of each component of ``jaccard_groups`` one with its smallest id.
 
     Ties are broken by content, so exactly one of repeated rows stays. Rows without words all stay.
+    All columns pass through, and an empty table gives an empty one.
     """
     _, linked = _linked_texts(docs, shingle_words, similarity, slice_sets, doc_id, text)
     group, rank = free_name(docs, "group"), free_name(docs, "rank")

@@ -93,7 +93,8 @@ def plan_mixture(
     A value without tokens gives up its weight to the others. One with too few is taken as far as
     ``max_epochs`` allows, and where targets conflict the last column prevails. Null is a value like
     any other, and a null or negative token count is 0. The draw depends on seed, id, token count
-    and cell only, so it is the same on any cluster, and repeated rows are drawn alike.
+    and cell only, so it is the same on any cluster, and repeated rows are drawn alike. An empty
+    table gives an empty one, and a column named like a result is replaced.
     """
     if token_fraction <= 0 or max_epochs <= 0 or not targets:
         raise ValueError("Mixing needs a target, a positive token fraction and positive epochs")

@@ -85,6 +85,8 @@ def find_personal_data(
 
     All base spans are there, even where two kinds overlap, and no added span overlaps them. A null
     or empty text has no spans. Equal texts have equal spans, and copies lend a pattern no support.
+    Repeated rows each get their result, an empty table gives an empty one, and a column named like
+    a result is replaced.
     """
     content = text_of(text)
     texts = docs.select(content.alias("text"))

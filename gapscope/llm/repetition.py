@@ -55,7 +55,8 @@ def apply_quality_rules(
     - ``kept``: it passes that, and keeps the limits on covered fraction and longest repeat.
 
     Every occurrence of a repeat counts, the first and overlapping ones too. A text that is null or
-    has no words measures 0 throughout and is not kept.
+    has no words measures 0 throughout and is not kept. Repeated rows each get their result, an
+    empty table gives an empty one, and a column named like a result is replaced.
     """
     measures = arrays.by_slice(partial(_measure, rules), text_of(text), _MEASURES)
     base_failed = (F.col("n_words") < rules.min_words) | (

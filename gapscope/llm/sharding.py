@@ -104,7 +104,8 @@ def assign_shards(
     """Add ``size`` (the text's UTF-8 bytes plus a separator), ``virtual_slot`` and ``shard``.
 
     No row is shuffled. A null text has size 1, a null id hashes like any other, and rows with the
-    same id and text always share a shard.
+    same id and text always share a shard. An empty table gives an empty one, and a column named
+    like a result is replaced.
     """
     slot = _slot(doc_id, text, len(slot_map.shards), slot_map.spread)
     shards = F.from_json(F.lit(str(list(slot_map.shards))), "array<int>")

@@ -49,7 +49,7 @@ def extract_main_text(
     theirs.
 
     Up to ``broadcast_nodes`` style tree nodes are broadcast. More are joined to the pages, with the
-    same result.
+    same result. An empty table gives an empty one, and a column named like a result is replaced.
     """
     site, source = _site(url), text_of(html)
     page = F.struct(site.alias("site"), source.alias("html"))

@@ -50,7 +50,9 @@ def remove_repeated_passages(
     Adds ``n_words``, ``n_removed``, ``kept_text`` (the other words, joined by one space) and
     ``removed_spans`` (in words, end exclusive). Windows are judged on the input, not on what is
     left. Rows that share an id take nothing from each other, and a row without an id neither loses
-    nor takes words. A null text, like any with fewer words than a window, loses none.
+    nor takes words. A null text, like any with fewer words than a window, loses none. Repeated rows
+    each get their result, an empty table gives an empty one, and a column named like a result is
+    replaced.
     """
     content, number = text_of(text), F.col(doc_id).cast("long")
     # The version tells apart rows that share an id.

@@ -82,7 +82,8 @@ def score_toxicity(
 
     The score is the chance of toxicity if both classes were equally common, and ``predicted`` is 1
     from ``threshold`` up. Both depend on the text alone. A null or empty text is scored as one
-    without any evidence.
+    without any evidence. Repeated rows each get their result, an empty table gives an empty one,
+    and a column named like a result is replaced.
     """
     tasks = F.struct(text_of(text).alias("text"), F.lit(-1).alias("fold"))
     judged = with_fields(docs, arrays.by_slice(_Scorer(model.counts), tasks, _LIKELIHOODS))
