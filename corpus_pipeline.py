@@ -1,7 +1,8 @@
 """Turns a folder's raw documents into a clean, mixed and tokenised training corpus.
 
 Each stage reads all that the one before it kept, from Parquet in the cluster's shared folder, so a
-lost executor costs part of one stage and no more.
+lost executor costs part of one stage and no more. Every stage reads whole texts, drops columns
+other than those of the documents table, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
