@@ -33,7 +33,7 @@ def test_fifty_shared_words_go_and_forty_nine_stay(spark):
     rows = [
         (1, " ".join(passage + passage)),
         (2, "start\n" + "\t ".join(passage) + " end"),
-        (3, " ".join(["start", *passage[:49], "end"])),
+        (3, " ".join(["other", *passage[:49], "end"])),
     ]
     result = remove_repeated_passages(table(spark, rows)).orderBy("doc_id").collect()
     assert [row.n_removed for row in result] == [0, 50, 0]
