@@ -2,10 +2,12 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gapscope.sources.filesystem import child
+from gapscope.sources.filesystem import child, remove_own
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -43,7 +45,19 @@ def written(rows: DataFrame, purpose: str, partition: str | None = None) -> Data
 
     Unlike a checkpoint, the result is read by column and has a true size for the join planner.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, purpose)
+    return _write(rows, scratch_folder(rows.sparkSession, purpose), partition)
+
+
+@contextmanager
+def written_for_now(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like ``written``, for a bulky result that nothing reads once the block has ended."""
+    folder = scratch_folder(rows.sparkSession, purpose)
+    try:
+        yield _write(rows, folder)
+    finally:
+        remove_own(rows.sparkSession, folder)
+
+
+def _write(rows: DataFrame, folder: str, partition: str | None = None) -> DataFrame:
     rows.write.parquet(folder, partitionBy=partition)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

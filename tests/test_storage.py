@@ -12,8 +12,9 @@ from pyspark.sql.types import StructType
 
 from gapscope.functions.frames import literal_table
 from gapscope.sources.database import Database, MissingTableError
+from gapscope.sources.filesystem import exists
 from gapscope.sources.keyed_table import KeyedTable
-from gapscope.sources.scratch import scratch_folder, shared_folder
+from gapscope.sources.scratch import scratch_folder, shared_folder, written_for_now
 from tests.extracts import write_csv
 
 MAY, JUNE = date(2024, 5, 31), date(2024, 6, 30)
@@ -144,6 +145,13 @@ def test_scratch_space_is_in_the_folder_that_the_session_names(spark, tmp_path):
     assert first.startswith(str(tmp_path)) and first != second
 
 
+def test_a_passing_result_is_gone_after_its_block(spark):
+    with written_for_now(spark.range(3), "numbers") as numbers:
+        assert numbers.count() == 3
+        files = numbers.inputFiles()
+    assert files and not any(exists(spark, path) for path in files)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
