@@ -5,36 +5,31 @@ No pair of documents is ever a row. Each step hands less to the next, and none c
 1. Equal texts collapse into one.
 2. Linked sets share several of their rarest tokens. A set that has too few of those in common with
    the whole corpus is done; only this prefix of it was shuffled.
-3. The others are indexed by prefix token and size band. Index lists with the same smallest member
-   form one block, so a group of near copies meets in a few blocks and not in one per token.
-4. A block too large for a task is cut into tiles, one per pair of its slices. ``set_join`` answers
-   a tile. A pair belongs to the list of its first common token, so it is counted once.
-5. A tile returns one spanning edge and one count per set, and the edges are joined into components.
+3. The others meet in tiles (``set_blocks``), where ``set_join`` skips most of the comparing.
+4. A tile returns one spanning edge and one count per set, and the edges are joined into components.
 """
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapscope.functions.frames import broadcast_if_small, columns_of, or_zero
 from gapscope.llm import arrays
 from gapscope.llm.columns import digest_of, free_name, look_up, text_of, with_fields
-from gapscope.llm.set_join import Threshold, Tile
+from gapscope.llm.set_blocks import all_links, components_of, spanning_links
+from gapscope.llm.set_join import Threshold
 from gapscope.llm.shingle_sets import ShingleSets
-from gapscope.operators.components import connected_components
-from gapscope.sources.scratch import written
+from gapscope.sources.scratch import written, written_for_now
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 SLICE_SETS = 512
 
-_SLICE_TOKENS = 2**19
 # Prefixes are longer than the least that is safe by one token in so many, to ask for more matches.
 _TOKENS_PER_EXTRA_MATCH = 25
 
@@ -56,7 +51,8 @@ def jaccard_groups(
     ``slice_sets`` sizes the tasks and has no effect on the result. Other columns are ignored, and
     an empty table gives an empty one.
     """
-    rows, linked = _linked_texts(docs, shingle_words, similarity, slice_sets, doc_id, text)
+    link = partial(all_links, slice_sets=slice_sets)
+    rows, linked = _linked_texts(docs.select(doc_id, text), shingle_words, similarity, link)
     return rows.join(linked, "digest", "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
@@ -75,10 +71,13 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows without links, and of each component of ``jaccard_groups`` one with its smallest id.
 
+    Links are not counted, so a huge group of near copies costs in proportion to its size.
+
     Ties are broken by content, so exactly one of repeated rows stays. Rows without words all stay.
     All columns pass through, and an empty table gives an empty one.
     """
-    _, linked = _linked_texts(docs, shingle_words, similarity, slice_sets, doc_id, text)
+    link = partial(spanning_links, slice_sets=slice_sets)
+    _, linked = _linked_texts(docs.select(doc_id, text), shingle_words, similarity, link)
     group, rank = free_name(docs, "group"), free_name(docs, "rank")
     digest = digest_of(text_of(text))
     marked = look_up(docs, digest, broadcast_if_small(linked, linked.count()), group)
@@ -90,13 +89,16 @@ def drop_near_duplicates(
 
 
 def _linked_texts(
-    docs: DataFrame, shingle_words: int, similarity: float, slice_sets: int, doc_id: str, text: str
+    ids_and_texts: DataFrame,
+    shingle_words: int,
+    similarity: float,
+    link: Callable[[DataFrame, Threshold], DataFrame],
 ) -> tuple[DataFrame, DataFrame]:
     """Every row's text ``digest`` and set ``size``, and the verdict on each linked digest."""
     if not 0 < similarity <= 1 or shingle_words < 1:
         raise ValueError("The similarity must be in (0, 1], and a shingle needs a word")
     threshold = Threshold(*Fraction(similarity).limit_denominator(10_000).as_integer_ratio())
-    texts = docs.select(F.col(doc_id).alias("doc_id"), text_of(text).alias("text"))
+    texts = ids_and_texts.toDF("doc_id", "text").withColumn("text", text_of("text"))
     shingle_sets = ShingleSets(texts, shingle_words)
     texts = texts.withColumns({"digest": digest_of(F.col("text")), "mark": F.xxhash64("text")})
 
@@ -105,20 +107,17 @@ def _linked_texts(
         F.col("text"),
         "struct<size: long, spare: long, prefix: array<long>>",
     )
-    rows = written(with_fields(texts, prefixes).drop("text"), "prefixes")
-    distinct = written(_distinct_texts(rows), "texts")
+    with written_for_now(with_fields(texts, prefixes).drop("text"), "prefixes") as described:
+        distinct = written(_distinct_texts(described), "texts")
+        rows = written(described.select("doc_id", "digest", "size"), "rows")
 
     hopeful = distinct.where("hopeful").select("digest", "first_id", "set_id", "size", "copies")
     chosen = texts.join(broadcast_if_small(hopeful, hopeful.count()), "digest")
     tokens = arrays.by_slice(shingle_sets, F.col("text"), "array<long>").alias("tokens")
     chosen = chosen.where(F.col("doc_id").eqNullSafe(F.col("first_id")))
-    sets = written(chosen.select("set_id", "size", "copies", tokens), "sets")
-
-    tiles = _tiles(_blocks(sets, threshold), slice_sets).join(sets.dropDuplicates(), "set_id")
-    tiles = tiles.repartition("tile").sortWithinPartitions("tile", "leader", "size", "set_id")
-    answer = partial(_join_tiles, threshold)
-    answers = written(tiles.mapInArrow(answer, "set_id long, root long, links long"), "links")
-    return rows.select("doc_id", "digest", "size"), written(_verdicts(distinct, answers), "groups")
+    with written_for_now(chosen.select("set_id", "size", "copies", tokens), "sets") as sets:
+        answers = link(sets, threshold)
+    return rows, written(_verdicts(distinct, answers), "groups")
 
 
 def _prefixes(shingle_sets: ShingleSets, threshold: Threshold, texts: pa.Array) -> pa.Array:
@@ -156,102 +155,9 @@ def _distinct_texts(rows: DataFrame) -> DataFrame:
     )
 
 
-def _blocks(sets: DataFrame, threshold: Threshold) -> DataFrame:
-    """The sets of each block, named by its ``leader``, and the prefix positions that lead there."""
-    above, below = threshold
-    size = F.col("size")
-
-    def band(of: Column) -> Column:
-        """Bands are so wide that linked sets lie in one band or in two adjacent ones."""
-        return F.floor(F.log(of) / (math.log(below / above) + 1e-9))
-
-    def may_link(other_size: Column) -> Column:
-        return (size - F.col("position")) * (above + below) >= above * (size + other_size)
-
-    smallest = F.floor((above * size + below - 1) / below)
-    prefix = F.posexplode(F.slice("tokens", F.lit(1), (size - smallest + 1).cast("int")))
-    entries = sets.select("set_id", "size", prefix.alias("position", "token"))
-    index = entries.where(may_link(size)).groupBy("token", band(size).alias("band"))
-    leaders = written(index.agg(F.min(F.struct("size", "set_id")).alias("leader")), "leaders")
-
-    bands = F.explode(F.array_distinct(F.array(band(size), band(smallest))))
-    met = entries.withColumn("band", bands).join(leaders, ["token", "band"])
-    followers = met.where(
-        (F.struct("size", "set_id") > F.col("leader")) & may_link(F.col("leader.size"))
-    )
-    followers = followers.groupBy("leader", "set_id", "size")
-    followers = written(followers.agg(F.collect_set("position").alias("positions")), "blocks")
-    heads = followers.select("leader").distinct().select("leader", "leader.*")
-    return followers.unionByName(heads, allowMissingColumns=True).withColumns(
-        {"indexed": band(size) == band(F.col("leader.size")), "leader": F.col("leader.set_id")}
-    )
-
-
-def _tiles(blocks: DataFrame, slice_sets: int) -> DataFrame:
-    """Each set of a block once per ``tile`` that pairs its ``slice`` with a slice of the block."""
-    slices = F.ceil(F.greatest(F.count("*") / slice_sets, F.sum("size") / _SLICE_TOKENS))
-    sliced = blocks.join(
-        written(blocks.groupBy("leader").agg(slices.alias("n")), "slices"), "leader"
-    )
-    own = F.pmod(F.xxhash64("set_id"), F.col("n"))
-    paired = sliced.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
-    # Tiles of one block never share a key, and those of two blocks are told apart by their leaders.
-    pair = F.least(own, "other") * F.col("n") + F.greatest(own, "other")
-    return paired.select(
-        F.xxhash64("leader").bitwiseXOR(pair).alias("tile"),
-        F.signum(own - F.col("other")).cast("byte").alias("side"),
-        *("leader", "set_id", "indexed", "positions"),
-    )
-
-
-def _join_tiles(
-    threshold: Threshold, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """For each set with links in a tile: how many rows it links with there, and its root."""
-    for rows in arrays.whole_groups(batches, "tile"):
-        tokens, bounds = arrays.flat_lists(rows["tokens"])
-        positions, position_bounds = arrays.flat_lists(rows["positions"])
-        tokens, positions = tokens.to_numpy(), np.split(positions.to_numpy(), position_bounds[1:-1])
-        set_ids, copies, sides, indexed = (
-            rows[name].to_numpy(zero_copy_only=False)
-            for name in ("set_id", "copies", "side", "indexed")
-        )
-        roots, links = set_ids.copy(), np.zeros(len(rows), np.int64)
-        starts = np.flatnonzero(arrays.firsts(rows["tile"].to_numpy(), rows["leader"].to_numpy()))
-        for start, end in zip(starts, [*starts[1:], len(rows)], strict=True):
-            own, at = slice(start, end), bounds[start : end + 1]
-            tile = Tile(tokens[at[0] : at[-1]], at - at[0], indexed[own], threshold)
-            roots[own], links[own] = _answer(
-                tile, positions[own], set_ids[own], copies[own], sides[own]
-            )
-        yield pa.record_batch({"set_id": set_ids, "root": roots, "links": links}).filter(links > 0)
-
-
-def _answer(
-    tile: Tile, positions: list[
-        np.ndarray
-    ], set_ids: np.ndarray, copies: np.ndarray, sides: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each set's smallest connected id in the tile, and its number of linked rows.
-
-    Sides are -1 and 1 in a tile of two slices, which pairs only across, and 0 in a tile of one.
-    """
-    sorted_ids, labels = np.unique(set_ids, return_inverse=True)
-    links = np.zeros(len(set_ids), np.int64)
-    for probe, own in enumerate(positions):
-        if len(own) and len(partners := tile.partners(probe, own, sides == -sides[probe])):
-            links[probe] += copies[partners].sum()
-            links[partners] += copies[probe]
-            merging = np.zeros(len(labels), bool)
-            merging[labels[partners]] = merging[labels[probe]] = True
-            labels[merging[labels]] = merging.argmax()
-    return sorted_ids[labels], links
-
-
 def _verdicts(distinct: DataFrame, answers: DataFrame) -> DataFrame:
     """For each linked text: ``component_id``, ``n_links``, and whether it ``leads`` its group."""
-    edges = answers.select(F.col("set_id").alias("a"), F.col("root").alias("b"))
-    components = connected_components(edges).toDF("set_id", "component")
+    components = components_of(answers)
     links = answers.groupBy("set_id").agg(F.sum("links").alias("links"))
     texts = distinct.join(components, "set_id", "left").join(links, "set_id", "left").select(
         F.coalesce("component", "set_id").alias("component"),

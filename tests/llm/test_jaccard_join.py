@@ -7,6 +7,7 @@ import pytest
 
 from gapscope.llm.arrays import bounds_of
 from gapscope.llm.jaccard_join import drop_near_duplicates, jaccard_groups
+from gapscope.llm.set_blocks import components_of, spanning_links
 from gapscope.llm.set_join import Threshold, Tile
 from tests.llm.corpora import ODD_TEXTS, edited, in_any_order, prose, table, words
 
@@ -77,6 +78,21 @@ def test_one_row_of_each_group_stays(spark):
     assert sum((row.text or "").startswith(original) for row in kept) == 1
 
 
+@pytest.mark.parametrize("slice_sets", [2, 512])
+def test_dropping_finds_the_same_groups_without_counting_links(spark, slice_sets):
+    rows = list(enumerate(text for _, text in families(6)))
+    kept = drop_near_duplicates(table(spark, rows), slice_sets=slice_sets).collect()
+    assert sorted(row.doc_id for row in kept) == sorted({g[2] for g in brute_force(rows, 5, 0.8)})
+
+
+def test_a_large_group_is_not_compared_with_itself(spark):
+    sets = [(n, 50, 1, [*range(49), 100 + n]) for n in range(600)]
+    sets = table(spark, sets, "set_id long, size long, copies long, tokens array<long>")
+    answers = spanning_links(sets, Threshold(4, 5), slice_sets=20)
+    assert answers.count() <= 3 * 600
+    assert components_of(answers).groupBy("component").count().first()["count"] == 600
+
+
 def test_similar_sets_are_answered_from_their_differences(monkeypatch):
     sets = [np.array([*range(100), 100 + n]) for n in range(30)]
     bounds = bounds_of(np.full(30, 101))
