@@ -90,17 +90,13 @@ def find_personal_data(
     """
     content = text_of(text)
     texts = docs.select(content.alias("text"))
-    found = arrays.by_slice(
-        partial(_mentions, dict(settings.seed_labels)), F.col("text"), _MENTIONS
-    )
-    mentions = written(
-        texts.select(digest_of(F.col("text")).alias("digest"), F.inline(found)), "mentions"
-    )
+    scan = partial(_mentions, dict(settings.seed_labels))
+    found = F.inline(arrays.by_slice(scan, F.col("text"), _MENTIONS))
+    keyed = texts.withColumn("digest", digest_of(F.col("text")))
+    mentions = written(keyed.select("digest", found), "mentions")
 
-    trusted = _bootstrap(texts, mentions, settings).select(
-        "instance", F.lit(DISCOVERED).alias("as")
-    )
-    marked = mentions.join(trusted, "instance").withColumn("kind", F.coalesce("kind", "as"))
+    trusted = _bootstrap(texts, mentions, settings)
+    marked = mentions.join(trusted, "instance").fillna({"kind": DISCOVERED})
     spans = F.sort_array(F.collect_set(F.struct("start", "end", "kind"))).alias("spans")
     per_text = written(marked.groupBy("digest").agg(spans), "spans")
 
@@ -122,6 +118,15 @@ def redact(docs: DataFrame, spans: str = "spans", text: str = "text") -> DataFra
     return docs.withColumn(text, F.coalesce(arrays.by_slice(_redact, task, "string"), text))
 
 
+def spans_of_kinds(spans: Column, kinds: tuple[str, ...]) -> Column:
+    """The spans of the kinds, one kind after the other."""
+
+    def of_kind(kind: str) -> Column:
+        return F.filter(spans, lambda span: span["kind"] == kind)
+
+    return F.concat(*map(of_kind, kinds))
+
+
 def _bootstrap(texts: DataFrame, mentions: DataFrame, settings: Bootstrap) -> DataFrame:
     """The trusted identifiers: each ``instance`` with its ``trust``."""
     seeds = mentions.where(F.isnotnull("kind")).select("instance", *named(trust=1.0)).distinct()
@@ -238,12 +243,3 @@ def _redact(tasks: pa.Array) -> pa.Array:
         return "".join(pieces) + text[at:]
 
     return pa.array([task["text"] and redacted(**task) for task in tasks.to_pylist()], pa.string())
-
-
-def spans_of_kinds(spans: Column, kinds: tuple[str, ...]) -> Column:
-    """The spans of the kinds, one kind after the other."""
-    return F.concat(*[F.filter(spans, partial(_has_kind, kind)) for kind in kinds])
-
-
-def _has_kind(kind: str, span: Column) -> Column:
-    return span["kind"] == kind
