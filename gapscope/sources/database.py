@@ -1,5 +1,6 @@
 """A catalog database whose tables the jobs replace and read."""
 
+import json
 import re
 import uuid
 from collections.abc import Sequence
@@ -86,20 +87,22 @@ class Database:
     def draft(self, table: str, rows: DataFrame, in_parts: bool = False) -> Draft:
         """Write a table's next version. ``in_parts`` makes the rows part 0 of a table of parts."""
         replaceable(self.spark, self._folder(table), own=_COPIES)
-        version = self.version(table) + 1
+        if self._entry(table).get("type", "EXTERNAL") != "EXTERNAL":
+            raise FileExistsError(f"{self.qualified(table)} exists and was not made by these jobs")
+        version = self._catch_up(table) + 1
         folder, schema = self._copy(table, version), rows.schema.toNullable()
         if in_parts:
-            no_rows(self.spark, schema.add(PART_COLUMN, IntegerType())).write.parquet(
-                folder, "overwrite", partitionBy=PART_COLUMN
-            )
+            schema = schema.add(PART_COLUMN, IntegerType())
+            no_parts = no_rows(self.spark, schema).write.option("partitionOverwriteMode", "static")
+            no_parts.parquet(folder, "overwrite", partitionBy=PART_COLUMN)
         rows.write.parquet(child(folder, f"{PART_COLUMN}=0") if in_parts else folder, "overwrite")
         return Draft(table, version, folder, self.spark.read.schema(schema).parquet(folder))
 
     def publish(self, *drafts: Draft) -> None:
         """Point the tables at their drafts. No row is moved, so this takes moments."""
         for draft in drafts:
-            self._register(draft.table, draft.folder, draft.rows.schema)
             mark(self.spark, child(draft.folder, f"{_VERSION_MARK}{draft.version}"))
+            self._register(draft.table, draft.folder, draft.rows.schema)
 
     def version(self, table: str) -> int:
         """How often the table has been published."""
@@ -110,8 +113,7 @@ class Database:
 
     def replace_part(self, table: str, number: int, rows: DataFrame) -> None:
         """Store ``rows`` as one numbered part of a table of parts, without touching the others."""
-        self.read(table)
-        part = child(self._copy(table, self.version(table)), f"{PART_COLUMN}={number}")
+        part = child(self._copy(table, self._catch_up(table)), f"{PART_COLUMN}={number}")
         rows.write.parquet(part, "overwrite")
         self.spark.catalog.recoverPartitions(self.qualified(table))
 
@@ -138,13 +140,11 @@ class Database:
 
     def read(self, table: str) -> DataFrame:
         """A table's last complete rows, with its column names in lower case."""
-        qualified, version = self.qualified(table), self.version(table)
+        self._catch_up(table)
+        qualified = self.qualified(table)
         if self.spark.catalog.tableExists(qualified):
             self.spark.catalog.refreshTable(qualified)
             rows = self.spark.table(qualified)
-        elif version:
-            rows = self.spark.read.parquet(folder := self._copy(table, version))
-            self._register(table, folder, rows.schema)
         elif exists(self.spark, child(self._folder(table), SUCCESS)):
             rows = self.spark.read.parquet(self._folder(table))
         else:
@@ -159,6 +159,22 @@ class Database:
         """The name by which any session's SQL reaches a table or lasting view."""
         return f"{self.name}.{relation}"
 
+    def _entry(self, table: str) -> dict:
+        """What the catalog says of a table; nothing if it does not know it."""
+        qualified = self.qualified(table)
+        if not self.spark.catalog.tableExists(qualified):
+            return {}
+        (description,) = self.spark.sql(f"DESCRIBE EXTENDED {qualified} AS JSON").collect()
+        return json.loads(description[0])
+
+    def _catch_up(self, table: str) -> int:
+        """The published version, to which a catalog that is new or was left behind is pointed."""
+        if version := self.version(table):
+            folder, known = self._copy(table, version), self._entry(table).get("location", "")
+            if known.rpartition("/")[2] != folder.rpartition("/")[2]:
+                self._register(table, folder, self.spark.read.parquet(folder).schema)
+        return version
+
     def _register(self, table: str, folder: str, schema: StructType) -> None:
         """Point the catalog at a folder: in one step, unless the table's layout changes."""
         qualified, in_parts = self.qualified(table), PART_COLUMN in schema.names

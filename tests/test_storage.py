@@ -66,6 +66,21 @@ def test_a_table_that_was_never_finished_or_published_is_missing(spark, database
             database.read(table)
 
 
+def test_a_catalog_that_missed_a_publication_catches_up(spark, database):
+    database.replace("numbers", spark.range(1))
+    Database(spark, f"{database.name}_other", database.location).replace("numbers", spark.range(2))
+    fail_midway(database, "numbers")
+    assert spark.table(database.qualified("numbers")).count() == 2
+
+
+def test_a_table_that_the_catalog_manages_is_never_replaced(spark, database):
+    database.create()
+    spark.range(3).write.saveAsTable(database.qualified("theirs"))
+    with pytest.raises(FileExistsError):
+        database.replace("theirs", spark.range(1).toDF("other"))
+    assert database.read("theirs").count() == 3
+
+
 def test_a_folder_that_is_not_a_table_is_never_replaced(spark, database):
     precious = Path(write_csv(Path(database.location) / "patients" / "letters.csv", [["keep"]]))
     with pytest.raises(FileExistsError):
