@@ -71,9 +71,8 @@ def verdict_patterns(verdicts: DataFrame) -> DataFrame:
 
 def _diagnoses(raw: DataFrame, configured: Measure, as_of: date) -> DataFrame:
     dotted = trimmed_upper("code")
-    listed = {
-        *FULL_GDMT.diagnosis_codes, *HEART_FAILURE.diagnosis_codes, *configured.diagnosis_codes
-    }
+    measures = (FULL_GDMT, HEART_FAILURE, configured)
+    listed = {code for measure in measures for code in measure.diagnosis_codes}
     is_active = is_open(readable_day(F.col("stop")), as_of)
     records = raw.where(undotted(dotted).isin(sorted(listed))).withColumns(
         {

@@ -144,25 +144,19 @@ def gap_closure_funnel(
     open_diagnoses = lenient.conditions.where(
         F.col("icd10_code").isin(measure.diagnosis_codes) & F.col("is_active")
     )
-    diagnosed = [
-        _begun_by(
-            F.col("onset_date"), day
-        ).alias(f"{tense}_diagnosed") for tense, day in days.items()
-    ]
+    onset = F.col("onset_date")
+    diagnosed = {f"{tense}_diagnosed": _begun_by(onset, day) for tense, day in days.items()}
     drugs = lenient.medications.where(
         F.isnotnull("patient_id") & F.col("rxnorm_code").isin(measure.drug_codes)
     ).select("patient_id", "start_date", *class_membership(measure))
-    started = {
-        f"{tense}_{flag}": F.col(flag) & days_since("start_date", day).between(
-            0, measure.lookback_days
-        )
-        for tense, day in days.items()
-        for flag in CLASS_FLAGS
-    }
+    started = {}
+    for tense, day in days.items():
+        in_lookback = days_since("start_date", day).between(0, measure.lookback_days)
+        started |= {f"{tense}_{flag}": F.col(flag) & in_lookback for flag in CLASS_FLAGS}
     visits = recent_visits(lenient.encounters, after, measure.lookback_days)
     status = combine(
         ["patient_id"],
-        open_diagnoses.select("patient_id", *diagnosed),
+        open_diagnoses.select("patient_id", *named(**diagnosed)),
         drugs.select("patient_id", *named(**started)),
         visits.select("patient_id", (F.col("encounter_date") <= after).alias("is_seen")),
     )

@@ -42,18 +42,15 @@ def replay_quarantine(
         return value
 
     def replay(table: str) -> tuple[str, int, int]:
-        columns, held = staged[table].columns, database.read(quarantine_name(table))
+        quarantine = quarantine_name(table)
+        columns, held = staged[table].columns, database.read(quarantine)
         repaired = held.withColumn("_original", F.struct(held.columns)).withColumns(
             {cell: corrected(cell) for cell in RAW_LAYOUTS[table].dates}
         )
         released = stage(Records.of(**{table: repaired}), as_of)[table].select(columns)
-        database.replace_part(
-            staged_name(table), database.version(quarantine_name(table)), released
-        )
+        database.replace_part(staged_name(table), database.version(quarantine), released)
         unreadable = repaired.where(~has_readable_dates(table)).select("_original.*")
-        total, remaining = held.count(), database.replace(
-            quarantine_name(table), unreadable
-        ).count()
+        total, remaining = held.count(), database.replace(quarantine, unreadable).count()
         logger.info("%s: %d rows released, %d remain", table, total - remaining, remaining)
         return table, total - remaining, remaining
 

@@ -144,10 +144,9 @@ def expose_views(raw: Records, as_of: date, database: Database) -> None:
     database.create()
     names = {"day": f"DATE '{as_of.isoformat()}'"}
     for table in CLINICAL_TABLES:
-        rows = raw[table]
-        source = f"{raw.database}.{table}" if raw.database else database.expose(
-            f"raw_{table}", rows
-        )
+        rows, source = raw[table], f"{raw.database}.{table}"
+        if not raw.database:
+            source = database.expose(f"raw_{table}", rows)
         names[table] = _accepted_rows(source, table)
     for view, text in VIEWS.items():
         names[view] = database.qualified(view) if raw.database else f"{database.name}_{view}"

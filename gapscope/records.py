@@ -37,8 +37,7 @@ class Records:
     """The clinical tables at one level of cleaning: raw, staged or leniently staged.
 
     A table is built when it is first asked for, so a job needs only the tables that it uses.
-    ``database`` names the catalog database that holds the tables under their own names, if one
-    does.
+    ``database`` is the catalog database, if any, that holds the tables under their own names.
     """
 
     def __init__(self, build: Callable[[str], DataFrame], database: str | None = None):

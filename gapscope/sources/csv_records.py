@@ -73,10 +73,8 @@ def read_csv_records(spark: SparkSession, path: str) -> CsvRecords:
     records = pieces.where("is_whole").select("position", "text")
     if any(quoted for quoted, _ in beginnings.values()):
         in_order = F.sort_array(F.collect_list(F.struct("offset", "text")))["text"]
-        crossing = pieces.where("NOT is_whole").groupBy("position").agg(
-            F.array_join(in_order, "\n")
-        )
-        records = records.union(crossing)
+        crossing = pieces.where("NOT is_whole").groupBy("position")
+        records = records.union(crossing.agg(F.array_join(in_order, "\n")))
     text = F.col("text")
     record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     return CsvRecords(header, records.select("position", record.alias("record")))
@@ -87,9 +85,8 @@ def _follow_splits(summaries: list[dict]) -> tuple[list[str], dict[Split, tuple[
 
     def in_file_order(split: dict) -> tuple:
         parts = re.split(r"([0-9]+)", split["file"])
-        return [
-            int(part) if n % 2 else part for n, part in enumerate(parts)
-        ], parts, split["offset"]
+        numbered = [int(part) if n % 2 else part for n, part in enumerate(parts)]
+        return numbered, split["file"], split["offset"]
 
     header, beginnings, count = None, {}, 0
     for file, splits in groupby(sorted(summaries, key=in_file_order), itemgetter("file")):
@@ -161,9 +158,8 @@ class _Lines:
         with_quote = _flags(pc.match_substring(texts, '"'))
         quoting = texts.filter(with_quote)
         reopened = pc.binary_join_element_wise(b'"', quoting, b"")
-        self._from_outside, self._from_inside = np.zeros(len(texts), bool), np.ones(
-            len(texts), bool
-        )
+        self._from_outside = np.zeros(len(texts), bool)
+        self._from_inside = np.ones(len(texts), bool)
         self._from_outside[with_quote] = _flags(pc.match_substring_regex(quoting, _LEAVES_OPEN))
         self._from_inside[with_quote] = _flags(pc.match_substring_regex(reopened, _LEAVES_OPEN))
         self._is_blank = _flags(pc.equal(texts, b"")) | _flags(pc.equal(texts, b"\r"))

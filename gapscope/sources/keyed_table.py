@@ -81,9 +81,8 @@ class KeyedTable:
         newest = F.max_by(F.struct(*values, "_deleted", "_version"), "_version").alias("row")
         later = self._scan(folders[:-1])
         latest = later.groupBy(*self.keys).agg(newest).select(*self.keys, "row.*")
-        return self._scan(folders[-1:]).join(
-            later, list(self.keys), "left_anti"
-        ).unionByName(latest)
+        unchanged = self._scan(folders[-1:]).join(later, list(self.keys), "left_anti")
+        return unchanged.unionByName(latest)
 
     def _commit(self, rows: DataFrame, kind: str) -> None:
         version = max((folder.version for folder in self._folders()), default=0) + 1

@@ -1,5 +1,7 @@
 """A large fixed table of keys, stored so that a small micro-batch reads little of it."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from gapscope.functions.tasks import task_slots
 from gapscope.sources.filesystem import SUCCESS, child, exists, names_in
 from gapscope.sources.scratch import checkpointed
 
-_PREFIX = "members-in-"
+_PREFIX = "members-"
 # Up to so many ids are handed to the Parquet reader, which then skips within the sorted files.
 _PUSHED_IDS = 100
 
@@ -22,18 +24,18 @@ class Members:
     def __init__(self, keys: DataFrame, folder: str):
         spark = keys.sparkSession
         finished = [
-            int(name.removeprefix(_PREFIX))
+            name
             for name in names_in(spark, folder)
             if name.startswith(_PREFIX) and exists(spark, child(folder, name, SUCCESS))
         ]
-        buckets = finished[0] if finished else task_slots(spark)
-        path = child(folder, f"{_PREFIX}{buckets}")
+        name = finished[0] if finished else f"{_PREFIX}{uuid.uuid4().hex}-in-{task_slots(spark)}"
+        path, buckets = child(folder, name), int(name.rpartition("-")[2])
         self._bucket = F.pmod(F.xxhash64("patient_id"), F.lit(buckets)).cast("int")
         bucketed = keys.withColumn("bucket", self._bucket)
         if not finished:
             laid_out = bucketed.repartition("bucket").sortWithinPartitions("bucket", "patient_id")
             writer = laid_out.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            writer.option("partitionOverwriteMode", "static").parquet(path, "overwrite", "bucket")
+            writer.parquet(path, partitionBy="bucket")
         self._stored = spark.read.schema(bucketed.schema).parquet(path)
 
     def among(self, batch: DataFrame) -> DataFrame:

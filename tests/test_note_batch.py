@@ -128,9 +128,8 @@ def test_retries_take_a_notes_replies_in_turn_until_one_is_sound(spark, extracts
 
 
 def test_a_later_attempt_calls_once_for_each_failed_note(spark, tmp_path):
-    notes, healthy = frame(spark, "clinical_notes", NOTES), calling_extractor(
-        lambda: "{{}}".format, "m"
-    )
+    notes = frame(spark, "clinical_notes", NOTES)
+    healthy = calling_extractor(lambda: lambda request: "{}", "m")
     assert abstract_notes(notes, stand_in("m"), str(tmp_path), "monday").failing_notes() == 2
     for extractor, attempt in ((stand_in("m"), 2), (healthy, 2), (healthy, 3), (healthy, 4)):
         batch = abstract_notes(notes, extractor, str(tmp_path), "monday", attempt=attempt)

@@ -49,9 +49,8 @@ def test_another_session_reads_from_the_views_what_the_operators_give(
 
 
 def test_views_cost_no_job_and_follow_a_reload(spark, extracts, database):
-    source, tracker = loaded(
-        spark, records(spark, **SMALL_CLINIC)
-    ), spark.sparkContext.statusTracker()
+    source = loaded(spark, records(spark, **SMALL_CLINIC))
+    tracker = spark.sparkContext.statusTracker()
     jobs_before = set(tracker.getJobIdsForGroup())
     expose_views(source.records(), AS_OF, database)
     expose_views(read_records(spark, extracts["odd"]), AS_OF, database)

@@ -93,9 +93,8 @@ def test_providers_win_by_visits_then_day_then_name_and_share_ranks(rows_of):
 def test_centiles_of_the_wait_are_waits_that_occurred(rows_of):
     waits = dict(zip("abcdefghijk", [0, 10, 20, 30, 40, 50, 90, 91, 200, 300, -1], strict=True))
     drugs = [drug(p, date(2021, 7, 1) + timedelta(wait)) for p, wait in waits.items()]
-    conditions = diagnoses("abcdefghijklm", "2021-07-01") + diagnoses(
-        "m", "2021-06-30", "2021-07-01"
-    )
+    conditions = diagnoses("abcdefghijklm", "2021-07-01")
+    conditions += diagnoses("m", "2021-06-30", "2021-07-01")
     drugs += [drug("l", ago(-1)), drug("m", ago(0))]
     found = rows_of(measures.time_to_therapy, conditions=conditions, medications=drugs)
     assert found == [(HF, 12, 10, 7, 40, 200)]
@@ -206,13 +205,12 @@ def test_notes_confirm_uncoded_diagnoses_from_a_confidence_of_six_tenths(rows_of
 
     answers = [(0, says(True, 0.6)), (0, None), (1, says(True, 1)), (2, says(False, 1))]
     answers += [(3, says(True, 1)), (3, says(True, 0.59)), (4, says(True, 1)), (5, says(True, 1))]
+    coded = diagnoses("a", stop=str(AS_OF)) + diagnoses("ac", code="I50.22")
     assert rows_of(
         notes.uncoded_diagnoses,
         clinical_notes=[{"note_id": n, "patient_id": p} for n, p in enumerate("aaabcd")],
         model_replies=replies(*answers),
-        conditions=diagnoses(
-            "a", stop=str(AS_OF)
-        ) + diagnoses("ac", code="I50.22") + diagnoses("d"),
+        conditions=coded + diagnoses("d"),
     ) == [("a", 2, 1, 1, None, None, "resolved"), ("c", 1, 0, 4, None, None, "related_code")]
 
 
