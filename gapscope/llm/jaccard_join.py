@@ -100,24 +100,24 @@ def _linked_texts(
     threshold = Threshold(*Fraction(similarity).limit_denominator(10_000).as_integer_ratio())
     texts = ids_and_texts.toDF("doc_id", "text").withColumn("text", text_of("text"))
     shingle_sets = ShingleSets(texts, shingle_words)
-    texts = texts.withColumns({"digest": digest_of(F.col("text")), "mark": F.xxhash64("text")})
+    texts = texts.withColumn("digest", digest_of(F.col("text")))
 
     prefixes = arrays.by_slice(
         partial(_prefixes, shingle_sets, threshold),
         F.col("text"),
         "struct<size: long, spare: long, prefix: array<long>>",
     )
-    with written_for_now(with_fields(texts, prefixes).drop("text"), "prefixes") as described:
-        distinct = written(_distinct_texts(described), "texts")
+    numbered = with_fields(texts, prefixes).withColumn("row", F.monotonically_increasing_id())
+    with written_for_now(numbered.drop("text"), "prefixes") as described:
+        hopeful = written(_hopeful_texts(described), "texts")
         rows = written(described.select("doc_id", "digest", "size"), "rows")
 
-    hopeful = distinct.where("hopeful").select("digest", "first_id", "set_id", "size", "copies")
     chosen = texts.join(broadcast_if_small(hopeful, hopeful.count()), "digest")
     tokens = arrays.by_slice(shingle_sets, F.col("text"), "array<long>").alias("tokens")
     chosen = chosen.where(F.col("doc_id").eqNullSafe(F.col("first_id")))
     with written_for_now(chosen.select("set_id", "size", "copies", tokens), "sets") as sets:
         answers = link(sets, threshold)
-    return rows, written(_verdicts(distinct, answers), "groups")
+    return rows, written(_verdicts(hopeful, answers), "groups")
 
 
 def _prefixes(shingle_sets: ShingleSets, threshold: Threshold, texts: pa.Array) -> pa.Array:
@@ -137,29 +137,25 @@ def _prefixes(shingle_sets: ShingleSets, threshold: Threshold, texts: pa.Array)
     return arrays.records(size=sizes, spare=lengths - matches, prefix=prefix)
 
 
-def _distinct_texts(rows: DataFrame) -> DataFrame:
-    """The texts that have copies, or that are ``hopeful`` of a link with another text."""
-    holders = rows.select("mark", F.explode("prefix").alias("token")).groupBy("token")
-    ends = holders.agg(F.min("mark").alias("mark"), F.max("mark").alias("last"))
-    unshared = ends.where("mark = last").groupBy("mark").agg(F.count("*").alias("unshared"))
-
-    texts = rows.where("size > 0").groupBy("digest", "mark", "size", "spare")
-    texts = texts.agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"))
-    # The short mark stands in for the digest above. Should two texts share one, both go on.
-    mistaken = F.count("*").over(Window.partitionBy("mark")) > 1
-    hopeful = mistaken | (or_zero("unshared") <= F.col("spare"))
-    judged = texts.join(unshared, "mark", "left").withColumn("hopeful", hopeful)
-    return judged.where("hopeful or copies > 1").select(
-        F.monotonically_increasing_id().alias("set_id"),
-        *("digest", "size", "copies", "first_id", "hopeful"),
+def _hopeful_texts(rows: DataFrame) -> DataFrame:
+    """The texts that have copies, or that share enough of their prefix to link with another."""
+    holders = rows.select("row", F.explode("prefix").alias("token")).groupBy("token")
+    ends = holders.agg(F.min("row").alias("set_id"), F.count("*").alias("holders"))
+    unshared = ends.where("holders = 1").groupBy("set_id").agg(F.count("*").alias("unshared"))
+    texts = rows.where("size > 0").groupBy("digest", "size", "spare").agg(
+        F.min("row").alias("set_id"), F.count("*").alias("copies"), F.min("doc_id").alias(
+            "first_id"
+        )
     )
+    hopeful = texts.join(unshared, "set_id", "left").where(or_zero("unshared") <= F.col("spare"))
+    return hopeful.drop("unshared", "spare")
 
 
-def _verdicts(distinct: DataFrame, answers: DataFrame) -> DataFrame:
+def _verdicts(hopeful: DataFrame, answers: DataFrame) -> DataFrame:
     """For each linked text: ``component_id``, ``n_links``, and whether it ``leads`` its group."""
     components = components_of(answers)
     links = answers.groupBy("set_id").agg(F.sum("links").alias("links"))
-    texts = distinct.join(components, "set_id", "left").join(links, "set_id", "left").select(
+    texts = hopeful.join(components, "set_id", "left").join(links, "set_id", "left").select(
         F.coalesce("component", "set_id").alias("component"),
         F.struct(F.isnull("first_id").alias("nameless"), "first_id", "digest").alias("text"),
         (or_zero("links") + F.col("copies") - 1).alias("n_links"),

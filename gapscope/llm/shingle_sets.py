@@ -1,7 +1,9 @@
 """Texts as sorted sets of shingle tokens, in one order for the whole corpus: rare shingles first.
 
 A token is a shingle's frequency level followed by 58 bits of its hash. Any common order gives the
-same links; this one keeps boilerplate out of the prefixes by which sets find each other.
+same links; this one keeps boilerplate and stock phrases out of the prefixes by which sets find each
+other. Shingles that were seen to recur go last, by their counts. The others go by the length of
+their words, because short words are the common ones.
 """
 
 from collections.abc import Iterator
@@ -19,6 +21,7 @@ from gapscope.llm.words import Words, run_hashes
 _HASH_BITS = 58
 # Levels are kept per slot of the hash range, so their table has one size for every corpus.
 _SLOT_BITS = 23
+_LONG_WORD_BYTES = 8
 _MAX_LEVEL = 31
 _MIN_SIGHTINGS = 4
 _COUNTING_BYTES = 16 * 2**20
@@ -31,37 +34,43 @@ class ShingleSets:
         count = partial(_recurring, shingle_words)
         sightings = texts.select("text").mapInArrow(count, "slot int, n long")
         totals = sightings.groupBy("slot").agg(F.sum("n").alias("n"))
-        level = F.least(F.floor(F.log2("n")), F.lit(_MAX_LEVEL)).cast("byte").alias("level")
-        frequent = totals.where(F.col("n") >= _MIN_SIGHTINGS).select("slot", level).toArrow()
+        level = F.least(_LONG_WORD_BYTES + F.floor(F.log2("n")), F.lit(_MAX_LEVEL)).cast("byte")
+        recurring = totals.where(F.col("n") >= _MIN_SIGHTINGS)
+        frequent = recurring.select("slot", level.alias("level")).toArrow()
         levels = np.zeros(2**_SLOT_BITS, np.int8)
         levels[frequent["slot"].to_numpy()] = frequent["level"].to_numpy()
         self._levels = texts.sparkSession.sparkContext.broadcast(levels)
         self._shingle_words = shingle_words
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        hashes, bounds = _shingle_hashes(texts, self._shingle_words)
-        levels = self._levels.value.take(hashes >> (_HASH_BITS - _SLOT_BITS))
-        tokens = levels.astype(np.int64) << _HASH_BITS | hashes
+        hashes, word_bytes, bounds = _shingles(texts, self._shingle_words)
+        counted = self._levels.value.take(hashes >> (_HASH_BITS - _SLOT_BITS))
+        tokens = np.maximum(counted, _LONG_WORD_BYTES - word_bytes) << _HASH_BITS | hashes
         for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
             tokens[start:end].sort()
         distinct = arrays.firsts(tokens, arrays.owners(bounds))
         return arrays.lists(tokens[distinct], arrays.bounds_of(distinct)[bounds])
 
 
-def _shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's shingles with A to Z lower-cased. Fewer words than a shingle are one shingle."""
+def _shingles(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes and mean word lengths of each text's shingles, and their bounds.
+
+    A to Z are lower-cased, and fewer words than a shingle are one shingle.
+    """
     words = Words(pc.ascii_lower(texts))
     widths = np.minimum(words.counts(), shingle_words)
     counts = words.counts() - widths + (widths > 0)
-    starts = arrays.ranges(words.bounds[:-1], counts)
-    hashes = run_hashes(words.hashes(), starts, np.repeat(widths, counts))
-    return (hashes >> np.uint64(64 - _HASH_BITS)).view(np.int64), arrays.bounds_of(counts)
+    starts, widths = arrays.ranges(words.bounds[:-1], counts), np.repeat(widths, counts)
+    hashes = run_hashes(words.hashes(), starts, widths) >> np.uint64(64 - _HASH_BITS)
+    _, offsets = arrays.flat_bytes(words.values)
+    word_bytes = (offsets[starts + widths] - offsets[starts]) // widths
+    return hashes.view(np.int64), word_bytes, arrays.bounds_of(counts)
 
 
 def _recurring(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The slots of the shingles that recur within a few thousand texts, and how often."""
     for batch in arrays.slices(batches, _COUNTING_BYTES):
-        parts = [_shingle_hashes(part, shingle_words)[0] for part in arrays.slices([batch["text"]])]
+        parts = [_shingles(part, shingle_words)[0] for part in arrays.slices([batch["text"]])]
         hashes = np.sort(np.concatenate(parts))
         repeats = hashes[~arrays.firsts(hashes)] >> (_HASH_BITS - _SLOT_BITS)
         slots, counts = np.unique(repeats.astype(np.int32), return_counts=True)
