@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gapscope.functions.frames import broadcast_if_small, columns_of, or_zero
+from gapscope.functions.frames import broadcast_if_small, columns_of, named, or_zero
 from gapscope.llm import arrays
 from gapscope.llm.columns import digest_of, free_name, look_up, text_of, with_fields
 from gapscope.llm.set_blocks import all_links, components_of, spanning_links
@@ -77,13 +77,17 @@ def drop_near_duplicates(
     All columns pass through, and an empty table gives an empty one.
     """
     link = partial(spanning_links, slice_sets=slice_sets)
-    _, linked = _linked_texts(docs.select(doc_id, text), shingle_words, similarity, link)
+    rows, linked = _linked_texts(docs.select(doc_id, text), shingle_words, similarity, link)
     group, rank = free_name(docs, "group"), free_name(docs, "rank")
     digest = digest_of(text_of(text))
     marked = look_up(docs, digest, broadcast_if_small(linked, linked.count()), group)
-    stays = F.col(group)["leads"] & F.col(group)["component_id"].eqNullSafe(F.col(doc_id))
+    leads = F.col(group)["leads"] & F.col(group)["component_id"].eqNullSafe(F.col(doc_id))
+    if rows.groupBy("digest", "doc_id").count().where("count > 1").isEmpty():
+        return marked.where(F.isnull(group) | leads).drop(group)
+
+    # Only rows that agree in both id and text cost a second scan.
     by_content = Window.partitionBy(digest).orderBy(F.md5(F.to_json(F.struct(*columns_of(docs)))))
-    leaders = marked.where(stays).withColumn(rank, F.row_number().over(by_content))
+    leaders = marked.where(leads).withColumn(rank, F.row_number().over(by_content))
     unlinked = marked.where(F.isnull(group)).drop(group)
     return unlinked.union(leaders.where(F.col(rank) == 1).drop(group, rank))
 
@@ -123,8 +127,7 @@ def _linked_texts(
 def _prefixes(shingle_sets: ShingleSets, threshold: Threshold, texts: pa.Array) -> pa.Array:
     """Each set's rarest tokens, and how many of them it can have to itself and yet be linked.
 
-    The first ``m`` tokens that linked sets share lie within the first ``size - overlap + m`` of
-    both.
+    Linked sets have their first ``m`` common tokens within their first ``size - overlap + m``.
     """
     tokens, bounds = arrays.flat_lists(shingle_sets(texts))
     sizes = np.diff(bounds)
@@ -142,11 +145,8 @@ def _hopeful_texts(rows: DataFrame) -> DataFrame:
     holders = rows.select("row", F.explode("prefix").alias("token")).groupBy("token")
     ends = holders.agg(F.min("row").alias("set_id"), F.count("*").alias("holders"))
     unshared = ends.where("holders = 1").groupBy("set_id").agg(F.count("*").alias("unshared"))
-    texts = rows.where("size > 0").groupBy("digest", "size", "spare").agg(
-        F.min("row").alias("set_id"), F.count("*").alias("copies"), F.min("doc_id").alias(
-            "first_id"
-        )
-    )
+    per_text = rows.where("size > 0").groupBy("digest", "size", "spare")
+    texts = per_text.agg(*named(set_id=F.min("row"), copies=F.count("*"), first_id=F.min("doc_id")))
     hopeful = texts.join(unshared, "set_id", "left").where(or_zero("unshared") <= F.col("spare"))
     return hopeful.drop("unshared", "spare")
 
