@@ -103,9 +103,8 @@ def find_personal_data(
     n_spans = per_text.agg(or_zero(F.sum(F.size("spans")))).first()[0]
     hit = free_name(docs, "hit")
     joined = look_up(docs, digest_of(content), broadcast_if_small(per_text, n_spans), hit)
-    return joined.withColumn(
-        "spans", F.coalesce(F.col(hit)["spans"], F.array().cast(_SPANS))
-    ).drop(hit)
+    no_spans = F.array().cast(_SPANS)
+    return joined.withColumn("spans", F.coalesce(F.col(hit)["spans"], no_spans)).drop(hit)
 
 
 def redact(docs: DataFrame, spans: str = "spans", text: str = "text") -> DataFrame:
@@ -135,14 +134,14 @@ def _bootstrap(texts: DataFrame, mentions: DataFrame, settings: Bootstrap) -> Da
     for _ in range(settings.max_rounds):
         known = F.sum("trust")
         against = F.first("ordinary") + _UNKNOWN_WEIGHT * (F.first("instances") - known) + 1
-        scored = edges.join(trusted, "instance").groupBy("pattern")
-        scored = scored.agg(
-            (known / (known + against)).alias("confidence"), F.count("*").alias("n")
+        patterns = written(
+            edges.join(trusted, "instance")
+            .groupBy("pattern")
+            .agg(*named(confidence=known / (known + against), support=F.count("*")))
+            .where(F.col("confidence") >= settings.min_confidence)
+            .where(F.col("support") >= settings.min_support),
+            "patterns",
         )
-        enough = (F.col("confidence") >= settings.min_confidence) & (
-            F.col("n") >= settings.min_support
-        )
-        patterns = written(scored.where(enough), "patterns")
         if patterns.isEmpty():
             break
 
@@ -172,9 +171,8 @@ def _graph(texts: DataFrame, mentions: DataFrame, min_support: int) -> DataFrame
     bitmap = np.zeros(2**_FILTER_BITS // 8, np.uint8)
     bitmap[set_bytes["byte"].to_numpy()] = set_bytes["mask"].to_numpy()
     count = partial(_count_phrases, texts.sparkSession.sparkContext.broadcast(bitmap))
-    seen = texts.mapInArrow(count, "pattern long, n long").groupBy("pattern").agg(
-        F.sum("n").alias("n")
-    )
+    sightings = texts.mapInArrow(count, "pattern long, n long")
+    seen = sightings.groupBy("pattern").agg(F.sum("n").alias("n"))
 
     ordinary = F.greatest(F.col("n") - F.col("fills"), F.lit(0)).alias("ordinary")
     judged = patterns.join(seen, "pattern", "left").select("pattern", "instances", ordinary)

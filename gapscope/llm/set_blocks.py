@@ -157,9 +157,11 @@ def _join_tiles(
 
 
 def _answer(
-    tile: Tile, positions: list[
-        np.ndarray
-    ], set_ids: np.ndarray, copies: np.ndarray, sides: np.ndarray
+    tile: Tile,
+    positions: list[np.ndarray],
+    set_ids: np.ndarray,
+    copies: np.ndarray,
+    sides: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each set's smallest connected id in the tile, and its number of linked rows.
 

@@ -134,11 +134,9 @@ def write_shards(
     docs: DataFrame, slot_map: SlotMap, path: str, doc_id: str = "doc_id", text: str = "text"
 ) -> None:
     """Write a new folder with one ``shard=N`` of Parquet parts per shard, each sorted by slot."""
-    assigned = assign_shards(docs, slot_map, doc_id, text)
-    dealt = assigned.hint("rebalance", "shard").sortWithinPartitions(
-        "shard", "virtual_slot", doc_id
-    )
-    dealt.write.partitionBy("shard").parquet(path)
+    dealt = assign_shards(docs, slot_map, doc_id, text).hint("rebalance", "shard")
+    in_order = dealt.sortWithinPartitions("shard", "virtual_slot", doc_id)
+    in_order.write.partitionBy("shard").parquet(path)
 
 
 def _size(text: str) -> Column:

@@ -7,16 +7,20 @@ REPEATED_PASSAGES_SQL = r"""
 WITH texts AS (
     SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents
+), places AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
+), passages AS (
+    SELECT doc_id, place AS start, string_agg(word, ' ') OVER onwards AS passage
+    FROM places
+    WINDOW onwards AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)
+    QUALIFY count(*) OVER onwards = 50
 ), repeats AS (
-    SELECT doc_id, start
-    FROM (SELECT *, unnest(range(1, len(words) - 48)) AS start FROM texts)
-    QUALIFY min(doc_id) OVER (PARTITION BY array_to_string(words[start:start + 49], ' ')) < doc_id
+    FROM passages QUALIFY min(doc_id) OVER (PARTITION BY passage) < doc_id
 ), removed AS (
     SELECT DISTINCT doc_id, unnest(range(start, start + 50)) AS place FROM repeats
 ), kept AS (
     SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS kept_text
-    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
-    ANTI JOIN removed USING (doc_id, place)
+    FROM places ANTI JOIN removed USING (doc_id, place)
     GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed,
@@ -32,9 +36,10 @@ WITH RECURSIVE texts AS (
     ) AS words
     FROM documents
 ), shingles AS (
-    SELECT DISTINCT doc_id, array_to_string(words[start:start + 3], ' ') AS shingle
-    FROM (SELECT *, unnest(range(1, greatest(len(words) - 2, 2))) AS start FROM texts)
-    WHERE len(words) > 0
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER onwards AS shingle
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
+    WINDOW onwards AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING)
+    QUALIFY count(*) OVER onwards = 4 OR place = 1
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), links AS (

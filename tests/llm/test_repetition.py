@@ -56,9 +56,8 @@ def test_measures_match_brute_force(spark):
         found = words(row.text)
         covered = in_repeated_windows(found, 5)
         assert {at for span in row.repeat_spans for at in range(*span)} == covered
-        assert row.covered_fraction == sum(len(found[at]) for at in covered) / max(
-            row.word_chars, 1
-        )
+        covered_chars = sum(len(found[at]) for at in covered)
+        assert row.covered_fraction == covered_chars / max(row.word_chars, 1)
 
 
 def test_verdicts_at_the_limits(spark):

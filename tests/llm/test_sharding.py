@@ -28,9 +28,8 @@ def imbalance(rows, n_shards):
 
 
 def test_shards_are_level_and_numbered_without_gaps(spark, tmp_path):
-    rows = records() + [(None, text) for text in ODD_TEXTS] + [
-        (-1, "copy"), (-1, "copy"), (-2, "copy")
-    ]
+    rows = records() + [(None, text) for text in ODD_TEXTS]
+    rows += [(-1, "copy"), (-1, "copy"), (-2, "copy")]
     docs = table(spark, rows)
     index = shard_index(docs, balance_shards(docs, str(tmp_path), 16)).collect()
 
