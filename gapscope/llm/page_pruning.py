@@ -77,9 +77,8 @@ def _outside_side_parts(page: Page) -> list[Block]:
     sides |= {n for n in mains if n.tag.name == "article" and in_story[n.number]} - set(stories)
 
     def is_own_header(node: Node) -> bool:
-        return (_is_header(node) and in_main[node.number]) or bool(
-            _OWN_HEADER.search(node.tag.label)
-        )
+        says_so = _OWN_HEADER.search(node.tag.label) is not None
+        return says_so or (_is_header(node) and in_main[node.number])
 
     aside, gone = _below(page, sides), _below(page, [n for n in sides if not is_own_header(n)])
     return [b for b in page.blocks if not (gone if b.element in HEADINGS else aside)[b.node.number]]
@@ -167,22 +166,25 @@ def _main_branch(page: Page, blocks: list[Block], core: Node) -> Node:
     """The smallest branch around the headline, or else the core, that holds the article."""
     prose = _totals(page, blocks, map(_prose_chars, blocks))
     in_main = _below(page, [node for node in page.nodes if node.tag.main])
-    headlines = [block.node for block in blocks if block.element == "h1"]
+    # Of several headlines, the last one before the core is the article's and not the site's.
+    body = next((n for n, b in enumerate(blocks) if b.node is core and _prose_chars(b)), 0)
+    headlines = [b.node for b in [*reversed(blocks[:body]), *blocks[body:]] if b.element == "h1"]
     start = max(headlines, key=lambda node: in_main[node.number], default=core)
     if in_main[start.number]:
         declared = [node for node in _upwards(start) if node.tag.main]
         return next(n for n in declared if 3 * prose[n.number] >= prose[declared[-1].number])
 
+    def is_only_a_part(node: Node) -> bool:
+        """Whether it is a single paragraph, or one of several named sections."""
+        if [block.element for block in node.blocks] == [node.tag.name] and not node.children:
+            return True
+        is_named = bool(node.tag.label) or node.tag.name == "section"
+        alike = [other for other in node.parent.children if other.tag == node.tag]
+        return is_named and sum(prose[other.number] > 0 for other in alike) > 1
+
     enough = min(prose[0] / 3, _SUMMARY_CHARS) if headlines else prose[0] * 2 / 3
-    for node in _upwards(start):
-        is_named = node.parent and (node.tag.label or node.tag.name == "section")
-        alike = [
-            other for other in node.parent.children if other.tag == node.tag
-        ] if is_named else []
-        is_continued = sum(prose[other.number] > 0 for other in alike) > 1
-        if prose[node.number] >= enough and not is_continued:
-            break
-    return node
+    *inner, root = _upwards(start)
+    return next((n for n in inner if prose[n.number] >= enough and not is_only_a_part(n)), root)
 
 
 def _is_header(node: Node) -> bool:

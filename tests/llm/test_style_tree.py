@@ -50,6 +50,8 @@ def alone(html):
         ("<div class=post-header><h1>T</h1>by X</div><h2 id=related-work>k</h2>a", "T\n\nk\n\na"),
         ("<pre>x <span class=comment># y</span></pre><p><span class=share>Share</span>", "x # y"),
         (f"<div><h1>T</h1><p>{LONG * 5}</div><div><p>{LONG * 50}</div>", f"T\n\n{LONG * 5}"),
+        (f"<div><h1>Site</h1>motto</div><div><h1>T</h1><p>{LONG}</div>", f"T\n\n{LONG}"),
+        (f"<div><div>{LONG}</div><div>k</div></div><div>(c)</div>", f"{LONG}\n\nk"),
         ("<nav>m</nav><div class=ad>no article here</div>", ""),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
