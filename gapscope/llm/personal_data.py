@@ -2,8 +2,8 @@
 
 Seeds are the values whose form can be checked, and those that follow an unmistakable label. The
 words around them are patterns, such as "reach me at _". Patterns and identifiers form a graph that
-Spark scores in rounds: a pattern is trusted as far as trusted identifiers fill it, and what fills a
-trusted pattern is trusted in turn. An identifier found that way is marked wherever it occurs.
+Spark scores iteratively: a pattern is trusted as far as trusted identifiers fill it, and what fills
+a trusted pattern is trusted in turn. An identifier found that way is marked wherever it occurs.
 
 A pattern is also charged with the ordinary words that fill it anywhere in the corpus, so "the _" is
 never trusted. Only mentions are shuffled, and identifiers travel as hashes.
@@ -51,7 +51,7 @@ _CONTEXT_CHARS = 200
 _CONTEXT_WORD = re.compile(r"[0-9A-Za-z\x80-\U0010ffff]+")
 # An identifier that is not yet known counts against a pattern half as much as an ordinary word.
 _UNKNOWN_WEIGHT = 0.5
-# The trust that is passed on in one step, which keeps the rounds from drifting off the seeds.
+# The trust that is passed on in one step, which keeps later steps from drifting off the seeds.
 _DAMPING = 0.9
 _FILTER_BITS = 26
 
@@ -74,7 +74,7 @@ class Bootstrap:
 
     min_confidence: float = 0.5
     min_support: int = 3
-    max_rounds: int = 5
+    max_iterations: int = 5
     seed_labels: Mapping[str, str] = field(default_factory=SEED_LABELS.copy)
 
 
@@ -131,7 +131,7 @@ def _bootstrap(texts: DataFrame, mentions: DataFrame, settings: Bootstrap) -> Da
     seeds = mentions.where(F.isnotnull("kind")).select("instance", *named(trust=1.0)).distinct()
     seeds = trusted = written(seeds, "seeds")
     edges, n_trusted = _graph(texts, mentions, settings.min_support), seeds.count()
-    for _ in range(settings.max_rounds):
+    for _ in range(settings.max_iterations):
         known = F.sum("trust")
         against = F.first("ordinary") + _UNKNOWN_WEIGHT * (F.first("instances") - known) + 1
         patterns = written(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from gapscope.functions.frames import literal_table
 from gapscope.llm.columns import text_of
 from gapscope.operators.numbering import number_large_groups
-from gapscope.sources.filesystem import child, names_in
+from gapscope.sources.filesystem import PUBLISH_PER_TASK, child, names_in
 
 SLOTS = 4096
 
@@ -76,7 +76,7 @@ def balance_shards(
     entries = [(slot, shard, slot in spread) for slot, shard in enumerate(shards)]
     # Appending lets a rerun complete a version that a failed run began.
     writer = literal_table(spark, entries, _MAP_SCHEMA).coalesce(1).write.mode("append")
-    writer.parquet(child(folder, f"version={edited.version}"))
+    writer.options(**PUBLISH_PER_TASK).parquet(child(folder, f"version={edited.version}"))
     return edited
 
 

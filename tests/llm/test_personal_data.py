@@ -70,10 +70,10 @@ def found_in(spark, texts, *options):
     return {(span.kind, row.text[span.start : span.end]) for row in rows for span in row.spans}
 
 
-def test_patterns_discover_unseen_identifiers_round_by_round(spark):
+def test_patterns_discover_unseen_identifiers_step_by_step(spark):
     handles = {f"QX-{n}0417" for n in range(5)}
-    for rounds, wanted in ((1, handles), (5, handles | {"zed_9981"})):
-        found = found_in(spark, contact_notes(), Bootstrap(max_rounds=rounds))
+    for iterations, wanted in ((1, handles), (5, handles | {"zed_9981"})):
+        found = found_in(spark, contact_notes(), Bootstrap(max_iterations=iterations))
         assert {value for kind, value in found if kind == "identifier"} == wanted
 
 
