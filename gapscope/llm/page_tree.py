@@ -7,7 +7,7 @@ same node of the site's style tree.
 
 import html
 import re
-from collections import Counter
+from collections import defaultdict
 from typing import NamedTuple
 
 import xxhash
@@ -117,7 +117,7 @@ class Page:
         self.nodes, self.blocks = [root], []
         # The open elements: name, node, innermost block element's depth, and flags for the text.
         self._open = [("body", root, 0, False, False)]
-        self._open_names: Counter[str] = Counter()
+        self._depths: dict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
         self._link_chars, self._after_break = 0, False
 
@@ -160,27 +160,26 @@ class Page:
 
         _, node, depth, unseen, linked = self._open[-1]
         # In a code listing, names such as "comment" are syntax colours.
-        is_inline_side = tag.side and not is_block and not self._open_names["pre"]
+        is_inline_side = tag.side and not is_block and not self._depths["pre"]
         unseen = unseen or tag.unseen or is_inline_side
         if not unseen and (name in _LAYOUT or (is_block and (tag.label or tag.side))):
             node = self._add_node(tag, node)
         depth = len(self._open) if is_block else depth
+        self._depths[name].append(len(self._open))
         self._open.append((name, node, depth, unseen, linked or tag.link))
-        self._open_names[name] += 1
 
     def _end(self, tag: Tag) -> None:
         is_block = tag.name in _FLOW or tag.name in _LAYOUT
         if is_block:
             self._end_block()
-        if self._open_names[tag.name]:
-            # The end of an inline element never closes a block.
-            for depth in range(len(self._open) - 1, 0 if is_block else self._open[-1][2], -1):
-                if self._open[depth][0] == tag.name:
-                    return self._close_from(depth)
+        depths = self._depths[tag.name]
+        # The end of an inline element never closes a block.
+        if depths and (is_block or depths[-1] > self._open[-1][2]):
+            self._close_from(depths[-1])
 
     def _close_from(self, depth: int) -> None:
         while len(self._open) > depth:
-            self._open_names[self._open.pop()[0]] -= 1
+            self._depths[self._open.pop()[0]].pop()
 
     def _add_node(self, tag: Tag, parent: Node) -> Node:
         step = f"{tag.name}.{tag.label}"
