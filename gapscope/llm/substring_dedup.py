@@ -124,7 +124,10 @@ def _super_kmers(window_words: int, texts: pa.Array) -> pa.Array:
 
     windows, bounds = words.windows(window_words)
     minimisers, owner = smallest[windows].view(np.int64), arrays.owners(bounds)
-    opens = np.flatnonzero(arrays.firsts(owner, minimisers))
+    # Periodic text keeps one minimiser throughout. Cutting it bounds every row's size.
+    nth = np.arange(len(windows))
+    run_start = np.maximum.accumulate(np.where(arrays.firsts(owner, minimisers), nth, 0))
+    opens = np.flatnonzero((nth - run_start) % window_words == 0)
     found = arrays.records(
         minimiser=minimisers[opens],
         start=(opens - bounds[owner[opens]]).astype(np.int32),
