@@ -66,8 +66,9 @@ def fit_toxicity(
     examples = _examples(docs, labels, max_examples, max_training_bytes, doc_id, text, label)
     counts = docs.sparkSession.sparkContext.broadcast(_count(examples))
 
-    tasks = F.struct("text", (F.col("group") % _FOLDS).alias("fold"))
-    judged = with_fields(examples, arrays.by_slice(_Scorer(counts), tasks, _LIKELIHOODS))
+    by_fold = examples.withColumn("fold", F.col("group") % _FOLDS).sortWithinPartitions("fold")
+    tasks = F.struct("text", "fold")
+    judged = with_fields(by_fold, arrays.by_slice(_Scorer(counts), tasks, _LIKELIHOODS))
     ratio = F.col("toxic_log_likelihood") - F.col("ordinary_log_likelihood")
     per_label = judged.groupBy("doc_id", "toxic").agg(F.max(ratio).alias("ratio"))
     table = per_label.toArrow().sort_by("doc_id")
@@ -121,7 +122,9 @@ def _count(examples: DataFrame) -> tuple[np.ndarray, ...]:
     found = groups.mapInArrow(partial(_count_groups, Tokenizer()), "bigram long, cell byte, n int")
     cells = [f"n{cell}" for cell in range(2 * _FOLDS)]
     in_cell = [F.when(F.col("cell") == cell, F.col("n")).otherwise(0) for cell in range(len(cells))]
-    bigrams = found.groupBy("bigram").agg(*map(F.sum, in_cell)).toDF("bigram", *cells)
+    # The groups have summed their bigrams, so another map-side table would only cost memory.
+    per_bigram = found.repartition("bigram").groupBy("bigram")
+    bigrams = per_bigram.agg(*map(F.sum, in_cell)).toDF("bigram", *cells)
 
     # A bigram counts for its token, under a negative key, and for itself unless it is rare.
     itself = F.when(sum(map(F.col, cells)) >= _MIN_BIGRAM_COUNT, F.col("bigram"))
@@ -164,7 +167,10 @@ def _phrases(tokenizer: Tokenizer, rows: pa.RecordBatch) -> pd.DataFrame:
 
 
 class _Scorer:
-    """Length-normalised log-likelihoods of texts, each by the counts of all folds but its own."""
+    """Length-normalised log-likelihoods of texts, each by the counts of all folds but its own.
+
+    It holds one fold's models at a time, so texts should come fold by fold.
+    """
 
     def __init__(self, counts: Broadcast):
         self._counts, self._tokenizer = counts, Tokenizer()
@@ -180,6 +186,7 @@ class _Scorer:
 
     def _models(self, fold: int) -> ClassModels:
         if fold not in self._without_fold:
+            self._without_fold.clear()
             tokens, token_counts, bigrams, bigram_counts = self._counts.value
             used = np.arange(_FOLDS) != fold
             self._without_fold[fold] = ClassModels(
