@@ -4,7 +4,7 @@ import json
 import re
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 from typing import Self
 
@@ -49,6 +49,7 @@ class Database:
     spark: SparkSession
     name: str
     location: str | None = None
+    _pointed_at: dict[str, str] = field(default_factory=dict, init=False, compare=False, repr=False)
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", self.name):
@@ -103,6 +104,7 @@ class Database:
         for draft in drafts:
             mark(self.spark, child(draft.folder, f"{_VERSION_MARK}{draft.version}"))
             self._register(draft.table, draft.folder, draft.rows.schema)
+            self._pointed_at[draft.table] = draft.folder
 
     def version(self, table: str) -> int:
         """How often the table has been published."""
@@ -169,10 +171,12 @@ class Database:
 
     def _catch_up(self, table: str) -> int:
         """The published version, to which a catalog that is new or was left behind is pointed."""
-        if version := self.version(table):
-            folder, known = self._copy(table, version), self._entry(table).get("location", "")
+        version = self.version(table)
+        if version and (folder := self._copy(table, version)) != self._pointed_at.get(table):
+            known = self._entry(table).get("location", "")
             if known.rpartition("/")[2] != folder.rpartition("/")[2]:
                 self._register(table, folder, self.spark.read.parquet(folder).schema)
+            self._pointed_at[table] = folder
         return version
 
     def _register(self, table: str, folder: str, schema: StructType) -> None:
