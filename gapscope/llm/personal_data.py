@@ -10,6 +10,7 @@ never trusted. Only mentions are shuffled, and identifiers travel as hashes.
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import partial
@@ -54,6 +55,7 @@ _UNKNOWN_WEIGHT = 0.5
 # The trust that is passed on in one step, which keeps later steps from drifting off the seeds.
 _DAMPING = 0.9
 _FILTER_BITS = 26
+_PHRASES_HELD = 500_000
 
 _SPANS = "array<struct<start: int, end: int, kind: string>>"
 _MENTION = pa.struct(
@@ -219,7 +221,8 @@ def _pattern_keys(hashes: np.ndarray, starts: np.ndarray, contexts: np.ndarray |
 def _count_phrases(
     bitmap: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """How often the phrases in the bitmap occur, whatever stands beside them."""
+    """How often the phrases in the bitmap occur in a task's texts, whatever stands beside them."""
+    totals: Counter[int] = Counter()
     for batch in arrays.slices(batches):
         words = Words(pc.utf8_lower(batch["text"]), ALPHANUMERIC)
         hashes = words.hashes()
@@ -228,7 +231,16 @@ def _count_phrases(
             bits = keys & (2**_FILTER_BITS - 1)
             wanted = bitmap.value.take(bits >> 3) >> (bits & 7) & 1
             patterns, counts = np.unique(keys[wanted > 0], return_counts=True)
-            yield pa.record_batch({"pattern": patterns, "n": counts})
+            totals.update(dict(zip(patterns.tolist(), counts.tolist(), strict=True)))
+        if len(totals) > _PHRASES_HELD:
+            yield _emptied(totals)
+    yield _emptied(totals)
+
+
+def _emptied(totals: Counter[int]) -> pa.RecordBatch:
+    patterns, counts = (pa.array(column, pa.int64()) for column in (totals.keys(), totals.values()))
+    totals.clear()
+    return pa.record_batch({"pattern": patterns, "n": counts})
 
 
 def _redact(tasks: pa.Array) -> pa.Array:
