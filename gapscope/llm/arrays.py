@@ -8,11 +8,14 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Working arrays are some tens of times larger than the slice that they describe.
 SLICE_BYTES = 2**20
+BATCH_BYTES = 8 * 2**20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def slices(batches: Iterable, max_bytes: int = SLICE_BYTES) -> Iterator:
@@ -26,7 +29,14 @@ def slices(batches: Iterable, max_bytes: int = SLICE_BYTES) -> Iterator:
 
 
 def by_slice(work: Callable[[pa.Array], pa.Array], values: Column, return_type: str) -> Column:
-    """Apply ``work``, which gives one result per value, to a column in bounded slices."""
+    """Apply ``work``, which gives one result per value, to a column in bounded slices.
+
+    Unless the session has chosen a size for Arrow batches, it gets ``BATCH_BYTES``: several copies
+    of a batch lie outside the heap, and Spark's default is made for narrow rows.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, BATCH_BYTES)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from map(work, slices(batches))
