@@ -19,9 +19,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gapscope.functions.frames import named
 from gapscope.llm import arrays
 from gapscope.llm.columns import free_name, look_up, text_of, with_fields, words_of
 from gapscope.llm.words import Words, run_hashes
@@ -31,6 +32,7 @@ WINDOW_WORDS = 50
 BUCKET_ROWS = 512
 
 _SUPER_KMERS = "array<struct<minimiser: long, start: int, length: int>>"
+_PLACE = ("doc_id", "version", "start")
 _FINDINGS = "doc_id long, version long, start long, end long, digest binary"
 _RESULT = """struct<
     n_words: long, n_removed: long, kept_text: string,
@@ -60,7 +62,7 @@ def remove_repeated_passages(
     texts = docs.where(number.isNotNull()).select(key.alias("doc"), content.alias("text"))
 
     packed = _pack(texts, _shared_super_kmers(texts, window_words), bucket_rows)
-    buckets = packed.repartition("bucket").sortWithinPartitions("minimiser", "bucket")
+    buckets = packed.repartition("bucket").sortWithinPartitions("minimiser", "bucket", *_PLACE)
     findings = written(buckets.mapInArrow(partial(_settle, window_words), _FINDINGS), "findings")
 
     found = free_name(docs, "found")
@@ -92,20 +94,23 @@ def _pack(texts: DataFrame, shared: DataFrame, bucket_rows: int) -> DataFrame:
     )
     rows = split.select("doc.*", F.inline(F.transform("places", with_words)))
     parts = F.ceil(F.col("bucket_size") / bucket_rows)
-    salt = F.pmod(F.xxhash64("doc_id", "version", "start"), parts)
+    # Only their partitions tell repeated rows apart. A task that is run again has the same one.
+    salt = F.pmod(F.xxhash64(*_PLACE, F.spark_partition_id()), parts)
     return rows.select(
         "minimiser",
         F.xxhash64("minimiser", salt).alias("bucket"),
         (parts > 1).alias("salted"),
-        *("doc_id", "version", "start", "packed"),
+        *_PLACE,
+        "packed",
     )
 
 
 def _repeated_spans(findings: DataFrame) -> DataFrame:
     """Per document, the spans settled in a bucket and the windows that another part saw earlier."""
-    earliest = F.min("doc_id").over(Window.partitionBy("digest"))
-    passed_on = findings.where(F.isnotnull("digest")).withColumn("earliest", earliest)
-    beaten = passed_on.where("earliest < doc_id").drop("earliest")
+    passed_on = findings.where(F.isnotnull("digest"))
+    ids = passed_on.groupBy("digest").agg(*named(earliest=F.min("doc_id"), latest=F.max("doc_id")))
+    contested = written(ids.where("earliest < latest").drop("latest"), "contested-windows")
+    beaten = passed_on.join(contested, "digest").where("earliest < doc_id").drop("earliest")
     spans = findings.where(F.isnull("digest")).unionByName(beaten)
     per_doc = spans.groupBy(F.struct("doc_id", "version").alias("doc"))
     return written(per_doc.agg(F.collect_set(F.struct("start", "end")).alias("spans")), "spans")
@@ -138,7 +143,7 @@ def _super_kmers(window_words: int, texts: pa.Array) -> pa.Array:
 
 def _settle(window_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The repeated spans of whole buckets, and the digests of salted ones' other windows."""
-    for rows in arrays.whole_groups(map(_with_unit, batches), "unit"):
+    for rows in arrays.whole_groups(map(_with_unit, map(_without_repeats, batches)), "unit"):
         words = Words(rows["packed"])
         windows, bounds = words.windows(window_words)
         row = arrays.owners(bounds)
@@ -158,6 +163,11 @@ def _settle(window_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         yield _findings(rows, row[unsettled], starts, starts + window_words, digests)
 
 
+def _without_repeats(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Sorted super-k-mers, less those that a repeated row has sent again."""
+    return rows.filter(arrays.firsts(*(rows[name].to_numpy() for name in _PLACE)))
+
+
 def _with_unit(rows: pa.RecordBatch) -> pa.RecordBatch:
     """Mark what must be sorted together: a whole bucket, but of a salted one any row will do."""
     salted = rows["salted"].to_numpy(zero_copy_only=False)
