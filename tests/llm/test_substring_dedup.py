@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from gapscope.llm.substring_dedup import remove_repeated_passages
+from gapscope.llm.substring_dedup import _pack, _shared_super_kmers, remove_repeated_passages
 from tests.llm.corpora import ODD_TEXTS, edited, in_any_order, prose, table, words
 
 
@@ -63,6 +63,23 @@ def test_a_salted_bucket_is_settled_across_tasks(spark, settings):
     assert run(spark, rows, bucket_rows=2) == in_any_order(brute_force(rows, 50))
 
 
+def test_repeated_rows_lose_only_what_a_smaller_id_holds(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    text = prose(random.Random(5), 200)
+    rows = [(1, " ".join(text[:60])), *[(2, " ".join(text))] * 90, (3, " ".join(text[100:]))]
+    assert run(spark, rows, bucket_rows=4) == in_any_order(brute_force(rows, 50))
+
+
+def test_the_copies_of_one_row_do_not_all_meet_in_one_bucket(spark):
+    text = " ".join(prose(random.Random(6), 50))
+    ddl = "doc struct<doc_id: long, version: long>, text string"
+    texts = table(spark, [({"doc_id": 1, "version": 0}, text)] * 800, ddl, partitions=8)
+    packed = _pack(texts, _shared_super_kmers(texts, 50), bucket_rows=4)
+    sizes = [row["count"] for row in packed.groupBy("bucket").count().collect()]
+    assert sum(sizes) == 800
+    assert max(sizes) < 400
+
+
 def test_a_very_long_text_is_read_to_its_end(spark):
     long = prose(random.Random(4), 400_000)
     rows = [(1, " ".join(long[-60:])), (2, " ".join(long))]
