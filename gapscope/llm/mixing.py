@@ -4,20 +4,22 @@ Tokens are summed per cell, a combination of source, language, topic or whatever
 Each cell has a sampling rate, and the rates are scaled to meet one dimension's targets after the
 other until all hold at once (Deming and Stephan, 1940). Documents are then drawn at these rates.
 
-Everything is built-in functions. Documents are never shuffled: their counts are reduced on the map
-side, and the cells, whose number the targets bound whatever the data, are broadcast back.
+Everything is built-in functions. Counts are reduced on the map side, and the cells that occur are
+raked as rows, so there may be any number of them. Documents are shuffled only if the cells are too
+many to broadcast back.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapscope.llm.columns import free_name, let, look_up, lot
-from gapscope.sources.scratch import written
+from gapscope.functions.frames import broadcast_if_small, named, or_zero
+from gapscope.llm.columns import free_name, look_up, lot
+from gapscope.sources.scratch import written, written_for_now
 
-MAX_CELLS = 1_000_000
 MAX_SWEEPS = 500
 
 _TOLERANCE = 1e-9
@@ -34,13 +36,9 @@ class Shares:
 
 @dataclass(frozen=True)
 class Tempered:
-    """Weights that are a power of each value's tokens: 1 keeps the mix and 0 makes it even.
-
-    The ``own_targets`` largest values are weighed one by one, and all smaller ones as one value.
-    """
+    """Weights that are a power of each value's tokens: 1 keeps the mix and 0 makes it even."""
 
     exponent: float
-    own_targets: int = 99
 
 
 # Flatten sources most, so that none dominates, then languages, and topics only a little.
@@ -49,30 +47,16 @@ BALANCED_TARGETS = {"topic": Tempered(0.9), "lang": Tempered(0.7), "source": Tem
 
 @dataclass(frozen=True)
 class _Dimension:
-    """A column's levels: its listed values, then all others. Cells count levels in mixed radix."""
-
-    column: str
-    values: Sequence[str | None]
-    shares: Sequence[float]
-    stride: int
+    """A cell's ``level`` in one column, and a table of the ``share`` wanted for each level."""
 
-    def level(self) -> Column:
-        value = F.col(self.column).cast("string")
-        place = F.array_position(F.lit(list(self.values)).cast("array<string>"), value)
-        others = len(self.values)
-        null_level = self.values.index(None) if None in self.values else others
-        return F.when(value.isNull(), null_level).when(place > 0, place - 1).otherwise(others)
+    level: Column
+    shares: DataFrame
+    n_levels: int
 
-    def total(self, per_cell: Column, level: Column) -> Column:
-        """The sum over the cells of one level."""
-        n_levels = len(self.shares)
-
-        def add(total: Column, nth: Column) -> Column:
-            low = nth % self.stride
-            return total + per_cell[(nth - low) * n_levels + level * self.stride + low]
-
-        last = (F.size(per_cell) / n_levels).cast("int") - 1
-        return F.aggregate(F.sequence(F.lit(0), last), F.lit(0.0), add)
+    def attach(self, cells: DataFrame, per_level: DataFrame, name: str) -> DataFrame:
+        """Give each cell the column ``name`` of its level's row."""
+        found = look_up(cells, self.level, broadcast_if_small(per_level, self.n_levels), name)
+        return found.withColumn(name, F.col(name)[name])
 
 
 def plan_mixture(
@@ -99,27 +83,23 @@ def plan_mixture(
     if token_fraction <= 0 or max_epochs <= 0 or not targets:
         raise ValueError("Mixing needs a target, a positive token fraction and positive epochs")
     n_tokens = F.greatest(F.col(tokens).cast("long"), F.lit(0))
-    held = free_name(docs, "held")
-    sums = written(docs.groupBy(*targets).agg(F.sum(n_tokens).alias(held)), "token-sums")
-
-    dimensions, n_cells = [], 1
-    for column, target in targets.items():
-        by_value = sums.groupBy(F.col(column).cast("string")).agg(F.sum(held))
-        dimensions.append(_dimension(by_value.toDF("value", "tokens"), column, target, n_cells))
-        n_cells *= len(dimensions[-1].shares)
-    if n_cells > MAX_CELLS:
-        raise ValueError(f"The targets make {n_cells} cells; at most {MAX_CELLS} can be raked")
-
-    cell = sum(dimension.level() * dimension.stride for dimension in dimensions).cast("int")
-    every_cell = docs.sparkSession.range(n_cells, numPartitions=1).select("id", F.lit(0))
-    cells = sums.select(cell, held).union(every_cell).toDF("cell", "tokens")
-    rates = written(_rake(cells, dimensions, token_fraction, max_epochs), "rates")
+    cell = F.array(*[F.col(column).cast("string") for column in targets])
+    per_cell = docs.select(named(cell=cell, tokens=n_tokens)).groupBy("cell")
+    cells = written(per_cell.agg(F.sum("tokens").alias("tokens")), "token-sums")
+    n_cells, total = cells.agg(F.count("*"), or_zero(F.sum("tokens"))).first()
+
+    dimensions = [
+        _dimension(cells, F.col("cell")[place], column, target)
+        for place, (column, target) in enumerate(targets.items())
+    ]
+    start = cells.withColumn("rate", F.lit(float(token_fraction)))
+    rates = _rake(start, dimensions, total * float(token_fraction), float(max_epochs))
 
     rate = free_name(docs, "rate")
     probability = F.col(rate)["probability"]
     copies = F.floor(probability + lot(F.lit(seed), doc_id, n_tokens, cell)).cast("int")
-    shares = {f"{d.column}_target": F.lit(list(d.shares))[d.level()] for d in dimensions}
-    rated = look_up(docs, cell, F.broadcast(rates), rate)
+    shares = {f"{column}_target": F.col(rate)["shares"][n] for n, column in enumerate(targets)}
+    rated = look_up(docs, cell, broadcast_if_small(rates, n_cells), rate)
     return rated.withColumns({"probability": probability, "copies": copies, **shares}).drop(rate)
 
 
@@ -130,75 +110,69 @@ def draw(planned: DataFrame) -> DataFrame:
 
 
 def _dimension(
-    by_value: DataFrame, column: str, target: Shares | Tempered, stride: int
+    cells: DataFrame, value: Column, column: str, target: Shares | Tempered
 ) -> _Dimension:
-    """Resolve a target into shares. Only the levels, which the target bounds, are collected."""
-    if isinstance(target, Shares):
-        stated = [value for value in target.weights if value is not None]
-        listed = F.col("value").isin(stated) | (F.isnull("value") & F.lit(None in target.weights))
-        levels = dict(by_value.where(listed).orderBy("value").take(len(target.weights)))
-    else:
-        levels = dict(by_value.orderBy(F.desc("tokens"), "value").take(target.own_targets))
-    total = by_value.agg(F.sum("tokens")).first()[0] or 0
-    held = [*levels.values(), total - sum(levels.values())]
+    """Resolve a target into shares.
+
+    A level is a list of one value, so that null joins like any other. The values that ``Shares``
+    does not list have the empty list as their common level.
+    """
     if isinstance(target, Shares):
-        weights = [*(target.weights[value] for value in levels), target.others]
+        if min([*target.weights.values(), target.others]) < 0:
+            raise ValueError(f"A weight of {column} is negative")
+        stated = _stated_weight(value, target.weights)
+        level = F.when(stated.isNotNull(), F.array(value)).otherwise(F.array())
+        weight = F.coalesce(F.max(stated), F.lit(float(target.others)))
     else:
-        weights = [max(tokens, 1) ** target.exponent for tokens in held]
-    if min(weights) < 0:
-        raise ValueError(f"A weight of {column} is negative")
-    weights = [weight if tokens else 0.0 for weight, tokens in zip(weights, held, strict=True)]
-    return _Dimension(column, list(levels), [w / (sum(weights) or 1) for w in weights], stride)
+        level, weight = F.array(value), F.pow(F.sum("tokens"), float(target.exponent))
+    weight = or_zero(F.when(F.sum("tokens") > 0, weight)).alias("weight")
+    levels = written(cells.groupBy(level.alias("level")).agg(weight), "weights")
+    n_levels, largest = levels.agg(F.count("*"), F.max("weight")).first()
+    relative = F.col("weight") / (largest or 1)
+    share = relative / (levels.agg(_exact_sum(relative)).first()[0] or 1)
+    return _Dimension(level, levels.select("level", share.alias("share")), n_levels)
+
+
+def _stated_weight(value: Column, weights: Mapping[str | None, float]) -> Column:
+    """A value's weight; null if it is not listed."""
+    listed = {name: float(weight) for name, weight in weights.items() if name is not None}
+    by_name = F.map_from_arrays(
+        F.lit(list(listed)).cast("array<string>"),
+        F.lit(list(listed.values())).cast("array<double>"),
+    )
+    return F.when(value.isNull(), weights.get(None)).otherwise(F.try_element_at(by_name, value))
 
 
 def _rake(
-    cells: DataFrame, dimensions: list[_Dimension], token_fraction: float, max_epochs: float
+    cells: DataFrame, dimensions: list[_Dimension], budget: float, max_epochs: float
 ) -> DataFrame:
-    """The ``probability`` of each ``cell``. The cells form one array, so all sweeps are one job."""
-    tokens, budget = F.col("tokens"), F.col("budget")
-
-    def drawn(rates: Column) -> Column:
-        return F.zip_with(rates, tokens, lambda rate, n: F.least(rate, F.lit(max_epochs)) * n)
-
-    def fit(rates: Column, dimension: _Dimension) -> Column:
-        def factors(per_cell: Column) -> Column:
-            return F.transform(
-                F.lit(list(dimension.shares)),
-                lambda share, level: F.try_divide(share * budget, dimension.total(per_cell, level)),
-            )
-
-        def scaled(by_level: Column) -> Column:
-            def scale(rate: Column, cell: Column) -> Column:
-                factor = by_level[(cell / dimension.stride).cast("int") % len(dimension.shares)]
-                return F.least(rate * F.coalesce(factor, F.lit(0.0)), F.lit(_RATE_CEILING))
-
-            return F.transform(rates, scale)
-
-        return let(let(drawn(rates), factors), scaled)
-
-    def fit_all(rates: Column, remaining: list[_Dimension]) -> Column:
-        if not remaining:
-            return rates
-        return let(fit(rates, remaining[0]), lambda fitted: fit_all(fitted, remaining[1:]))
-
-    def sweep(state: Column, _: Column) -> Column:
-        def compared(rates: Column) -> Column:
-            moves = F.zip_with(drawn(rates), drawn(state["rates"]), lambda a, b: F.abs(a - b))
-            return _state(rates, F.array_max(moves) <= _TOLERANCE * budget)
-
-        swept = let(fit_all(state["rates"], dimensions), compared)
-        return F.when(state["settled"], state).otherwise(swept)
-
-    per_cell = cells.groupBy("cell").agg(F.sum("tokens").alias("tokens"))
-    table = per_cell.agg(
-        F.sort_array(F.collect_list(F.struct("cell", "tokens")))["tokens"].alias("tokens"),
-        (F.sum("tokens") * float(token_fraction)).alias("budget"),
-    )
-    start = _state(F.array_repeat(F.lit(float(token_fraction)), F.size(tokens)), F.lit(False))
-    raked = F.aggregate(F.sequence(F.lit(1), F.lit(MAX_SWEEPS)), start, sweep)["rates"]
-    rates = table.select(F.posexplode(raked).alias("cell", "rate"))
-    return rates.select("cell", F.least("rate", F.lit(float(max_epochs))).alias("probability"))
-
-
-def _state(rates: Column, settled: Column) -> Column:
-    return F.struct(rates.alias("rates"), settled.alias("settled"))
+    """The ``probability`` of each ``cell``, and the ``shares`` wanted for its levels."""
+    cells = cells.withColumn("shares", F.array().cast("array<double>"))
+    for dimension in dimensions:
+        cells = dimension.attach(cells, dimension.shares, "share")
+        cells = cells.withColumn("shares", F.concat("shares", F.array("share"))).drop("share")
+    probability = F.least("rate", F.lit(max_epochs))
+    drawn = probability * F.col("tokens")
+
+    def fit(cells: DataFrame, place: int, dimension: _Dimension) -> DataFrame:
+        factor = F.try_divide(F.max(F.col("shares")[place]) * budget, _exact_sum(drawn))
+        factors = cells.groupBy(dimension.level.alias("level")).agg(factor.alias("factor"))
+        rate = F.least(F.col("rate") * or_zero("factor"), F.lit(_RATE_CEILING))
+        return dimension.attach(cells, factors, "factor").withColumn("rate", rate).drop("factor")
+
+    with ExitStack() as stored:
+        for _ in range(MAX_SWEEPS):
+            cells = cells.withColumn("before", drawn)
+            for place, dimension in enumerate(dimensions):
+                # Storing each step keeps the plan short. The step before it is then let go.
+                with stored.pop_all():
+                    fitted = fit(cells, place, dimension)
+                    cells = stored.enter_context(written_for_now(fitted, "cells"))
+            if cells.where(F.abs(drawn - F.col("before")) > _TOLERANCE * budget).isEmpty():
+                break
+        return written(cells.select("cell", probability.alias("probability"), "shares"), "rates")
+
+
+def _exact_sum(number: Column) -> Column:
+    """A sum in fixed point, which unlike one of doubles does not depend on the order of rows."""
+    return F.sum(number.cast("decimal(38, 18)")).cast("double")

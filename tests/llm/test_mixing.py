@@ -4,7 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from gapscope.llm.mixing import Shares, Tempered, draw, plan_mixture
+from gapscope.llm.mixing import BALANCED_TARGETS, Shares, Tempered, draw, plan_mixture
 from gapscope.llm.topics import tag_topics
 from tests.llm.corpora import in_any_order, table
 
@@ -73,8 +73,49 @@ def test_a_scarce_source_is_taken_whole_and_an_absent_one_gives_up_its_weight(sp
     assert rates == pytest.approx({"big": 500 / 990, "tiny": 1, "unwanted": 0})
 
 
-def test_small_values_are_pooled_and_the_draw_ignores_partitioning(spark):
-    targets = {"source": Tempered(0, own_targets=1)}
+@pytest.mark.parametrize("n_sources", [200, 1000])
+def test_equal_sources_are_drawn_alike_however_many(spark, n_sources):
+    cells = [(n, f"site{n}", "en", "news", 100) for n in range(n_sources)]
+    rows = plan_mixture(table(spark, cells, PROFILES), BALANCED_TARGETS).collect()
+    rates = [row.probability for row in rows]
+    assert len(rates) == n_sources
+    assert [min(rates), np.mean(rates), max(rates)] == pytest.approx([0.5] * 3)
+
+
+def test_each_of_hundreds_of_sources_meets_its_own_tempered_target(spark):
+    sources, rng = [None, *(f"site{n}" for n in range(399))], random.Random(3)
+    cells = [
+        (2 * n + nth, source, lang, "news", (400 + n) * rng.randint(8, 12))
+        for n, source in enumerate(sources)
+        for nth, lang in enumerate(["en", None])
+    ]
+    rows = plan_mixture(table(spark, cells, PROFILES), BALANCED_TARGETS).collect()
+    for column, target in BALANCED_TARGETS.items():
+        held = Counter()
+        for row in rows:
+            held[row[column]] += row.n_tokens
+        total = sum(n**target.exponent for n in held.values())
+        wanted = {value: n**target.exponent / total for value, n in held.items()}
+        assert {row[column]: row[f"{column}_target"] for row in rows} == pytest.approx(wanted)
+        assert shares(rows, column, "probability") == pytest.approx(wanted)
+
+
+def test_sparse_cells_get_the_same_plan_broadcast_or_shuffled(spark, settings, monkeypatch):
+    names = [None, *map(str, range(149))]
+    cells = [(n, name, name, name, 100 + n) for n, name in enumerate(names)]
+    targets = dict.fromkeys(BALANCED_TARGETS, Tempered(0))
+    broadcast = plan_mixture(table(spark, cells, PROFILES, 1), targets).collect()
+    assert shares(broadcast, "lang", "probability") == pytest.approx(dict.fromkeys(names, 1 / 150))
+
+    monkeypatch.setattr("gapscope.functions.frames.BROADCAST_ROWS", 0)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    shuffled = plan_mixture(table(spark, cells, PROFILES, 7), targets).collect()
+    assert sorted(shuffled) == sorted(broadcast)
+
+
+def test_unlisted_values_are_pooled_and_the_draw_ignores_partitioning(spark):
+    targets = {"source": Shares({"web": 1}, others=1)}
     plans = [
         plan_mixture(table(spark, profiles(500), PROFILES, n), targets).collect() for n in (1, 7)
     ]
