@@ -127,11 +127,13 @@ def _count(examples: DataFrame) -> tuple[np.ndarray, ...]:
     bigrams = per_bigram.agg(*map(F.sum, in_cell)).toDF("bigram", *cells)
 
     # A bigram counts for its token, under a negative key, and for itself unless it is rare.
-    itself = F.when(sum(map(F.col, cells)) >= _MIN_BIGRAM_COUNT, F.col("bigram"))
+    is_common = sum(map(F.col, cells)) >= _MIN_BIGRAM_COUNT
+    itself = F.when(is_common, F.col("bigram"))
     keyed = bigrams.select(F.explode(F.array(itself, -1 - F.col("bigram") % 2**32)), *cells)
     sums = [F.sum(cell).cast("int").alias(cell) for cell in cells]
     entries = keyed.dropna().groupBy(F.col("col").alias("key")).agg(F.count("*").alias("n"), *sums)
-    kept = entries.where((F.col("key") >= 0) | (F.col("n") >= _MIN_CONTEXTS)).drop("n")
+    # A common token stays even if it always follows the same one, as the tail of a long word does.
+    kept = entries.where(is_common | (F.col("n") >= _MIN_CONTEXTS)).drop("n")
 
     table = kept.toArrow().sort_by("key")
     keys = table["key"].to_numpy()

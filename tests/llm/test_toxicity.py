@@ -48,6 +48,19 @@ def test_held_out_texts_are_told_apart_by_words_and_by_phrases(spark):
     )
 
 
+def test_a_common_tail_tells_a_toxic_word_from_others_with_its_stem(spark):
+    rng, texts = random.Random(7), []
+    for doc_id in range(900):
+        text = prose(rng, rng.randint(20, 200), 300)
+        for nth in range(3):
+            # Made up for the test: an insult, and harmless one-off words that begin like it.
+            word = "marketzorg" if doc_id % 6 == 0 else f"market{3 * doc_id + nth}"
+            text.insert(rng.randrange(len(text)), word)
+        texts.append((doc_id, " ".join(text)))
+    found = scores(spark, texts, [(n, int(n % 6 == 0)) for n in range(600)])
+    assert sum(found[n].predicted != (n % 6 == 0) for n in range(600, 900)) == 0
+
+
 def test_a_flood_of_toxic_near_copies_does_not_taint_ordinary_words(spark):
     (texts, labels), rng = labelled_corpus(), random.Random(6)
     flood = [(n, " ".join(edited(rng, texts[6][1].split(), 1, 300))) for n in range(1000, 1450)]
